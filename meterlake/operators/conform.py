@@ -34,8 +34,8 @@ def of_feed(df: DataFrame, feed: Feed) -> DataFrame:
 def unite_feeds(frames: Mapping[Feed, DataFrame]) -> DataFrame:
     """Conform, tag and stack the feeds. Columns that only some of them have are left out."""
     tagged = [tag_source(conform_names(df, feed), feed) for feed, df in frames.items()]
-    shared = [name for name in tagged[0].columns if all(name in df.columns for df in tagged)]
-    return union_all(df.select(*shared) for df in tagged)
+    shared = set.intersection(*(set(df.columns) for df in tagged))
+    return union_all(df.drop(*set(df.columns) - shared) for df in tagged)
 
 
 def aggregate_each_source(df: DataFrame, *aggregates: Column) -> DataFrame:

@@ -4,15 +4,18 @@ import logging
 
 from pyspark.sql import functions as F
 
+from meterlake.errors import ReconciliationError
 from meterlake.feeds import REPORTING_WINDOW, Feed, TripWindow
 from meterlake.plans.core import LoadReport, load_core
 from meterlake.plans.journal import Journal
 from meterlake.sources.api import TripApi, download
 from meterlake.sources.lake import Field, Lake, Table
-from meterlake.tables import BODY, FETCH_ID, HTTP_STATUS, LOAD_ID, PAGE_OFFSET
+from meterlake.tables import BODY, FETCH_ID, HTTP_STATUS, LOAD_ID, PAGE_OFFSET, core_table
 
 log = logging.getLogger(__name__)
 
+_DOWNLOADED, _APPENDING, _LOADED = "downloaded", "appending", "loaded"
+
 
 def fetch_log_table(feed: Feed) -> Table:
     return Table(
@@ -44,16 +47,30 @@ def extract_feed(
 ) -> LoadReport:
     """Download the trips in `window` as load `load_id`, and load them into the feed's core table.
 
-    The answers are stored before they are decoded. A load that has been downloaded is never asked
-    for again, so neither a lost executor nor a failed load of core costs further requests.
+    The answers are stored before they are decoded, so neither a lost executor nor a failed load of
+    core costs further requests. Running a load again neither downloads nor appends it twice.
     """
-    table = fetch_log_table(api.feed)
-    journal, step = Journal(lake, f"download {api.feed.name}"), f"load {load_id}"
-    if step in journal.steps():
-        log.info("%s feed: load %d is already downloaded", api.feed.name, load_id)
-    else:
+    feed, table = api.feed, fetch_log_table(api.feed)
+    journal = Journal(lake, f"extract {feed.name} load {load_id}")
+    steps = journal.steps()
+    if _LOADED in steps and not replace:
+        log.info("%s feed: load %d is already in core", feed.name, load_id)
+        return LoadReport(rows_loaded=0, pages=0, missing_pages=0)
+    if _DOWNLOADED not in steps:
         answers = download(lake.spark, api, window, load_id)
         lake.replace_partition(table, answers.drop("load_id"), load_id=load_id)
-        journal.record(step)
+        journal.record(_DOWNLOADED)
+    if not replace:
+        _begin_append(journal, steps, lake.read(core_table(feed)).count())
     fetches = lake.read(table).where(F.col("load_id") == load_id)
-    return load_core(lake, api.feed, fetches, window, strict=strict, replace=replace)
+    report = load_core(lake, feed, fetches, window, strict=strict, replace=replace)
+    journal.record(_LOADED)
+    return report
+
+
+def _begin_append(journal: Journal, steps: list[str], core_rows: int) -> None:
+    """An append cannot be undone, so it is retried only if core is as the last attempt found it."""
+    attempt = f"{_APPENDING} to {core_rows} rows"
+    if any(step.startswith(_APPENDING) and step != attempt for step in steps):
+        raise ReconciliationError(f"{journal.job} was cut short, and core has changed since it began")
+    journal.record(attempt)

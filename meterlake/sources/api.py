@@ -2,7 +2,8 @@
 
 The result is a fetch log like the one `meterlake.sources.pages` reads: one row per request, failed
 attempts included. Nothing that passes through Spark holds the token. Each executor takes it from
-its own environment and sends it in a header, so it is in no plan, URL, table or error message.
+its own environment and sends it in a header, so it is in no plan, URL or error message, and it is
+blanked out of any error page that repeats it.
 """
 
 import json
@@ -128,6 +129,9 @@ def walk_lane(api: TripApi, window: TripWindow, load_id: int, lane: int) -> Iter
         offset = page * api.page_size
         for attempt in range(api.attempts):
             answer = api.transport(api.page_url(window, offset), headers, api.timeout_seconds)
+            records = _count_records(answer)
+            if records is None and token and answer.body:
+                answer = answer._replace(body=answer.body.replace(token, "<token>"))
             yield {
                 "fetch_id": (load_id << _REQUEST_BITS) + page * api.attempts + attempt,
                 "load_id": load_id,
@@ -137,7 +141,6 @@ def walk_lane(api: TripApi, window: TripWindow, load_id: int, lane: int) -> Iter
                 "http_status": answer.status,
                 "body": answer.body,
             }
-            records = _count_records(answer)
             if records is not None:
                 break
             if attempt + 1 == api.attempts or _is_refusal(answer):

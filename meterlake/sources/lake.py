@@ -47,7 +47,8 @@ class Table:
 
 def sql_string(text: object) -> str:
     """Quote a value for the DDL clauses that take no parameter markers."""
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # The dollar sign is escaped too, because Spark expands ${...} even between quotes.
+    return "'" + re.sub(r"['\\$]", lambda match: f"\\u{ord(match[0]):04x}", str(text)) + "'"
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], what: str, exact: bool = False) -> None:
@@ -110,6 +111,10 @@ class Lake:
         """The folder that holds the files of `table`."""
         return self.describe(table).first().location
 
+    def is_stored(self, table: Table) -> bool:
+        """Whether `table` has been written under the root, by this or an earlier application."""
+        return storage.has_content(self.spark, self._home(table))
+
     def move_to(self, table: Table, folder: str) -> None:
         """Point `table` at a rewrite in the sibling `folder`, leaving the old files in place."""
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {sql_string(folder)}")

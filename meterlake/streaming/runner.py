@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterlake.operators.slicing import ordered_slices
 from meterlake.session import cached, scratch_folder, session_settings
-from meterlake.sources.lake import Lake, Table, require_columns, with_layout
+from meterlake.sources.lake import Lake, Table
 
 
 def read_landing(
@@ -35,13 +35,9 @@ class Streams:
     state_partitions: int = 4
 
     def append_to(self, table: Table, rows: DataFrame) -> StreamingQuery:
-        """Append each row exactly once, through Spark's file sink. It must be the only writer."""
-        require_columns(rows, table.columns, self.lake.name(table), exact=True)
-        stored = self.lake.spark.table(self.lake.declare(table))
-        writer = self._writer(table, with_layout(table, rows).select(*stored.columns))
-        if table.partition_by:
-            writer = writer.partitionBy(*table.partition_by)
-        return writer.format(self.lake.file_format).toTable(self.lake.name(table))
+        """Append each row exactly once, through Spark's file sink, as the table's only writer."""
+        writer = self._writer(table, rows.select(*table.columns))
+        return writer.format(self.lake.file_format).toTable(self.lake.declare(table))
 
     def keep_current(
         self,

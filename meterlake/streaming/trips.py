@@ -40,7 +40,6 @@ LIVE_SILVER = Table(
     "live_trips",
     "Clean trips of the live feed, appended as they arrive.",
     SILVER_FIELDS,
-    partition_by=("source",),
 )
 
 LIVE_REJECTS = Table(

@@ -31,7 +31,7 @@ REJECTED_TRIPS = Table(
 
 
 def quarantine_rejects(lake: Lake, audit: DataFrame) -> DataFrame:
-    """Replace the quarantine with the rejected rows and return it, once no row is unaccounted for."""
+    """Replace the quarantine with the rejected rows, check that all rows add up, and return it."""
     lake.replace(REJECTED_TRIPS, rejects(audit).hint("rebalance"))
     quarantined = lake.read(REJECTED_TRIPS)
     rejected = quarantined.agg(F.count("*")).scalar()
@@ -43,7 +43,7 @@ def quarantine_rejects(lake: Lake, audit: DataFrame) -> DataFrame:
 
 
 def rule_counts(audit: DataFrame) -> DataFrame:
-    """Per source and rule, the rows that fail it, fail only it, fail it first and are left by it."""
+    """Per source and rule, the rows that fail it, only it and it first, and those left."""
     rules = {name: is_true(rule) for name, rule in cleansing_rules().items()}
     passes = list(rules.values())
 
@@ -68,7 +68,7 @@ def rule_counts(audit: DataFrame) -> DataFrame:
 
 
 def effect_on_figures(audit: DataFrame) -> DataFrame:
-    """Trips, revenue and mean passengers per source and dropoff month, before and after cleansing."""
+    """Monthly trips, revenue and mean passengers of each source, before and after cleansing."""
     amount, passengers = F.col("total_amount"), whole_passengers()
     return (
         audit.groupBy("source", month_start(DROPOFF).alias("dropoff_month"))

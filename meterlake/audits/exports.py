@@ -60,9 +60,9 @@ def validate(lake: Lake, exports: Mapping[Feed, DataFrame]) -> DataFrame:
     bad_rows = union_all(malformed_rows(export, feed) for feed, export in exports.items())
     lake.replace(MALFORMED_EXPORT_ROWS, bad_rows.hint("rebalance"))
 
-    filled_counts = [F.count_if(F.col(name) != "").alias(name) for name in fields]
+    counts = [F.count_if(F.col(name) != "").alias(name) for name in fields]
     filled = union_all(
-        tag_source(conform_names(export, feed).agg(F.count("*").alias("rows"), *filled_counts), feed)
+        tag_source(conform_names(export, feed).agg(F.count("*").alias("rows"), *counts), feed)
         for feed, export in exports.items()
     ).unpivot(["source", "rows"], fields, "field", "filled")
     texts = (

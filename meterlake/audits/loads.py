@@ -34,9 +34,8 @@ def _requested_pages(fetches: Mapping[Feed, DataFrame]) -> DataFrame:
 def page_counts(fetches: Mapping[Feed, DataFrame]) -> DataFrame:
     """The records on each page, with the running and the final total of its load."""
     came = _requested_pages(fetches).where(F.col("page_rows").isNotNull())
-    counts = came.select(
-        "source", *PAGE_KEY, (page_index() + 1).alias("page_number"), F.col("page_rows").cast("long")
-    )
+    page_number = (page_index() + 1).alias("page_number")
+    counts = came.select("source", *PAGE_KEY, page_number, F.col("page_rows").cast("long"))
     block = F.floor(F.col("page_number") / _PAGES_PER_BLOCK)
     summed = running_sum(counts, _LOAD, order="page_number", value="page_rows", block=block)
     return summed.withColumnsRenamed({"running": "running_rows", "total": "load_rows"})

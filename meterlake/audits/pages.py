@@ -88,7 +88,7 @@ def key_drift(fetches: Mapping[Feed, DataFrame]) -> DataFrame:
             F.count_distinct(*PAGE_KEY).alias("pages_with"),
         )
     )
-    page_totals = seen.where("key_name IS NULL").select("source", F.col("pages_with").alias("pages"))
+    per_feed = seen.where("key_name IS NULL").select("source", F.col("pages_with").alias("pages"))
     requested = literal_rows(
         seen.sparkSession,
         [(feed.name, key, True) for feed in fetches for key in feed.required_fields],
@@ -97,7 +97,7 @@ def key_drift(fetches: Mapping[Feed, DataFrame]) -> DataFrame:
     return (
         seen.where("key_name IS NOT NULL")
         .join(requested, ["source", "key_name"], "full")
-        .join(F.broadcast(page_totals), "source", "left")
+        .join(F.broadcast(per_feed), "source", "left")
         .fillna(0)
         .fillna(False)
         .withColumn("pages_without", F.col("pages") - F.col("pages_with"))
@@ -126,6 +126,7 @@ def boundary_repeats(fetches: Mapping[Feed, DataFrame]) -> DataFrame:
         )
 
     boundary = ["source", *PAGE_KEY, "pickup_text"]
+    repeats = F.when(F.col("before") > 0, F.col("after")).otherwise(0)
     return (
         union_all(tag_source(tied_records(feed, df), feed) for feed, df in fetches.items())
         .groupBy(*boundary, "fields")
@@ -134,7 +135,7 @@ def boundary_repeats(fetches: Mapping[Feed, DataFrame]) -> DataFrame:
         .agg(
             F.sum("before").alias("tied_before"),
             F.sum("after").alias("tied_after"),
-            F.sum(F.when(F.col("before") > 0, F.col("after")).otherwise(0)).alias("repeated_records"),
+            F.sum(repeats).alias("repeated_records"),
         )
         .where("tied_before > 0 AND tied_after > 0")
     )

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.feeds import DROPOFF, PICKUP, TRIP_COLUMNS
-from meterlake.functions.clock import month_label, month_start
+from meterlake.functions.clock import (
+    MICROS_PER_SECOND,
+    epoch_micros,
+    month_label,
+    month_start,
+    whole_units,
+)
 from meterlake.functions.structs import named_struct
 from meterlake.operators.conform import aggregate_each_source, union_all
 from meterlake.sources.lake import Field, Lake, Table
@@ -50,13 +56,7 @@ def column_profile(audit: DataFrame) -> DataFrame:
     keys = ["source", "column_name"]
     columns = F.array(*map(statistics, TRIP_COLUMNS)).alias("columns")
     described = aggregate_each_source(audit, columns).select("source", F.inline("columns"))
-    # Each column is read and deduplicated alone, which keeps the shuffled rows narrow.
-    distinct = union_all(
-        audit.groupBy("source", F.lit(name).alias("column_name")).agg(
-            F.count_distinct(name).alias("distinct_values")
-        )
-        for name in TRIP_COLUMNS
-    )
+    distinct = union_all(_distinct_values(audit, name) for name in TRIP_COLUMNS)
     counts = ["filled_values", "null_values", "distinct_values"]
     return (
         described.join(distinct, keys, "left")
@@ -65,6 +65,24 @@ def column_profile(audit: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_values(audit: DataFrame, name: str) -> DataFrame:
+    """A column's exact number of distinct values per source, reading no other column."""
+    values, count = audit, F.count_distinct(name)
+    if name in _TIMES:
+        # Times that differ only in their second are noted as bits of one number, which shuffles
+        # one row per minute instead of sixty.
+        second = F.pmod(whole_units(F.col("micros"), MICROS_PER_SECOND), F.lit(60)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), second)
+        values = (
+            audit.select("source", epoch_micros(name).alias("micros"))
+            .groupBy("source", F.col("micros") - second * MICROS_PER_SECOND)
+            .agg(F.bit_or(bit).alias("seen"))
+        )
+        count = F.sum(F.bit_count("seen"))
+    column = F.lit(name).alias("column_name")
+    return values.groupBy("source", column).agg(count.alias("distinct_values"))
+
+
 def store_sketches(lake: Lake, audit: DataFrame) -> None:
     """Replace the stored summaries with one per source, pickup month and column of `audit`."""
 

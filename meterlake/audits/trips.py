@@ -1,10 +1,9 @@
-"""Trips that deserve a second look: repeats, reversals, odd loads, odd fares and silences."""
+"""Trips that deserve a second look: repeats, reversals, odd loads and odd fares."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.feeds import DROPOFF, PICKUP, TRIP_COLUMNS
-from meterlake.functions.clock import date_of, seconds_between
 from meterlake.functions.trips import MAX_PLAUSIBLE_PASSENGERS, duration_band, is_clean
 from meterlake.operators.joins import join_null_safe
 from meterlake.operators.quantiles import exact_percentiles
@@ -65,40 +64,3 @@ def fare_outliers(clean_trips: DataFrame, fence: float = 3.0) -> DataFrame:
         .where(~F.col("total_amount").between(F.col("q1") - reach, F.col("q3") + reach))
         .select(*_VENDOR, PICKUP, DROPOFF, "total_amount", "band_minutes", "q1", "q3")
     )
-
-
-def longest_silences(audit: DataFrame, count: int = 5) -> DataFrame:
-    """Each vendor's `count` longest stretches from one pickup to the next; the earlier wins a tie.
-
-    A vendor's days are searched side by side. Each passes on only its longest silences and its
-    first and last pickup, from which the silences between days follow.
-    """
-    day = Window.partitionBy(*_VENDOR, "day")
-    in_time = day.orderBy("silent_until")
-    longest_first = (F.desc("silent_seconds"), "silent_until")
-    length = seconds_between("silent_from", "silent_until")
-    candidates = (
-        audit.where(F.col(PICKUP).isNotNull())
-        .select(*_VENDOR, F.col(PICKUP).alias("silent_until"))
-        .distinct()
-        .withColumn("day", date_of("silent_until"))
-        .withColumns(
-            {
-                "silent_from": F.lag("silent_until").over(in_time),
-                "is_last": F.lead("silent_until").over(in_time).isNull(),
-            }
-        )
-        .withColumn("silent_seconds", length)
-        .withColumn("place", F.row_number().over(day.orderBy(*longest_first)))
-        .where(F.col("silent_from").isNull() | F.col("is_last") | (F.col("place") <= count))
-    )
-    vendor = Window.partitionBy(*_VENDOR)
-    day_before = F.lag("silent_until").over(vendor.orderBy("silent_until"))
-    return (
-        candidates.withColumn("silent_from", F.coalesce("silent_from", day_before))
-        .where(F.col("silent_from").isNotNull())
-        .withColumn("silent_seconds", length)
-        .withColumn("silence_rank", F.row_number().over(vendor.orderBy(*longest_first)))
-        .where(F.col("silence_rank") <= count)
-        .select(*_VENDOR, "silence_rank", "silent_from", "silent_until", "silent_seconds")
-    )

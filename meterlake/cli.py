@@ -219,7 +219,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command(sql, lake, result)
     options.add_argument("text", help="the statement, with :name for each parameter")
     options.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-    options = command(analyze, _options(**{name: {"nargs": "+", "required": True} for name in _FEEDS}))
+    options = command(analyze)
+    for name in _FEEDS:
+        options.add_argument(f"--{name}", required=True, nargs="+", help="CSV files or folders")
     options.add_argument("--month", type=int, default=MAY)
 
     queries = all_queries()

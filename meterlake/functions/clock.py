@@ -14,6 +14,8 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -24,10 +26,24 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def whole_units(amount: Column, unit: Column | int) -> Column:
+    """How many whole times `unit` fits into `amount`, by exact integer division."""
+    return F.call_function("div", amount, F.lit(unit))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The exact number of microseconds from `start` to `end`."""
-    elapsed = _column(end) - _column(start)
-    return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
+    return whole_units(_column(end) - _column(start), F.expr("INTERVAL '0.000001' SECOND"))
+
+
+def epoch_micros(time: Column | str) -> Column:
+    """A time as the microseconds since the wall clock showed 1970-01-01 00:00."""
+    return micros_between(wall_clock(_EPOCH), time)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of `epoch_micros`."""
+    return F.timestamp_add("MICROSECOND", micros, wall_clock(_EPOCH))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -8,9 +8,9 @@ from meterlake.plans import core, extract, incremental, journal, merge, publish
 from meterlake.plans.paged_core import PagedCore
 from meterlake.sources.lake import Lake, Table
 from meterlake.streaming import pages as live_pages
-from meterlake.streaming import trips as live_trips
+from meterlake.streaming import trips as live
 
-_DECLARING = (tables, cleansing, exports, pages, profile, fares, journal, merge, publish, live_trips)
+_DECLARING = (tables, cleansing, exports, pages, profile, fares, journal, merge, publish, live)
 _PER_FEED = (
     tables.core_table,
     core.missing_pages_table,

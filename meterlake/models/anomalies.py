@@ -42,9 +42,9 @@ def anomaly_scores(clean_trips: DataFrame) -> DataFrame:
     cells = binned.groupBy(*cell).count().repartition("source")
     for feature, given in _GIVEN.items():
         context = ("source", *given)
-        cells = cells.withColumn("in_bin", F.sum("count").over(Window.partitionBy(*context, feature)))
-        commonest = F.max("in_bin").over(Window.partitionBy(*context))
-        cells = cells.withColumn(f"{feature}_bits", F.log2(commonest / F.col("in_bin")))
+        in_bin = F.sum("count").over(Window.partitionBy(*context, feature))
+        bits = F.log2(F.max("in_bin").over(Window.partitionBy(*context)) / F.col("in_bin"))
+        cells = cells.withColumn("in_bin", in_bin).withColumn(f"{feature}_bits", bits)
 
     parts = [named_struct({"bits": F.col(f"{name}_bits"), "feature": name}) for name in _GIVEN]
     score = F.round(sum(part["bits"] for part in parts), 6)

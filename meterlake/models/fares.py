@@ -79,7 +79,8 @@ def train(lake: Lake, clean_trips: DataFrame) -> None:
     with cached(clean_trips.withColumns(levels).groupBy("source", *levels, steps).count()) as cells:
         for term in levels:
             keys, trips = ["source", term], F.sum("count")
-            shrunk = F.percentile("steps", 0.5, F.col("count")) * trips / (trips + _PRIOR_TRIPS[term])
+            median = F.percentile("steps", 0.5, F.col("count"))
+            shrunk = median * trips / (trips + _PRIOR_TRIPS[term])
             histogram = cells.groupBy(*keys, "steps").agg(trips.alias("count"))
             effects = materialize(histogram.groupBy(*keys).agg(F.rint(shrunk).alias("effect")))
             level = F.col(term).cast("string").alias("level")

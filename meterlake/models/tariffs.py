@@ -66,6 +66,8 @@ def _improve_line(
 ) -> dict:
     """Keep the current line if the cells show no better one, else move to their best."""
     trips = cells["size"].sum()
+    if trips < min_trips:
+        return {"trips": trips, "settled": True}
     # Two points per cell keep the variance of its minutes, and with it the curvature of the loss.
     centre, spread = cells["minutes"], cells["minutes_spread"]
     minutes = np.concatenate([centre - spread, centre + spread])
@@ -73,7 +75,7 @@ def _improve_line(
     shift, tilt, gain = _fit_huber(minutes, np.tile(cells["residual"], 2), weights, threshold)
 
     mean_loss = cells["loss"].sum() / trips
-    settled = bool(trips < min_trips or gain <= tolerance * mean_loss + _SMALLEST_RESIDUAL**2)
+    settled = bool(gain <= tolerance * mean_loss + _SMALLEST_RESIDUAL**2)
     return {
         "trips": trips,
         "base_amount": cells["base_amount"][0] + (0.0 if settled else shift),

@@ -7,7 +7,7 @@ from meterlake.functions.trips import is_clean, is_rejected, rejection_reasons,
 
 
 def cleanse(audit: DataFrame) -> DataFrame:
-    """The rows that meet every rule, in silver's types. Equal rows may be separate trips and stay."""
+    """The rows that meet every rule, in silver's types. Trips have no key, so repeats stay."""
     return audit.where(is_clean()).withColumns(
         {
             "total_amount": F.col("total_amount").cast("double"),

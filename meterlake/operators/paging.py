@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.feeds import DROPOFF, PICKUP, Feed, TripWindow
-from meterlake.functions.clock import micros_between, wall_clock
+from meterlake.functions.clock import micros_between, wall_clock, whole_units
 from meterlake.session import materialize
 
 PAGE_SIZE = 50_000
@@ -46,7 +46,7 @@ def ordered_page(
     while True:
         width = (last - first) // _MICROSECOND // _SEARCH_SLICES + 1
         # A trip with reversed times may start after the window's end; the last slice takes it.
-        index = F.floor(micros_between(wall_clock(first), pickup) / width)
+        index = whole_units(micros_between(wall_clock(first), pickup), width)
         slices = trips.groupBy(F.least(index, F.lit(_SEARCH_SLICES)).alias("index")).agg(
             F.count("*").alias("trips"), F.min(pickup).alias("first"), F.max(pickup).alias("last")
         )
@@ -72,16 +72,19 @@ def ordered_page(
     return page.orderBy("row_offset").drop("row_offset")
 
 
-def number_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Put `row_offset` in front: 0, 1, 2, ... in the given order, without a global window.
+def number_rows(df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Put `row_offset` in front: 0, 1, 2, ... in the given order, or else in any.
 
     Rows are sorted in parallel ranges and numbered within each. The ranges are stored, which fixes
-    their bounds whatever is retried later, and each then learns how many rows precede it. A last
-    sort key that differs for every row lets a mass of equal rows span many ranges.
+    their bounds whatever is retried later, and each then learns how many rows precede it.
+
+    A row's place in its input partition is the last sort key, which lets a mass of equal rows span
+    many ranges. A retried task must therefore see its rows in the same order, as a scan does.
     """
-    spread = df.withColumn("place", F.monotonically_increasing_id()).orderBy(*order, "place")
-    placed = materialize(spread.withColumn("place", F.monotonically_increasing_id()))
-    placed = placed.withColumn("range_no", F.shiftright("place", _ROW_BITS))
+    rows = df.withColumn("place", F.monotonically_increasing_id())
+    if order:
+        rows = rows.orderBy(*order, "place").withColumn("place", F.monotonically_increasing_id())
+    placed = materialize(rows).withColumn("range_no", F.shiftright("place", _ROW_BITS))
     # This window sees one row per Spark partition.
     preceding = F.sum("count").over(Window.orderBy("range_no")) - F.col("count")
     starts = placed.groupBy("range_no").count().select("range_no", preceding.alias("preceding"))
@@ -97,5 +100,5 @@ def paginate(
     """All trips of the window with their `row_offset` in pickup order and their `page_number`."""
     trips = core.where(window.holds(feed.pickup, feed.dropoff))
     numbered = number_rows(trips, pickup_order(feed.pickup, feed.dropoff))
-    page_number = F.call_function("div", F.col("row_offset"), F.lit(page_size)) + 1
+    page_number = whole_units(F.col("row_offset"), page_size) + 1
     return numbered.select("row_offset", page_number.alias("page_number"), *core.columns)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.running import running_sum
@@ -23,10 +23,10 @@ def exact_percentiles(
     counts = df.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     block = F.floor(F.asinh(value) * _BLOCKS_PER_LOG_UNIT)
     ranked = running_sum(counts, keys, order=value, value="copies", block=block)
-    return ranked.groupBy(*keys).agg(
-        F.max("total").alias("trips"),
-        *(
-            F.min(F.when(F.col("running") * 100 >= F.col("total") * percent, F.col(value))).alias(name)
-            for name, percent in percents.items()
-        ),
-    )
+
+    def percentile(percent: int) -> Column:
+        is_reached = F.col("running") * 100 >= F.col("total") * percent
+        return F.min(F.when(is_reached, F.col(value)))
+
+    percentiles = [percentile(percent).alias(name) for name, percent in percents.items()]
+    return ranked.groupBy(*keys).agg(F.max("total").alias("trips"), *percentiles)

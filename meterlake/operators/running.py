@@ -34,7 +34,7 @@ def running_sum(
         )
     )
     so_far = (
-        Window.partitionBy(*keys, "block")
+        Window.partitionBy("block", *keys)
         .orderBy(F.desc_nulls_last("is_carry"), order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

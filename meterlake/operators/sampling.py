@@ -6,46 +6,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.joins import join_null_safe
+from meterlake.operators.running import running_sum
+from meterlake.session import materialize
 
-
-def _exponential(*seeds: Column) -> Column:
-    """A standard exponential variate that depends on nothing but `seeds`."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / float(1 << 52)
-    return -F.log(uniform)
+# The first bits of a row's hash name its bucket, and as many again its block within the bucket.
+_BUCKET_BITS = 10
 
 
 def stratified_sample(df: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw `size` rows of each stratum without replacement, with `stratum_rows` and `weight`.
 
-    Every row gets a random waiting time, hashed from its values and `seed`, and the earliest rows
-    of a stratum are drawn; the order of the input plays no part. Equal rows would hash alike, so
-    they are counted first. Of n independent exponential times, the gap from the k-th earliest to
-    the next is exponential with rate n - k. That yields the `size` earliest copies of a row, the
-    only ones that could be drawn, however many copies it has.
+    Think of a stratum's rows as lined up by the hash of their values, each copy of a row in a
+    place of its own. The sample is a random set of places, so it depends on `seed` but not on the
+    order of the input. The line itself is never built: counts per bucket of hashes tell which
+    buckets hold the drawn places, and only the rows of those are shuffled.
     """
-    # xxhash64 skips nulls, so the flags tell (null, 1) from (1, null).
-    identity = F.xxhash64(F.lit(seed), *df.columns, *map(F.isnull, df.columns))
-    copies = F.col("copies")
-
-    def gap(taken: Column) -> Column:
-        return _exponential(F.col("identity"), taken) / (copies - taken)
-
-    def time_of(copy: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), copy), F.lit(0.0), lambda time, k: time + gap(k))
-
-    contenders = F.sequence(F.lit(0), (F.least(copies, F.lit(size)) - 1).cast("int"))
-    times = F.when(copies == 1, F.array(gap(F.lit(0)))).otherwise(F.transform(contenders, time_of))
-    earliest = Window.partitionBy(*strata).orderBy("time", "identity")
-    drawn = (
-        df.groupBy(*df.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("identity", identity)
-        .withColumn("time", F.explode(times))
-        .withColumn("draw", F.row_number().over(earliest))
-        .where(F.col("draw") <= size)
+    hashed = df.withColumn("hash", F.xxhash64(*df.columns))
+    hashed = hashed.withColumn("bucket", F.shiftright("hash", 64 - _BUCKET_BITS))
+    bucket = [*strata, "bucket"]
+    draws = materialize(_draws_by_bucket(hashed.groupBy(*bucket).count(), strata, size, seed))
+
+    candidates = (
+        join_null_safe(hashed, draws.select(*bucket), bucket, "semi")
+        .groupBy("hash", "bucket", *df.columns)
+        .count()
+        .withColumn("line", F.struct("hash", *df.columns))
     )
-    sizes = df.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
+    block = F.shiftright("hash", 64 - 2 * _BUCKET_BITS)
+    lined_up = running_sum(candidates, bucket, order="line", value="count", block=block)
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return join_null_safe(drawn, sizes, strata).select(
-        *df.columns, "stratum_rows", weight.alias("weight")
+    return (
+        join_null_safe(lined_up, draws, bucket)
+        .where("place >= running - count AND place < running")
+        .select(*df.columns, "stratum_rows", weight.alias("weight"))
+    )
+
+
+def _draws_by_bucket(counts: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+    """One row per draw, with its bucket and its `place` among that bucket's rows."""
+    sizes = counts.groupBy(*strata).agg(F.sum("count").alias("stratum_rows"))
+    places = _distinct_places(F.col("stratum_rows"), size, F.xxhash64(F.lit(seed), *strata))
+    draws = sizes.withColumn("place", F.explode(places))
+    preceding = F.sum("count").over(Window.partitionBy(*strata).orderBy("bucket")) - F.col("count")
+    return (
+        join_null_safe(counts.withColumn("preceding", preceding), draws, strata)
+        .withColumn("place", F.col("place") - F.col("preceding"))
+        .where("place >= 0 AND place < count")
+        .select(*strata, "bucket", "place", "stratum_rows")
     )
+
+
+def _distinct_places(rows: Column, size: int, seed: Column) -> Column:
+    """`size` different numbers below `rows`, or all of them, by Floyd's sampling algorithm."""
+
+    def draw(taken: Column, highest: Column) -> Column:
+        place = F.pmod(F.xxhash64(seed, highest), highest + 1)
+        unused = F.when(F.array_contains(taken, place), highest).otherwise(place)
+        return F.array_append(taken, unused)
+
+    steps = F.sequence(F.greatest(rows - size, F.lit(0)), rows - 1)
+    return F.aggregate(steps, F.array().cast("array<bigint>"), draw)

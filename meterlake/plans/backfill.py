@@ -1,17 +1,22 @@
 """Applying re-extractions of whole pickup days."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.feeds import PICKUP, TRIP_COLUMNS
 from meterlake.functions.clock import date_of
-from meterlake.operators.aggregates import compare_copies
+from meterlake.operators.aggregates import compare_copies, picked_up_between
 from meterlake.operators.cleansing import cleanse
 from meterlake.session import materialize
 from meterlake.sources.lake import Lake, with_layout
 from meterlake.tables import silver_table
 
 _DAY = ["source", "day"]
+# Up to this many reloaded dates are also handed to the scan, so that it skips other days' files.
+_MAX_PUSHED_DAYS = 64
 
 
 def _by_day(trips: DataFrame) -> DataFrame:
@@ -48,7 +53,8 @@ def replace_days(lake: Lake, reloads: DataFrame) -> DataFrame:
     lake.replace_partitions(table, rows)
 
     # An overwrite leaves alone any partition for which it has no rows.
-    for emptied in touched.subtract(with_layout(table, rows).select(*partition).distinct()).collect():
+    written = with_layout(table, rows).select(*partition).distinct()
+    for emptied in touched.subtract(written).collect():
         lake.replace_partition(table, rows.drop("source").limit(0), **emptied.asDict())
     return lake.read(table)
 
@@ -56,5 +62,8 @@ def replace_days(lake: Lake, reloads: DataFrame) -> DataFrame:
 def reload_changes(audit: DataFrame, reloads: DataFrame) -> DataFrame:
     """The distinct trips of reloaded days whose number of copies the latest reload changed."""
     days, latest = _latest_reloads(reloads)
+    dates = [row.day for row in days.select("day").distinct().take(_MAX_PUSHED_DAYS + 1)]
+    if len(dates) <= _MAX_PUSHED_DAYS:
+        audit = audit.where(reduce(or_, (picked_up_between(d, d) for d in dates), F.lit(False)))
     sides = {"copies_before": _by_day(audit).join(days, _DAY, "semi"), "copies_after": latest}
     return compare_copies(sides, ["source", *TRIP_COLUMNS]).where("copies_before != copies_after")

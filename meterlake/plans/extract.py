@@ -72,5 +72,5 @@ def _begin_append(journal: Journal, steps: list[str], core_rows: int) -> None:
     """An append cannot be undone, so it is retried only if core is as the last attempt found it."""
     attempt = f"{_APPENDING} to {core_rows} rows"
     if any(step.startswith(_APPENDING) and step != attempt for step in steps):
-        raise ReconciliationError(f"{journal.job} was cut short, and core has changed since it began")
+        raise ReconciliationError(f"{journal.job} was cut short, and core has changed since")
     journal.record(attempt)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.audits import cleansing, exports, loads, pages, profile, trips, windows
+from meterlake.audits import cleansing, exports, loads, pages, profile, silences, trips, windows
 from meterlake.feeds import REPORTING_WINDOW, YELLOW
 from meterlake.operators.sampling import stratified_sample
 from meterlake.plans import backfill
@@ -107,7 +107,7 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's five longest stretches without a pickup, which point to outages."""
     audit = Dataset(spark, data_dir).audit_trips()
-    return trips.longest_silences(audit.where(REPORTING_WINDOW.holds()))
+    return silences.longest_silences(audit.where(REPORTING_WINDOW.holds()))
 
 
 def core_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def gold_vendor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_vendor_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips per vendor and month, with above-average months flagged."""
-    return layers.build_monthly_gold(Lake.scratch(spark), Dataset(spark, data_dir).clean_trips(YELLOW))
+    trips = Dataset(spark, data_dir).clean_trips(YELLOW)
+    return layers.build_monthly_gold(Lake.scratch(spark), trips)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

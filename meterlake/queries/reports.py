@@ -44,7 +44,8 @@ def revenue_by_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily series of each vendor's yellow trips, for dashboards."""
-    return vendors.daily_trend(Dataset(spark, data_dir).clean_trips(YELLOW), _FIRST_DATE, _LAST_DATE)
+    trips = Dataset(spark, data_dir).clean_trips(YELLOW)
+    return vendors.daily_trend(trips, _FIRST_DATE, _LAST_DATE)
 
 
 def vendor_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

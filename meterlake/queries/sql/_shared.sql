@@ -134,7 +134,8 @@ landed AS (
            fields[list_position(header, 'total_amount')] AS total_amount
     FROM file_lines
     JOIN (SELECT file_id,
-                 list_transform(fields, lambda f: regexp_replace(lower(f), '^[tl]pep_', '')) AS header
+                 list_transform(fields, lambda f: regexp_replace(lower(f), '^[tl]pep_', ''))
+                     AS header
           FROM file_lines WHERE line_no = 1) USING (file_id)
     WHERE line_no > 1
 ),

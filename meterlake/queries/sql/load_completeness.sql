@@ -15,7 +15,8 @@ loads AS (
     FROM requested LEFT JOIN came USING (source, load_id)
 )
 SELECT source, load_id, fetches, failed_fetches, coalesce(len(offsets), 0) AS pages,
-       len(list_filter(absent, lambda o: o <= coalesce(short_offset, last_offset))) AS missing_pages,
+       len(list_filter(absent, lambda o: o <= coalesce(short_offset, last_offset)))
+           AS missing_pages,
        short_offset IS NOT NULL AND missing_pages = 0 AS is_complete,
        CASE WHEN NOT is_complete THEN absent[1] END AS resume_offset
 FROM loads

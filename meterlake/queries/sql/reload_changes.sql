@@ -4,6 +4,7 @@ FROM (SELECT *, true AS is_reload FROM latest_reloads
       UNION ALL
       SELECT *, false FROM audit a
       WHERE EXISTS (FROM latest_reloads r
-                    WHERE r.source = a.source AND r.pickup_datetime::DATE = a.pickup_datetime::DATE))
+                    WHERE r.source = a.source
+                      AND r.pickup_datetime::DATE = a.pickup_datetime::DATE))
 GROUP BY ALL
 HAVING copies_before <> copies_after

@@ -113,7 +113,7 @@ def filter_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported trips that were picked up in May of any year."""
-    return demand.in_month(Dataset(spark, data_dir).exported_trips(), demand.MAY)
+    return Dataset(spark, data_dir).exported_trips().where(demand.is_in_month(demand.MAY))
 
 
 # Aggregating

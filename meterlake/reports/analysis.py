@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.feeds import YELLOW, Feed
+from meterlake.feeds import DROPOFF, PICKUP, YELLOW, Feed
+from meterlake.functions.clock import month_start
 from meterlake.operators.conform import of_feed, tag_source, union_all
 from meterlake.reports import revenue
-from meterlake.reports.demand import MAY, hourly_passengers
+from meterlake.reports.demand import MAY, is_in_month
+from meterlake.session import materialize
 from meterlake.sources.exports import normalize, read_mixed_files, split_texts
 
 
@@ -39,8 +41,21 @@ class Analysis:
 
 
 def analyze(trips: DataFrame, month: int = MAY) -> Analysis:
-    """Answer both questions from typed trips tagged with their `source`, cleansed or not."""
-    return Analysis(revenue.monthly_stats(of_feed(trips, YELLOW)), hourly_passengers(trips, month))
+    """Answer both questions from typed trips tagged with their `source`, cleansed or not.
+
+    The trips are read once, into a few hundred sums from which both answers follow.
+    """
+    hour = F.when(is_in_month(month), F.hour(PICKUP)).alias("hour")
+    sums = materialize(
+        trips.groupBy("source", month_start(DROPOFF).alias(DROPOFF), hour).agg(
+            F.sum("total_amount").alias("total_amount"),
+            F.sum("passenger_count").alias("passengers"),
+            F.count("passenger_count").alias("reported"),
+        )
+    )
+    mean = F.try_divide(F.sum("passengers"), F.sum("reported")).alias("avg_passenger_count")
+    hours = sums.where("hour IS NOT NULL").groupBy("hour").agg(mean).orderBy("hour")
+    return Analysis(revenue.monthly_stats(of_feed(sums, YELLOW)), hours)
 
 
 def analyze_files(
@@ -48,10 +63,10 @@ def analyze_files(
 ) -> Analysis:
     """Answer both questions from each feed's CSV files, whatever their headers."""
     landed = (tag_source(read_mixed_files(spark, files), feed) for feed, files in paths.items())
-    return analyze(normalize(union_all(landed)), month)
+    return analyze(normalize(union_all(landed), amount_type=revenue.EXACT_AMOUNT), month)
 
 
 def analyze_texts(files: DataFrame, month: int = MAY) -> Analysis:
     """Answer both questions from a table of whole CSV files, with their `feed` and `csv_text`."""
     landed = split_texts(files.select(F.col("feed").alias("source"), "csv_text"))
-    return analyze(normalize(landed), month)
+    return analyze(normalize(landed, amount_type=revenue.EXACT_AMOUNT), month)

@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.feeds import PICKUP
@@ -13,11 +13,11 @@ from meterlake.operators.aggregates import picked_up_between
 MAY = 5
 
 
-def in_month(trips: DataFrame, month: int) -> DataFrame:
-    """The trips picked up in one month of any year."""
+def is_in_month(month: int) -> Column:
+    """Whether a trip was picked up in one month of any year."""
     if not 1 <= month <= 12:
         raise ValueError(f"there is no month {month}")
-    return trips.where(F.month(PICKUP) == month)
+    return F.month(PICKUP) == month
 
 
 def average_by_hour(trips: DataFrame, column: str) -> DataFrame:
@@ -28,7 +28,7 @@ def average_by_hour(trips: DataFrame, column: str) -> DataFrame:
 
 def hourly_passengers(trips: DataFrame, month: int = MAY) -> DataFrame:
     """Mean passengers per hour of the day, in one month of any year."""
-    return average_by_hour(in_month(trips, month), "passenger_count")
+    return average_by_hour(trips.where(is_in_month(month)), "passenger_count")
 
 
 def weekly_grid(clean_trips: DataFrame, first: date, last: date) -> DataFrame:
@@ -69,6 +69,5 @@ def passenger_mix(audit: DataFrame) -> DataFrame:
         "three_to_eight": passengers.between(3, MAX_PLAUSIBLE_PASSENGERS),
         "over_eight": passengers > MAX_PLAUSIBLE_PASSENGERS,
     }
-    return audit.groupBy("source", "vendor_id").agg(
-        F.count("*").alias("trips"), *(F.count_if(test).alias(name) for name, test in classes.items())
-    )
+    counts = [F.count_if(test).alias(name) for name, test in classes.items()]
+    return audit.groupBy("source", "vendor_id").agg(F.count("*").alias("trips"), *counts)

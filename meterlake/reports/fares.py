@@ -19,7 +19,7 @@ def vendor_percentiles(clean_trips: DataFrame) -> DataFrame:
 
 
 def duration_histogram(clean_trips: DataFrame) -> DataFrame:
-    """Trips and their mean amount per source and five-minute band, with the share up to the band."""
+    """Trips and their mean amount per source and five-minute band, with the running share."""
     bands = clean_trips.groupBy("source", duration_band().alias("band_minutes")).agg(
         F.count("*").alias("trips"), F.avg("total_amount").alias("avg_amount")
     )

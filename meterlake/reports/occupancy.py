@@ -14,6 +14,7 @@ from meterlake.functions.clock import (
     date_of,
     hour_start,
     micros_between,
+    whole_units,
 )
 from meterlake.functions.structs import named_struct
 
@@ -35,7 +36,7 @@ def peak_concurrency(clean_trips: DataFrame) -> DataFrame:
     )
     # Hours are swept side by side, each as if it began with no trip under way.
     level = F.sum("change").over(
-        Window.partitionBy("source", "hour")
+        Window.partitionBy("hour", "source")
         .orderBy("moment")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -105,7 +106,8 @@ def hourly_occupancy(clean_trips: DataFrame) -> DataFrame:
     # A trip has part of its first and last hours, and the whole of each hour between them.
     head = entry(first, "head", 0)
     several = F.array(head, entry(_add_hours(first, 1), None, 1), entry(last, "tail", -1))
-    entries = spans.select("source", F.inline(F.when(last > first, several).otherwise(F.array(head))))
+    of_span = F.when(last > first, several).otherwise(F.array(head))
+    entries = spans.select("source", F.inline(of_span))
     sums = [F.sum(name).alias(name) for name in entries.columns if name not in ("source", "hour")]
     in_order = Window.partitionBy("source").orderBy("hour")
     hours_to_next = micros_between("hour", F.lead("hour").over(in_order)) / MICROS_PER_HOUR
@@ -151,7 +153,7 @@ def _sum_by_hours_spanned(clean_trips: DataFrame) -> DataFrame:
         micros_between(PICKUP, DROPOFF).alias("duration"),
     )
     ends, duration = F.col("begins") + F.col("duration"), F.col("duration")
-    further_hours = F.call_function("div", ends - 1, F.lit(MICROS_PER_HOUR))
+    further_hours = whole_units(ends - 1, MICROS_PER_HOUR)
     overlaps = {
         "head": F.least(duration, MICROS_PER_HOUR - F.col("begins")),
         "tail": F.when(further_hours > 0, ends - further_hours * MICROS_PER_HOUR).otherwise(0),

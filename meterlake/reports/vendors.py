@@ -11,7 +11,7 @@ from meterlake.operators.aggregates import daily_series
 
 
 def daily_trend(clean_trips: DataFrame, first: date, last: date) -> DataFrame:
-    """Each vendor's gap-free daily series, with its weekly mean, running sum and own-average flag."""
+    """Each vendor's gap-free daily series, with weekly mean, running sum and own-average flag."""
     days = Window.partitionBy("vendor_id").orderBy("trip_date")
     all_days = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return daily_series(clean_trips, first, last).withColumns(

@@ -14,6 +14,8 @@ from meterlake.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_USUAL_PARTITION_BYTES = 64 << 20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -50,6 +52,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def busy_cores(df: DataFrame) -> dict[str, str]:
+    """Settings under which a shuffle of `df` is cut finely enough to occupy every core.
+
+    An input that is large for its cluster needs none: the usual partition size does that.
+    """
+    estimated_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    share = estimated_bytes // (2 * df.sparkSession.sparkContext.defaultParallelism)
+    if share >= _USUAL_PARTITION_BYTES:
+        return {}
+    return {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(max(share, 1 << 20))}
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached for a block. Its lineage stays, so lost partitions are recomputed."""

@@ -13,6 +13,7 @@ from meterlake.functions.parsing import (
     export_time,
     or_fail,
 )
+from meterlake.functions.structs import named_struct
 from meterlake.operators.conform import unite_feeds
 from meterlake.session import materialize
 from meterlake.sources.lake import require_columns
@@ -80,23 +81,24 @@ def _unquote(field: Column) -> Column:
 
 
 def _field_positions(header: Column) -> Column:
-    """For each landed field, its index in a line under `header`, or -1 if it has none."""
+    """A struct with each landed field's place under `header`, from 1, or null if it has none."""
     names = F.transform(
         _split_fields(header),
         lambda name: F.regexp_replace(F.lower(_unquote(name)), _FEED_PREFIX, ""),
     )
-    return F.array(*((F.array_position(names, name) - 1).cast("int") for name in LANDED_FIELDS))
+    places = {name: F.array_position(names, name).cast("int") for name in LANDED_FIELDS}
+    return named_struct({name: F.nullifzero(place) for name, place in places.items()})
 
 
 def _land(lines: DataFrame, carried: Sequence[str]) -> DataFrame:
-    fields = lines.withColumn("fields", _split_fields(F.col("line")))
-    return fields.select(
+    picked = lines.withColumn("fields", _split_fields(F.col("line"))).select(
         *carried,
-        *(
-            empty_to_null(_unquote(F.get("fields", F.get("positions", index)))).alias(name)
-            for index, name in enumerate(LANDED_FIELDS)
-        ),
+        *(F.try_element_at("fields", f"positions.{name}").alias(name) for name in LANDED_FIELDS),
     )
+    landed = {name: empty_to_null(_unquote(F.col(name))) for name in LANDED_FIELDS}
+    # Filters stop at a generator. Through a plain projection, Catalyst would copy the splitting of
+    # the line into every use that a later filter makes of a field.
+    return picked.select(*carried, F.inline(F.array(named_struct(landed))))
 
 
 def parsed_fields(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.errors import ColumnMismatchError
-from meterlake.session import scratch_folder, session_settings
+from meterlake.session import busy_cores, scratch_folder, session_settings
 from meterlake.sources import storage
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -147,15 +147,15 @@ class Lake:
 
     def append(self, table: Table, df: DataFrame) -> None:
         """Add the rows of `df`. Missing or extra columns are refused before anything is written."""
-        self._arrange(table, df).write.insertInto(self.name(table))
+        self._insert(table, df, overwrite=None)
 
     def replace(self, table: Table, df: DataFrame) -> None:
         """Replace all rows of `table`."""
-        self._overwrite(table, df, "static")
+        self._insert(table, df, overwrite="static")
 
     def replace_partitions(self, table: Table, df: DataFrame) -> None:
         """Replace the partitions for which `df` has rows, and keep all others."""
-        self._overwrite(table, df, "dynamic")
+        self._insert(table, df, overwrite="dynamic")
 
     def replace_partition(self, table: Table, df: DataFrame, **partition: object) -> None:
         """Replace one named partition, also with no rows. `df` omits the partition's columns."""
@@ -177,9 +177,9 @@ class Lake:
 
     def _create(self, table: Table, folder: str) -> None:
         has_files = storage.has_content(self.spark, folder)
-        columns = ", ".join(f"{c.name} {c.type} COMMENT {sql_string(c.comment)}" for c in table.fields)
+        columns = [f"{c.name} {c.type} COMMENT {sql_string(c.comment)}" for c in table.fields]
         clauses = [
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns})",
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({', '.join(columns)})",
             f"USING {self.file_format}",
             f"COMMENT {sql_string(table.comment)}",
         ]
@@ -193,19 +193,18 @@ class Lake:
         if table.partition_by and has_files:
             self.spark.catalog.recoverPartitions(self.name(table))
 
-    def _arrange(self, table: Table, df: DataFrame) -> DataFrame:
-        """Put columns in the stored order, and rows into well-sized files per partition."""
+    def _insert(self, table: Table, df: DataFrame, overwrite: str | None) -> None:
         require_columns(df, table.columns, self.name(table), exact=True)
         stored = self.spark.table(self.declare(table))
         require_columns(stored, [c.name for c in table.fields], self.name(table), exact=True)
         rows = with_layout(table, df).select(*stored.columns)
-        # Unlike repartition, rebalance splits a partition that holds a large share of the rows.
-        return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
-
-    def _overwrite(self, table: Table, df: DataFrame, mode: str) -> None:
-        rows = self._arrange(table, df)
-        with session_settings(df.sparkSession, {_OVERWRITE_MODE: mode}):
-            rows.write.insertInto(self.name(table), overwrite=True)
+        settings = {_OVERWRITE_MODE: overwrite or "static"}
+        if table.partition_by:
+            # Rebalancing gives a small partition one file and splits a large one among many tasks.
+            settings |= busy_cores(rows)
+            rows = rows.hint("rebalance", *table.partition_by)
+        with session_settings(df.sparkSession, settings):
+            rows.write.insertInto(self.name(table), overwrite=bool(overwrite))
         self._refresh_after(table, df)
 
     def _refresh_after(self, table: Table, written: DataFrame) -> None:

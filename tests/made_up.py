@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.feeds import FEEDS, YELLOW, Feed
+from meterlake.feeds import FEEDS, TRIP_COLUMNS, YELLOW, Feed
 from meterlake.session import literal_rows
 from meterlake.sources.pages import FETCH_SCHEMA
 
@@ -140,7 +140,6 @@ _WINDOWS = [
 
 _TIME = pa.timestamp("us")
 _TRIP_TYPES = [pa.string(), _TIME, _TIME, pa.float32(), pa.float32()]
-_TRIP_NAMES = ["vendor_id", "pickup_datetime", "dropoff_datetime", "total_amount", "passenger_count"]
 _FETCH_TYPES = {
     "fetch_id": pa.int64(),
     "load_id": pa.int64(),
@@ -161,7 +160,7 @@ class OddDataset:
     def write(self) -> str:
         files = []
         for feed in FEEDS:
-            names = ["vendor_id", feed.pickup, feed.dropoff, *_TRIP_NAMES[3:]]
+            names = ["vendor_id", feed.pickup, feed.dropoff, *TRIP_COLUMNS[3:]]
             self._table(f"{feed.name}_trips", dict(zip(names, _TRIP_TYPES)), self._trips())
             delivered = self._trips()
             self._table(f"{feed.name}_api_pages", _FETCH_TYPES, self._fetches(feed, delivered))
@@ -173,7 +172,7 @@ class OddDataset:
         numbered = [(n, *file) for n, file in enumerate(files)]
         self._table("export_files", {"file_id": pa.int64(), **texts}, numbered)
 
-        delivery = {"feed": pa.string(), **dict(zip(_TRIP_NAMES, _TRIP_TYPES))}
+        delivery = {"feed": pa.string(), **dict(zip(TRIP_COLUMNS, _TRIP_TYPES))}
         self._table("trip_arrivals", {"arrived_at": _TIME, **delivery}, self._arrivals())
         self._table("trip_reloads", {"reloaded_at": _TIME, **delivery}, self._reloads())
         windows = [(n, at(start), at(end)) for n, start, end in _WINDOWS]
@@ -197,7 +196,8 @@ class OddDataset:
             times = (self._sometimes(pickup, [None]), dropoff)
             vendor = choice(_VENDORS)
             for _ in range(choice([1, 1, 1, 3])):
-                rows += [(vendor, *times, choice(_AMOUNTS), choice(_PASSENGERS))] * choice([1, 1, 2])
+                row = (vendor, *times, choice(_AMOUNTS), choice(_PASSENGERS))
+                rows += [row] * choice([1, 1, 2])
         return rows + [trip(vendor="2")] * (len(rows) // 2)
 
     def _record(self, row: tuple, feed: Feed) -> dict:

@@ -52,10 +52,10 @@ def test_a_lake_is_built_maintained_and_queried(run, select, datasets, capsys):
     assert published == select("SELECT * FROM {}silver.trips").count()
 
 
-@pytest.mark.parametrize(("command", "unit"), [("load-pages", "pages"), ("load-windows", "windows")])
-def test_a_second_load_finds_nothing_left(run, datasets, capsys, command, unit):
+@pytest.mark.parametrize("unit", ["pages", "windows"])
+def test_a_second_load_finds_nothing_left(run, datasets, capsys, unit):
     for is_rerun in (False, True):
-        assert run(command, "--data", datasets["small"], "--feed", "green") == 0
+        assert run(f"load-{unit}", "--data", datasets["small"], "--feed", "green") == 0
         assert capsys.readouterr().out.startswith(f"0 {unit}") == is_rerun
 
 
@@ -65,10 +65,12 @@ def test_streams_catch_up_with_a_landing_folder(spark, run, select, datasets, tm
     data.fetches(YELLOW).write.parquet(str(tmp_path / "pages"))
     assert run("stream-trips", "gold", "feed-health", "--landing", str(tmp_path / "trips")) == 0
     assert run("stream-pages", "--feed", "yellow", "--landing", str(tmp_path / "pages")) == 0
-    expected = run_duckdb(plain_sql("stream_feed_health"), data.folder)
-    assert_same(select("SELECT * FROM {}monitoring.feed_health").select(*expected.column_names), expected)
-    expected = run_duckdb(plain_sql("stream_core_ingest"), data.folder)
-    assert_same(select("SELECT * FROM {}core.yellow_live_trips").select(*expected.column_names), expected)
+    for table, name in (
+        ("monitoring.feed_health", "stream_feed_health"),
+        ("core.yellow_live_trips", "stream_core_ingest"),
+    ):
+        expected = run_duckdb(plain_sql(name), data.folder)
+        assert_same(select("SELECT * FROM {}" + table).select(*expected.column_names), expected)
 
 
 def test_faulty_data_gives_a_failing_exit_status(run, datasets, capsys):

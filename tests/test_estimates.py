@@ -210,7 +210,8 @@ def test_without_training_trips_every_fare_is_zero(spark, lake):
 @pytest.mark.parametrize("size", ["small", "sample", "odd"])
 def test_passenger_estimates_match_vendor_means_on_later_trips(spark, datasets, size):
     trips = Dataset(spark, datasets[size]).clean_trips().collect()
-    known = [r for r in trips if r.pickup_datetime < TRAINING_CUTOFF and 1 <= r.passenger_count <= 8]
+    earlier = [row for row in trips if row.pickup_datetime < TRAINING_CUTOFF]
+    known = [row for row in earlier if 1 <= row.passenger_count <= 8]
     means = defaultdict(lambda: mean(row.passenger_count for row in known))
     for vendor, rows in grouped(known, lambda row: row.vendor_id).items():
         if vendor is not None:
@@ -225,11 +226,13 @@ def test_passenger_estimates_cover_the_right_rows_and_ignore_the_checks(spark, d
     sound = audit.where("total_amount >= 0 AND pickup_datetime < dropoff_datetime")
     is_label = F.expr("passenger_count >= 1 AND passenger_count < 9")
     estimates = models.impute_passenger_counts(spark, data_dir)
-    assert bag(estimates.select("role")) == bag(
-        sound.where("passenger_count IS NULL")
-        .select(F.lit("imputed"))
-        .union(sound.where(is_label).where("pickup_datetime >= '2023-05-01'").select(F.lit("check")))
-    )
+    roles = {
+        "imputed": sound.where("passenger_count IS NULL"),
+        "check": sound.where(is_label).where("pickup_datetime >= '2023-05-01'"),
+    }
+    for role, rows in roles.items():
+        returned = estimates.where(F.col("role") == role).select(*audit.columns)
+        assert bag(returned) == bag(rows.withColumn("passenger_count", F.floor("passenger_count")))
     assert all(1 <= row.estimated_passengers <= 8 for row in estimates.collect())
     eights = F.when(is_label, 8).otherwise(F.col("passenger_count"))
     altered = passengers.impute(with_later(audit, "passenger_count", eights), TRAINING_CUTOFF)
@@ -244,7 +247,8 @@ def test_the_forecast_beats_weekday_means_without_seeing_may(spark, datasets, si
     training = [date(2023, 1, 1) + timedelta(n) for n in range(120)]
     vendors = {vendor for vendor, day in days if training[0] <= day <= training[-1]}
     rows = models.daily_trips_forecast(spark, datasets[size]).collect()
-    assert {row[:2] for row in rows} == set(product(vendors, (date(2023, 5, n) for n in range(1, 32))))
+    may = [date(2023, 5, n) for n in range(1, 32)]
+    assert {row[:2] for row in rows} == set(product(vendors, may))
 
     error = usual_error = 0
     for vendor, day, actual, predicted in rows:
@@ -266,8 +270,9 @@ def assert_settled_clusters(trips, result) -> np.ndarray:
     profiles = np.array([np.bincount(own, minlength=24) / len(own) for own in hours])
     labels = np.array([row.cluster for row in result])
     assert set(labels) == set(range(1, 1 + min(4, len(np.unique(profiles, axis=0)))))
+    centres = {label: profiles[labels == label].mean(axis=0) for label in set(labels)}
     for row, profile in zip(result, profiles):
-        distances = {c: np.linalg.norm(profile - profiles[labels == c].mean(0)) for c in set(labels)}
+        distances = {label: np.linalg.norm(profile - centres[label]) for label in centres}
         assert row.peak_hour == profile.argmax()
         assert row.distance == pytest.approx(distances[row.cluster], abs=1e-9)
         assert row.distance <= min(distances.values()) + 1e-9
@@ -313,7 +318,8 @@ def test_planted_oddities_rank_first_for_the_right_reason(spark):
 
 
 def test_every_trip_is_ranked_by_its_score(spark, data_dir):
-    trips, scored = Dataset(spark, data_dir).clean_trips(), models.trip_anomaly_scores(spark, data_dir)
+    trips = Dataset(spark, data_dir).clean_trips()
+    scored = models.trip_anomaly_scores(spark, data_dir)
     assert bag(scored.select(*trips.columns)) == bag(trips)
     ranked = scored.select("anomaly_score", "anomaly_rank").collect()
     scores = np.sort([score for score, _ in ranked])

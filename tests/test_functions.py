@@ -69,8 +69,9 @@ CASES = {
 @pytest.mark.parametrize("parse", CASES, ids=lambda parse: parse.__name__)
 def test_parsers_accept_their_own_form_only(spark, parse, ansi):
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        texts = literal_rows(spark, [(text,) for text in CASES[parse]], "text STRING").repartition(2)
-        assert dict(texts.select("text", parse(F.col("text"))).collect()) == CASES[parse]
+        texts = literal_rows(spark, [(text,) for text in CASES[parse]], "text STRING")
+        parsed = texts.repartition(2).select("text", parse(F.col("text")))
+        assert dict(parsed.collect()) == CASES[parse]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Australia/Lord_Howe"])
@@ -85,7 +86,8 @@ def test_wall_clock_arithmetic_ignores_the_session_zone(spark, zone):
 
 def test_window_bounds_are_inclusive_and_test_different_times(spark):
     inside = [trip("2023-01-01 00:00"), trip("2023-05-31 23:49:59"), trip("2023-06-01", minutes=-5)]
-    outside = [trip("2022-12-31 23:59:59"), trip("2023-05-31 23:50"), trip(None), trip(minutes=None)]
+    outside = [trip("2022-12-31 23:59:59"), trip("2023-05-31 23:50")]
+    outside += [trip(pickup=None), trip(minutes=None)]
     kept = audit_frame(spark, inside + outside).where(REPORTING_WINDOW.holds())
     assert bag(kept) == bag(audit_frame(spark, inside))
 

@@ -72,7 +72,8 @@ def test_successive_pages_hold_every_trip_once(spark, datasets, spare_rows):
 
 def test_slices_are_consecutive_and_leave_nothing_out(spark, datasets):
     history = Dataset(spark, datasets["odd"]).arrivals()
-    parts = [sorted(r.arrived_at for r in df.collect()) for df in ordered_slices(history, "arrived_at", 4)]
+    slices = ordered_slices(history, "arrived_at", 4)
+    parts = [sorted(row.arrived_at for row in part.collect()) for part in slices]
     assert len(parts) >= 3 and all(parts)
     assert sum(parts, []) == sorted(row.arrived_at for row in history.collect())
     assert all(earlier[-1] < later[0] for earlier, later in zip(parts, parts[1:]))

@@ -92,7 +92,7 @@ def test_windows_load_the_same_however_they_are_spread_over_runs(spark, reopen,
 
 
 @pytest.mark.parametrize("daily_silver", [False, True])
-def test_a_backfill_is_repeatable_and_leaves_other_partitions(spark, reopen, datasets, daily_silver):
+def test_a_backfill_is_repeatable_and_spares_other_files(spark, reopen, datasets, daily_silver):
     lake, data = reopen(daily_silver=daily_silver), Dataset(spark, datasets["odd"])
     silver = silver_table(lake)
     far_off = cleanse(audit_frame(spark, [trip("2015-06-06")]))

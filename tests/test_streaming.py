@@ -91,7 +91,7 @@ def test_a_late_trip_joins_two_spells(spark, deliver):
 
 @pytest.mark.parametrize("writes", [1, 2, 3])
 def test_a_page_is_ingested_once_despite_crashes_and_later_fetches(spark, deliver, writes):
-    first, second, changed = ([record(trip(vendor=name))] for name in ("first", "second", "changed"))
+    first, second, changed = ([record(trip(vendor=v))] for v in ("first", "second", "changed"))
     deliver(pages.ingest_pages, fetch_log(spark, [(0, first)]))
     later = fetch_log(spark, [(0, changed), (4, "busy", 503), (4, second)])
     with crash_after_writes(writes, StreamingQueryException):
@@ -99,7 +99,7 @@ def test_a_page_is_ingested_once_despite_crashes_and_later_fetches(spark, delive
     lake = deliver(pages.ingest_pages, fetch_log(spark, [(4, changed)]))
     stored = lake.read(pages.live_core(lake, YELLOW).trips).collect()
     assert sorted(row.vendor_id for row in stored) == ["first", "second"]
-    assert [row.body for row in lake.read(pages.unusable_fetches_table(YELLOW)).collect()] == ["busy"]
+    assert lake.read(pages.unusable_fetches_table(YELLOW)).select("body").collect() == [("busy",)]
 
 
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, lake, tmp_path):

@@ -43,9 +43,8 @@ def export_dir(tmp_path):
     for feed, trips in TRIPS.items():
         with open(tmp_path / f"{feed.name}_export.csv", "w", newline="") as file:
             writer = csv.writer(file)
-            writer.writerow(
-                ["VendorID", feed.pickup, feed.dropoff, "total_amount", "passenger_count", feed.name]
-            )
+            shared = ["VendorID", feed.pickup, feed.dropoff, "total_amount", "passenger_count"]
+            writer.writerow([*shared, f"{feed.name}_only"])
             for vendor, pickup, dropoff, amount, passengers in trips:
                 times = [f"{time:%m/%d/%Y %I:%M:%S %p}" for time in (pickup, dropoff)]
                 writer.writerow([vendor, *times, amount and f"{amount:,}", passengers, "x"])

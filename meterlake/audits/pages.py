@@ -14,6 +14,7 @@ from meterlake.sources.lake import Field, Lake, Table
 from meterlake.sources.pages import (
     PAGE_KEY,
     best_fetches,
+    failure_details,
     malformed_values,
     pages,
     summarize,
@@ -42,12 +43,6 @@ UNUSABLE_FETCHES = Table(
 )
 
 
-def failure_details() -> dict[str, Column]:
-    """Summaries that keep the status of every fetch, and the body of the unusable ones."""
-    body = F.when(F.col("records").isNull(), F.col("body"))
-    return {"http_status": F.col("http_status"), "body": body}
-
-
 def quarantine_values(
     lake: Lake, fetches: Mapping[Feed, DataFrame], strict: bool = False
 ) -> DataFrame:

@@ -9,6 +9,10 @@ class ColumnMismatchError(MeterlakeError):
     """An input lacks required columns, or has some that its target table does not."""
 
 
+class LocationConflictError(MeterlakeError):
+    """The catalog already has a namespace or table of that name in another folder."""
+
+
 class DataQualityError(MeterlakeError):
     """A strict job met a missing page, an incomplete load or a malformed value."""
 

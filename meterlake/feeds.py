@@ -4,9 +4,8 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from meterlake.functions.clock import wall_clock
+from meterlake.functions.clock import as_column, wall_clock
 
 PICKUP = "pickup_datetime"
 DROPOFF = "dropoff_datetime"
@@ -52,9 +51,10 @@ class TripWindow:
         if self.start > self.end:
             raise ValueError(f"the window starts at {self.start}, after its end at {self.end}")
 
-    def holds(self, pickup: str = PICKUP, dropoff: str = DROPOFF) -> Column:
+    def holds(self, pickup: Column | str = PICKUP, dropoff: Column | str = DROPOFF) -> Column:
         """Whether a trip is in the window. Null, and so filtered out, if a time is missing."""
-        return (F.col(pickup) >= wall_clock(self.start)) & (F.col(dropoff) <= wall_clock(self.end))
+        starts_inside = as_column(pickup) >= wall_clock(self.start)
+        return starts_inside & (as_column(dropoff) <= wall_clock(self.end))
 
 
 # The period that the business reports on, and so the default of every job that takes a window.

@@ -17,7 +17,8 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 _EPOCH = datetime(1970, 1, 1)
 
 
-def _column(value: Column | str) -> Column:
+def as_column(value: Column | str) -> Column:
+    """A column, given as such or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -33,7 +34,7 @@ def whole_units(amount: Column, unit: Column | int) -> Column:
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The exact number of microseconds from `start` to `end`."""
-    return whole_units(_column(end) - _column(start), F.expr("INTERVAL '0.000001' SECOND"))
+    return whole_units(as_column(end) - as_column(start), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def epoch_micros(time: Column | str) -> Column:
@@ -58,7 +59,7 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
 
 def date_of(time: Column | str) -> Column:
     """The calendar date of a time."""
-    return _column(time).cast("date")
+    return as_column(time).cast("date")
 
 
 def hour_start(time: Column | str) -> Column:

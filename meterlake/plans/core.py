@@ -54,10 +54,13 @@ def load_core(
     lake.declare(table, location)
     malformed = F.array_size(pages.malformed_values(feed)) if strict else F.lit(0)
     summarized = pages.summarize(fetches, trips=pages.typed_trips(feed), malformed=malformed)
+    in_window = F.filter("trips", lambda trip: window.holds(trip[feed.pickup], trip[feed.dropoff]))
     with cached(pages.best_fetches(summarized)) as requested:
-        trips = pages.trips_in_window(requested, feed, window).select(*table.columns)
-        came, missing, faults = requested.agg(
-            F.count_if("usable"), F.count_if(~F.col("usable")), F.sum("malformed")
+        rows, came, missing, faults = requested.agg(
+            F.sum(F.array_size(in_window)),
+            F.count_if("usable"),
+            F.count_if(~F.col("usable")),
+            F.sum("malformed"),
         ).first()
         if strict and (missing or faults):
             raise DataQualityError(
@@ -65,7 +68,7 @@ def load_core(
             )
         write = lake.replace if replace else lake.append
         write(missing_pages_table(feed), requested.where("NOT usable").select(*pages.PAGE_KEY))
-        write(table, trips)
-        report = LoadReport(trips.count(), came, missing)
+        write(table, pages.trips_in_window(requested, feed, window).select(*table.columns))
+    report = LoadReport(rows or 0, came, missing)
     log.log(logging.WARNING if missing else logging.INFO, "%s: %s", lake.name(table), report)
     return report

@@ -52,7 +52,13 @@ class PagedCore:
 
     def not_stored(self, requests: DataFrame, batch_no: int) -> DataFrame:
         """The rows of `requests` whose page no batch before `batch_no` has stored."""
+        if batch_no == 0:
+            return requests
         stored = self.lake.read(self.ledger).where(F.col("batch_no") < batch_no)
+        # The ranges of the keys reach the scan, which skips the ledger's other loads and offsets.
+        ranges = requests.agg(*(F.array(F.min(key), F.max(key)) for key in PAGE_KEY)).first()
+        for key, (low, high) in zip(PAGE_KEY, ranges, strict=True):
+            stored = stored.where(F.col(key).between(low, high))
         return join_null_safe(requests, stored.select(*PAGE_KEY), PAGE_KEY, "anti")
 
     def store(self, new_pages: DataFrame, window: TripWindow, batch_no: int) -> None:

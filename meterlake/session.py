@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import RLock
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from meterlake.sources import storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _USUAL_PARTITION_BYTES = 64 << 20
+_SETTINGS_LOCKS = WeakKeyDictionary()
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -38,18 +41,22 @@ def open_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's values back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply SQL settings for the length of a block, then put the caller's values back.
+
+    Settings belong to the whole session, so threads that share one take turns in such blocks.
+    """
+    with _SETTINGS_LOCKS.setdefault(spark, RLock()):
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def busy_cores(df: DataFrame) -> dict[str, str]:

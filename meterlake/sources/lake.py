@@ -1,17 +1,23 @@
 """The lake: declared, commented catalog tables under one storage root."""
 
+import atexit
 import re
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.errors import ColumnMismatchError
+from meterlake.errors import ColumnMismatchError, LocationConflictError
 from meterlake.session import busy_cores, scratch_folder, session_settings
 from meterlake.sources import storage
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Hadoop commits all task output that it finds under this id, which is 0 unless set. With an id of
+# its own, an append cannot pick up what a killed application left behind.
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 _DESCRIPTION = (
     "type STRING, location STRING, comment STRING, "
     "columns ARRAY<STRUCT<name: STRING, type: STRUCT<name: STRING>, comment: STRING>>"
@@ -93,7 +99,10 @@ class Lake:
     def scratch(cls, spark: SparkSession, **options) -> "Lake":
         """An empty lake with namespaces of its own, which lasts until the application ends."""
         root = scratch_folder(spark, "lake")
-        return cls(spark, root, prefix=f"scratch_{root[-12:]}_", **options)
+        lake = cls(spark, root, prefix=f"scratch_{root[-12:]}_", **options)
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(lake._drop_namespaces)
+        return lake
 
     def namespace(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -123,9 +132,11 @@ class Lake:
 
     def create_layer(self, layer: str) -> str:
         """Create a layer's namespace if it is absent, and return its name."""
-        location = sql_string(f"{self.root}/{layer}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(layer)} LOCATION {location}")
-        return self.namespace(layer)
+        namespace, folder = self.namespace(layer), f"{self.root}/{layer}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_string(folder)}")
+        found = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
+        self._require_at(namespace, found, folder)
+        return namespace
 
     def declare(self, table: Table, location: str | None = None) -> str:
         """Create `table` if it is absent, optionally over existing files, and return its name.
@@ -134,10 +145,13 @@ class Lake:
         also works with a catalog that lives only as long as the session.
         """
         name = self.name(table)
-        if name not in self._declared:
+        if location or name not in self._declared:
             self.create_layer(table.layer)
             if not self.spark.catalog.tableExists(name):
                 self._create(table, storage.absolute(self.spark, location or self._home(table)))
+            elif location:
+                self._declared.add(name)
+                self._require_at(name, self.location(table), location)
             self._declared.add(name)
         return name
 
@@ -168,6 +182,16 @@ class Lake:
             df.sparkSession.sql(escaped + "{rows}", rows=df.select(*columns))
         self._refresh_after(table, df)
 
+    def _require_at(self, name: str, found: str, wanted: str) -> None:
+        if storage.absolute(self.spark, found) != storage.absolute(self.spark, wanted):
+            raise LocationConflictError(f"{name} already exists at {found}, not at {wanted}")
+
+    def _drop_namespaces(self) -> None:
+        """Keep a lasting catalog from listing a scratch lake whose files are gone."""
+        if self.spark.sparkContext._jsc:
+            for namespace in {name.partition(".")[0] for name in self._declared}:
+                self.spark.sql(f"DROP SCHEMA IF EXISTS {namespace} CASCADE")
+
     def _home(self, table: Table) -> str:
         """The folder of `table` under the root: that of its latest rewrite, if it has had one."""
         layer = f"{self.root}/{table.layer}"
@@ -198,7 +222,7 @@ class Lake:
         stored = self.spark.table(self.declare(table))
         require_columns(stored, [c.name for c in table.fields], self.name(table), exact=True)
         rows = with_layout(table, df).select(*stored.columns)
-        settings = {_OVERWRITE_MODE: overwrite or "static"}
+        settings = {_OVERWRITE_MODE: overwrite or "static", _ATTEMPT_ID: str(secrets.randbits(31))}
         if table.partition_by:
             # Rebalancing gives a small partition one file and splits a large one among many tasks.
             settings |= busy_cores(rows)

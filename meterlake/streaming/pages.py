@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.audits.pages import failure_details
 from meterlake.feeds import REPORTING_WINDOW, YELLOW, Feed, TripWindow
 from meterlake.plans.paged_core import PagedCore
 from meterlake.session import cached
 from meterlake.sources.lake import Lake, Table
-from meterlake.sources.pages import best_fetches, summarize, typed_trips
+from meterlake.sources.pages import PAGE_KEY, best_fetches, failure_details, summarize, typed_trips
 from meterlake.streaming.runner import Streams
 from meterlake.tables import BATCH_NO, BODY, FETCH_ID, HTTP_STATUS, LOAD_ID, PAGE_OFFSET
 
@@ -37,12 +36,13 @@ def ingest_pages(
     the stream's state.
     """
     core, quarantine = live_core(streams.lake, feed), unusable_fetches_table(feed)
+    details = failure_details()
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        with cached(summarize(batch, trips=typed_trips(feed), **failure_details())) as answers:
-            unusable = answers.where("NOT usable").select(*quarantine.columns[:-1])
+        with cached(summarize(batch, trips=typed_trips(feed), **details)) as answers:
+            unusable = answers.where("NOT usable").select("fetch_id", *PAGE_KEY, *details)
             streams.lake.replace_partition(quarantine, unusable, batch_no=batch_no)
-            came = best_fetches(answers.where("usable").drop(*failure_details()))
-            core.store(core.not_stored(came, batch_no), window, batch_no)
+            usable = answers.where("usable").drop(*details)
+            core.store(best_fetches(core.not_stored(usable, batch_no)), window, batch_no)
 
     return [streams.for_each_batch(core.trips, fetches, store)]

@@ -35,6 +35,8 @@ def assert_same(df: DataFrame, expected: pa.Table, ordered: bool = False) -> Non
         doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_float64(field.type))
         order = [(field.name, "ascending") for field in doubles_last]
         actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if actual.columns == expected.columns:
+        return
     for got, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} should be {wanted}"
 

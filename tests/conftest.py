@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         },
     )

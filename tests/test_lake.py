@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.errors import ColumnMismatchError, ReconciliationError
+from meterlake.errors import ColumnMismatchError, LocationConflictError, ReconciliationError
 from meterlake.feeds import GREEN, YELLOW
 from meterlake.operators.cleansing import cleanse
 from meterlake.plans import compaction
+from meterlake.plans.layers import build_silver
 from meterlake.plans.publish import PUBLISHED_TRIPS, publish_months
 from meterlake.plans.sql_layer import declare_business_view, run_sql
 from meterlake.queries import layers, with_shared_relations
@@ -172,3 +173,29 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     )
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster, "stage")
+
+
+def test_an_append_ignores_the_task_output_of_a_killed_application(spark, lake):
+    lake.append(CORE, core_frame(spark, [trip()]))
+    core_frame(spark, TRIPS).write.parquet(f"{lake.location(CORE)}/_temporary/0/task_0_m_000000")
+    lake.append(CORE, core_frame(spark, [trip()]))
+    assert lake.read(CORE).collect() == [trip(), trip()]
+
+
+def test_a_name_that_belongs_to_another_folder_is_never_written_to(spark, lake, tmp_path):
+    lake.append(CORE, core_frame(spark, TRIPS))
+    with pytest.raises(LocationConflictError):
+        Lake(spark, str(tmp_path / "other"), lake.prefix).replace(CORE, core_frame(spark, []))
+    with pytest.raises(LocationConflictError):
+        lake.declare(CORE, str(tmp_path / "other"))
+    assert lake.read(CORE).count() == len(TRIPS)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_any_root_and_file_format_will_do(spark, tmp_path, file_format):
+    lake = Lake(spark, f"{tmp_path}/the lake's 100%/", f"{file_format}_", file_format=file_format)
+    for _ in range(2):
+        lake.append(CORE, core_frame(spark, TRIPS))
+    assert compaction.compact(lake, CORE).files_after == 1
+    assert build_silver(lake).count() == 6
+    assert all(file.endswith(file_format) for file in lake.read(CORE).inputFiles())

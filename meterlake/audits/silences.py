@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from meterlake.feeds import PICKUP
 from meterlake.functions.clock import (
     MICROS_PER_DAY,
+    MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
     epoch_micros,
+    floor_to,
     from_epoch_micros,
-    whole_units,
 )
 from meterlake.operators.joins import join_null_safe
 from meterlake.session import materialize
 
 _VENDOR = ("source", "vendor_id")
+_BLOCK_SLOTS = 4096
 
 
 def longest_silences(audit: DataFrame, count: int = 5) -> DataFrame:
@@ -25,17 +27,18 @@ def longest_silences(audit: DataFrame, count: int = 5) -> DataFrame:
     days show a length that `count` of its silences reach. With slots of that length, the two ends
     of each slot are all that has to be shuffled and sorted.
     """
-    pickups = audit.dropna(subset=PICKUP).select(*_VENDOR, epoch_micros(PICKUP).alias("at"))
-    days = _slots(pickups, "at", "at", F.lit(MICROS_PER_DAY))
+    at = epoch_micros(PICKUP)
+    pickups = audit.dropna(subset=PICKUP).select(*_VENDOR, at.alias("first"), at.alias("last"))
+    days = _slots(pickups, F.lit(MICROS_PER_DAY))
     reached = _longest(_between(days), count).where(F.col("silence_rank") == count)
-    widths = materialize(reached.select(*_VENDOR, F.col("length").alias("width")))
-
-    with_widths = join_null_safe(pickups, widths, _VENDOR, "left")
-    slots = _slots(with_widths, "at", "at", F.coalesce("width", F.lit(1)))
-    # A vendor's slots are compared day by day, and then the days with each other.
-    same_day = _between(slots, whole_units(F.col("first"), MICROS_PER_DAY))
-    overnight = _between(_slots(slots, "first", "last", F.lit(MICROS_PER_DAY)))
-    return _longest(same_day.unionByName(overnight), count).select(
+    widths = materialize(reached.select(*_VENDOR, "length"))
+    slots = _slots(join_null_safe(pickups, widths, _VENDOR, "left"), F.coalesce("length", F.lit(1)))
+
+    # A vendor's slots are compared block by block, and then the blocks with each other.
+    block_width = F.greatest(F.try_multiply("width", F.lit(_BLOCK_SLOTS)), F.lit(MICROS_PER_MINUTE))
+    within_blocks = _between(slots, floor_to(F.col("first"), block_width))
+    across_blocks = _between(_slots(slots, block_width))
+    return _longest(within_blocks.unionByName(across_blocks), count).select(
         *_VENDOR,
         "silence_rank",
         from_epoch_micros(F.col("begins")).alias("silent_from"),
@@ -44,10 +47,11 @@ def longest_silences(audit: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def _slots(df: DataFrame, first: str, last: str, width: Column) -> DataFrame:
+def _slots(df: DataFrame, width: Column) -> DataFrame:
     """The `first` and `last` pickup of each vendor in each slot of `width` microseconds."""
-    slots = df.groupBy(whole_units(F.col(first), width).alias("slot"), *_VENDOR)
-    return slots.agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    slot = floor_to(F.col("first"), width).alias("slot")
+    slots = df.groupBy(slot, width.alias("width"), *_VENDOR)
+    return slots.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def _between(slots: DataFrame, *within: Column) -> DataFrame:

@@ -6,12 +6,13 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.errors import MeterlakeError
 from meterlake.feeds import FEEDS, REPORTING_WINDOW, TripWindow
-from meterlake.inventory import attach_stored_tables
+from meterlake.inventory import CORE_TABLES, attach_stored_tables
 from meterlake.plans import incremental, layers
 from meterlake.plans.backfill import replace_days
 from meterlake.plans.compaction import TARGET_FILE_BYTES, compact
@@ -71,7 +72,7 @@ def extract(spark: SparkSession, args: Arguments) -> None:
 def refine(spark: SparkSession, args: Arguments) -> None:
     """Rebuild silver and all gold tables from the stored core tables."""
     lake = _lake(spark, args)
-    silver = layers.build_silver(lake)
+    silver = layers.build_silver(lake, core_of=partial(CORE_TABLES[args.core], lake))
     layers.build_gold(lake)
     layers.build_monthly_gold(lake, silver)
     layers.build_revenue_rollup(lake, silver)
@@ -168,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     lake = _options(
         lake={"required": True, "help": "root folder of the lake"},
         prefix={"default": "", "help": "text in front of the lake's namespace names"},
-        daily_silver={"action": "store_true", "help": "silver is partitioned by day, not month"},
+        daily_silver={"action": "store_true", "help": "partition a new lake's silver by day"},
     )
     window = _options(
         start={"type": datetime.fromisoformat, "default": REPORTING_WINDOW.start},
@@ -204,7 +205,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--lanes", type=int, default=TripApi.lanes, help="requests at once")
     options.add_argument("--pause", type=float, default=TripApi.pause_seconds, help="in seconds")
     options.add_argument("--replace", action="store_true", help="replace core instead of appending")
-    command(refine, lake)
+    options = command(refine, lake)
+    options.add_argument("--core", choices=list(CORE_TABLES), default="plain", help="what to read")
     options = command(build, lake, data, window, strict)
     options.add_argument("--build-id", help="record finished tasks, and skip those recorded")
     command(load_pages, lake, data, feed, window).add_argument("--batches", type=int, default=8)

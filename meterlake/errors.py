@@ -9,8 +9,8 @@ class ColumnMismatchError(MeterlakeError):
     """An input lacks required columns, or has some that its target table does not."""
 
 
-class LocationConflictError(MeterlakeError):
-    """The catalog already has a namespace or table of that name in another folder."""
+class LakeConflictError(MeterlakeError):
+    """A namespace or table already exists in another folder, or with another layout."""
 
 
 class DataQualityError(MeterlakeError):

@@ -4,7 +4,7 @@ Spark's `date_trunc`, `date_format` and `timestampdiff` first place their input
 zone, which moves any time in an hour that a clock change skips. Nothing here does.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,11 +27,21 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_date(day: date) -> Column:
+    """A literal date. `lit` alone goes through Java's old calendar, which lacks some dates."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def whole_units(amount: Column, unit: Column | int) -> Column:
     """How many whole times `unit` fits into `amount`, by exact integer division."""
     return F.call_function("div", amount, F.lit(unit))
 
 
+def floor_to(amount: Column, unit: Column | int) -> Column:
+    """`amount` rounded down to a multiple of `unit`."""
+    return amount - F.pmod(amount, F.lit(unit))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The exact number of microseconds from `start` to `end`."""
     return whole_units(as_column(end) - as_column(start), F.expr("INTERVAL '0.000001' SECOND"))

@@ -1,33 +1,41 @@
 """All tables that a lake can hold."""
 
+from collections.abc import Callable
+
 from meterlake import tables
 from meterlake.audits import cleansing, exports, pages, profile
-from meterlake.feeds import FEEDS
+from meterlake.feeds import FEEDS, Feed
 from meterlake.models import fares
 from meterlake.plans import core, extract, incremental, journal, merge, publish
 from meterlake.plans.paged_core import PagedCore
 from meterlake.sources.lake import Lake, Table
-from meterlake.streaming import pages as live_pages
 from meterlake.streaming import trips as live
+from meterlake.streaming.pages import live_core, unusable_fetches_table
+
+# Each way of loading keeps its own core table, since each needs another layout to stay exact.
+CORE_TABLES: dict[str, Callable[[Lake, Feed], Table]] = {
+    "plain": lambda lake, feed: tables.core_table(feed),
+    "windowed": lambda lake, feed: incremental.windowed_core_table(feed),
+    "paged": lambda lake, feed: PagedCore(lake, feed).trips,
+    "live": lambda lake, feed: live_core(lake, feed).trips,
+}
 
 _DECLARING = (tables, cleansing, exports, pages, profile, fares, journal, merge, publish, live)
-_PER_FEED = (
-    tables.core_table,
-    core.missing_pages_table,
-    extract.fetch_log_table,
-    incremental.windowed_core_table,
-    incremental.window_ledger_table,
-    live_pages.unusable_fetches_table,
-)
 
 
 def all_tables(lake: Lake) -> set[Table]:
     """The declarations of every table that some job writes."""
     found = {item for module in _DECLARING for item in vars(module).values() if type(item) is Table}
     for feed in FEEDS:
-        found.update(table_of(feed) for table_of in _PER_FEED)
-        for paged in (PagedCore(lake, feed), live_pages.live_core(lake, feed)):
-            found.update((paged.trips, paged.ledger))
+        found |= {core_of(lake, feed) for core_of in CORE_TABLES.values()}
+        found |= {
+            core.missing_pages_table(feed),
+            extract.fetch_log_table(feed),
+            incremental.window_ledger_table(feed),
+            PagedCore(lake, feed).ledger,
+            live_core(lake, feed).ledger,
+            unusable_fetches_table(feed),
+        }
     return found | {tables.silver_table(lake)}
 
 

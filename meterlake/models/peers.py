@@ -66,6 +66,7 @@ def peer_groups(
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the number of the nearest centre as `cluster`, and the `distance` to it."""
+    # As JSON, all coordinates enter the plan as one literal instead of a hundred.
     known = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
     squares = F.transform(
         known,

@@ -7,15 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.feeds import PICKUP
-from meterlake.functions.clock import date_of
+from meterlake.functions.clock import calendar_date, date_of
 from meterlake.functions.trips import is_true
 from meterlake.operators.conform import union_all
 
 
 def picked_up_between(first: date, last: date) -> Column:
     """Whether the pickup date is in an inclusive range, in a form that reaches the scan."""
-    begin = F.lit(first).cast("timestamp_ntz")
-    end = F.date_add(F.lit(last), 1).cast("timestamp_ntz")
+    begin = calendar_date(first).cast("timestamp_ntz")
+    end = F.date_add(calendar_date(last), 1).cast("timestamp_ntz")
     return (F.col(PICKUP) >= begin) & (F.col(PICKUP) < end)
 
 
@@ -33,7 +33,7 @@ def daily_series(trips: DataFrame, first: date, last: date) -> DataFrame:
     return (
         counts.groupBy("vendor_id")
         .agg(by_date.alias("by_date"))
-        .withColumn("trip_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .withColumn("trip_date", F.explode(F.sequence(calendar_date(first), calendar_date(last))))
         .select("vendor_id", "trip_date", F.coalesce(on_date, F.lit(0)).alias("total_trips"))
     )
 

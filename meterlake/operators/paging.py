@@ -1,9 +1,9 @@
 """Cutting trips into pages, in one order that leaves no tie undecided."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterlake.feeds import DROPOFF, PICKUP, Feed, TripWindow
@@ -41,37 +41,48 @@ def ordered_page(
     if offset < 0 or limit < 1:
         raise ValueError("the offset must not be negative, and the limit must be positive")
     trips = core.where(window.holds(feed.pickup, feed.dropoff))
-    order = pickup_order(feed.pickup, feed.dropoff)
-    pickup, first, last = F.col(feed.pickup), window.start, window.end
+    first, last = window.start, window.end
     while True:
-        width = (last - first) // _MICROSECOND // _SEARCH_SLICES + 1
-        # A trip with reversed times may start after the window's end; the last slice takes it.
-        index = whole_units(micros_between(wall_clock(first), pickup), width)
-        slices = trips.groupBy(F.least(index, F.lit(_SEARCH_SLICES)).alias("index")).agg(
-            F.count("*").alias("trips"), F.min(pickup).alias("first"), F.max(pickup).alias("last")
-        )
-        needed, candidates = [], 0
-        for part in sorted(slices.collect()):
-            if not needed and part.trips <= offset:
-                offset -= part.trips
-            elif candidates < offset + limit:
-                needed.append(part)
-                candidates += part.trips
+        slices = _count_by_slice(trips, feed.pickup, first, last)
+        needed, offset = _slices_holding(slices, offset, limit)
         if not needed:
             return trips.limit(0)
-        narrowed = (needed[0].first, needed[-1].last) != (first, last)
-        first, last = needed[0].first, needed[-1].last
-        trips = trips.where(pickup.between(wall_clock(first), wall_clock(last)))
-        if candidates <= limit + spare_rows or not narrowed:
+        searched, first, last = (first, last), needed[0].first, needed[-1].last
+        trips = trips.where(F.col(feed.pickup).between(wall_clock(first), wall_clock(last)))
+        if sum(part.trips for part in needed) <= limit + spare_rows or (first, last) == searched:
             break
+
+    order = pickup_order(feed.pickup, feed.dropoff)
     if offset <= spare_rows:
         return trips.orderBy(*order).offset(offset).limit(limit)
     # The page lies deep inside a mass of trips that share one pickup time.
-    numbered = number_rows(trips, order)
-    page = numbered.where(F.col("row_offset").between(offset, offset + limit - 1))
+    page = number_rows(trips, order).where(F.col("row_offset").between(offset, offset + limit - 1))
     return page.orderBy("row_offset").drop("row_offset")
 
 
+def _count_by_slice(trips: DataFrame, pickup: str, first: datetime, last: datetime) -> list[Row]:
+    """The `trips` and the `first` and `last` pickup of each equal slice of a range, in order."""
+    width = (last - first) // _MICROSECOND // _SEARCH_SLICES + 1
+    index = whole_units(micros_between(wall_clock(first), pickup), width)
+    # A trip with reversed times may start after the window's end; one more slice takes those.
+    slices = trips.groupBy(F.least(index, F.lit(_SEARCH_SLICES))).agg(
+        F.count("*").alias("trips"), F.min(pickup).alias("first"), F.max(pickup).alias("last")
+    )
+    return sorted(slices.collect())
+
+
+def _slices_holding(slices: list[Row], offset: int, limit: int) -> tuple[list[Row], int]:
+    """The slices that a page touches, and the page's offset from the first of them."""
+    needed, reached = [], 0
+    for part in slices:
+        if not needed and part.trips <= offset:
+            offset -= part.trips
+        elif reached < offset + limit:
+            needed.append(part)
+            reached += part.trips
+    return needed, offset
+
+
 def number_rows(df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Put `row_offset` in front: 0, 1, 2, ... in the given order, or else in any.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.feeds import PICKUP, TRIP_COLUMNS
-from meterlake.functions.clock import date_of
+from meterlake.functions.clock import calendar_date, date_of
 from meterlake.operators.aggregates import compare_copies, picked_up_between
 from meterlake.operators.cleansing import cleanse
 from meterlake.session import materialize
@@ -15,6 +15,7 @@ from meterlake.sources.lake import Lake, with_layout
 from meterlake.tables import silver_table
 
 _DAY = ["source", "day"]
+_MONTH = "pickup_month"
 # Up to this many reloaded dates are also handed to the scan, so that it skips other days' files.
 _MAX_PUSHED_DAYS = 64
 
@@ -33,9 +34,9 @@ def _latest_reloads(reloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def replace_days(lake: Lake, reloads: DataFrame) -> DataFrame:
     """Replace each reloaded day of silver with its latest reload, cleansed, and return silver.
 
-    Only the partitions that hold a reloaded day are read and rewritten. In a lake with
-    `daily_silver` these are the days themselves; otherwise the rest of their months is carried
-    over. A day whose reload has no clean trip ends up empty, and a repeat changes nothing.
+    Only the partitions that hold a reloaded day are rewritten. In a lake with `daily_silver` these
+    are the days themselves; otherwise the rest of their months is carried over. A day whose reload
+    has no clean trip ends up empty, and a repeat changes nothing.
     """
     table = silver_table(lake)
     partition = list(table.partition_by)
@@ -44,12 +45,11 @@ def replace_days(lake: Lake, reloads: DataFrame) -> DataFrame:
 
     rows = cleanse(latest).select(*table.columns)
     if not lake.daily_silver:
-        stored = lake.spark.table(lake.declare(table)).join(touched, partition, "semi")
-        first, last = touched.agg(F.min("pickup_month"), F.max("pickup_month")).first()
-        kept = _by_day(stored.where(F.col("pickup_month").between(first, last)))
-        rows = rows.unionByName(kept.join(days, _DAY, "anti").select(*table.columns))
-    # Staged first, because the rows carried over come from the partitions being overwritten.
-    rows = materialize(rows)
+        months = [calendar_date(row[0]) for row in touched.select(_MONTH).distinct().collect()]
+        stored = lake.spark.table(lake.declare(table)).where(F.col(_MONTH).isin(months))
+        kept = _by_day(stored.join(touched, partition, "semi")).join(days, _DAY, "anti")
+        # Staged first, because the rows carried over come from the partitions being overwritten.
+        rows = materialize(rows.unionByName(kept.select(*table.columns)))
     lake.replace_partitions(table, rows)
 
     # An overwrite leaves alone any partition for which it has no rows.

@@ -15,7 +15,7 @@ from meterlake.operators.conform import of_feed, union_all, unite_feeds
 from meterlake.plans.core import load_core
 from meterlake.plans.journal import Journal
 from meterlake.reports.revenue import rollup
-from meterlake.sources.lake import Lake
+from meterlake.sources.lake import Lake, Table
 from meterlake.tables import (
     GOLD_REVENUE_ROLLUP,
     GOLD_VENDOR_DAILY,
@@ -36,11 +36,17 @@ def flag_daily_counts(counts: DataFrame) -> DataFrame:
     return flagged.withColumn("total_trips", F.col("total_trips").cast("int"))
 
 
-def build_silver(lake: Lake, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
-    """Replace silver with the clean trips of the stored core tables, and return it."""
-    audit = unite_feeds({feed: lake.read(core_table(feed)) for feed in feeds})
-    lake.replace(silver_table(lake), cleanse(audit))
-    return lake.read(silver_table(lake))
+def build_silver(
+    lake: Lake, feeds: Iterable[Feed] = FEEDS, core_of: Callable[[Feed], Table] = core_table
+) -> DataFrame:
+    """Replace silver with the clean trips of each feed's stored core table, and return it.
+
+    `core_of` picks the core table, for lakes that load it window by window or page by page.
+    """
+    silver = silver_table(lake)
+    audit = unite_feeds({feed: lake.read(core_of(feed)) for feed in feeds})
+    lake.replace(silver, cleanse(audit).select(*silver.columns))
+    return lake.read(silver)
 
 
 def build_gold(lake: Lake) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.feeds import REPORTING_WINDOW, YELLOW
 from meterlake.operators.aggregates import count_by_vendor_date, flag_above_average
-from meterlake.reports import analysis, demand, fares, occupancy, revenue, vendors
+from meterlake.reports import analysis, concurrency, demand, fares, occupancy, revenue, vendors
 from meterlake.sources.dataset import Dataset
 
 _FIRST_DATE, _LAST_DATE = REPORTING_WINDOW.start.date(), REPORTING_WINDOW.end.date()
@@ -78,7 +78,7 @@ def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's most trips under way at once: the smallest fleet that could have served them."""
     trips = Dataset(spark, data_dir).clean_trips()
-    return occupancy.peak_concurrency(trips.where(REPORTING_WINDOW.holds()))
+    return concurrency.daily_peaks(trips.where(REPORTING_WINDOW.holds()))
 
 
 def occupied_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

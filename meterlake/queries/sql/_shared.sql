@@ -62,6 +62,9 @@ latest_reloads AS (
     FROM trip_reloads WHERE pickup_datetime IS NOT NULL
     QUALIFY reloaded_at = max(reloaded_at) OVER (PARTITION BY feed, pickup_datetime::DATE)
 ),
+reloaded_days AS (
+    SELECT DISTINCT source AS feed, pickup_datetime::DATE AS day FROM latest_reloads
+),
 fetches AS (
     SELECT *,
            CASE WHEN http_status = 200 AND json_valid(body)

@@ -2,9 +2,7 @@ SELECT * EXCLUDE (is_reload),
        count(*) FILTER (NOT is_reload) AS copies_before, count(*) FILTER (is_reload) AS copies_after
 FROM (SELECT *, true AS is_reload FROM latest_reloads
       UNION ALL
-      SELECT *, false FROM audit a
-      WHERE EXISTS (FROM latest_reloads r
-                    WHERE r.source = a.source
-                      AND r.pickup_datetime::DATE = a.pickup_datetime::DATE))
+      SELECT *, false
+      FROM audit SEMI JOIN reloaded_days ON feed = source AND day = pickup_datetime::DATE)
 GROUP BY ALL
 HAVING copies_before <> copies_after

@@ -1,6 +1,4 @@
-SELECT * FROM silver s
-WHERE NOT EXISTS (FROM latest_reloads r
-                  WHERE r.source = s.source AND r.pickup_datetime::DATE = s.pickup_datetime::DATE)
+SELECT * FROM silver ANTI JOIN reloaded_days ON feed = source AND day = pickup_datetime::DATE
 UNION ALL
 SELECT vendor_id, pickup_datetime, dropoff_datetime, total_amount::DOUBLE,
        trunc(passenger_count)::INT, source

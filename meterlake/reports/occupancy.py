@@ -1,7 +1,8 @@
-"""How busy the fleet is over time. A trip lasts from its pickup until just before its dropoff.
+"""Each trip's time and revenue, spread over the clock hours that it spans.
 
-Both reports turn trips into changes at their two ends and sum those, so a trip that lasts for
-months costs as little as any other.
+A trip has a part of its first hour, a part of its last, and the whole of each hour between. Whole
+hours are noted only where they begin and end, and filled in by a running sum, so a trip that lasts
+for months costs as little as any other.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,160 +12,85 @@ from meterlake.feeds import DROPOFF, PICKUP
 from meterlake.functions.clock import (
     MICROS_PER_HOUR,
     MICROS_PER_SECOND,
-    date_of,
-    hour_start,
-    micros_between,
-    whole_units,
+    epoch_micros,
+    floor_to,
+    from_epoch_micros,
 )
 from meterlake.functions.structs import named_struct
 
 _SECONDS_PER_HOUR = MICROS_PER_HOUR // MICROS_PER_SECOND
-# Hourly rates are added when a trip begins and taken off when it ends. As decimals they cancel
-# exactly, so one huge amount leaves no trace in later hours.
+# As decimals, the rates that are added and later taken off cancel exactly, so one huge amount
+# leaves no trace in the hours after it.
 _EXACT_RATE = "decimal(38,16)"
+_MEASURES = ("part_trips", "part_seconds", "part_revenue", "whole_trips", "whole_revenue")
 
 
-def peak_concurrency(clean_trips: DataFrame) -> DataFrame:
-    """Per source and date, the most trips under way at once and the first moment with that many."""
-    starts = named_struct({"moment": F.col(PICKUP), "change": F.lit(1)})
-    ends = named_struct({"moment": F.col(DROPOFF), "change": F.lit(-1)})
-    changes = (
-        clean_trips.select("source", F.inline(F.array(starts, ends)))
-        .groupBy("source", "moment")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("hour", hour_start("moment"))
-    )
-    # Hours are swept side by side, each as if it began with no trip under way.
-    level = F.sum("change").over(
-        Window.partitionBy("hour", "source")
-        .orderBy("moment")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    hours = (
-        changes.withColumn("level", level)
-        .groupBy("source", "hour")
-        .agg(
-            F.sum("change").alias("net"),
-            F.min("moment").alias("first_change"),
-            F.min(_peak(F.col("level"), F.col("moment"))).alias("peak"),
-        )
-    )
-    # Only one row per hour is left to carry the level from hour to hour, and over the midnights
-    # that pass before the next change.
+def hourly_occupancy(clean_trips: DataFrame) -> DataFrame:
+    """Per source and clock hour, the trips that overlap it and their share of time and revenue."""
     in_order = Window.partitionBy("source").orderBy("hour")
-    hours = hours.withColumns(
+    hours = _entries_by_hour(_sum_by_span(clean_trips)).withColumns(
         {
-            "closing": F.sum("net").over(in_order),
-            "steady_until": F.lead("first_change").over(in_order),
+            "whole_trips": F.sum("whole_trips").over(in_order),
+            "whole_revenue": F.sum("whole_revenue").over(in_order).cast("double"),
+            "next_entry": F.lead("hour").over(in_order),
         }
     )
-    opening = F.col("closing") - F.col("net")
-    within_hour = _peak(opening - F.col("peak.negated_level"), F.col("peak.moment"))
-    dates = F.sequence(date_of("hour"), date_of(F.coalesce("steady_until", "hour")))
-    midnights = F.filter(
-        dates.cast("array<timestamp_ntz>"),
-        lambda midnight: (midnight > F.col("hour")) & (midnight < F.col("steady_until")),
-    )
-    at_midnights = F.transform(midnights, lambda midnight: _peak(F.col("closing"), midnight))
-    return (
-        hours.select("source", F.explode(F.array_append(at_midnights, within_hour)).alias("peak"))
-        .groupBy("source", date_of("peak.moment").alias("service_date"))
-        .agg(F.min("peak").alias("peak"))
-        .select(
-            "source",
-            "service_date",
-            (-F.col("peak.negated_level")).alias("peak_trips"),
-            F.col("peak.moment").alias("peak_at"),
-        )
-        .where("peak_trips > 0")
-    )
-
-
-def _peak(level: Column, moment: Column) -> Column:
-    """A value whose minimum is the highest level, and the earliest moment among equals."""
-    return named_struct({"negated_level": -level, "moment": moment})
-
-
-def hourly_occupancy(clean_trips: DataFrame) -> DataFrame:
-    """Per source and clock hour, the trips that overlap it and their share of time and revenue."""
-    spans = _sum_by_hours_spanned(clean_trips)
-    first, last, trips = F.col("first_hour"), F.col("last_hour"), F.col("trips")
-    rate = F.col("hourly_rate").cast(_EXACT_RATE)
+    carried_to = F.when(F.col("whole_trips") > 0, F.col("next_entry") - MICROS_PER_HOUR)
+    filled = F.sequence("hour", F.coalesce(carried_to, "hour"), F.lit(MICROS_PER_HOUR))
 
-    def entry(hour: Column, part: str | None, sign: int) -> Column:
-        return named_struct(
-            {
-                "hour": hour,
-                "part_trips": trips if part else F.lit(0),
-                "part_seconds": F.col(f"{part}_seconds") if part else F.lit(0.0),
-                "part_revenue": F.col(f"{part}_revenue") if part else F.lit(0.0),
-                "whole_trips": trips * sign,
-                "whole_revenue": {1: rate, -1: -rate, 0: F.lit(0).cast(_EXACT_RATE)}[sign],
-            }
-        )
+    def part(measure: str) -> Column:
+        return F.when(F.col("filled") == F.col("hour"), F.col(f"part_{measure}")).otherwise(0)
 
-    # A trip has part of its first and last hours, and the whole of each hour between them.
-    head = entry(first, "head", 0)
-    several = F.array(head, entry(_add_hours(first, 1), None, 1), entry(last, "tail", -1))
-    of_span = F.when(last > first, several).otherwise(F.array(head))
-    entries = spans.select("source", F.inline(of_span))
-    sums = [F.sum(name).alias(name) for name in entries.columns if name not in ("source", "hour")]
-    in_order = Window.partitionBy("source").orderBy("hour")
-    hours_to_next = micros_between("hour", F.lead("hour").over(in_order)) / MICROS_PER_HOUR
-    hours = (
-        entries.groupBy("source", "hour")
-        .agg(*sums)
-        .withColumns(
-            {
-                "whole_trips": F.sum("whole_trips").over(in_order),
-                "whole_revenue": F.sum("whole_revenue").over(in_order).cast("double"),
-                "hours_to_next": hours_to_next.cast("int"),
-            }
-        )
+    return hours.withColumn("filled", F.explode(filled)).select(
+        "source",
+        from_epoch_micros(F.col("filled")).alias("hour_start"),
+        (part("trips") + F.col("whole_trips")).alias("trips"),
+        (part("seconds") + F.col("whole_trips") * _SECONDS_PER_HOUR).alias("occupied_seconds"),
+        (part("revenue") + F.col("whole_revenue")).alias("revenue"),
     )
-    last_step = F.when(F.col("whole_trips") > 0, F.col("hours_to_next") - 1).otherwise(0)
 
-    def part(name: str) -> Column:
-        return F.when(F.col("step") == 0, F.col(f"part_{name}")).otherwise(0)
 
+def _sum_by_span(clean_trips: DataFrame) -> DataFrame:
+    """Sum the trips that share a `first` and a `last` hour, both in microseconds."""
+    begins, ends, first, last = map(F.col, ("begins", "ends", "first", "last"))
+    overlaps = {
+        "first": F.least(ends, first + MICROS_PER_HOUR) - begins,
+        "last": F.when(last > first, ends - last),
+        "whole": F.when(last > first + MICROS_PER_HOUR, MICROS_PER_HOUR).otherwise(0),
+    }
+    sums = []
+    for name, overlap in overlaps.items():
+        revenue = F.col("total_amount") * (overlap / (ends - begins))
+        sums.append(F.sum(overlap / MICROS_PER_SECOND).alias(f"{name}_seconds"))
+        sums.append(F.sum(revenue).alias(f"{name}_revenue"))
     return (
-        hours.withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
-        .select(
-            "source",
-            _add_hours(F.col("hour"), F.col("step")).alias("hour_start"),
-            (part("trips") + F.col("whole_trips")).alias("trips"),
-            (part("seconds") + F.col("whole_trips") * _SECONDS_PER_HOUR).alias("occupied_seconds"),
-            (part("revenue") + F.col("whole_revenue")).alias("revenue"),
-        )
+        clean_trips.withColumns({"begins": epoch_micros(PICKUP), "ends": epoch_micros(DROPOFF)})
+        .withColumn("first", floor_to(begins, MICROS_PER_HOUR))
+        .withColumn("last", floor_to(ends - 1, MICROS_PER_HOUR))
+        .groupBy("source", "first", "last")
+        .agg(F.count("*").alias("trips"), *sums)
     )
 
 
-def _add_hours(hour: Column, count: Column | int) -> Column:
-    return F.timestamp_add("HOUR", F.lit(count), hour)
+def _entries_by_hour(spans: DataFrame) -> DataFrame:
+    """Per hour, the parts of trips in it, and the change in the trips that have all of it."""
+    first, last, trips = map(F.col, ("first", "last", "trips"))
+    rate = F.col("whole_revenue").cast(_EXACT_RATE)
 
+    def entry(hour: Column, **measures: Column) -> Column:
+        return named_struct({"hour": hour, **dict.fromkeys(_MEASURES, 0), **measures})
 
-def _sum_by_hours_spanned(clean_trips: DataFrame) -> DataFrame:
-    """Sum the trips that share a first and a last hour: their head, tail and hourly rate."""
-    timed = clean_trips.select(
-        "source",
-        "total_amount",
-        hour_start(PICKUP).alias("first_hour"),
-        micros_between(hour_start(PICKUP), PICKUP).alias("begins"),
-        micros_between(PICKUP, DROPOFF).alias("duration"),
+    def part(end: str) -> dict[str, Column]:
+        seconds, revenue = F.col(f"{end}_seconds"), F.col(f"{end}_revenue")
+        return {"part_trips": trips, "part_seconds": seconds, "part_revenue": revenue}
+
+    entries = F.array(
+        entry(first, **part("first")),
+        entry(first + MICROS_PER_HOUR, whole_trips=trips, whole_revenue=rate),
+        entry(last, **part("last"), whole_trips=-trips, whole_revenue=-rate),
     )
-    ends, duration = F.col("begins") + F.col("duration"), F.col("duration")
-    further_hours = whole_units(ends - 1, MICROS_PER_HOUR)
-    overlaps = {
-        "head": F.least(duration, MICROS_PER_HOUR - F.col("begins")),
-        "tail": F.when(further_hours > 0, ends - further_hours * MICROS_PER_HOUR).otherwise(0),
-    }
-    hourly_rate = F.when(further_hours > 1, F.col("total_amount") * (MICROS_PER_HOUR / duration))
-    sums = [F.count("*").alias("trips"), F.sum(hourly_rate.otherwise(0.0)).alias("hourly_rate")]
-    for name, overlap in overlaps.items():
-        sums.append(F.sum(overlap / MICROS_PER_SECOND).alias(f"{name}_seconds"))
-        sums.append(F.sum(F.col("total_amount") * (overlap / duration)).alias(f"{name}_revenue"))
     return (
-        timed.groupBy("source", "first_hour", further_hours.alias("further_hours"))
-        .agg(*sums)
-        .withColumn("last_hour", _add_hours(F.col("first_hour"), F.col("further_hours")))
+        spans.select("source", F.inline(F.slice(entries, 1, F.when(last > first, 3).otherwise(1))))
+        .groupBy("source", "hour")
+        .agg(*(F.sum(name).alias(name) for name in _MEASURES))
     )

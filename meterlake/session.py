@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages and exports compress tenfold and are costly to parse, so small files are split too.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -59,13 +61,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+def input_bytes_per_core(df: DataFrame) -> int:
+    """The size of the files that `df` reads, divided among the cluster's cores."""
+    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
+    return total // df.sparkSession.sparkContext.defaultParallelism
+
+
 def busy_cores(df: DataFrame) -> dict[str, str]:
     """Settings under which a shuffle of `df` is cut finely enough to occupy every core.
 
     An input that is large for its cluster needs none: the usual partition size does that.
     """
-    estimated_bytes = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    share = estimated_bytes // (2 * df.sparkSession.sparkContext.defaultParallelism)
+    share = input_bytes_per_core(df) // 2
     if share >= _USUAL_PARTITION_BYTES:
         return {}
     return {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(max(share, 1 << 20))}

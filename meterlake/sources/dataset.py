@@ -59,7 +59,7 @@ class Dataset:
     def export(self, feed: Feed) -> DataFrame:
         """A feed's all-text export, from `<feed>_export.parquet` or else `<feed>_export.csv`."""
         table = f"{feed.name}_export"
-        if storage.has_content(self.spark, self.path(table)):
+        if storage.exists(self.spark, self.path(table)):
             return self.spark.read.parquet(self.path(table))
         return read_export(self.spark, self.path(table, "csv"))
 

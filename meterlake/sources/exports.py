@@ -43,8 +43,9 @@ def split_texts(files: DataFrame, text_column: str = "csv_text") -> DataFrame:
     carried = [name for name in files.columns if name != text_column]
     text = F.col(text_column)
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    text = F.replace(text, F.lit("\r\n"), F.lit("\n"))
     lines = (
-        files.select(*carried, F.array_remove(F.split(text, "\r?\n"), "").alias("lines"))
+        files.select(*carried, F.array_remove(F.split(text, "\n"), "").alias("lines"))
         .withColumn("positions", _field_positions(F.get("lines", 0)))
         .select(*carried, "positions", F.posexplode_outer("lines").alias("line_no", "line"))
         .where(F.col("line_no") > 0)

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.errors import ColumnMismatchError, LocationConflictError
+from meterlake.errors import ColumnMismatchError, LakeConflictError
 from meterlake.session import busy_cores, scratch_folder, session_settings
 from meterlake.sources import storage
 
@@ -80,7 +80,8 @@ class Lake:
     declared table, so comments outlive any number of reloads.
 
     Silver is partitioned by pickup month, or by pickup date with `daily_silver`. The finer layout
-    suits lakes in which one day fills several files, and lets backfills touch single days.
+    suits lakes in which one day fills several files, and lets backfills touch single days. It is
+    chosen before silver is first written, and the lake remembers it.
     """
 
     spark: SparkSession
@@ -94,6 +95,13 @@ class Lake:
         if not re.fullmatch(r"\w*", self.prefix, re.ASCII):
             raise ValueError(f"a prefix may hold letters, digits and '_' only: {self.prefix!r}")
         self.root = storage.absolute(self.spark, self.root)
+        marker = f"{self.root}/_daily_silver"
+        if storage.exists(self.spark, marker):
+            self.daily_silver = True
+        elif self.daily_silver:
+            if storage.has_content(self.spark, f"{self.root}/silver"):
+                raise LakeConflictError(f"silver under {self.root} is already laid out by month")
+            storage.create_marker(self.spark, marker)
 
     @classmethod
     def scratch(cls, spark: SparkSession, **options) -> "Lake":
@@ -184,7 +192,7 @@ class Lake:
 
     def _require_at(self, name: str, found: str, wanted: str) -> None:
         if storage.absolute(self.spark, found) != storage.absolute(self.spark, wanted):
-            raise LocationConflictError(f"{name} already exists at {found}, not at {wanted}")
+            raise LakeConflictError(f"{name} already exists at {found}, not at {wanted}")
 
     def _drop_namespaces(self) -> None:
         """Keep a lasting catalog from listing a scratch lake whose files are gone."""

@@ -22,6 +22,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def has_content(spark: SparkSession, folder: str) -> bool:
     """Whether `folder` exists and holds anything."""
     file_system, path = _resolve(spark, folder)

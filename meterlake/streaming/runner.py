@@ -85,6 +85,7 @@ class Streams:
     def _writer(self, table: Table, rows: DataFrame) -> DataStreamWriter:
         checkpoint = f"{self.lake.root}/checkpoints/{table.layer}/{table.name}"
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        # A query is named after its table, by which `drain` knows what to refresh.
         named = rows.writeStream.queryName(self.lake.name(table))
         return named.option("checkpointLocation", checkpoint).trigger(**trigger)
 

@@ -34,7 +34,7 @@ def datasets(tmp_path_factory) -> dict[str, str]:
     return {
         "small": str(samples / "sf0.001"),
         "sample": str(samples / "sf0.01"),
-        "odd": OddDataset(tmp_path_factory.mktemp("odd"), size=500).write(),
+        "odd": OddDataset(tmp_path_factory.mktemp("odd"), size=600).write(),
         "empty": OddDataset(tmp_path_factory.mktemp("empty"), size=0).write(),
     }
 

@@ -91,8 +91,11 @@ _ANCHORS = [
     "2023-05-02 12:00",
     "2023-05-31 23:59:59",
     "2023-11-05 01:30",
+    "0001-01-05 00:00",
+    "1582-10-10 12:00",
+    "1969-12-31 23:59:59",
     "2001-05-01 00:00",
-    "2031-12-31 23:00",
+    "9997-12-31 23:00",
 ]
 _OFFSETS = [0, 0, 0, -1, 1, -0.5, 1e-6, -300, -600, 600, 1800, 3600, 5400.001, -86400]
 _BAD_NUMBERS = ["", " ", "NaN", "1e3", "$5", "5.", ".5", "+5", "３", "1 2", "5\t", "1234567890"]

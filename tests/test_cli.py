@@ -52,11 +52,13 @@ def test_a_lake_is_built_maintained_and_queried(run, select, datasets, capsys):
     assert published == select("SELECT * FROM {}silver.trips").count()
 
 
-@pytest.mark.parametrize("unit", ["pages", "windows"])
-def test_a_second_load_finds_nothing_left(run, datasets, capsys, unit):
+@pytest.mark.parametrize(("unit", "core"), [("pages", "paged"), ("windows", "windowed")])
+def test_a_resumable_load_runs_once_and_feeds_silver(run, select, datasets, capsys, unit, core):
     for is_rerun in (False, True):
         assert run(f"load-{unit}", "--data", datasets["small"], "--feed", "green") == 0
         assert capsys.readouterr().out.startswith(f"0 {unit}") == is_rerun
+    assert run("refine", "--core", core) == 0
+    assert select("SELECT DISTINCT source FROM {}silver.trips").collect() == [("green",)]
 
 
 def test_streams_catch_up_with_a_landing_folder(spark, run, select, datasets, tmp_path):

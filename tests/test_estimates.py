@@ -38,7 +38,7 @@ def by_vendor(rows) -> dict:
 
 def by_month_and_overall(rows) -> dict:
     def month(row) -> str:
-        return f"{row.pickup_datetime:%Y-%m}" if row.pickup_datetime else "unknown"
+        return row.pickup_datetime.isoformat()[:7] if row.pickup_datetime else "unknown"
 
     monthly = grouped(rows, lambda row: (row.source, month(row)))
     return monthly | grouped(rows, lambda row: (row.source, "all"))

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.errors import ColumnMismatchError, LocationConflictError, ReconciliationError
+from meterlake.errors import ColumnMismatchError, LakeConflictError, ReconciliationError
 from meterlake.feeds import GREEN, YELLOW
 from meterlake.operators.cleansing import cleanse
 from meterlake.plans import compaction
@@ -57,13 +57,20 @@ def test_replacing_ignores_and_keeps_the_sessions_overwrite_mode(spark, lake, mo
         assert spark.conf.get(setting) == mode
 
 
-def test_a_new_application_finds_the_tables_again(spark, reopen):
-    first, second = reopen(), reopen()
+@pytest.mark.parametrize("daily_silver", [False, True])
+def test_a_new_application_finds_the_tables_and_their_layout_again(spark, reopen, daily_silver):
+    first, second = reopen(daily_silver=daily_silver), reopen()
     rows = cleanse(audit_frame(spark, TRIPS)).select(*silver_table(first).columns)
     first.replace(silver_table(first), rows)
     assert bag(second.read(silver_table(second))) == bag(rows)
 
 
+def test_the_layout_of_stored_silver_cannot_be_switched(spark, lake, reopen):
+    lake.replace(silver_table(lake), cleanse(audit_frame(spark, TRIPS)))
+    with pytest.raises(LakeConflictError):
+        reopen(daily_silver=True)
+
+
 def test_quotes_in_comments_and_partition_values_are_not_sql(spark, lake):
     odd = "it's {a} \\ ${spark.app.name} :x '); --"
     table = Table("gold", "t", odd, (Field("id", "BIGINT", odd), Field("p", "STRING", odd)), ("p",))
@@ -184,9 +191,9 @@ def test_an_append_ignores_the_task_output_of_a_killed_application(spark, lake):
 
 def test_a_name_that_belongs_to_another_folder_is_never_written_to(spark, lake, tmp_path):
     lake.append(CORE, core_frame(spark, TRIPS))
-    with pytest.raises(LocationConflictError):
+    with pytest.raises(LakeConflictError):
         Lake(spark, str(tmp_path / "other"), lake.prefix).replace(CORE, core_frame(spark, []))
-    with pytest.raises(LocationConflictError):
+    with pytest.raises(LakeConflictError):
         lake.declare(CORE, str(tmp_path / "other"))
     assert lake.read(CORE).count() == len(TRIPS)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.errors import DataQualityError
 from meterlake.feeds import Feed
 from meterlake.operators.conform import tag_source, union_all
+from meterlake.operators.joins import join_null_safe
 from meterlake.operators.running import running_sum
 from meterlake.session import materialize
 from meterlake.sources.paged_feed import load_ends
@@ -51,7 +52,7 @@ def completeness(fetches: Mapping[Feed, DataFrame], strict: bool = False) -> Dat
     ends = load_ends(requested.where(F.col("page_rows").isNotNull()), _LOAD)
     is_in_range = F.col("first_short").isNull() | (page_index() <= F.col("first_short"))
     loads = (
-        requested.join(ends, _LOAD, "left")
+        join_null_safe(requested, ends, _LOAD, "left")
         .groupBy(*_LOAD, "page_limit", "first_short", "first_absent")
         .agg(
             F.sum("fetches").alias("fetches"),

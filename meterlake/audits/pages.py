@@ -83,6 +83,7 @@ def key_drift(fetches: Mapping[Feed, DataFrame]) -> DataFrame:
             F.count_distinct(*PAGE_KEY).alias("pages_with"),
         )
     )
+    # One row per feed, and so safe to broadcast.
     per_feed = seen.where("key_name IS NULL").select("source", F.col("pages_with").alias("pages"))
     requested = literal_rows(
         seen.sparkSession,

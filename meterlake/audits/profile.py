@@ -124,6 +124,7 @@ def frequent_amounts(audit: DataFrame, one_in: int = 200) -> DataFrame:
         .groupBy("source", "total_amount")
         .agg(F.count("*").alias("estimated_trips"))
     )
+    # One row per feed, and so safe to broadcast.
     per_feed = counts.groupBy("source").agg(F.sum("estimated_trips").alias("source_amounts"))
     is_frequent = F.col("estimated_trips") * one_in >= F.col("source_amounts")
     return counts.join(F.broadcast(per_feed), "source").where(is_frequent)

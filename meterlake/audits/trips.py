@@ -27,13 +27,20 @@ def overloaded(clean_trips: DataFrame, max_passengers: int = MAX_PLAUSIBLE_PASSE
     return join_null_safe(clean_trips.where(is_overloaded), vendors, _VENDOR)
 
 
-def reversals(audit: DataFrame) -> DataFrame:
+def reversals(audit: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Negative payments, matched with the charges of the same vendor, times and size.
 
     A row pairs only once, so matching needs nothing but the counts of both kinds.
     `matched_in_silver` counts the reversed charges that silver still takes for revenue.
+
+    Reversals are rare. While there are at most `max_broadcast_rows`, their hashes are broadcast to
+    keep unrelated charges out of the shuffle. Beyond that, all rows are grouped.
     """
     amount = F.col("total_amount")
+    fingerprint = F.xxhash64(PICKUP, DROPOFF, F.abs(amount))
+    negative = audit.where(amount < 0).select(fingerprint.alias("reversed"))
+    if negative.count() <= max_broadcast_rows:
+        audit = audit.join(F.broadcast(negative), fingerprint == F.col("reversed"), "semi")
     return (
         audit.where(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull() & (amount != 0))
         .groupBy(*_VENDOR, PICKUP, DROPOFF, F.abs(amount).alias("amount"))

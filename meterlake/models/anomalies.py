@@ -9,51 +9,60 @@ from meterlake.functions.trips import trip_minutes
 
 # Each feature, with those that it is judged against: an amount is odd only for its duration.
 _GIVEN = {"duration": (), "amount": ("duration",), "hour": (), "passengers": ()}
-
-# With at most this many bins per feature, a feed has fewer than 24^4 cells, whatever its trips.
-_LAST_BIN = 23
-
-
-def _bins() -> dict[str, Column]:
-    def logarithmic(value: Column, bins_per_log_unit: float) -> Column:
-        return F.least(F.floor(F.log1p(value) * bins_per_log_unit), F.lit(_LAST_BIN))
-
-    passengers = F.col("passenger_count")
-    bins = {
-        "duration": logarithmic(trip_minutes(), 2.5),
-        "amount": logarithmic(F.col("total_amount"), 2.5),
-        "hour": F.hour(PICKUP),
-        "passengers": F.when(passengers < 0, _LAST_BIN).otherwise(logarithmic(passengers, 4)),
-    }
-    return {feature: column.cast("tinyint") for feature, column in bins.items()}
+# The features that are quantities, and so are binned on a logarithmic scale.
+_BINS_PER_DOUBLING = {"duration": 1.5, "amount": 1.75, "passengers": 3.0}
+# With at most 28 bins per quantity, a feed has about half a million cells, whatever its trips.
+_LAST_BIN = 27
 
 
 def anomaly_scores(clean_trips: DataFrame) -> DataFrame:
     """Every trip with its `anomaly_score`, its `anomaly_rank` and the `oddest_feature` behind it.
 
-    The score adds up, over duration, amount, hour and passengers, how many times the trip's bin
-    would have to double to be as common as the commonest bin of its feed. A wholly typical trip
-    scores 0. Rank 1 is the oddest trip, and trips with equal scores share a rank.
+    Each feature's bin is compared with the commonest bin of the feed. It scores one point for
+    every halving of its trips and, if it is a quantity, one for every doubling or halving of its
+    value. A wholly typical trip scores 0. Rank 1 is the oddest, and equal scores share a rank.
 
-    Scores and ranks are worked out on the counts of the cells, so trips are never shuffled.
+    Scores and ranks are worked out on the bounded table of cells and broadcast from there, so
+    trips are never shuffled.
     """
     bins = _bins()
     binned, cell = clean_trips.withColumns(bins), ["source", *bins]
     cells = binned.groupBy(*cell).count().repartition("source")
-    for feature, given in _GIVEN.items():
-        context = ("source", *given)
-        in_bin = F.sum("count").over(Window.partitionBy(*context, feature))
-        bits = F.log2(F.max("in_bin").over(Window.partitionBy(*context)) / F.col("in_bin"))
-        cells = cells.withColumn("in_bin", in_bin).withColumn(f"{feature}_bits", bits)
-
-    parts = [named_struct({"bits": F.col(f"{name}_bits"), "feature": name}) for name in _GIVEN]
-    score = F.round(sum(part["bits"] for part in parts), 6)
+    for feature in _GIVEN:
+        cells = _with_points(cells, feature)
+
+    points = {feature: F.col(f"{feature}_points") for feature in _GIVEN}
+    oddest = F.greatest(*(named_struct({"points": points[f], "feature": f}) for f in points))
     as_odd = F.sum("count").over(Window.orderBy(F.desc("anomaly_score")))
     tied = F.sum("count").over(Window.partitionBy("anomaly_score"))
-    verdicts = cells.withColumn("anomaly_score", score).select(
+    verdicts = cells.withColumn("anomaly_score", F.round(sum(points.values()), 6)).select(
         *cell,
         "anomaly_score",
         (as_odd - tied + 1).alias("anomaly_rank"),
-        F.greatest(*parts)["feature"].alias("oddest_feature"),
+        oddest["feature"].alias("oddest_feature"),
     )
     return binned.join(F.broadcast(verdicts), cell).drop(*bins)
+
+
+def _bins() -> dict[str, Column]:
+    def logarithmic(feature: str, value: Column) -> Column:
+        return F.least(F.floor(F.log2(value + 1.0) * _BINS_PER_DOUBLING[feature]), F.lit(_LAST_BIN))
+
+    count = F.col("passenger_count")
+    bins = {
+        "duration": logarithmic("duration", trip_minutes()),
+        "amount": logarithmic("amount", F.col("total_amount")),
+        "hour": F.hour(PICKUP),
+        "passengers": F.when(count < 0, -1).otherwise(logarithmic("passengers", count)),
+    }
+    return {feature: column.cast("tinyint") for feature, column in bins.items()}
+
+
+def _with_points(cells: DataFrame, feature: str) -> DataFrame:
+    context = ("source", *_GIVEN[feature])
+    in_bin = F.sum("count").over(Window.partitionBy(*context, feature))
+    commonest = F.max(F.struct("in_bin", feature)).over(Window.partitionBy(*context))
+    points = F.log2(commonest["in_bin"] / F.col("in_bin"))
+    if feature in _BINS_PER_DOUBLING:
+        points += F.abs(F.col(feature) - commonest[feature]) / _BINS_PER_DOUBLING[feature]
+    return cells.withColumn("in_bin", in_bin).withColumn(f"{feature}_points", points)

@@ -44,6 +44,7 @@ def impute(audit: DataFrame, cutoff: datetime) -> DataFrame:
     vendor_effect = effect(overall, _PRIOR_VENDOR_TRIPS).alias("vendor_effect")
     vendors = cells.groupBy("vendor_id").agg(vendor_effect)
     hour_effect = effect(overall + F.col("vendor_effect"), _PRIOR_HOUR_TRIPS).alias("hour_effect")
+    # At most 24 rows, and so safe to broadcast.
     hours = join_null_safe(cells, vendors, ["vendor_id"]).groupBy("hour").agg(hour_effect)
 
     role = F.when(F.isnull("passenger_count"), "imputed").when(is_labeled & ~is_earlier, "check")

@@ -1,7 +1,9 @@
 """Extracting a feed from its live API into core."""
 
 import logging
+from itertools import count
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.errors import ReconciliationError
@@ -10,11 +12,11 @@ from meterlake.plans.core import LoadReport, load_core
 from meterlake.plans.journal import Journal
 from meterlake.sources.api import TripApi, download
 from meterlake.sources.lake import Field, Lake, Table
-from meterlake.tables import BODY, FETCH_ID, HTTP_STATUS, LOAD_ID, PAGE_OFFSET, core_table
+from meterlake.tables import BATCH_NO, BODY, FETCH_ID, HTTP_STATUS, LOAD_ID, PAGE_OFFSET, core_table
 
 log = logging.getLogger(__name__)
 
-_DOWNLOADED, _APPENDING, _LOADED = "downloaded", "appending", "loaded"
+_APPENDING, _LOADED = "appending", "loaded"
 
 
 def fetch_log_table(feed: Feed) -> Table:
@@ -30,8 +32,10 @@ def fetch_log_table(feed: Feed) -> Table:
             Field("fetched_at", "TIMESTAMP_NTZ", "Time of the answer, in UTC."),
             HTTP_STATUS,
             BODY,
+            Field("page_rows", "INT", "Records in the answer; null if it is not usable."),
+            BATCH_NO,
         ),
-        partition_by=("load_id",),
+        partition_by=("load_id", "batch_no"),
         external=True,
     )
 
@@ -44,30 +48,45 @@ def extract_feed(
     *,
     strict: bool = False,
     replace: bool = False,
+    batch_pages: int = 400,
 ) -> LoadReport:
     """Download the trips in `window` as load `load_id`, and load them into the feed's core table.
 
-    The answers are stored before they are decoded, so neither a lost executor nor a failed load of
-    core costs further requests. Running a load again neither downloads nor appends it twice.
+    The answers are stored `batch_pages` pages at a time, before they are decoded. So a lost
+    executor or a restart repeats at most one batch of requests, and a failed load of core none.
+    Running a finished load again neither downloads nor appends it twice.
     """
-    feed, table = api.feed, fetch_log_table(api.feed)
+    feed = api.feed
     journal = Journal(lake, f"extract {feed.name} load {load_id}")
     steps = journal.steps()
     if _LOADED in steps and not replace:
         log.info("%s feed: load %d is already in core", feed.name, load_id)
         return LoadReport(rows_loaded=0, pages=0, missing_pages=0)
-    if _DOWNLOADED not in steps:
-        answers = download(lake.spark, api, window, load_id)
-        lake.replace_partition(table, answers.drop("load_id"), load_id=load_id)
-        journal.record(_DOWNLOADED)
+
+    table = fetch_log_table(feed)
+    for batch_no in count():
+        pages = range(batch_no * batch_pages, (batch_no + 1) * batch_pages)
+        step = f"downloaded {pages} of size {api.page_size} from {window.start} to {window.end}"
+        if step not in steps:
+            answers = download(lake.spark, api, window, load_id, pages).drop("load_id")
+            lake.replace_partition(table, answers, load_id=load_id, batch_no=batch_no)
+            journal.record(step)
+        fetches = lake.read(table).where(F.col("load_id") == load_id)
+        if _has_short_page(fetches.where(F.col("batch_no") == batch_no)):
+            break
+
     if not replace:
         _begin_append(journal, steps, lake.read(core_table(feed)).count())
-    fetches = lake.read(table).where(F.col("load_id") == load_id)
+    fetches = fetches.where(F.col("batch_no") <= batch_no)
     report = load_core(lake, feed, fetches, window, strict=strict, replace=replace)
     journal.record(_LOADED)
     return report
 
 
+def _has_short_page(fetches: DataFrame) -> bool:
+    return not fetches.where("page_rows < page_limit").isEmpty()
+
+
 def _begin_append(journal: Journal, steps: list[str], core_rows: int) -> None:
     """An append cannot be undone, so it is retried only if core is as the last attempt found it."""
     attempt = f"{_APPENDING} to {core_rows} rows"

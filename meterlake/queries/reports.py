@@ -7,6 +7,7 @@ from meterlake.feeds import REPORTING_WINDOW, YELLOW
 from meterlake.operators.aggregates import count_by_vendor_date, flag_above_average
 from meterlake.reports import analysis, concurrency, demand, fares, occupancy, revenue, vendors
 from meterlake.sources.dataset import Dataset
+from meterlake.sources.exports import fleet_trips, narrow_to_month
 
 _FIRST_DATE, _LAST_DATE = REPORTING_WINDOW.start.date(), REPORTING_WINDOW.end.date()
 
@@ -29,7 +30,9 @@ def describe_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_passengers(spark: SparkSession, data_dir: str, month: int = demand.MAY) -> DataFrame:
     """Mean passengers per hour of the day in May, over both feeds' exports."""
-    return demand.hourly_passengers(Dataset(spark, data_dir).exported_trips(), month)
+    exports = Dataset(spark, data_dir).all_exports()
+    narrowed = {feed: narrow_to_month(export, feed, month) for feed, export in exports.items()}
+    return demand.hourly_passengers(fleet_trips(narrowed), month)
 
 
 def export_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

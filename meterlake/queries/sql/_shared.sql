@@ -46,10 +46,10 @@ period_dates AS (
     SELECT unnest(generate_series(since, until, INTERVAL 1 DAY))::DATE AS trip_date FROM period
 ),
 vendor_days AS (
-    SELECT v.vendor_id, d.trip_date, coalesce(g.total_trips, 0)::BIGINT AS total_trips
-    FROM (SELECT DISTINCT vendor_id FROM gold SEMI JOIN period_dates USING (trip_date)) v
-    JOIN period_dates d ON true
-    LEFT JOIN gold g ON g.vendor_id IS NOT DISTINCT FROM v.vendor_id AND g.trip_date = d.trip_date
+    SELECT v.vendor_id, v.trip_date, coalesce(g.total_trips, 0)::BIGINT AS total_trips
+    FROM (SELECT vendor_id, unnest((SELECT list(trip_date) FROM period_dates)) AS trip_date
+          FROM (SELECT DISTINCT vendor_id FROM gold SEMI JOIN period_dates USING (trip_date))) v
+    LEFT JOIN gold g ON g.vendor_id IS NOT DISTINCT FROM v.vendor_id AND g.trip_date = v.trip_date
 ),
 clean_arrivals AS (
     SELECT * REPLACE (total_amount::DOUBLE AS total_amount,

@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
-from itertools import count
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -103,35 +102,32 @@ class TripApi:
         return self.url + ("&" if "?" in self.url else "?") + urlencode(parameters)
 
 
-def download(spark: SparkSession, api: TripApi, window: TripWindow, load_id: int) -> DataFrame:
-    """The fetch log of one load. Requests are sent whenever it is evaluated, so store it once.
+def download(
+    spark: SparkSession, api: TripApi, window: TripWindow, load_id: int, pages: range
+) -> DataFrame:
+    """The fetch log for a range of a load's pages, counted from 0, with each page's `page_rows`.
 
-    Lane k asks for pages k, k + lanes, k + 2 * lanes and so on until one is short, so the length
-    of the feed need not be known. A page that does not come fails the job.
+    The pages are dealt out to the lanes in turn, and a lane stops at its first short page. A page
+    that does not come fails the job. Requests are sent whenever the result is evaluated, so it
+    should be stored once and read from there.
     """
-    schema = to_arrow_schema(StructType.fromDDL(FETCH_SCHEMA))
+    schema = StructType.fromDDL(f"{FETCH_SCHEMA}, page_rows INT")
+    arrow_schema = to_arrow_schema(schema)
 
     def walk_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lane in batch["id"].to_pylist():
-                for fetch in walk_lane(api, window, load_id, lane):
-                    yield pa.RecordBatch.from_pylist([fetch], schema)
+                for fetch in walk_pages(api, window, load_id, pages[lane :: api.lanes]):
+                    yield pa.RecordBatch.from_pylist([fetch], arrow_schema)
 
-    return spark.range(0, api.lanes, 1, api.lanes).mapInArrow(walk_lanes, FETCH_SCHEMA)
+    return spark.range(0, api.lanes, 1, api.lanes).mapInArrow(walk_lanes, schema)
 
 
-def walk_lane(api: TripApi, window: TripWindow, load_id: int, lane: int) -> Iterator[dict]:
-    """Send one lane's requests, and yield a row of the fetch log for each."""
-    headers = {"Accept": "application/json"}
-    if token := os.environ.get(api.token_variable, "").strip():
-        headers[_TOKEN_HEADER] = token
-    for page in count(lane, api.lanes):
+def walk_pages(api: TripApi, window: TripWindow, load_id: int, pages: range) -> Iterator[dict]:
+    """Ask for `pages` one by one until one is short, and yield a log row for each request."""
+    for page in pages:
         offset = page * api.page_size
-        for attempt in range(api.attempts):
-            answer = api.transport(api.page_url(window, offset), headers, api.timeout_seconds)
-            records = _count_records(answer)
-            if records is None and token and answer.body:
-                answer = answer._replace(body=answer.body.replace(token, "<token>"))
+        for attempt, (answer, page_rows) in enumerate(_attempts(api, window, offset)):
             yield {
                 "fetch_id": (load_id << _REQUEST_BITS) + page * api.attempts + attempt,
                 "load_id": load_id,
@@ -140,22 +136,37 @@ def walk_lane(api: TripApi, window: TripWindow, load_id: int, lane: int) -> Iter
                 "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None),
                 "http_status": answer.status,
                 "body": answer.body,
+                "page_rows": page_rows,
             }
-            if records is not None:
-                break
-            if attempt + 1 == api.attempts or _is_refusal(answer):
-                raise ExtractionError(
-                    f"{api.feed.name} feed: no page at offset {offset} after {attempt + 1} "
-                    f"attempts; the last status was {answer.status}"
-                )
-            time.sleep(max(answer.retry_after_seconds, api.backoff_seconds * 2**attempt))
-        if records > api.page_size:
+        if page_rows > api.page_size:
             raise ExtractionError(f"{api.feed.name} feed: the endpoint ignores the page size")
-        if records < api.page_size:
+        if page_rows < api.page_size:
             return
         time.sleep(api.pause_seconds)
 
 
+def _attempts(api: TripApi, window: TripWindow, offset: int) -> Iterator[tuple[Answer, int | None]]:
+    """Each answer to the request for a page, with its number of records, up to a usable one."""
+    headers = {"Accept": "application/json"}
+    if token := os.environ.get(api.token_variable, "").strip():
+        headers[_TOKEN_HEADER] = token
+    for attempt in range(1, api.attempts + 1):
+        answer = api.transport(api.page_url(window, offset), headers, api.timeout_seconds)
+        if (page_rows := _count_records(answer)) is not None:
+            yield answer, page_rows
+            return
+        if token and answer.body:
+            answer = answer._replace(body=answer.body.replace(token, "<token>"))
+        yield answer, None
+        if attempt == api.attempts or _is_refusal(answer):
+            break
+        time.sleep(max(answer.retry_after_seconds, api.backoff_seconds * 2 ** (attempt - 1)))
+    raise ExtractionError(
+        f"{api.feed.name} feed: no page at offset {offset} after {attempt} attempts; "
+        f"the last status was {answer.status}"
+    )
+
+
 def _is_refusal(answer: Answer) -> bool:
     return answer.status in range(400, 500) and answer.status not in _TRANSIENT_CLIENT_ERRORS
 

@@ -102,6 +102,11 @@ def _land(lines: DataFrame, carried: Sequence[str]) -> DataFrame:
     return picked.select(*carried, F.inline(F.array(named_struct(landed))))
 
 
+def narrow_to_month(export: DataFrame, feed: Feed, month: int) -> DataFrame:
+    """Drop the rows whose pickup text begins with another month, so that they are never parsed."""
+    return export.where(F.ltrim(feed.pickup).startswith(f"{month:02d}/"))
+
+
 def parsed_fields(
     feed: Feed | None = None, amount_type: str = "double", whole_counts: bool = True
 ) -> dict[str, Column]:

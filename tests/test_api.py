@@ -12,7 +12,7 @@ from meterlake.errors import ExtractionError, ReconciliationError
 from meterlake.feeds import GREEN, REPORTING_WINDOW, YELLOW
 from meterlake.plans.extract import extract_feed, fetch_log_table
 from meterlake.sources import api
-from meterlake.sources.api import TOKEN_VARIABLE, Answer, TripApi, http_get, walk_lane
+from meterlake.sources.api import TOKEN_VARIABLE, Answer, TripApi, http_get, walk_pages
 from meterlake.tables import core_table
 from tests.compare import bag
 from tests.faults import crash_after_writes
@@ -45,14 +45,14 @@ def waits(monkeypatch) -> list[float]:
     return slept
 
 
-def walk(answers: list[Answer], requests: list | None = None, **options) -> list[dict]:
+def walk(answers: list[Answer], requests: list | None = None) -> list[dict]:
     def transport(*request):
         if requests is not None:
             requests.append(request)
         return answers.pop(0)
 
-    endpoint = TripApi(YELLOW, URL, page_size=2, transport=transport, **options)
-    return list(walk_lane(endpoint, REPORTING_WINDOW, load_id=7, lane=1))
+    endpoint = TripApi(YELLOW, URL, page_size=2, transport=transport)
+    return list(walk_pages(endpoint, REPORTING_WINDOW, load_id=7, pages=range(1, 99, 4)))
 
 
 def test_a_request_sends_columns_window_and_order():
@@ -68,7 +68,7 @@ def test_a_request_sends_columns_window_and_order():
 
 
 def test_a_lane_pauses_between_its_pages_and_stops_at_a_short_one(waits):
-    fetches = walk([FULL, FULL, SHORT], lanes=4)
+    fetches = walk([FULL, FULL, SHORT])
     assert [fetch["page_offset"] for fetch in fetches] == [2, 10, 18]
     assert waits == [5.0, 5.0]
 
@@ -120,7 +120,7 @@ def test_http_get_turns_every_outcome_into_an_answer(monkeypatch):
 def test_extraction_loads_every_trip_once_and_reapplies_the_window(spark, lake, count):
     trips = [trip(amount=n // 2) for n in range(count)]
     served = serving([record(row) for row in [*trips, trip("2022-01-01")]])
-    assert extract_feed(lake, quick_api(served), load_id=1).rows_loaded == count
+    assert extract_feed(lake, quick_api(served), load_id=1, batch_pages=4).rows_loaded == count
     assert bag(lake.read(core_table(YELLOW))) == bag(core_frame(spark, trips))
 
 
@@ -147,3 +147,12 @@ def test_an_append_that_may_have_landed_is_not_repeated(lake):
         extract_feed(lake, endpoint, load_id=1)
     assert extract_feed(lake, endpoint, load_id=1, replace=True).rows_loaded == 1
     assert lake.read(core_table(YELLOW)).count() == 1
+
+
+def test_a_restart_asks_only_for_the_batches_that_are_not_stored(lake):
+    before, after = ([record(trip(vendor=name))] * 14 for name in ("before", "after"))
+    with crash_after_writes(3):
+        extract_feed(lake, quick_api(serving(before)), load_id=1, batch_pages=2)
+    extract_feed(lake, quick_api(serving(after)), load_id=1, batch_pages=2)
+    vendors = bag(lake.read(core_table(YELLOW)).select("vendor_id"))
+    assert vendors == {("before",): 8, ("after",): 6}

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from meterlake.audits.trips import reversals
 from meterlake.feeds import REPORTING_WINDOW, YELLOW
 from meterlake.operators.paging import number_rows, ordered_page, paginate, pickup_order
 from meterlake.operators.quantiles import exact_percentiles
@@ -79,6 +80,11 @@ def test_slices_are_consecutive_and_leave_nothing_out(spark, datasets):
     assert all(earlier[-1] < later[0] for earlier, later in zip(parts, parts[1:]))
 
 
+def test_reversals_are_the_same_when_too_many_to_broadcast(spark, datasets):
+    audit = Dataset(spark, datasets["odd"]).audit_trips()
+    assert bag(reversals(audit, max_broadcast_rows=0)) == bag(reversals(audit))
+
+
 def test_a_sample_has_fifty_real_rows_of_each_stratum(spark, data_dir):
     population = bag(Dataset(spark, data_dir).audit_trips())
     sizes = Counter(row[:2] for row in population.elements())

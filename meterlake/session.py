@@ -19,8 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _USUAL_PARTITION_BYTES = 64 << 20
 _SETTINGS_LOCKS = WeakKeyDictionary()
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -34,11 +33,15 @@ SESSION_DEFAULTS = {
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("meterlake")
+    """Start or join a session. What spark-submit or `settings` set wins over the defaults."""
+    builder = SparkSession.builder.appName("meterlake").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -61,19 +64,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
-def input_bytes_per_core(df: DataFrame) -> int:
-    """The size of the files that `df` reads, divided among the cluster's cores."""
-    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    total = sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
-    return total // df.sparkSession.sparkContext.defaultParallelism
-
-
 def busy_cores(df: DataFrame) -> dict[str, str]:
     """Settings under which a shuffle of `df` is cut finely enough to occupy every core.
 
     An input that is large for its cluster needs none: the usual partition size does that.
     """
-    share = input_bytes_per_core(df) // 2
+    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
+    share = input_bytes // (2 * df.sparkSession.sparkContext.defaultParallelism)
     if share >= _USUAL_PARTITION_BYTES:
         return {}
     return {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(max(share, 1 << 20))}
@@ -103,7 +101,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.gettempdir()
-    folder = f"{root.rstrip('/')}/meterlake-{label}-{uuid.uuid4().hex}"
+    folder = f"{storage.absolute(spark, root)}/meterlake-{label}-{uuid.uuid4().hex}"
     storage.make_temporary_folder(spark, folder)
     return folder
 

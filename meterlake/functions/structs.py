@@ -1,5 +1,6 @@
-"""Building structs, mostly to turn one row into several with `inline`."""
+"""Building nested values."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -9,3 +10,8 @@ from pyspark.sql import functions as F
 def named_struct(fields: Mapping[str, object]) -> Column:
     """A struct of the given columns or constants, under their keys."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
+def array_literal(values: list, array_type: str) -> Column:
+    """A constant array. As JSON it enters the plan in one piece, where `lit` sends each element."""
+    return F.from_json(F.lit(json.dumps(values)), array_type)

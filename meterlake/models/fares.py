@@ -7,16 +7,17 @@ so wrong amounts have no pull. A level never seen in training has the factor 1.
 
 import logging
 from datetime import datetime
+from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterlake.feeds import DROPOFF, PICKUP
+from meterlake.feeds import DROPOFF, FEEDS, PICKUP
 from meterlake.functions.clock import wall_clock
+from meterlake.functions.structs import array_literal
 from meterlake.functions.trips import trip_minutes
-from meterlake.operators.conform import union_all
 from meterlake.operators.joins import join_null_safe
-from meterlake.session import cached, materialize
+from meterlake.session import cached, literal_rows
 from meterlake.sources.lake import Field, Lake, Table
 from meterlake.tables import SOURCE
 
@@ -28,7 +29,7 @@ FARE_MODEL = Table(
     "Factors whose product, times a trip's minutes, is the amount expected for it.",
     (
         SOURCE,
-        Field("term", "STRING", "What the factor depends on: rate, duration, hour or vendor."),
+        Field("term", "STRING", "What the factor depends on: rate, duration, hour or vendor_id."),
         Field("level", "STRING", "Value of that term for which the factor holds."),
         Field("factor", "DOUBLE", "Amount per minute for the rate; otherwise a multiplier."),
     ),
@@ -45,6 +46,7 @@ FARE_MODEL_ERRORS = Table(
     ),
 )
 
+_VENDOR = ("source", "vendor_id")
 # Rates are counted in steps of 0.5%, from 1/22,000 to 22,000 per minute. So a median is taken from
 # a few thousand counts at most, and never depends on how the trips were partitioned.
 _STEPS_PER_LOG_UNIT = 200
@@ -53,20 +55,7 @@ _DURATION_LEVELS_PER_LOG_UNIT = 8
 # A meter that ran for longer was left running, and the extra time says nothing about the fare.
 _MAX_PRICED_MINUTES = 180.0
 # A factor is drawn toward 1 as if this many further trips had shown no effect.
-_PRIOR_TRIPS = {"rate": 0, "duration": 0, "hour": 10, "vendor": 10}
-
-
-def _priced_minutes() -> Column:
-    return F.least(trip_minutes(), F.lit(_MAX_PRICED_MINUTES))
-
-
-def _levels() -> dict[str, Column]:
-    return {
-        "rate": F.lit(0),
-        "duration": F.floor(F.log(_priced_minutes()) * _DURATION_LEVELS_PER_LOG_UNIT),
-        "hour": F.hour(PICKUP),
-        "vendor": F.col("vendor_id"),
-    }
+_PRIOR_TRIPS = {"rate": 0, "duration": 0, "hour": 10, "vendor_id": 10}
 
 
 def train(lake: Lake, clean_trips: DataFrame) -> None:
@@ -75,20 +64,18 @@ def train(lake: Lake, clean_trips: DataFrame) -> None:
     log_rate = F.log(F.col("total_amount") / _priced_minutes())
     bounded = F.least(F.greatest(log_rate, F.lit(-_LARGEST_LOG_RATE)), F.lit(_LARGEST_LOG_RATE))
     steps = F.rint(bounded * _STEPS_PER_LOG_UNIT).cast("int").alias("steps")
-    factors = []
-    with cached(clean_trips.withColumns(levels).groupBy("source", *levels, steps).count()) as cells:
+    counts = clean_trips.withColumns(levels).groupBy("source", "vendor_id", *levels, steps).count()
+    with cached(counts) as cells:
+        fitted = []
         for term in levels:
-            keys, trips = ["source", term], F.sum("count")
-            median = F.percentile("steps", 0.5, F.col("count"))
-            shrunk = median * trips / (trips + _PRIOR_TRIPS[term])
-            histogram = cells.groupBy(*keys, "steps").agg(trips.alias("count"))
-            effects = materialize(histogram.groupBy(*keys).agg(F.rint(shrunk).alias("effect")))
-            level = F.col(term).cast("string").alias("level")
-            factor = F.exp(F.col("effect") / _STEPS_PER_LOG_UNIT).alias("factor")
-            factors.append(effects.select("source", F.lit(term).alias("term"), level, factor))
-            rest = F.col("steps") - F.col("effect").cast("int")
-            cells = join_null_safe(cells, effects, keys).withColumn("steps", rest).drop("effect")
-    lake.replace(FARE_MODEL, union_all(factors))
+            effects = _median_steps(cells, term).collect()
+            explained = _look_up(effects, term, "steps", default=0).cast("int")
+            cells = cells.withColumn("steps", F.col("steps") - explained)
+            fitted += effects
+        vendors = _median_steps(cells, "vendor_id")
+        model = vendors.unionByName(literal_rows(lake.spark, fitted, vendors.schema.toDDL()))
+        factor = F.exp(F.col("steps") / _STEPS_PER_LOG_UNIT)
+        lake.replace(FARE_MODEL, model.withColumn("factor", factor).drop("steps"))
 
 
 def score(lake: Lake, clean_trips: DataFrame) -> DataFrame:
@@ -97,19 +84,15 @@ def score(lake: Lake, clean_trips: DataFrame) -> DataFrame:
     Both are 0 if the model was trained on no trips. A feed that had none takes the others' rate.
     """
     model, levels = lake.read(FARE_MODEL), _levels()
-    scored = clean_trips.withColumns({term: level.cast("string") for term, level in levels.items()})
-    for term in levels:
-        factors = model.where(F.col("term") == term).select(
-            "source", F.col("level").alias(term), F.col("factor").alias(f"{term}_factor")
-        )
-        scored = join_null_safe(scored, factors, ["source", term], "left")
-    any_rate = model.where("term = 'rate'").agg(F.avg("factor")).scalar()
-    predicted = rate = F.coalesce("rate_factor", any_rate, F.lit(0.0))
-    for term in list(levels)[1:]:
-        predicted = predicted * F.coalesce(f"{term}_factor", F.lit(1.0))
-    return scored.select(
+    fitted = model.where(F.col("term").isin(list(levels))).collect()
+    any_rate = fmean([row.factor for row in fitted if row.term == "rate"] or [0.0])
+    rate = _look_up(fitted, "rate", "factor", default=any_rate)
+    duration, hour = (_look_up(fitted, term, "factor", default=1) for term in ("duration", "hour"))
+    vendor = F.coalesce("factor", F.lit(1.0))
+    vendors = model.where("term = 'vendor_id'").withColumnRenamed("level", "vendor_id")
+    return join_null_safe(clean_trips.withColumns(levels), vendors, _VENDOR, "left").select(
         *clean_trips.columns,
-        (predicted * _priced_minutes()).alias("predicted_amount"),
+        (rate * duration * hour * vendor * _priced_minutes()).alias("predicted_amount"),
         (rate * trip_minutes()).alias("baseline_amount"),
     )
 
@@ -135,3 +118,36 @@ def train_and_score(lake: Lake, clean_trips: DataFrame, cutoff: datetime) -> Dat
     lake.replace(FARE_MODEL_ERRORS, errors(scored))
     log.info("fare model: %s", lake.read(FARE_MODEL_ERRORS).first())
     return scored.select("source", "vendor_id", PICKUP, DROPOFF, "total_amount", "predicted_amount")
+
+
+def _priced_minutes() -> Column:
+    return F.least(trip_minutes(), F.lit(_MAX_PRICED_MINUTES))
+
+
+def _levels() -> dict[str, Column]:
+    """The terms whose levels are numbers from 0 to under 100. Only the vendors are unbounded."""
+    duration = F.floor(F.log1p(_priced_minutes() * 60) * _DURATION_LEVELS_PER_LOG_UNIT)
+    return {"rate": F.lit(0), "duration": duration.cast("int"), "hour": F.hour(PICKUP)}
+
+
+def _median_steps(cells: DataFrame, term: str) -> DataFrame:
+    """Per source and `level` of a term, the median of the `steps` that are still unexplained."""
+    trips = F.sum("count")
+    median = F.percentile("steps", 0.5, F.col("count"))
+    return (
+        cells.groupBy("source", term, "steps")
+        .agg(trips.alias("count"))
+        .groupBy("source", F.lit(term).alias("term"), F.col(term).cast("string").alias("level"))
+        .agg(F.rint(median * trips / (trips + _PRIOR_TRIPS[term])).alias("steps"))
+    )
+
+
+def _look_up(fitted: list[Row], term: str, value: str, default: float) -> Column:
+    """The `value` that was fitted for a row's source and level of a term, without a join."""
+    by_feed = []
+    for feed in FEEDS:
+        known = {int(r.level): r[value] for r in fitted if (r.source, r.term) == (feed.name, term)}
+        values = [known.get(level) for level in range(max(known, default=0) + 1)]
+        found = F.get(array_literal(values, "array<double>"), term)
+        by_feed.append(F.when(F.col("source") == feed.name, found))
+    return F.coalesce(*by_feed, F.lit(default))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from meterlake.errors import ConvergenceError
 from meterlake.feeds import PICKUP
+from meterlake.functions.structs import array_literal
 from meterlake.session import materialize
 
 _HOURS = range(24)
@@ -66,10 +67,8 @@ def peer_groups(
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the number of the nearest centre as `cluster`, and the `distance` to it."""
-    # As JSON, all coordinates enter the plan as one literal instead of a hundred.
-    known = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
     squares = F.transform(
-        known,
+        array_literal(centres.tolist(), "array<array<double>>"),
         lambda centre: F.aggregate(
             F.zip_with("profile", centre, lambda a, b: a - b), F.lit(0.0), lambda s, d: s + d * d
         ),

@@ -10,6 +10,10 @@ from meterlake.operators.slicing import ordered_slices
 from meterlake.session import cached, scratch_folder, session_settings
 from meterlake.sources.lake import Lake, Table
 
+_MAX_STATE_PARTITIONS = 200
+# Small row groups let several tasks share one landed file.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def read_landing(
     spark: SparkSession, folder: str, schema: str, max_bytes_per_batch: str | None = None
@@ -26,13 +30,16 @@ class Streams:
     """Starts streaming queries that write to a lake, each with a checkpoint under its root.
 
     With an `interval` such as '5 minutes' they run until stopped. Without one, they work off what
-    has landed and end, to be started again by a scheduler. Their state is small, since batches are
-    aggregated before they reach it, so it takes only a few `state_partitions`.
+    has landed and end, to be started again by a scheduler.
+
+    Every one of the `state_partitions` writes a file per batch, and batches are aggregated before
+    they reach the state, so the default is only one for every second core. A query keeps the number
+    with which it first started.
     """
 
     lake: Lake
     interval: str | None = None
-    state_partitions: int = 4
+    state_partitions: int | None = None
 
     def append_to(self, table: Table, rows: DataFrame) -> StreamingQuery:
         """Append each row exactly once, through Spark's file sink, as the table's only writer."""
@@ -60,7 +67,9 @@ class Streams:
                 self.lake.replace(table, finish(rows))
 
         writer = self._writer(table, totals).outputMode("complete").foreachBatch(publish)
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        cores = self.lake.spark.sparkContext.defaultParallelism
+        count = self.state_partitions or min(max(cores // 2, 1), _MAX_STATE_PARTITIONS)
+        partitions = {"spark.sql.shuffle.partitions": str(count)}
         with session_settings(self.lake.spark, {**partitions, **(settings or {})}):
             return writer.start()
 
@@ -104,5 +113,5 @@ def replay(
     streams, landing = Streams(lake), scratch_folder(lake.spark, "landing")
     stream = read_landing(lake.spark, landing, history.schema.toDDL())
     for delivery in ordered_slices(history, order, deliveries):
-        delivery.write.mode("append").parquet(landing)
+        delivery.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing, "append")
         streams.drain(job(streams, stream))

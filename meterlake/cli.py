@@ -208,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(refine, lake)
     options.add_argument("--core", choices=list(CORE_TABLES), default="plain", help="what to read")
     options = command(build, lake, data, window, strict)
-    options.add_argument("--build-id", help="record finished tasks, and skip those recorded")
+    options.add_argument("--build-id", help="skip the tasks already finished under this id")
     command(load_pages, lake, data, feed, window).add_argument("--batches", type=int, default=8)
     command(load_windows, lake, data, feed).add_argument("--at-most", type=int)
     command(backfill, lake, data)

@@ -76,7 +76,11 @@ def extract_feed(
             break
 
     if not replace:
-        _begin_append(journal, steps, lake.read(core_table(feed)).count())
+        # An append cannot be undone, so it is retried only if core is as the last try found it.
+        core_rows = str(lake.read(core_table(feed)).count())
+        if steps.get(_APPENDING, core_rows) != core_rows:
+            raise ReconciliationError(f"{journal.job} was cut short, and core has changed since")
+        journal.record(_APPENDING, core_rows)
     fetches = fetches.where(F.col("batch_no") <= batch_no)
     report = load_core(lake, feed, fetches, window, strict=strict, replace=replace)
     journal.record(_LOADED)
@@ -85,11 +89,3 @@ def extract_feed(
 
 def _has_short_page(fetches: DataFrame) -> bool:
     return not fetches.where("page_rows < page_limit").isEmpty()
-
-
-def _begin_append(journal: Journal, steps: list[str], core_rows: int) -> None:
-    """An append cannot be undone, so it is retried only if core is as the last attempt found it."""
-    attempt = f"{_APPENDING} to {core_rows} rows"
-    if any(step.startswith(_APPENDING) and step != attempt for step in steps):
-        raise ReconciliationError(f"{journal.job} was cut short, and core has changed since")
-    journal.record(attempt)

@@ -5,43 +5,32 @@ costs a repeated step, never a lost or doubled row. One run of a job may be acti
 """
 
 from dataclasses import dataclass
+from urllib.parse import quote_plus, unquote_plus
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from meterlake.session import literal_rows
-from meterlake.sources.lake import Field, Lake, Table
-
-JOURNAL = Table(
-    "control",
-    "journal",
-    "One row for each step that a resumable job has finished.",
-    (
-        Field("job", "STRING", "Job that the step belongs to."),
-        Field("step", "STRING", "Name of the step within its job."),
-        Field("run_no", "INT", "Run that finished the step, for jobs that count their runs."),
-        Field("recorded_at", "TIMESTAMP", "When the step was recorded."),
-    ),
-    external=True,
-)
+from meterlake.sources import storage
+from meterlake.sources.lake import Lake
 
 
 @dataclass(frozen=True)
 class Journal:
-    """One job's part of the lake's journal."""
+    """A job's folder under `<root>/journal`, with an empty file named after each finished step.
+
+    A file is there or not, so no step is ever half recorded, and jobs share nothing.
+    """
 
     lake: Lake
     job: str
 
-    def entries(self) -> DataFrame:
-        return self.lake.read(JOURNAL).where(F.col("job") == self.job)
+    def steps(self) -> dict[str, str]:
+        """The finished steps, each with its note."""
+        names = storage.child_names(self.lake.spark, self._folder)
+        entries = (name.partition("=") for name in names)
+        return {unquote_plus(step): unquote_plus(note) for step, _, note in entries}
 
-    def steps(self) -> list[str]:
-        """The names of the finished steps, once for each time they were recorded."""
-        return [entry.step for entry in self.entries().select("step").collect()]
+    def record(self, step: str, note: object = "") -> None:
+        entry = f"{quote_plus(step)}={quote_plus(str(note))}"
+        storage.create_marker(self.lake.spark, f"{self._folder}/{entry}")
 
-    def record(self, step: str, run_no: int | None = None) -> None:
-        """Record a step. One row is one file, so it appears whole or not at all."""
-        schema = "job STRING, step STRING, run_no INT"
-        entry = literal_rows(self.lake.spark, [(self.job, step, run_no)], schema)
-        self.lake.append(JOURNAL, entry.withColumn("recorded_at", F.current_timestamp()))
+    @property
+    def _folder(self) -> str:
+        return f"{self.lake.root}/journal/{quote_plus(self.job)}"

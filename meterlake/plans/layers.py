@@ -1,8 +1,10 @@
 """Building the layers in order: pages to core, core to silver, silver to gold."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +29,6 @@ from meterlake.tables import (
 
 log = logging.getLogger(__name__)
 
-_RUN_STARTED = "run started"
-
 
 def flag_daily_counts(counts: DataFrame) -> DataFrame:
     """Turn trips per vendor and date into the rows of daily gold."""
@@ -85,8 +85,8 @@ def build_layers(
     """Rebuild core, silver and gold from the feeds' fetch logs, and return gold.
 
     Every task replaces its table, so running again is safe. The first failure is raised and no
-    later task starts. With a `build_id`, finished tasks are recorded, and another run under the
-    same id does only the rest.
+    later task starts. Finished tasks are recorded, and another run under the same `build_id` does
+    only the rest. Without an id, every run is a new build.
     """
     tasks: dict[str, Callable[[], object]] = {
         f"core_{feed.name}": partial(load_core, lake, feed, df, window, strict=strict, replace=True)
@@ -95,31 +95,31 @@ def build_layers(
     tasks["silver"] = partial(build_silver, lake)
     tasks["gold"] = partial(build_gold, lake)
 
-    journal = _build_journal(lake, build_id) if build_id else None
-    finished = journal.steps() if journal else []
-    run_no = finished.count(_RUN_STARTED) + 1
-    if journal:
-        journal.record(_RUN_STARTED, run_no)
+    journal = _build_journal(lake, build_id or uuid.uuid4().hex)
+    finished = journal.steps()
+    run_no = next(number for number in count(1) if f"start of run {number}" not in finished)
+    journal.record(f"start of run {run_no}")
     for name, task in tasks.items():
         if name in finished:
-            log.info("task %s was finished by an earlier run", name)
+            log.info("task %s was finished by run %s", name, finished[name])
             continue
         task()
+        journal.record(name, run_no)
         log.info("task %s finished", name)
-        if journal:
-            journal.record(name, run_no)
     return lake.read(GOLD_VENDOR_DAILY)
 
 
 def build_status(lake: Lake, build_id: str) -> DataFrame:
-    """For each finished task of a build, the run that finished it and the rows in its table."""
-    sizes = union_all(
-        lake.read(table).agg(F.lit(task).alias("task"), F.count("*").alias("table_rows"))
+    """For each task of a build, the run that finished it, if any, and the rows in its table."""
+    finished = _build_journal(lake, build_id).steps()
+    return union_all(
+        lake.read(table).agg(
+            F.lit(task).alias("task"),
+            F.lit(finished.get(task)).cast("int").alias("finished_in_run"),
+            F.count("*").alias("table_rows"),
+        )
         for task, table in layer_tables(lake).items()
     )
-    entries = _build_journal(lake, build_id).entries()
-    runs = entries.select(F.col("step").alias("task"), F.col("run_no").alias("finished_in_run"))
-    return runs.join(sizes, "task")
 
 
 def _build_journal(lake: Lake, build_id: str) -> Journal:

@@ -40,9 +40,9 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
 
 
 def create_marker(spark: SparkSession, marker: str) -> None:
-    """Create an empty file. Fails if it exists."""
+    """Create an empty file, with its parents, if it is absent."""
     file_system, path = _resolve(spark, marker)
-    file_system.create(path, False).close()
+    file_system.createNewFile(path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

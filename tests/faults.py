@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from meterlake.plans.journal import Journal
 from meterlake.sources.lake import Lake
 
 
@@ -14,7 +15,7 @@ class Crash(Exception):
 
 @contextmanager
 def crash_after_writes(count: int, raised: type[Exception] = Crash) -> Iterator[None]:
-    """Expect the block to die right after its `count`-th write to any lake table."""
+    """Expect the block to die right after its `count`-th write to a table or a journal."""
     written = 0
 
     def counted(write):
@@ -30,4 +31,5 @@ def crash_after_writes(count: int, raised: type[Exception] = Crash) -> Iterator[
     with pytest.MonkeyPatch.context() as patch, pytest.raises(raised):
         for name in ("append", "replace", "replace_partition", "replace_partitions"):
             patch.setattr(Lake, name, counted(getattr(Lake, name)))
+        patch.setattr(Journal, "record", counted(Journal.record))
         yield

@@ -202,6 +202,19 @@ def test_fare_predictions_are_sound_and_blind_to_the_scored_amounts(spark, lake,
     assert bag(altered.drop("total_amount")) == predictions
 
 
+def test_the_fare_model_learns_a_tariff_despite_wrong_amounts(spark, lake):
+    tariffs_by_vendor = {"cheap": 1.0, "usual": 1.2, None: 1.5}
+    rows = [
+        trip(day, length, (4 + length) * markup, vendor=vendor)
+        for day in ("2023-04-01 12:00", "2023-05-01 12:00")
+        for vendor, markup in tariffs_by_vendor.items()
+        for length in np.linspace(3, 40, 300)
+    ]
+    wrong = [trip("2023-04-02 12:00", n, 9e8 * (n % 2), vendor="usual") for n in range(3, 40)]
+    scored = fares.train_and_score(lake, cleanse(audit_frame(spark, rows + wrong)), TRAINING_CUTOFF)
+    assert all(abs(row.predicted_amount / row.total_amount - 1) < 0.1 for row in scored.collect())
+
+
 def test_without_training_trips_every_fare_is_zero(spark, lake):
     scored = fares.train_and_score(lake, cleanse(audit_frame(spark, [trip()])), TRAINING_CUTOFF)
     assert [row.predicted_amount for row in scored.collect()] == [0.0]
@@ -262,6 +275,15 @@ def test_the_forecast_beats_weekday_means_without_seeing_may(spark, datasets, si
     assert set(blind.drop("actual_trips").collect()) == {(*row[:2], row[3]) for row in rows}
 
 
+def test_the_forecast_ignores_a_surge_and_the_time_before_a_vendor_began(spark):
+    april = [f"2023-04-{day:02d}" for day in range(1, 31)]
+    rows = [trip(day, vendor=None) for day in april * 2] + [trip(april[9], vendor=None)] * 99
+    rows += [trip(april[-1], vendor="newest"), trip("2023-05-02", vendor="too new")]
+    dates = (date(2023, 1, 1), date(2023, 5, 1), date(2023, 5, 7))
+    result = forecast.daily_trips(cleanse(audit_frame(spark, rows)), *dates)
+    assert bag(result.select("vendor_id", "forecast_trips")) == {(None, 2): 7, ("newest", 1): 7}
+
+
 def assert_settled_clusters(trips, result) -> np.ndarray:
     """Check that no vendor is nearer to another cluster's mean, and return the profiles."""
     vendors = grouped(trips.collect(), lambda row: row.vendor_id)

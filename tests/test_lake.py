@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterlake.errors import ColumnMismatchError, LakeConflictError, ReconciliationError
 from meterlake.feeds import GREEN, YELLOW
+from meterlake.functions.clock import wall_clock
 from meterlake.operators.cleansing import cleanse
 from meterlake.plans import compaction
 from meterlake.plans.layers import build_silver
@@ -57,6 +58,25 @@ def test_replacing_ignores_and_keeps_the_sessions_overwrite_mode(spark, lake, mo
         assert spark.conf.get(setting) == mode
 
 
+def test_silver_keeps_its_rows_if_their_replacement_cannot_be_computed(spark, lake):
+    silver, rows = silver_table(lake), materialize(cleanse(audit_frame(spark, TRIPS)))
+    lake.replace(silver, rows)
+    with pytest.raises(Exception, match="unreadable"):
+        lake.replace(silver, rows.withColumn("vendor_id", F.raise_error("unreadable")))
+    assert lake.read(silver).count() == 3
+
+
+def test_a_month_that_holds_most_trips_is_written_by_several_tasks(spark, lake):
+    rare, usual = cleanse(audit_frame(spark, [trip("2023-02-02")])), at("2023-05-01")
+    times = {"pickup_datetime": wall_clock(usual), "dropoff_datetime": wall_clock(usual)}
+    values = {"vendor_id": F.lit("2"), "passenger_count": F.lit(1), "source": F.lit("yellow")}
+    hot = spark.range(0, 400_000, 1, 8).select(F.rand(0).alias("total_amount"))
+    lake.replace(silver_table(lake), hot.withColumns(times | values).unionByName(rare))
+    files = lake.read(silver_table(lake)).inputFiles()
+    assert sum("=2023-02" in file for file in files) == 1
+    assert sum("=2023-05" in file for file in files) > 1
+
+
 @pytest.mark.parametrize("daily_silver", [False, True])
 def test_a_new_application_finds_the_tables_and_their_layout_again(spark, reopen, daily_silver):
     first, second = reopen(daily_silver=daily_silver), reopen()
@@ -82,7 +102,7 @@ def test_quotes_in_comments_and_partition_values_are_not_sql(spark, lake):
 
 
 def test_the_dictionary_survives_a_reload(spark, datasets):
-    rows = layers.table_metadata(spark, datasets["small"]).collect()
+    rows = layers.table_metadata(spark, datasets["odd"]).collect()
     assert len(rows) == 20
     assert all(row.column_comment.strip() and row.table_comment.strip() for row in rows)
     assert all(row.is_external == row.table_role.startswith("core") for row in rows)

@@ -10,6 +10,7 @@ from meterlake.operators.aggregates import count_by_vendor_date
 from meterlake.operators.cleansing import cleanse
 from meterlake.plans import incremental
 from meterlake.plans.backfill import replace_days
+from meterlake.plans.journal import Journal
 from meterlake.plans.layers import build_layers, build_status, flag_daily_counts
 from meterlake.plans.merge import merge_delivery
 from meterlake.queries import plain_sql
@@ -31,6 +32,14 @@ def contents(lake) -> dict:
     return {role: bag(lake.read(table)) for role, table in layer_tables(lake).items()}
 
 
+def test_a_journal_keeps_any_text_and_only_its_own_steps(reopen):
+    odd = "../_a=b: 100% +é"
+    for _ in range(2):
+        Journal(reopen(), odd).record(odd, odd)
+    assert Journal(reopen(), odd).steps() == {odd: odd}
+    assert Journal(reopen(), "another job").steps() == {}
+
+
 def test_a_second_build_changes_nothing(lake, reopen, fetches):
     build_layers(lake, fetches)
     after_one_run = contents(lake)

@@ -49,7 +49,7 @@ def completeness(fetches: Mapping[Feed, DataFrame], strict: bool = False) -> Dat
     complete if it has a short page and every page before it. If `strict`, any other load raises.
     """
     requested = _requested_pages(fetches)
-    ends = load_ends(requested.where(F.col("page_rows").isNotNull()), _LOAD)
+    ends = materialize(load_ends(requested.where(F.col("page_rows").isNotNull()), _LOAD))
     is_in_range = F.col("first_short").isNull() | (page_index() <= F.col("first_short"))
     loads = (
         join_null_safe(requested, ends, _LOAD, "left")

@@ -7,6 +7,7 @@ from meterlake.feeds import DROPOFF, PICKUP, TRIP_COLUMNS
 from meterlake.functions.trips import MAX_PLAUSIBLE_PASSENGERS, duration_band, is_clean
 from meterlake.operators.joins import join_null_safe
 from meterlake.operators.quantiles import exact_percentiles
+from meterlake.session import materialize
 
 _VENDOR = ("source", "vendor_id")
 
@@ -24,7 +25,7 @@ def overloaded(clean_trips: DataFrame, max_passengers: int = MAX_PLAUSIBLE_PASSE
         F.count("*").alias("vendor_trips"),
         (F.count_if(is_overloaded) / F.count("*")).alias("vendor_suspicious_share"),
     )
-    return join_null_safe(clean_trips.where(is_overloaded), vendors, _VENDOR)
+    return join_null_safe(clean_trips.where(is_overloaded), materialize(vendors), _VENDOR)
 
 
 def reversals(audit: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:

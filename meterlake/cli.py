@@ -148,6 +148,7 @@ def sql(spark: SparkSession, args: Arguments) -> None:
 def analyze(spark: SparkSession, args: Arguments) -> None:
     """Print the monthly revenue and the hourly passengers from the feeds' CSV files."""
     analysis = analyze_files(spark, {feed: getattr(args, feed.name) for feed in FEEDS}, args.month)
+    analysis.described_revenue.show(truncate=False)
     analysis.formatted_revenue.show(truncate=False)
     analysis.hourly_passengers.show(24)
 

@@ -23,6 +23,13 @@ def exact_percentiles(
     counts = df.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     block = F.floor(F.asinh(value) * _BLOCKS_PER_LOG_UNIT)
     ranked = running_sum(counts, keys, order=value, value="copies", block=block)
+    return pick_percentiles(ranked, keys, value, percents)
+
+
+def pick_percentiles(
+    ranked: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Per group, the lowest values whose `running` weight reaches each percentage of `total`."""
 
     def percentile(percent: int) -> Column:
         is_reached = F.col("running") * 100 >= F.col("total") * percent

@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,8 @@ def ordered_slices(df: DataFrame, column: str, count: int) -> list[DataFrame]:
         return part if high is None else part.where(F.col(column) <= high)
 
     return [within(low, high) for low, high in pairwise([None, *bounds, None])]
+
+
+def finer_scans(spark: SparkSession, count: int) -> dict[str, str]:
+    """Settings that split files finely enough for one of `count` parts to occupy every core."""
+    return {"spark.sql.files.minPartitionNum": str(count * spark.sparkContext.defaultParallelism)}

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from meterlake.feeds import REPORTING_WINDOW, Feed, TripWindow
 from meterlake.operators.joins import join_null_safe
-from meterlake.operators.slicing import ordered_slices
+from meterlake.operators.slicing import finer_scans, ordered_slices
 from meterlake.plans.journal import Journal
-from meterlake.session import cached
+from meterlake.session import cached, session_settings
 from meterlake.sources.lake import Lake, Table
 from meterlake.sources.pages import PAGE_KEY, pages, trips_in_window, typed_trips
 from meterlake.tables import BATCH_NO, FETCH_ID, LOAD_ID, PAGE_OFFSET, RECORD_NO, core_fields
@@ -77,11 +77,11 @@ def load_resumably(
     The log is worked through in `batches` ranges of fetch ids, so a stop costs at most one of
     them, and the earliest usable fetch of a page is the one that lands. Any failure is raised.
     """
-    journal = Journal(core.lake, f"load {core.trips.name}")
+    spark, journal = core.lake.spark, Journal(core.lake, f"load {core.trips.name}")
     batch_no, stored = len(journal.steps()), 0
     for part in ordered_slices(fetches, "fetch_id", batches):
-        pending = core.not_stored(part, batch_no)
-        with cached(pages(pending, trips=typed_trips(core.feed))) as new_pages:
+        new_pages = pages(core.not_stored(part, batch_no), trips=typed_trips(core.feed))
+        with session_settings(spark, finer_scans(spark, batches)), cached(new_pages):
             if count := new_pages.count():
                 core.store(new_pages, window, batch_no)
                 journal.record(f"batch {batch_no}")

@@ -27,9 +27,14 @@ class Analysis:
         """The revenue statistics with thousands commas and two decimals."""
         return revenue.format_stats(self.revenue_stats)
 
+    @property
+    def described_revenue(self) -> DataFrame:
+        """The revenue statistics as five unrounded rows."""
+        return revenue.stats_as_rows(self.revenue_stats)
+
     def as_table(self) -> DataFrame:
         """Both answers as rows of `report`, `item` and `value`."""
-        first = revenue.stats_as_rows(self.revenue_stats).select(
+        first = self.described_revenue.select(
             F.lit("revenue").alias("report"), F.col("summary").alias("item"), "value"
         )
         second = self.hourly_passengers.select(

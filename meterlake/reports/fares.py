@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.feeds import PICKUP
-from meterlake.functions.clock import month_label, month_start
+from meterlake.functions.clock import month_label, month_start, whole_units
+from meterlake.functions.structs import array_literal
 from meterlake.functions.trips import duration_band, trip_minutes
-from meterlake.operators.quantiles import exact_percentiles
+from meterlake.operators.quantiles import exact_percentiles, pick_percentiles
 
 _EXACT_PERCENTS = (25, 50, 75, 95, 99)
 _ESTIMATED_PERCENTS = (50, 90, 99)
@@ -28,25 +29,28 @@ def duration_histogram(clean_trips: DataFrame) -> DataFrame:
     return bands.withColumn("cumulative_share", share)
 
 
-def estimated_percentiles(clean_trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def estimated_percentiles(clean_trips: DataFrame, points: int = 1000) -> DataFrame:
     """The median and tail of amounts and minutes per source and month, and over 'all' months.
 
-    An estimate is a value of the group whose rank is off by at most `rank_error` of its size.
+    Each month is sketched as `points` evenly spaced quantiles, and 'all' is read from those points
+    weighted by their months' trips. An estimate is a value of its group whose rank is off by at
+    most 2 / `points` of the group's size.
     """
-    fractions = [percent / 100 for percent in _ESTIMATED_PERCENTS]
+    fractions = array_literal([n / points for n in range(1, points + 1)], "array<double>")
     measures = {"amount": F.col("total_amount"), "minutes": trip_minutes()}
-    sketched = (
-        clean_trips.withColumns({"month": month_start(PICKUP), **measures})
-        .groupingSets([["source", "month"], ["source"]], "source", "month")
-        .agg(
-            F.count("*").alias("trips"),
-            *(F.percentile_approx(m, fractions, round(1 / rank_error)).alias(m) for m in measures),
-        )
+    sketches = clean_trips.groupBy("source", month_start(PICKUP).alias("month")).agg(
+        F.count("*").alias("weight"),
+        *(F.percentile_approx(of, fractions, points).alias(name) for name, of in measures.items()),
     )
-    return sketched.unpivot(["source", "month", "trips"], list(measures), "measure", "at").select(
-        "source",
-        F.coalesce(month_label("month"), F.lit("all")).alias("pickup_month"),
-        "measure",
-        "trips",
-        *(F.col("at")[n].alias(f"p{percent}") for n, percent in enumerate(_ESTIMATED_PERCENTS)),
+    keys = ("source", "pickup_month", "measure")
+    group = Window.partitionBy(*keys)
+    ranked = (
+        sketches.unpivot(["source", "month", "weight"], list(measures), "measure", "value")
+        .withColumn("pickup_month", F.explode(F.array(month_label("month"), F.lit("all"))))
+        .withColumn("value", F.explode("value"))
+        .withColumn("running", F.sum("weight").over(group.orderBy("value")))
+        .withColumn("total", F.sum("weight").over(group))
     )
+    percents = {f"p{percent}": percent for percent in _ESTIMATED_PERCENTS}
+    estimates = pick_percentiles(ranked, keys, "value", percents)
+    return estimates.withColumn("trips", whole_units(F.col("trips"), points))

@@ -56,7 +56,8 @@ def split_texts(files: DataFrame, text_column: str = "csv_text") -> DataFrame:
 def read_mixed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Land the required fields of CSV files whose headers differ, with each row's `file_name`.
 
-    Files are read line by line and split among tasks, so they may be of any size.
+    Files are read line by line and split among tasks, so they may be of any size. A line that
+    repeats its file's header is skipped.
     """
     line = F.ltrim(F.col("value"), F.lit(_BYTE_ORDER_MARK))
     lines = spark.read.text(paths).select(

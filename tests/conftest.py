@@ -8,6 +8,13 @@ from meterlake.session import CHECKPOINT_SETTING, open_session
 from meterlake.sources.lake import Lake
 from tests.made_up import OddDataset
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and listing files.
+LESS_OVERHEAD = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,9 +27,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
+            **LESS_OVERHEAD,
         },
     )
 

@@ -58,6 +58,7 @@ def peer_groups(
         for cluster, mean in found.items():
             moved[cluster - 1] = mean
         if found and (deserted := set(range(1, len(centres) + 1)) - set(found)):
+            # A cluster that lost all its vendors starts again at the one that fits worst.
             moved[min(deserted) - 1] = assigned.orderBy(F.desc("distance")).first().profile
         if np.allclose(moved, centres, rtol=0, atol=1e-13):
             return assigned.drop("profile")

@@ -88,7 +88,7 @@ class TripApi:
             raise ValueError("page_size, lanes and attempts must be positive")
 
     def page_url(self, window: TripWindow, offset: int) -> str:
-        """The request for one page. Ordering by every column keeps ties from straddling pages."""
+        """The request for one page. With every column in the order, only identical trips tie."""
         feed = self.feed
         tiebreakers = [name for name in feed.required_fields if name != feed.pickup]
         parameters = {
@@ -149,6 +149,9 @@ def _attempts(api: TripApi, window: TripWindow, offset: int) -> Iterator[tuple[A
     """Each answer to the request for a page, with its number of records, up to a usable one."""
     headers = {"Accept": "application/json"}
     if token := os.environ.get(api.token_variable, "").strip():
+        # The HTTP client would refuse such a token too, but would quote it in its error.
+        if not (token.isascii() and token.isprintable()):
+            raise ExtractionError(f"{api.token_variable} cannot be sent in a header")
         headers[_TOKEN_HEADER] = token
     for attempt in range(1, api.attempts + 1):
         answer = api.transport(api.page_url(window, offset), headers, api.timeout_seconds)

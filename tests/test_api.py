@@ -102,6 +102,19 @@ def test_the_token_travels_in_a_header_only(waits, monkeypatch):
     assert TOKEN not in repr(fetches)
 
 
+def test_a_broken_token_is_refused_without_being_quoted(monkeypatch):
+    monkeypatch.setenv(TOKEN_VARIABLE, f"{TOKEN}\nmore")
+    with pytest.raises(ExtractionError, match=TOKEN_VARIABLE) as refusal:
+        walk([SHORT])
+    assert TOKEN not in str(refusal.value)
+
+
+def test_the_real_transport_runs_on_executors(lake):
+    # A data URL is answered from its own text, without a status, so the page counts as missing.
+    with pytest.raises(Exception, match="the last status was None"):
+        extract_feed(lake, TripApi(YELLOW, "data:,[]", lanes=1, attempts=1), load_id=1)
+
+
 def test_http_get_turns_every_outcome_into_an_answer(monkeypatch):
     headers = Message()
     headers["Retry-After"] = "30"

@@ -1,15 +1,20 @@
 """The command line, with every command opening the lake anew as a separate run would."""
 
+import json
 import uuid
+from dataclasses import replace
 
 import pytest
 
 from meterlake.cli import main
 from meterlake.feeds import YELLOW
 from meterlake.inventory import all_tables
+from meterlake.plans.extract import extract_feed
 from meterlake.queries import all_queries, plain_sql
+from meterlake.sources.api import Answer
 from meterlake.sources.dataset import Dataset
 from tests.compare import assert_same, run_duckdb
+from tests.made_up import record, trip
 
 
 @pytest.fixture
@@ -34,6 +39,19 @@ def select(spark, run, tmp_path):
     return result_of
 
 
+def test_a_feed_is_extracted_within_the_given_window(run, select, monkeypatch):
+    answer = Answer(200, json.dumps([record(trip("2024-02-02")), record(trip("2023-02-02"))]))
+
+    def extract_offline(lake, api, *arguments, **options):
+        return extract_feed(lake, replace(api, transport=lambda *_: answer), *arguments, **options)
+
+    monkeypatch.setattr("meterlake.cli.extract_feed", extract_offline)
+    source = ("--feed", "yellow", "--url", "https://trips.invalid", "--lanes", "1")
+    window = ("--start", "2024-01-01", "--end", "2024-12-31T23:59:59")
+    assert run("extract", "--load-id", "1", *source, *window) == 0
+    assert select("SELECT * FROM {}core.yellow_trips").collect() == [trip("2024-02-02")]
+
+
 def test_a_lake_is_built_maintained_and_queried(run, select, datasets, capsys):
     data = ("--data", datasets["small"])
     assert run("build", *data) == 0

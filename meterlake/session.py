@@ -17,6 +17,7 @@ from meterlake.sources import storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _USUAL_PARTITION_BYTES = 64 << 20
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SETTINGS_LOCKS = WeakKeyDictionary()
 
 SQL_DEFAULTS = {
@@ -110,11 +111,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into scratch Parquet files and return a scan of them.
 
     This cuts the lineage, and it tells Spark the true size of the rows: a join broadcasts them
-    while they are under the session's threshold, and shuffles them beyond it.
+    while they are under the session's threshold, and shuffles them beyond it. Spark is told to
+    free the shuffles behind them at once, so a job of many steps needs disk for one at a time.
     """
     spark = df.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    df.write.parquet(path)
+    with session_settings(spark, _FREE_SHUFFLES):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.structs import named_struct
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -35,9 +37,10 @@ def whole_row() -> Column:
 
 def restore_rows(df: DataFrame, columns: Sequence[str], added: dict[str, Column]) -> DataFrame:
     """Unpack the `columns` of `row`, then append `added`. A column of the same name is replaced."""
-    result = {name.lower(): F.col("row")[name].alias(name) for name in columns}
-    result.update({name.lower(): column.alias(name) for name, column in added.items()})
-    return df.select(*result.values())
+    parts = {"row": columns, "added": added}
+    result = {name.lower(): F.col(part)[name].alias(name) for part in parts for name in parts[part]}
+    # In a single projection, a name in `added` could be taken for one of the caller's columns.
+    return df.select("row", named_struct(added).alias("added")).select(*result.values())
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -94,7 +94,10 @@ class Fingerprinter:
                 minima,
                 lambda value: F.struct(F.xxhash64(number, self._bin(value)), value.alias("value")),
             )
-            return F.coalesce(F.get(slots, number), *probes, F.array_min(ranked)["value"])
+            # A borrowed value is hashed again with the bin's number. Otherwise all the bins of a
+            # short text would have the same low bits, and agree by chance all at once.
+            borrowed = F.xxhash64(number, F.coalesce(*probes, F.array_min(ranked)["value"]))
+            return F.coalesce(F.get(slots, number), borrowed)
 
         numbers = F.sequence(F.lit(0), F.lit(self.bins - 1))
         return let(

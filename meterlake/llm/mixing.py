@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.structs import named_struct
-from meterlake.llm.rows import WORD, div, let, named, restore_rows, text_or_empty, whole_row
+from meterlake.llm.rows import (
+    WORD,
+    div,
+    let,
+    named,
+    one_per_row_key,
+    restore_rows,
+    text_or_empty,
+    whole_row,
+)
 from meterlake.operators.running import running_sum
 from meterlake.session import materialize
 
@@ -136,12 +145,8 @@ def mix_sources(docs: DataFrame, plan: MixPlan) -> DataFrame:
 
     Adds `shard`, `shard_order` and `epoch`, replacing any columns of these names.
     """
-    rows = docs.select(_content_key(), whole_row())
-    # Spark applies a limit on row_number before the shuffle too, so equal rows do not pile up.
-    first = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     drawn = (
-        rows.withColumn("first", first)
-        .where("first = 1")
+        one_per_row_key(docs.select(_content_key(), whole_row()))
         .join(plan.draws, "row_key")
         .repartitionById(plan.shards, "shard")
         .sortWithinPartitions("shard", "shard_order")

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.structs import named_struct
+from meterlake.session import materialize
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -30,6 +31,12 @@ def row_key(*names: str) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat_ws(":", *digests), 256), 1, 32)).alias("row_key")
 
 
+def one_per_row_key(df: DataFrame, order: Column | str = "row_key") -> DataFrame:
+    """The first row of each `row_key`. Repeats are dropped before the shuffle too."""
+    place = F.row_number().over(Window.partitionBy("row_key").orderBy(order))
+    return df.withColumn("place_in_key", place).where("place_in_key = 1").drop("place_in_key")
+
+
 def whole_row() -> Column:
     """All columns tucked into the struct `row`, where no working column can clash with them."""
     return F.struct("*").alias("row")
@@ -43,6 +50,17 @@ def restore_rows(df: DataFrame, columns: Sequence[str], added: dict[str, Column]
     return df.select("row", named_struct(added).alias("added")).select(*result.values())
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` with a summary of their groups, any of which may be huge.
+
+    Spark cannot split a hot key while the other side comes straight from its aggregation. Once
+    the summary is stored, it is broadcast if it is small, and otherwise hot keys are split.
+    """
+    return rows.join(materialize(summary), on, how)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often a lambda in `body` reads it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

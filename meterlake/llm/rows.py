@@ -61,6 +61,15 @@ def join_summary(
     return rows.join(materialize(summary), on, how)
 
 
+def join_findings(texts: DataFrame, findings: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join wide rows with narrow findings about them, by one plan at every size.
+
+    Findings grow with the corpus, so they are never broadcast. A hash join spares the texts the
+    sort, and so the spill, of a merge join, and Spark can still split its hot keys.
+    """
+    return texts.join(findings.hint("shuffle_hash"), on, how)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often a lambda in `body` reads it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from meterlake.feeds import PICKUP
 from meterlake.functions.structs import named_struct
 from meterlake.functions.trips import trip_minutes
+from meterlake.operators.running import running_sum
+from meterlake.session import materialize
 
 # Each feature, with those that it is judged against: an amount is odd only for its duration.
 _GIVEN = {"duration": (), "amount": ("duration",), "hour": (), "passengers": ()}
 # The features that are quantities, and so are binned on a logarithmic scale.
 _BINS_PER_DOUBLING = {"duration": 1.5, "amount": 1.75, "passengers": 3.0}
-# With at most 28 bins per quantity, a feed has about half a million cells, whatever its trips.
-_LAST_BIN = 27
 
 
 def anomaly_scores(clean_trips: DataFrame) -> DataFrame:
@@ -20,49 +20,55 @@ def anomaly_scores(clean_trips: DataFrame) -> DataFrame:
 
     Each feature's bin is compared with the commonest bin of the feed. It scores one point for
     every halving of its trips and, if it is a quantity, one for every doubling or halving of its
-    value. A wholly typical trip scores 0. Rank 1 is the oddest, and equal scores share a rank.
+    value, however far that goes. A wholly typical trip scores 0. Rank 1 is the oddest, and equal
+    scores share a rank.
 
-    Scores and ranks are worked out on the bounded table of cells and broadcast from there, so
-    trips are never shuffled.
+    Scores and ranks are worked out on a stored table of cells. While that is small, Spark
+    broadcasts it, and trips are not shuffled.
     """
     bins = _bins()
     binned, cell = clean_trips.withColumns(bins), ["source", *bins]
-    cells = binned.groupBy(*cell).count().repartition("source")
-    for feature in _GIVEN:
-        cells = _with_points(cells, feature)
+    scored = cells = materialize(binned.groupBy(*cell).count())
+    for feature, given in _GIVEN.items():
+        scored = scored.join(_points(cells, feature), ["source", *given, feature])
 
     points = {feature: F.col(f"{feature}_points") for feature in _GIVEN}
     oddest = F.greatest(*(named_struct({"points": points[f], "feature": f}) for f in points))
-    as_odd = F.sum("count").over(Window.orderBy(F.desc("anomaly_score")))
-    tied = F.sum("count").over(Window.partitionBy("anomaly_score"))
-    verdicts = cells.withColumn("anomaly_score", F.round(sum(points.values()), 6)).select(
-        *cell,
-        "anomaly_score",
-        (as_odd - tied + 1).alias("anomaly_rank"),
-        oddest["feature"].alias("oddest_feature"),
-    )
-    return binned.join(F.broadcast(verdicts), cell).drop(*bins)
+    verdict = {"anomaly_score": F.round(sum(points.values()), 6), "oddest_feature": oddest["feature"]}
+    scored = materialize(scored.withColumns(verdict).select(*cell, "count", *verdict))
+    ranked = scored.join(_ranks(scored), "anomaly_score")
+    verdicts = materialize(ranked.select(*cell, "anomaly_score", "anomaly_rank", "oddest_feature"))
+    return binned.join(verdicts, cell).drop(*bins)
 
 
 def _bins() -> dict[str, Column]:
     def logarithmic(feature: str, value: Column) -> Column:
-        return F.least(F.floor(F.log2(value + 1.0) * _BINS_PER_DOUBLING[feature]), F.lit(_LAST_BIN))
+        size = F.floor(F.log2(F.abs(value.cast("double")) + 1.0) * _BINS_PER_DOUBLING[feature])
+        return F.when(value < 0, -size).otherwise(size)
 
-    count = F.col("passenger_count")
     bins = {
         "duration": logarithmic("duration", trip_minutes()),
         "amount": logarithmic("amount", F.col("total_amount")),
         "hour": F.hour(PICKUP),
-        "passengers": F.when(count < 0, -1).otherwise(logarithmic("passengers", count)),
+        "passengers": logarithmic("passengers", F.col("passenger_count")),
     }
-    return {feature: column.cast("tinyint") for feature, column in bins.items()}
+    return {feature: column.cast("smallint") for feature, column in bins.items()}
 
 
-def _with_points(cells: DataFrame, feature: str) -> DataFrame:
+def _points(cells: DataFrame, feature: str) -> DataFrame:
+    """The points of each bin of a feature. A window sees only the bins of one context."""
     context = ("source", *_GIVEN[feature])
-    in_bin = F.sum("count").over(Window.partitionBy(*context, feature))
     commonest = F.max(F.struct("in_bin", feature)).over(Window.partitionBy(*context))
     points = F.log2(commonest["in_bin"] / F.col("in_bin"))
     if feature in _BINS_PER_DOUBLING:
         points += F.abs(F.col(feature) - commonest[feature]) / _BINS_PER_DOUBLING[feature]
-    return cells.withColumn("in_bin", in_bin).withColumn(f"{feature}_points", points)
+    counts = cells.groupBy(*context, feature).agg(F.sum("count").alias("in_bin"))
+    return counts.select(*context, feature, points.alias(f"{feature}_points"))
+
+
+def _ranks(scored: DataFrame) -> DataFrame:
+    """For each score, one more than the number of trips with a higher one."""
+    tied = scored.groupBy("anomaly_score").agg(F.sum("count").alias("tied"))
+    tied = tied.withColumn("order", -F.col("anomaly_score"))
+    summed = running_sum(tied, [], order="order", value="tied", block=F.floor("order"))
+    return summed.select("anomaly_score", F.expr("running - tied + 1").alias("anomaly_rank"))

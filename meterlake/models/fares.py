@@ -47,13 +47,11 @@ FARE_MODEL_ERRORS = Table(
 )
 
 _VENDOR = ("source", "vendor_id")
-# Rates are counted in steps of 0.5%, from 1/22,000 to 22,000 per minute. So a median is taken from
-# a few thousand counts at most, and never depends on how the trips were partitioned.
+# Rates are counted in steps of 0.5%, and free trips in a step of their own below all others. So a
+# median is taken from some thousand counts, and never depends on how the trips were partitioned.
 _STEPS_PER_LOG_UNIT = 200
-_LARGEST_LOG_RATE = 10.0
+_FREE = float("-inf")
 _DURATION_LEVELS_PER_LOG_UNIT = 8
-# A meter that ran for longer was left running, and the extra time says nothing about the fare.
-_MAX_PRICED_MINUTES = 180.0
 # A factor is drawn toward 1 as if this many further trips had shown no effect.
 _PRIOR_TRIPS = {"rate": 0, "duration": 0, "hour": 10, "vendor_id": 10}
 
@@ -61,16 +59,15 @@ _PRIOR_TRIPS = {"rate": 0, "duration": 0, "hour": 10, "vendor_id": 10}
 def train(lake: Lake, clean_trips: DataFrame) -> None:
     """Fit the model in one pass over `clean_trips`, and replace the stored one."""
     levels = _levels()
-    log_rate = F.log(F.col("total_amount") / _priced_minutes())
-    bounded = F.least(F.greatest(log_rate, F.lit(-_LARGEST_LOG_RATE)), F.lit(_LARGEST_LOG_RATE))
-    steps = F.rint(bounded * _STEPS_PER_LOG_UNIT).cast("int").alias("steps")
+    steps = _steps(F.col("total_amount") / trip_minutes()).alias("steps")
     counts = clean_trips.withColumns(levels).groupBy("source", "vendor_id", *levels, steps).count()
     with cached(counts) as cells:
         fitted = []
         for term in levels:
             effects = _median_steps(cells, term).collect()
-            explained = _look_up(effects, term, "steps", default=0).cast("int")
-            cells = cells.withColumn("steps", F.col("steps") - explained)
+            explained = _look_up(effects, term, "steps", default=0)
+            # Where most trips are free the factor is 0, which leaves later terms nothing to explain.
+            cells = cells.where(explained > _FREE).withColumn("steps", F.col("steps") - explained)
             fitted += effects
         vendors = _median_steps(cells, "vendor_id")
         model = vendors.unionByName(literal_rows(lake.spark, fitted, vendors.schema.toDDL()))
@@ -92,7 +89,7 @@ def score(lake: Lake, clean_trips: DataFrame) -> DataFrame:
     vendors = model.where("term = 'vendor_id'").withColumnRenamed("level", "vendor_id")
     return join_null_safe(clean_trips.withColumns(levels), vendors, _VENDOR, "left").select(
         *clean_trips.columns,
-        (rate * duration * hour * vendor * _priced_minutes()).alias("predicted_amount"),
+        (rate * duration * hour * vendor * trip_minutes()).alias("predicted_amount"),
         (rate * trip_minutes()).alias("baseline_amount"),
     )
 
@@ -120,13 +117,13 @@ def train_and_score(lake: Lake, clean_trips: DataFrame, cutoff: datetime) -> Dat
     return scored.select("source", "vendor_id", PICKUP, DROPOFF, "total_amount", "predicted_amount")
 
 
-def _priced_minutes() -> Column:
-    return F.least(trip_minutes(), F.lit(_MAX_PRICED_MINUTES))
+def _steps(factor: Column) -> Column:
+    return F.when(factor > 0, F.rint(F.ln(factor) * _STEPS_PER_LOG_UNIT)).otherwise(_FREE)
 
 
 def _levels() -> dict[str, Column]:
-    """The terms whose levels are numbers from 0 to under 100. Only the vendors are unbounded."""
-    duration = F.floor(F.log1p(_priced_minutes() * 60) * _DURATION_LEVELS_PER_LOG_UNIT)
+    """The terms whose levels are numbers from 0 to a few hundred. Only the vendors are unbounded."""
+    duration = F.floor(F.log1p(trip_minutes() * 60) * _DURATION_LEVELS_PER_LOG_UNIT)
     return {"rate": F.lit(0), "duration": duration.cast("int"), "hour": F.hour(PICKUP)}
 
 
@@ -134,11 +131,13 @@ def _median_steps(cells: DataFrame, term: str) -> DataFrame:
     """Per source and `level` of a term, the median of the `steps` that are still unexplained."""
     trips = F.sum("count")
     median = F.percentile("steps", 0.5, F.col("count"))
+    trust = trips / (trips + _PRIOR_TRIPS[term])
+    drawn_in = F.when(median > _FREE, F.rint(median * trust)).otherwise(_steps(1 - trust))
     return (
         cells.groupBy("source", term, "steps")
         .agg(trips.alias("count"))
         .groupBy("source", F.lit(term).alias("term"), F.col(term).cast("string").alias("level"))
-        .agg(F.rint(median * trips / (trips + _PRIOR_TRIPS[term])).alias("steps"))
+        .agg(drawn_in.alias("steps"))
     )
 
 

@@ -1,7 +1,9 @@
 """Peer groups of vendors that work the same hours."""
 
+from collections import defaultdict
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.errors import ConvergenceError
@@ -10,8 +12,11 @@ from meterlake.functions.structs import array_literal
 from meterlake.session import materialize
 
 _HOURS = range(24)
-_RESTARTS = 100
-_MAX_ITERATIONS = 300
+# A start has slowed down once a pass takes less than this share off its sum of squares.
+_SLOW_GAIN = 0.002
+_MAX_ITERATIONS = 1_000
+
+_Centres = dict[int, np.ndarray]
 
 
 def hourly_profiles(clean_trips: DataFrame, min_trips: int) -> DataFrame:
@@ -32,77 +37,100 @@ def hourly_profiles(clean_trips: DataFrame, min_trips: int) -> DataFrame:
 
 
 def peer_groups(
-    clean_trips: DataFrame,
-    clusters: int = 4,
-    min_trips: int = 50,
-    seed: int = 0,
-    seeding_profiles: int = 2_000,
+    clean_trips: DataFrame, clusters: int = 4, min_trips: int = 50, seed: int = 0, starts: int = 100
 ) -> DataFrame:
-    """Cluster the vendors' profiles by k-means, with each one's `distance` from its cluster's mean.
+    """Cluster the vendors by their profiles, with each one's `distance` from its cluster's mean."""
+    profiles = materialize(hourly_profiles(clean_trips, min_trips))
+    return cluster_profiles(profiles, clusters, seed, starts)
+
+
+def cluster_profiles(profiles: DataFrame, clusters: int, seed: int, starts: int) -> DataFrame:
+    """Replace `profile` by its k-means `cluster` and `distance`.
 
-    k-means is only as good as its start, so many starts are tried on at most `seeding_profiles`
-    distinct profiles. From the best of them, Spark iterates over all vendors until none moves.
+    k-means is only as good as its start, so many starts advance side by side, each over all the
+    profiles and all in one aggregation per pass. Only centres are collected. Once they have all
+    slowed down, the best one goes on until no vendor moves.
     """
-    profiles = materialize(hourly_profiles(clean_trips, min_trips))
-    distinct = profiles.groupBy("profile").count()
-    sample = distinct.orderBy(F.xxhash64("profile")).limit(seeding_profiles).collect()
-    centres = np.zeros((1, len(_HOURS)))
-    if sample:
-        points, weights = map(np.array, zip(*sample, strict=True))
-        centres = _best_start(points, weights, min(clusters, len(points)), seed)
-
-    means = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
+    moving = dict(enumerate(_seeds(profiles, clusters, seed, starts)))
+    centres, scatter = dict(moving), dict.fromkeys(moving, np.inf)
+    while moving:
+        for start, (moved, found) in _step(profiles, moving).items():
+            centres[start] = moving[start] = moved
+            if found >= (1 - _SLOW_GAIN) * scatter[start]:
+                del moving[start]
+            scatter[start] = found
+
+    best = centres[min(scatter, key=scatter.get)] if scatter else np.zeros((1, len(_HOURS)))
     for _ in range(_MAX_ITERATIONS):
-        assigned, moved = _assign(profiles, centres), centres.copy()
-        found = dict(assigned.groupBy("cluster").agg(means).collect())
-        for cluster, mean in found.items():
-            moved[cluster - 1] = mean
-        if found and (deserted := set(range(1, len(centres) + 1)) - set(found)):
-            # A cluster that lost all its vendors starts again at the one that fits worst.
-            moved[min(deserted) - 1] = assigned.orderBy(F.desc("distance")).first().profile
-        if np.allclose(moved, centres, rtol=0, atol=1e-13):
-            return assigned.drop("profile")
-        centres = moved
+        moved, _ = _step(profiles, {0: best}).get(0, (best, 0.0))
+        if np.allclose(moved, best, rtol=0, atol=1e-13):
+            assigned = _assign(profiles, {0: best}).withColumn("distance", F.sqrt("square"))
+            return assigned.drop("profile", "start", "square")
+        best = moved
     raise ConvergenceError(f"vendors still change clusters after {_MAX_ITERATIONS} iterations")
 
 
-def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the number of the nearest centre as `cluster`, and the `distance` to it."""
-    squares = F.transform(
-        array_literal(centres.tolist(), "array<array<double>>"),
-        lambda centre: F.aggregate(
-            F.zip_with("profile", centre, lambda a, b: a - b), F.lit(0.0), lambda s, d: s + d * d
-        ),
-    )
-    nearest = F.array_min("squares")
-    return (
-        profiles.withColumn("squares", squares)
-        .withColumn("cluster", F.array_position("squares", nearest).cast("int"))
-        .withColumn("distance", F.sqrt(nearest))
-        .drop("squares")
+def _seeds(profiles: DataFrame, clusters: int, seed: int, starts: int) -> np.ndarray:
+    """Each start's centres by k-means++; fewer than `clusters` if there are no more profiles.
+
+    A profile is drawn in proportion to its squared distance by letting all run an exponential race.
+    Start 0 always takes the farthest one, so a lone, distant vendor is never overlooked.
+    """
+    centres = np.empty((starts, 0, len(_HOURS)))
+    for number in range(clusters):
+        rows = _assign(profiles, dict(enumerate(centres))) if number else _unassigned(profiles, starts)
+        draw = F.xxhash64("vendor_id", "start", F.lit(number), F.lit(seed))
+        delay = -F.ln((F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52)
+        speed = F.col("square") / F.when(F.col("start") > 0, delay).otherwise(1.0)
+        winner = F.max(F.struct(speed, "profile"))["profile"]
+        drawn = sorted(rows.where("square > 0").groupBy("start").agg(winner).collect())
+        if not drawn:
+            break
+        centres = np.concatenate([centres, [[profile] for _, profile in drawn]], axis=1)
+    return centres if centres.size else centres[:0]
+
+
+def _step(profiles: DataFrame, centres: _Centres) -> dict[int, tuple[np.ndarray, float]]:
+    """For each start, the means of its clusters, and the sum of squares around its old centres."""
+    summary = (
+        F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean"),
+        F.sum("square").alias("scatter"),
     )
+    assigned = _assign(profiles, centres)
+    clusters = defaultdict(dict)
+    for row in assigned.groupBy("start", "cluster").agg(*summary).collect():
+        clusters[row.start][row.cluster] = row
+    # A cluster that lost all its vendors starts again at the one that fits worst.
+    deserted = [start for start, own in clusters.items() if len(own) < len(centres[start])]
+    worst = assigned.where(F.col("start").isin(deserted)).groupBy("start")
+    misfits = dict(worst.agg(F.max_by("profile", "square")).collect()) if deserted else {}
+
+    def outcome(start: int) -> tuple[np.ndarray, float]:
+        own, numbers = clusters[start], range(1, len(centres[start]) + 1)
+        means = [own[number].mean if number in own else misfits[start] for number in numbers]
+        return np.array(means), sum(row.scatter for row in own.values())
+
+    return {start: outcome(start) for start in clusters}
+
+
+def _unassigned(profiles: DataFrame, starts: int) -> DataFrame:
+    start = F.explode(F.sequence(F.lit(0), F.lit(starts - 1)))
+    return profiles.select("*", start.alias("start"), F.lit(1.0).alias("square"))
 
 
-def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The tightest centres that k-means++ finds for distinct, weighted points in many tries."""
-    random = np.random.default_rng(seed)
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = points[[random.integers(len(points))]]
-        while len(centres) < clusters:
-            chances = weights * squares(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
-        labels = None
-        for _ in range(_MAX_ITERATIONS):
-            labels, before = squares(centres).argmin(axis=1), labels
-            if np.array_equal(labels, before):
-                break
-            for label in np.unique(labels):
-                centres[label] = np.average(points, axis=0, weights=weights * (labels == label))
-        return centres
-
-    attempts = (attempt() for _ in range(_RESTARTS))
-    return min(attempts, key=lambda centres: weights @ squares(centres).min(axis=1))
+def _assign(profiles: DataFrame, centres: _Centres) -> DataFrame:
+    """A row per profile and `start`, with its nearest centre's number and `square` distance."""
+    listed = [{"start": start, "centres": own.tolist()} for start, own in centres.items()]
+    starts = array_literal(listed, "array<struct<start int, centres array<array<double>>>>")
+
+    def square(centre: int) -> Column:
+        gaps = (f"(profile[{hour}] - centres[{centre}][{hour}])" for hour in _HOURS)
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    return (
+        profiles.select("*", F.inline(starts))
+        .withColumn("squares", F.array(*map(square, range(len(listed[0]["centres"])))))
+        .withColumn("square", F.array_min("squares"))
+        .withColumn("cluster", F.array_position("squares", F.col("square")).cast("int"))
+        .drop("centres", "squares")
+    )

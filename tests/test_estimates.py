@@ -7,6 +7,7 @@ from itertools import product
 from statistics import mean, median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from meterlake.models.segments import TYPICAL_TRIPS
 from meterlake.operators.cleansing import cleanse
 from meterlake.queries import audits, models, reports
 from meterlake.queries.models import TRAINING_CUTOFF
+from meterlake.session import materialize
 from meterlake.sources.dataset import Dataset
 from tests.compare import bag
 from tests.made_up import audit_frame, trip
@@ -215,6 +217,18 @@ def test_the_fare_model_learns_a_tariff_despite_wrong_amounts(spark, lake):
     assert all(abs(row.predicted_amount / row.total_amount - 1) < 0.1 for row in scored.collect())
 
 
+def test_the_fare_model_learns_long_rides_extreme_rates_and_free_trips(spark, lake):
+    fares_by_length = {0.01: 5e4, 1: 0.0, 10: 20.0, 30: 60.0, 400: 800.0, 5_000: 30_000.0}
+    rows = [
+        trip(day, length, amount)
+        for day in ("2023-04-01", "2023-04-02", "2023-05-01")
+        for length, amount in fares_by_length.items()
+    ]
+    scored = fares.train_and_score(lake, cleanse(audit_frame(spark, rows)), TRAINING_CUTOFF)
+    for row in scored.collect():
+        assert row.predicted_amount == pytest.approx(row.total_amount, rel=0.01)
+
+
 def test_without_training_trips_every_fare_is_zero(spark, lake):
     scored = fares.train_and_score(lake, cleanse(audit_frame(spark, [trip()])), TRAINING_CUTOFF)
     assert [row.predicted_amount for row in scored.collect()] == [0.0]
@@ -304,7 +318,7 @@ def assert_settled_clusters(trips, result) -> np.ndarray:
 def test_vendor_clusters_are_settled(spark, data_dir):
     trips = Dataset(spark, data_dir).clean_trips()
     assert_settled_clusters(trips, models.vendor_profile_clusters(spark, data_dir).collect())
-    assert_settled_clusters(trips, peers.peer_groups(trips, seeding_profiles=5).collect())
+    assert_settled_clusters(trips, peers.peer_groups(trips, starts=1).collect())
 
 
 @pytest.mark.parametrize("vendors", [2, 8])
@@ -322,6 +336,27 @@ def test_vendor_clusters_are_the_best_split(spark, vendors):
     assert sum(row.distance**2 for row in result) == pytest.approx(min(map(scatter, splits)))
 
 
+def test_one_distant_vendor_among_twenty_thousand_gets_its_own_cluster(spark):
+    random, groups = np.random.default_rng(3), np.append(np.arange(20_000) % 3, 3)
+    points = np.eye(24)[groups] + random.normal(0, 0.001, (len(groups), 24))
+    table = pa.table({"vendor_id": list(map(str, range(len(groups)))), "profile": list(points)})
+    result = peers.cluster_profiles(materialize(spark.createDataFrame(table)), 4, seed=0, starts=20)
+    planted = sum(points[groups == group].var(0).sum() * sum(groups == group) for group in range(4))
+    assert sum(row.distance**2 for row in result.collect()) == pytest.approx(planted)
+
+
+def test_the_further_out_a_value_is_the_odder_its_trip(spark):
+    ladders = {
+        "total_amount": [trip(amount=amount) for amount in (1e9, 5e4, 20)],
+        "passenger_count": [trip(passengers=count) for count in (-1e9, 1e6, 600, -1, 1)],
+    }
+    for column, ladder in ladders.items():
+        scored = anomalies.anomaly_scores(cleanse(audit_frame(spark, ladder + [trip()] * 50)))
+        ranks = dict(scored.select(column, "anomaly_rank").collect())
+        in_order = [row[3 if column == "total_amount" else 4] for row in ladder]
+        assert [ranks[value] for value in in_order] == list(range(1, len(ladder) + 1))
+
+
 def test_planted_oddities_rank_first_for_the_right_reason(spark):
     random = np.random.default_rng(2)
     usual = [

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import RLock
 from weakref import WeakKeyDictionary
@@ -30,6 +30,16 @@ SQL_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# For rows of many megabytes, such as pages. Spark would read them 4,096 at a time, and Parquet
+# would buffer 100 of them before it first looked at their size.
+BULKY_ROWS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "4",
+    "spark.sql.orc.columnarReaderBatchSize": "4",
+    "spark.sql.orc.columnarWriterBatchSize": "4",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -65,6 +75,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+def scan_under(
+    spark: SparkSession, settings: Mapping[str, str], scan: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """A file scan that follows `settings` whenever it runs, while all other scans go on as before.
+
+    A scan takes its settings from the session that made it, so a copy of `spark` makes this one.
+    The union with nothing, which the optimizer removes, hands its rows over to `spark`.
+    """
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        own.conf.set(key, value)
+    return spark.range(1).limit(0).drop("id").unionByName(scan(own), allowMissingColumns=True)
+
+
 def busy_cores(df: DataFrame) -> dict[str, str]:
     """Settings under which a shuffle of `df` is cut finely enough to occupy every core.
 

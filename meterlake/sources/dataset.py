@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.feeds import FEEDS, TRIP_COLUMNS, Feed
 from meterlake.operators.cleansing import cleanse
 from meterlake.operators.conform import unite_feeds
+from meterlake.session import BULKY_ROWS, scan_under
 from meterlake.sources import storage
 from meterlake.sources.exports import fleet_trips, read_export
 from meterlake.sources.pages import FETCH_SCHEMA
@@ -51,7 +52,7 @@ class Dataset:
 
     def fetches(self, feed: Feed) -> DataFrame:
         """The log of requests to a feed's API, with their answers."""
-        return self._read(f"{feed.name}_api_pages", FETCH_SCHEMA)
+        return self._read_bulky(f"{feed.name}_api_pages", FETCH_SCHEMA)
 
     def all_fetches(self) -> dict[Feed, DataFrame]:
         return {feed: self.fetches(feed) for feed in FEEDS}
@@ -73,7 +74,7 @@ class Dataset:
 
     def export_files(self) -> DataFrame:
         """Whole CSV files, one per row."""
-        return self._read("export_files", EXPORT_FILE_SCHEMA)
+        return self._read_bulky("export_files", EXPORT_FILE_SCHEMA)
 
     def arrivals(self) -> DataFrame:
         """Trips of the live feed, with the time at which each was delivered."""
@@ -89,3 +90,7 @@ class Dataset:
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
+
+    def _read_bulky(self, table: str, schema: str) -> DataFrame:
+        path = self.path(table)
+        return scan_under(self.spark, BULKY_ROWS, lambda own: own.read.schema(schema).parquet(path))

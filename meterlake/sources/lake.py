@@ -5,13 +5,14 @@ import re
 import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from threading import RLock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.errors import ColumnMismatchError, LakeConflictError
-from meterlake.session import busy_cores, scratch_folder, session_settings
+from meterlake.session import BULKY_ROWS, busy_cores, scan_under, scratch_folder, session_settings
 from meterlake.sources import storage
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -26,12 +27,16 @@ _DESCRIPTION = (
 
 @dataclass(frozen=True)
 class Field:
-    """A table's column. One with `derived_from`, a SQL expression, only lays out the files."""
+    """A table's column. One with `derived_from`, a SQL expression, only lays out the files.
+
+    The values of a `bulky` column may have many megabytes, and are read and written few at a time.
+    """
 
     name: str
     type: str
     comment: str
     derived_from: str | None = None
+    bulky: bool = False
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,11 @@ class Table:
         """The columns that writers supply and readers get."""
         return [column.name for column in self.fields if not column.derived_from]
 
+    @property
+    def settings(self) -> dict[str, str]:
+        """The session settings that scans and writes of this table need."""
+        return BULKY_ROWS if any(column.bulky for column in self.fields) else {}
+
 
 def sql_string(text: object) -> str:
     """Quote a value for the DDL clauses that take no parameter markers."""
@@ -90,6 +100,7 @@ class Lake:
     daily_silver: bool = False
     file_format: str = "parquet"
     _declared: set[str] = field(default_factory=set, init=False, repr=False)
+    _declaring: RLock = field(default_factory=RLock, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w*", self.prefix, re.ASCII):
@@ -153,7 +164,9 @@ class Lake:
         also works with a catalog that lives only as long as the session.
         """
         name = self.name(table)
-        if location or name not in self._declared:
+        if not location and name in self._declared:
+            return name
+        with self._declaring:
             self.create_layer(table.layer)
             if not self.spark.catalog.tableExists(name):
                 self._create(table, storage.absolute(self.spark, location or self._home(table)))
@@ -165,7 +178,12 @@ class Lake:
 
     def read(self, table: Table) -> DataFrame:
         """Scan `table` by name."""
-        return self.spark.table(self.declare(table)).select(*table.columns)
+        name = self.declare(table)
+
+        def scan(spark: SparkSession) -> DataFrame:
+            return spark.table(name).select(*table.columns)
+
+        return scan_under(self.spark, table.settings, scan) if table.settings else scan(self.spark)
 
     def append(self, table: Table, df: DataFrame) -> None:
         """Add the rows of `df`. Missing or extra columns are refused before anything is written."""
@@ -185,11 +203,34 @@ class Lake:
         require_columns(df, columns, self.name(table), exact=True)
         values = ", ".join(f"{name} = {sql_string(value)}" for name, value in partition.items())
         insert = f"INSERT OVERWRITE {self.declare(table)} PARTITION ({values}) SELECT * FROM "
-        with session_settings(df.sparkSession, {_OVERWRITE_MODE: "static"}):
+        with session_settings(df.sparkSession, {**table.settings, _OVERWRITE_MODE: "static"}):
             escaped = insert.replace("{", "{{").replace("}", "}}")
             df.sparkSession.sql(escaped + "{rows}", rows=df.select(*columns))
         self._refresh_after(table, df)
 
+    def write_aside(self, table: Table, df: DataFrame, folder: str) -> None:
+        """Write `df` to a new `folder`, as the files that appending it to `table` would give."""
+        rows, settings = self._laid_out(table, df)
+        with session_settings(df.sparkSession, settings):
+            rows.write.format(self.file_format).partitionBy(*table.partition_by).save(folder)
+
+    def take_in(self, table: Table, folder: str) -> None:
+        """Move into `table` whichever files of `write_aside` are still in `folder`."""
+        name, home = self.name(table), self.location(table)
+        files = storage.data_files(self.spark, folder)
+
+        def partition(path: str) -> str:
+            levels = (level.partition("=") for level in path.split("/")[:-1])
+            values = (f"{key} = {sql_string(unquote(value))}" for key, _, value in levels)
+            return f"PARTITION ({', '.join(values)})"
+
+        if table.partition_by and files:
+            partitions = " ".join(set(map(partition, files)))
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        for path in files:
+            storage.move_file(self.spark, f"{folder}/{path}", f"{home}/{path}")
+        self.spark.catalog.refreshTable(name)
+
     def _require_at(self, name: str, found: str, wanted: str) -> None:
         if storage.absolute(self.spark, found) != storage.absolute(self.spark, wanted):
             raise LakeConflictError(f"{name} already exists at {found}, not at {wanted}")
@@ -217,25 +258,43 @@ class Lake:
         ]
         if table.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
-        if table.external or has_files:
-            clauses.append(f"LOCATION {sql_string(folder)}")
+        if table.external:
             if not has_files:
                 storage.make_folder(self.spark, folder)
-        self.spark.sql(" ".join(clauses))
+            self.spark.sql(" ".join([*clauses, f"LOCATION {sql_string(folder)}"]))
+        elif has_files:
+            self._attach_managed(table, " ".join(clauses), folder)
+        else:
+            self.spark.sql(" ".join(clauses))
         if table.partition_by and has_files:
             self.spark.catalog.recoverPartitions(self.name(table))
 
-    def _insert(self, table: Table, df: DataFrame, overwrite: str | None) -> None:
+    def _attach_managed(self, table: Table, statement: str, folder: str) -> None:
+        """Spark creates a managed table only in an empty folder, so it is pointed home afterwards."""
+        relocate = f"ALTER SCHEMA {self.namespace(table.layer)} SET LOCATION"
+        layer = f"{self.root}/{table.layer}"
+        self.spark.sql(f"{relocate} {sql_string(f'{layer}/_empty')}")
+        try:
+            self.spark.sql(statement)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {sql_string(folder)}")
+        finally:
+            self.spark.sql(f"{relocate} {sql_string(layer)}")
+
+    def _laid_out(self, table: Table, df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """The rows as `table` stores them, and the settings under which to write them."""
         require_columns(df, table.columns, self.name(table), exact=True)
         stored = self.spark.table(self.declare(table))
         require_columns(stored, [c.name for c in table.fields], self.name(table), exact=True)
         rows = with_layout(table, df).select(*stored.columns)
-        settings = {_OVERWRITE_MODE: overwrite or "static", _ATTEMPT_ID: str(secrets.randbits(31))}
-        if table.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one among many tasks.
-            settings |= busy_cores(rows)
-            rows = rows.hint("rebalance", *table.partition_by)
-        with session_settings(df.sparkSession, settings):
+        if not table.partition_by:
+            return rows, table.settings
+        # Rebalancing gives a small partition one file and splits a large one among many tasks.
+        return rows.hint("rebalance", *table.partition_by), table.settings | busy_cores(rows)
+
+    def _insert(self, table: Table, df: DataFrame, overwrite: str | None) -> None:
+        rows, settings = self._laid_out(table, df)
+        mode = {_OVERWRITE_MODE: overwrite or "static", _ATTEMPT_ID: str(secrets.randbits(31))}
+        with session_settings(df.sparkSession, settings | mode):
             rows.write.insertInto(self.name(table), overwrite=bool(overwrite))
         self._refresh_after(table, df)
 

@@ -22,6 +22,29 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files anywhere under `folder` that readers do not skip, by their paths from there."""
+    file_system, path = _resolve(spark, folder)
+    found = []
+    for status in file_system.listStatus(path) if file_system.exists(path) else []:
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            found += [f"{name}/{inner}" for inner in data_files(spark, f"{folder}/{name}")]
+        else:
+            found.append(name)
+    return found
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file within its file system, creating the target's parents."""
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)

@@ -20,7 +20,7 @@ LOAD_ID = Field("load_id", "BIGINT", "Extraction run that asked for the page.")
 PAGE_OFFSET = Field("page_offset", "BIGINT", "Records of the load that precede the page.")
 FETCH_ID = Field("fetch_id", "BIGINT", "Request to the trip API.")
 HTTP_STATUS = Field("http_status", "INT", "Status of the answer; null if none came.")
-BODY = Field("body", "STRING", "The answer as received.")
+BODY = Field("body", "STRING", "The answer as received.", bulky=True)
 RECORD_NO = Field("record_no", "INT", "Place of the record in its page, counted from 1.")
 BATCH_NO = Field("batch_no", "BIGINT", "Batch that stored the row, counted from 0.")
 
@@ -64,6 +64,23 @@ def core_table(feed: Feed) -> Table:
     )
 
 
+ARRIVED_TRIPS = Table(
+    "core",
+    "arrived_trips",
+    "Trips of all feeds that were delivered on top of the extracted ones, never cleansed.",
+    (*AUDIT_FIELDS, Field("delivery_id", "STRING", "Delivery that brought the trip.")),
+    external=True,
+)
+
+RELOADED_TRIPS = Table(
+    "core",
+    "reloaded_trips",
+    "Whole pickup days that were extracted again. A day's latest reload supersedes its extract.",
+    (*AUDIT_FIELDS, Field("reloaded_at", "TIMESTAMP_NTZ", "When the day was extracted again.")),
+    external=True,
+)
+
+
 def silver_table(lake: Lake) -> Table:
     """The cleansed trips of all feeds, in the lake's choice of layout."""
     layout = (_PICKUP_MONTH, _PICKUP_DATE) if lake.daily_silver else (_PICKUP_MONTH,)
@@ -88,6 +105,18 @@ GOLD_VENDOR_DAILY = Table(
     ),
 )
 
+GOLD_CHANGES = Table(
+    "gold",
+    "vendor_daily_changes",
+    "The rows of daily gold that each delivery or backfill changed, as it left them.",
+    (
+        *GOLD_VENDOR_DAILY.fields,
+        Field("change", "STRING", "One of inserted, recounted and reflagged."),
+        Field("change_id", "STRING", "Delivery or backfill that made the change."),
+    ),
+    partition_by=("change_id",),
+)
+
 GOLD_VENDOR_MONTHLY = Table(
     "gold",
     "vendor_monthly",

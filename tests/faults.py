@@ -29,7 +29,7 @@ def crash_after_writes(count: int, raised: type[Exception] = Crash) -> Iterator[
         return wrapper
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(raised):
-        for name in ("append", "replace", "replace_partition", "replace_partitions"):
+        for name in ("append", "replace", "replace_partition", "replace_partitions", "take_in"):
             patch.setattr(Lake, name, counted(getattr(Lake, name)))
         patch.setattr(Journal, "record", counted(Journal.record))
         yield

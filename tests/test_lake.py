@@ -11,14 +11,15 @@ from meterlake.feeds import GREEN, YELLOW
 from meterlake.functions.clock import wall_clock
 from meterlake.operators.cleansing import cleanse
 from meterlake.plans import compaction
-from meterlake.plans.layers import build_silver
+from meterlake.plans.dictionary import data_dictionary
+from meterlake.plans.layers import build_gold, build_silver
 from meterlake.plans.publish import PUBLISHED_TRIPS, publish_months
 from meterlake.plans.sql_layer import declare_business_view, run_sql
 from meterlake.queries import layers, with_shared_relations
 from meterlake.session import CHECKPOINT_SETTING, materialize, scratch_folder, session_settings
 from meterlake.sources.dataset import Dataset
 from meterlake.sources.lake import Field, Lake, Table
-from meterlake.tables import core_table, silver_table
+from meterlake.tables import GOLD_VENDOR_DAILY, core_table, layer_tables, silver_table
 from tests.compare import assert_same, bag, run_duckdb
 from tests.faults import Crash
 from tests.made_up import at, audit_frame, core_frame, trip
@@ -85,6 +86,18 @@ def test_a_new_application_finds_the_tables_and_their_layout_again(spark, reopen
     assert bag(second.read(silver_table(second))) == bag(rows)
 
 
+def test_a_new_application_finds_managed_tables_managed(spark, lake, reopen):
+    lake.append(CORE, core_frame(spark, TRIPS))
+    build_silver(lake)
+    rows = bag(build_gold(lake))
+    later = reopen()
+    kinds = data_dictionary(later, layer_tables(later)).select("table_role", "is_external")
+    assert all(row.is_external == row.table_role.startswith("core") for row in kinds.collect())
+    assert bag(later.read(GOLD_VENDOR_DAILY)) == rows
+    later.replace(GOLD_VENDOR_DAILY, lake.read(GOLD_VENDOR_DAILY).limit(0))
+    assert reopen().read(GOLD_VENDOR_DAILY).isEmpty()
+
+
 def test_the_layout_of_stored_silver_cannot_be_switched(spark, lake, reopen):
     lake.replace(silver_table(lake), cleanse(audit_frame(spark, TRIPS)))
     with pytest.raises(LakeConflictError):

@@ -1,7 +1,9 @@
 """The publisher's CSV exports: reading them as text, and typing them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from meterlake.functions.parsing import (
 )
 from meterlake.functions.structs import named_struct
 from meterlake.operators.conform import unite_feeds
-from meterlake.session import materialize
+from meterlake.session import materialize, scan_under
 from meterlake.sources.lake import require_columns
 
 LANDED_FIELDS = ("vendorid", PICKUP, DROPOFF, "passenger_count", "total_amount")
@@ -56,20 +58,43 @@ def split_texts(files: DataFrame, text_column: str = "csv_text") -> DataFrame:
 def read_mixed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Land the required fields of CSV files whose headers differ, with each row's `file_name`.
 
-    Files are read line by line and split among tasks, so they may be of any size. A line that
-    repeats its file's header is skipped.
+    Files are read line by line and split among tasks, so they may be of any size. A file's header
+    is its first line that is not blank; a later line with the same text is data.
     """
-    line = F.ltrim(F.col("value"), F.lit(_BYTE_ORDER_MARK))
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        line.alias("line"),
+
+    def numbered_lines(session: SparkSession) -> DataFrame:
+        split_end = F.col("_metadata.file_block_start") + F.col("_metadata.file_block_length")
+        return session.read.text(paths).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            (split_end < F.col("_metadata.file_size")).alias("fills_task"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.ltrim(F.col("value"), F.lit(_BYTE_ORDER_MARK)).alias("line"),
+        )
+
+    # Line ids hold from the header pass to the data pass because the splits are fixed here.
+    fixed_splits = {
+        "spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    lines = scan_under(spark, fixed_splits, numbered_lines).where(F.col("line") != "")
+    first = F.min(F.struct("split_start", "line_id", "line"))
+    headers = materialize(
+        lines.mapInArrow(_opening_lines, lines.schema)
+        .groupBy("file_name")
+        .agg(first["line_id"].alias("header_id"), _field_positions(first["line"]).alias("positions"))
     )
-    lines = lines.where(F.col("line") != "")
-    headers = lines.groupBy("file_name").agg(F.min_by("line", "place").alias("header"))
-    headers = materialize(headers.withColumn("positions", _field_positions(F.col("header"))))
-    data_lines = lines.drop("place").join(headers, "file_name").where("line != header")
-    return _land(data_lines, ["file_name"])
+    return _land(lines.join(headers, "file_name").where("line_id != header_id"), ["file_name"])
+
+
+def _opening_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first line of each split in each batch. A split that fills its task is read no further."""
+    for batch in batches:
+        splits = pa.table(batch).group_by(["file_name", "split_start"], use_threads=False)
+        firsts = splits.aggregate([("line_id", "min")])["line_id_min"]
+        yield batch.filter(pc.is_in(batch["line_id"], firsts))
+        if pc.any(batch["fills_task"]).as_py():
+            return
 
 
 def _split_fields(line: Column) -> Column:

@@ -1,5 +1,6 @@
 """Reading, typing and validating CSV exports. All malformed text is made up for the tests."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from meterlake.reports import revenue
 from meterlake.session import literal_rows, session_settings
 from meterlake.sources.dataset import Dataset
 from meterlake.sources.exports import (
+    _opening_lines,
     fleet_trips,
     normalize,
     read_export,
@@ -76,6 +78,22 @@ def test_files_split_among_tasks_land_like_whole_texts(spark, datasets, tmp_path
         assert bag(landed) == bag(split_texts(files.select("file_id", "csv_text")))
 
 
+def test_a_line_that_repeats_the_header_is_data_in_both_readers(spark, tmp_path):
+    text = "\n" * 300 + "vendorid,total_amount\n1,20\n" * 100
+    (tmp_path / "repeats.csv").write_text(text)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+        landed = read_mixed_files(spark, str(tmp_path)).drop("file_name")
+    assert bag(landed) == bag(split_texts(literal_rows(spark, [(text,)], "csv_text STRING")))
+    assert bag(landed.select("vendorid")) == {("1",): 100, ("vendorid",): 99}
+
+
+def test_the_header_pass_leaves_a_full_split_after_its_first_lines():
+    lines = {"file_name": ["a"] * 2, "split_start": [0] * 2, "fills_task": [True] * 2}
+    batches = (pa.record_batch({**lines, "line_id": [n, n + 1]}) for n in range(0, 100, 2))
+    assert [batch["line_id"].to_pylist() for batch in _opening_lines(batches)] == [[0]]
+    assert len(list(batches)) == 49
+
+
 @pytest.mark.parametrize(("second", "mean"), [("0.15", "0.12"), ("0.17", "0.14")])
 def test_a_mean_on_half_a_cent_goes_to_the_even_one(spark, second, mean):
     june = {YELLOW.dropoff: "06/01/2023 12:05:00 PM", "total_amount": second}

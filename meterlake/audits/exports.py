@@ -13,7 +13,7 @@ from meterlake.operators.aggregates import compare_copies
 from meterlake.operators.conform import conform_names, tag_source, union_all
 from meterlake.sources.exports import normalize, parsed_fields
 from meterlake.sources.lake import Field, Lake, Table, require_columns
-from meterlake.sources.pages import pages, trips_in_window, typed_trips
+from meterlake.sources.pages import trips_in_window, typed_trips, whole_pages
 from meterlake.tables import AUDIT_FIELDS
 
 MALFORMED_EXPORT_ROWS = Table(
@@ -94,7 +94,7 @@ def reconcile_with_api(
     fetches: DataFrame, export: DataFrame, feed: Feed, window: TripWindow
 ) -> DataFrame:
     """Per pickup date, how many trips the pages and the export share, and how many only one has."""
-    api = trips_in_window(pages(fetches, trips=typed_trips(feed, "double")), feed, window)
+    api = trips_in_window(whole_pages(fetches, trips=typed_trips(feed, "double")), feed, window)
     api = api.withColumn("vendor_id", empty_to_null(F.col("vendor_id")))
     exported = normalize(export, feed, whole_counts=False)
     sides = {

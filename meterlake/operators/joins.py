@@ -1,10 +1,25 @@
-"""Joins for keys in which null is a value like any other, as it is for vendors."""
+"""Joins on keys that may be null, as vendors are, and with lists of keys."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from meterlake.session import materialize
+
+# A list of this many keys of a few numbers each takes about 200 MB in a broadcast.
+_MAX_BROADCAST_KEYS = 3_000_000
+
+
+def stored_keys(keys: DataFrame) -> DataFrame:
+    """Store a list of numeric keys, to filter a table whose rows are too large to shuffle lightly.
+
+    The list is broadcast if its count allows it. A longer one is joined by a shuffle.
+    """
+    counted = Observation()
+    stored = materialize(keys.observe(counted, F.count("*").alias("keys")))
+    return F.broadcast(stored) if counted.get["keys"] <= _MAX_BROADCAST_KEYS else stored
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -3,26 +3,35 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake.errors import DataQualityError
 from meterlake.feeds import REPORTING_WINDOW, Feed, TripWindow
-from meterlake.session import cached
+from meterlake.functions.structs import array_literal
+from meterlake.plans.staging import append_once
+from meterlake.session import BULKY_ROWS, session_settings
 from meterlake.sources import pages
 from meterlake.sources.lake import Lake, Table
 from meterlake.tables import LOAD_ID, PAGE_OFFSET, core_table
 
 log = logging.getLogger(__name__)
 
+# Unusable answers are noted by bucket, so that the note stays small however many there are.
+_BUCKETS = 1 << 16
+
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. The missing pages themselves are listed in `missing_pages_table`."""
+    """What a load did. The missing pages themselves are listed in `missing_pages_table`.
+
+    `records_beyond_end` counts what an extraction was sent after the end of a load, and left out.
+    """
 
     rows_loaded: int
     pages: int
     missing_pages: int
+    records_beyond_end: int = 0
 
 
 def missing_pages_table(feed: Feed) -> Table:
@@ -43,32 +52,68 @@ def load_core(
     location: str | None = None,
     strict: bool = False,
     replace: bool = False,
+    once: str | None = None,
 ) -> LoadReport:
     """Append the trips in `window` to the feed's core table, or `replace` its rows with them.
 
     Core is an external table, at `location` if given, so it can be read by name and as files.
     Values are typed but not cleansed, and malformed ones become null. If `strict`, a missing page
-    or a malformed value fails the load before a row is written.
+    or a malformed value fails the load before a row is written. An append that is given a name in
+    `once` adds its rows a single time, however often it is cut short or repeated.
+
+    Records go from the scan straight to the write, and are counted on their way.
     """
     table = core_table(feed)
     lake.declare(table, location)
-    malformed = F.array_size(pages.malformed_values(feed)) if strict else F.lit(0)
-    summarized = pages.summarize(fetches, trips=pages.typed_trips(feed), malformed=malformed)
-    in_window = F.filter("trips", lambda trip: window.holds(trip[feed.pickup], trip[feed.dropoff]))
-    with cached(pages.best_fetches(summarized)) as requested:
-        rows, came, missing, faults = requested.agg(
-            F.sum(F.array_size(in_window)),
-            F.count_if("usable"),
-            F.count_if(~F.col("usable")),
-            F.sum("malformed"),
-        ).first()
-        if strict and (missing or faults):
-            raise DataQualityError(
-                f"{feed.name} feed: {missing} missing pages and {faults or 0} malformed values"
-            )
-        write = lake.replace if replace else lake.append
-        write(missing_pages_table(feed), requested.where("NOT usable").select(*pages.PAGE_KEY))
-        write(table, pages.trips_in_window(requested, feed, window).select(*table.columns))
-    report = LoadReport(rows or 0, came, missing)
-    log.log(logging.WARNING if missing else logging.INFO, "%s: %s", lake.name(table), report)
+
+    def write(target: Table, rows: DataFrame) -> None:
+        if replace:
+            lake.replace(target, rows)
+        elif once is None:
+            lake.append(target, rows)
+        elif not append_once(lake, target, rows, once):
+            # An earlier try had written them, but the report needs their counts.
+            rows.write.format("noop").mode("append").save()
+
+    with session_settings(fetches.sparkSession, BULKY_ROWS):
+        if strict:
+            _require_faultless(fetches, feed)
+        answers, trips = Observation(), Observation()
+        answered = pages.answered_offsets(fetches, trips=pages.typed_trips(feed)).observe(
+            answers,
+            F.count_if("usable").alias("pages"),
+            F.collect_set(F.when(~F.col("usable"), _bucket())).alias("unusable"),
+        )
+        rows = pages.trips_in_window(answered, feed, window).select(*table.columns)
+        write(table, rows.observe(trips, F.count("*").alias("rows")))
+        missing, gaps = _missing_pages(fetches, answers.get["unusable"]), Observation()
+        write(missing_pages_table(feed), missing.observe(gaps, F.count("*").alias("pages")))
+    report = LoadReport(trips.get["rows"], answers.get["pages"], gaps.get["pages"])
+    level = logging.WARNING if report.missing_pages else logging.INFO
+    log.log(level, "%s: %s", lake.name(table), report)
     return report
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash(*pages.PAGE_KEY), F.lit(_BUCKETS))
+
+
+def _missing_pages(fetches: DataFrame, doubtful_buckets: list[int]) -> DataFrame:
+    """The requested pages that never came. Only answers in the given buckets are decoded again."""
+    verdicts = fetches.select(*pages.PAGE_KEY, (F.col("http_status") == 200).alias("usable"))
+    if doubtful_buckets:
+        doubtful = F.array_contains(array_literal(doubtful_buckets, "array<int>"), _bucket())
+        body = F.when(doubtful, F.col("body")).otherwise("[]")
+        verdicts = pages.summarize(fetches.withColumn("body", body))
+    came = verdicts.groupBy(*pages.PAGE_KEY).agg(F.count_if("usable").alias("usable"))
+    return came.where("usable = 0").drop("usable")
+
+
+def _require_faultless(fetches: DataFrame, feed: Feed) -> None:
+    checked = pages.summarize(fetches, malformed=F.array_size(pages.malformed_values(feed)))
+    counts = pages.best_fetches(checked).agg(F.count_if(~F.col("usable")), F.sum("malformed"))
+    missing, faults = counts.first()
+    if missing or faults:
+        raise DataQualityError(
+            f"{feed.name} feed: {missing} missing pages and {faults or 0} malformed values"
+        )

@@ -25,7 +25,7 @@ from meterlake.tables import core_table, silver_table
 def read_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required fields of every record of the yellow pages, still as text."""
     fetches = Dataset(spark, data_dir).fetches(YELLOW)
-    return pages.pages(fetches, texts=pages.record_texts(YELLOW)).select(F.inline("texts"))
+    return pages.whole_pages(fetches, texts=pages.record_texts(YELLOW)).select(F.inline("texts"))
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def parse_iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_wire_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the yellow pages in core's types, before the window applies."""
     fetches = Dataset(spark, data_dir).fetches(YELLOW)
-    return pages.pages(fetches, trips=pages.typed_trips(YELLOW)).select(F.inline("trips"))
+    return pages.whole_pages(fetches, trips=pages.typed_trips(YELLOW)).select(F.inline("trips"))
 
 
 def parse_us_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

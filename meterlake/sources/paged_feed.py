@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from meterlake.errors import ColumnMismatchError
 from meterlake.feeds import Feed, TripWindow
 from meterlake.functions.structs import named_struct
+from meterlake.functions.trips import is_true
+from meterlake.operators.joins import stored_keys
 from meterlake.session import materialize
-from meterlake.sources.pages import page_index, pages, record_count, typed_fields
+from meterlake.sources.pages import PAGE_KEY, decode, page_index, pages, record_count, typed_fields
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +47,25 @@ def load_ends(counted_pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def follow_loads(fetches: DataFrame, counted_pages: DataFrame) -> DataFrame:
+    """Per load, the `pages_reached` from offset 0, and whether a short page says it `is_finished`."""
+    ends = load_ends(counted_pages, ["load_id"])
+    reached = F.coalesce(F.least("first_absent", F.col("first_short") + 1), F.lit(0))
+    finished = is_true(F.col("first_short") < F.col("first_absent"))
+    loads = fetches.select("load_id").distinct().join(ends, "load_id", "left")
+    return materialize(
+        loads.select("load_id", reached.alias("pages_reached"), finished.alias("is_finished"))
+    )
+
+
 def read_feed(
     fetches: DataFrame, feed: Feed, columns: Sequence[str], window: TripWindow
 ) -> FeedScan:
     """Read `columns` of the trips in `window`, whether or not the API applied either.
 
     Each load is followed from offset 0 through its first short page, or up to its first missing
-    page. Pages beyond that point are left out.
+    page. Pages beyond that point are left out. A first pass stores only the pages' counts, and the
+    records are then numbered and filtered in the scan.
     """
     columns = [name.lower() for name in columns]
     if unknown := sorted(set(columns) - set(feed.required_fields)):
@@ -61,26 +75,21 @@ def read_feed(
         typed = typed_fields(record, feed, "double")
         return named_struct({name: typed[name] for name in (*columns, feed.pickup, feed.dropoff)})
 
-    came = materialize(
-        pages(fetches, page_rows=record_count(), trips=F.transform("records", needed_fields))
-    )
-    ends = materialize(load_ends(came, ["load_id"]))
-    last_index = F.least(F.col("first_absent") - 1, "first_short")
+    came = materialize(pages(fetches, page_rows=record_count()))
+    loads = follow_loads(fetches, came)
+    reached = came.join(loads, "load_id").where(page_index() < F.col("pages_reached"))
+    fetch = ["fetch_id", *PAGE_KEY]
+    passed_over = stored_keys(fetches.select(*fetch).join(reached, fetch, "anti"))
+    trips = F.posexplode(F.transform("records", needed_fields))
     records = (
-        came.join(ends, "load_id")
-        .where(page_index() <= last_index)
-        .select("load_id", (page_index() + 1).alias("page_number"), F.posexplode("trips"))
+        decode(fetches.join(passed_over, fetch, "anti"))
+        .select("load_id", (page_index() + 1).alias("page_number"), trips)
         .select("load_id", "page_number", (F.col("pos") + 1).alias("record_no"), "col.*")
         .where(window.holds(feed.pickup, feed.dropoff))
         .select("load_id", "page_number", "record_no", *columns)
     )
-    unfinished = (
-        fetches.select("load_id")
-        .distinct()
-        .join(ends, "load_id", "left")
-        .where("first_short IS NULL OR first_absent < first_short")
-        .select("load_id", (F.coalesce("first_absent", F.lit(0)) + 1).alias("next_page"))
-    )
+    next_page = (F.col("pages_reached") + 1).alias("next_page")
+    unfinished = loads.where("NOT is_finished").select("load_id", next_page)
     if broken := unfinished.count():
         log.warning("%s feed: %d loads end without a short page", feed.name, broken)
     return FeedScan(records, unfinished)

@@ -5,15 +5,19 @@ is a JSON array of objects. A *page* is the earliest usable fetch of a load and
 and repeated downloads never double a record.
 
 Bodies are decoded once, in the task that scans them. Callers say what they need of a page's
-records, and only that summary is shuffled to choose among the fetches.
+records. Small summaries are all shuffled to choose among the fetches; large ones only for the
+pages that were answered more than once.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.feeds import DROPOFF, PICKUP, Feed, TripWindow
 from meterlake.functions.parsing import is_malformed, page_number, page_time
 from meterlake.functions.structs import named_struct
+from meterlake.operators.joins import stored_keys
 
 FETCH_SCHEMA = (
     "fetch_id BIGINT, load_id BIGINT, page_offset BIGINT, page_limit INT, "
@@ -22,16 +26,19 @@ FETCH_SCHEMA = (
 PAGE_KEY = ("load_id", "page_offset")
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = secrets.token_hex(16)
 
 
 def decode(fetches: DataFrame) -> DataFrame:
     """Add `records`, an array of maps from key to text. It is null for an unusable fetch."""
-    # from_json ignores whatever follows the first value. Putting the body into an outer array,
-    # ahead of one more element, makes the parser read all of it.
-    wrapped = F.when(F.col("http_status") == 200, F.concat(F.lit("["), "body", F.lit(",[]]")))
+    # from_json ignores whatever follows the first value. So the body goes into an outer array,
+    # ahead of a mark that no body can know: if the mark comes out, all of the body was read.
+    closing = F.lit(f',[{{"end": "{_END_MARK}"}}]]')
+    wrapped = F.when(F.col("http_status") == 200, F.concat(F.lit("["), "body", closing))
     parsed = F.from_json(wrapped, "array<array<map<string,string>>>", _STANDARD_JSON)
     records = F.get("parsed", 0)
-    usable = (F.size("parsed") == 2) & F.forall(records, lambda record: record.isNotNull())
+    is_whole = F.get(F.get("parsed", 1), 0)["end"] == _END_MARK
+    usable = is_whole & F.forall(records, lambda record: record.isNotNull())
     return (
         fetches.withColumn("parsed", parsed)
         .withColumn("records", F.when(usable, records))
@@ -63,10 +70,31 @@ def best_fetches(summarized: DataFrame, *within: str) -> DataFrame:
 
 
 def pages(fetches: DataFrame, **summaries: Column) -> DataFrame:
-    """One row per page, with `summaries` of its `records`."""
+    """One row per page, with small `summaries` of its `records`, such as counts."""
     return best_fetches(summarize(fetches, **summaries)).where("usable").drop("usable")
 
 
+def answered_offsets(fetches: DataFrame, **summaries: Column) -> DataFrame:
+    """What `best_fetches` gives for the offsets with a status of 200, for large `summaries`.
+
+    The key columns alone show which offsets were answered twice. Only those are shuffled, and all
+    others go on in the task that scanned them.
+    """
+    answers = fetches.where(F.col("http_status") == 200)
+    contested = stored_keys(answers.groupBy(*PAGE_KEY).count().where("count > 1").drop("count"))
+    sole, rivals = (
+        summarize(answers.join(contested, list(PAGE_KEY), how), **summaries)
+        for how in ("anti", "semi")
+    )
+    # Filters stop at a generator. Through a plain projection they would decode the body again.
+    return sole.select(F.inline(F.array(F.struct("*")))).unionByName(best_fetches(rivals))
+
+
+def whole_pages(fetches: DataFrame, **summaries: Column) -> DataFrame:
+    """One row per page, with `summaries` that are about as large as its `records`."""
+    return answered_offsets(fetches, **summaries).where("usable").drop("usable")
+
+
 def page_index() -> Column:
     """A page's place in its load, counted from 0."""
     return F.expr("page_offset div page_limit")

@@ -124,6 +124,8 @@ _BAD_ANSWERS = [
     (200, '[{"vendorid": "1"}] and more'),
     (200, '[{"vendorid": "1"}][]'),
     (200, '[{"vendorid": "1"}, null]'),
+    (200, '[{"vendorid": "1"}],[]] and more'),
+    (200, '[{"vendorid": "1"}],null]'),
     (200, "[1, 2]"),
     (200, "[{'vendorid': '1'}]"),
     (200, ""),

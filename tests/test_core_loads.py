@@ -1,5 +1,7 @@
 """Loading pages into core, at once and resumably, and reading them as a feed."""
 
+import json
+
 import pytest
 
 from meterlake.audits.loads import completeness
@@ -45,6 +47,14 @@ def test_the_earliest_usable_fetch_is_the_page(spark, lake):
     assert [row.vendor_id for row in lake.read(CORE).collect()] == ["first"]
 
 
+@pytest.mark.parametrize("tail", [",[]] junk", ",null]", ',[{"end": ""}]]'])
+def test_a_body_that_only_begins_as_json_does_not_beat_its_retry(spark, lake, tail):
+    # The corrupted bodies are made up for the test.
+    answers = [(0, json.dumps(page("corrupt")) + tail), (0, page("retry"))]
+    load_core(lake, YELLOW, fetch_log(spark, answers))
+    assert [row.vendor_id for row in lake.read(CORE).collect()] == ["retry"]
+
+
 def test_keys_may_be_respelled_added_or_missing(spark, lake):
     respelled = {key.upper(): value for key, value in record(trip(passengers=None)).items()}
     load_core(lake, YELLOW, fetch_log(spark, [(0, [{**respelled, "tip": "2"}])]), strict=True)

@@ -22,6 +22,10 @@ class ReconciliationError(MeterlakeError):
 
 
 class ExtractionError(MeterlakeError):
+    """A feed could not be downloaded from the trip API."""
+
+
+class MissingPageError(ExtractionError):
     """The trip API did not deliver a page, even after retries."""
 
 

@@ -1,22 +1,29 @@
 """Extracting a feed from its live API into core."""
 
+import dataclasses
 import logging
 from itertools import count
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.errors import ReconciliationError
+from meterlake.errors import DataQualityError, MissingPageError
 from meterlake.feeds import REPORTING_WINDOW, Feed, TripWindow
 from meterlake.plans.core import LoadReport, load_core
 from meterlake.plans.journal import Journal
-from meterlake.sources.api import TripApi, download
+from meterlake.sources.api import TripApi
 from meterlake.sources.lake import Field, Lake, Table
-from meterlake.tables import BATCH_NO, BODY, FETCH_ID, HTTP_STATUS, LOAD_ID, PAGE_OFFSET, core_table
+from meterlake.sources.paged_feed import follow_loads
+from meterlake.sources.pages import page_index
+from meterlake.sources.recorded import RecordedApi
+from meterlake.tables import BATCH_NO, BODY, FETCH_ID, HTTP_STATUS, LOAD_ID, PAGE_OFFSET
 
 log = logging.getLogger(__name__)
 
-_APPENDING, _LOADED = "appending", "loaded"
+Endpoint = TripApi | RecordedApi
+
+BATCH_PAGES = 400
+
+_LOADED = "loaded"
 
 
 def fetch_log_table(feed: Feed) -> Table:
@@ -33,28 +40,35 @@ def fetch_log_table(feed: Feed) -> Table:
             HTTP_STATUS,
             BODY,
             Field("page_rows", "INT", "Records in the answer; null if it is not usable."),
+            Field("extraction_id", "BIGINT", "Load id under which the job was started."),
             BATCH_NO,
         ),
-        partition_by=("load_id", "batch_no"),
+        partition_by=("extraction_id", "batch_no"),
         external=True,
     )
 
 
 def extract_feed(
     lake: Lake,
-    api: TripApi,
+    api: Endpoint,
     load_id: int,
     window: TripWindow = REPORTING_WINDOW,
     *,
     strict: bool = False,
+    accept_missing: bool = False,
     replace: bool = False,
-    batch_pages: int = 400,
+    batch_pages: int = BATCH_PAGES,
 ) -> LoadReport:
     """Download the trips in `window` as load `load_id`, and load them into the feed's core table.
 
+    A load ends with its first short page, whichever lane meets it. Records that other lanes got
+    beyond it are left out and reported. A page that does not come fails the job, or with
+    `accept_missing` ends the load and is reported. If `strict`, either of these, or a malformed
+    value, fails the job before core is touched.
+
     The answers are stored `batch_pages` pages at a time, before they are decoded. So a lost
     executor or a restart repeats at most one batch of requests, and a failed load of core none.
-    Running a finished load again neither downloads nor appends it twice.
+    However often a load is run, its trips are appended once.
     """
     feed = api.feed
     journal = Journal(lake, f"extract {feed.name} load {load_id}")
@@ -64,28 +78,41 @@ def extract_feed(
         return LoadReport(rows_loaded=0, pages=0, missing_pages=0)
 
     table = fetch_log_table(feed)
+    is_reached = page_index() < F.col("pages_reached")
+    is_gap = (page_index() == F.col("pages_reached")) & ~F.col("is_finished")
     for batch_no in count():
         pages = range(batch_no * batch_pages, (batch_no + 1) * batch_pages)
         step = f"downloaded {pages} of size {api.page_size} from {window.start} to {window.end}"
         if step not in steps:
-            answers = download(lake.spark, api, window, load_id, pages).drop("load_id")
-            lake.replace_partition(table, answers, load_id=load_id, batch_no=batch_no)
-            journal.record(step)
-        fetches = lake.read(table).where(F.col("load_id") == load_id)
-        if _has_short_page(fetches.where(F.col("batch_no") == batch_no)):
+            answers = api.download(lake.spark, window, load_id, pages)
+            lake.replace_partition(table, answers, extraction_id=load_id, batch_no=batch_no)
+        so_far = (F.col("extraction_id") == load_id) & (F.col("batch_no") <= batch_no)
+        fetches = lake.read(table).where(so_far)
+        loads = follow_loads(fetches, fetches.where("page_rows IS NOT NULL"))
+        fetches = fetches.join(loads, "load_id")
+        came, records, beyond, goes_on, gap = fetches.agg(
+            F.count(F.when(is_reached, F.col("page_rows"))),
+            F.sum(F.when(is_reached, F.col("page_rows"))),
+            F.sum(F.when(~is_reached, F.col("page_rows"))),
+            F.bool_or((F.col("pages_reached") == pages.stop) & ~F.col("is_finished")),
+            F.max(F.when(is_gap, F.struct("page_offset", "fetch_id", "http_status"))),
+        ).first()
+        log.info("%s feed: %d pages with %d records so far", feed.name, came, records or 0)
+        # A batch that fails here is not recorded, so the next run asks for it again.
+        if gap and (strict or not accept_missing):
+            raise MissingPageError(
+                f"{feed.name} feed: no page at offset {gap.page_offset}; "
+                f"the last status was {gap.http_status}"
+            )
+        if beyond and strict:
+            raise DataQualityError(f"{feed.name} feed: {beyond} records follow a short page")
+        journal.record(step)
+        if not goes_on:
             break
 
-    if not replace:
-        # An append cannot be undone, so it is retried only if core is as the last try found it.
-        core_rows = str(lake.read(core_table(feed)).count())
-        if steps.get(_APPENDING, core_rows) != core_rows:
-            raise ReconciliationError(f"{journal.job} was cut short, and core has changed since")
-        journal.record(_APPENDING, core_rows)
-    fetches = fetches.where(F.col("batch_no") <= batch_no)
-    report = load_core(lake, feed, fetches, window, strict=strict, replace=replace)
+    if beyond:
+        log.warning("%s feed: %d records lie beyond the end of their load", feed.name, beyond)
+    options = {"strict": strict, "replace": replace, "once": journal.job}
+    report = load_core(lake, feed, fetches.where(is_reached | is_gap), window, **options)
     journal.record(_LOADED)
-    return report
-
-
-def _has_short_page(fetches: DataFrame) -> bool:
-    return not fetches.where("page_rows < page_limit").isEmpty()
+    return dataclasses.replace(report, records_beyond_end=beyond or 0)

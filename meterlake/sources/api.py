@@ -10,6 +10,7 @@ import json
 import os
 import time
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http.client import HTTPException
@@ -20,21 +21,29 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterlake.errors import ExtractionError
+from meterlake.errors import ExtractionError, MissingPageError
 from meterlake.feeds import Feed, TripWindow
 from meterlake.operators.paging import PAGE_SIZE
-from meterlake.sources.pages import FETCH_SCHEMA
 
 TOKEN_VARIABLE = "METERLAKE_API_TOKEN"
+DOWNLOAD_SCHEMA = pa.schema(
+    {
+        "fetch_id": pa.int64(),
+        "load_id": pa.int64(),
+        "page_offset": pa.int64(),
+        "page_limit": pa.int32(),
+        "fetched_at": pa.timestamp("us"),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+        "page_rows": pa.int32(),
+    }
+)
 
 _TOKEN_HEADER = "X-App-Token"
 # Client errors that are worth another try: request timeout, and too many requests.
 _TRANSIENT_CLIENT_ERRORS = (408, 429)
-# A fetch id is the load id followed by this many bits that number the load's requests.
-_REQUEST_BITS = 32
 
 
 class Answer(NamedTuple):
@@ -69,7 +78,8 @@ class TripApi:
 
     At most `lanes` requests are under way at once, and each lane rests `pause_seconds` between
     pages. A failed request is retried after `backoff_seconds`, doubling each time, or after as
-    long as the server asks.
+    long as the server asks. A `cautious` client does not repeat a request that was refused, and
+    takes a page of more records than it asked for as an error.
     """
 
     feed: Feed
@@ -80,6 +90,7 @@ class TripApi:
     attempts: int = 5
     backoff_seconds: float = 2.0
     timeout_seconds: float = 120.0
+    cautious: bool = True
     token_variable: str = TOKEN_VARIABLE
     transport: Callable[[str, Mapping[str, str], float], Answer] = http_get
 
@@ -101,26 +112,33 @@ class TripApi:
         }
         return self.url + ("&" if "?" in self.url else "?") + urlencode(parameters)
 
+    def download(
+        self, spark: SparkSession, window: TripWindow, load_id: int, pages: range
+    ) -> DataFrame:
+        """The fetch log for a range of a load's pages, counted from 0, with each one's `page_rows`.
 
-def download(
-    spark: SparkSession, api: TripApi, window: TripWindow, load_id: int, pages: range
-) -> DataFrame:
-    """The fetch log for a range of a load's pages, counted from 0, with each page's `page_rows`.
+        Requests are sent whenever the result is evaluated, so it should be stored once.
+        """
 
-    The pages are dealt out to the lanes in turn, and a lane stops at its first short page. A page
-    that does not come fails the job. Requests are sent whenever the result is evaluated, so it
-    should be stored once and read from there.
-    """
-    schema = StructType.fromDDL(f"{FETCH_SCHEMA}, page_rows INT")
-    arrow_schema = to_arrow_schema(schema)
+        def walk_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for lane in batch["id"].to_pylist():
+                    yield from walk_lane(self, window, load_id, pages, lane)
+
+        lanes = spark.range(0, self.lanes, 1, self.lanes)
+        return lanes.mapInArrow(walk_lanes, from_arrow_schema(DOWNLOAD_SCHEMA))
 
-    def walk_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lane in batch["id"].to_pylist():
-                for fetch in walk_pages(api, window, load_id, pages[lane :: api.lanes]):
-                    yield pa.RecordBatch.from_pylist([fetch], arrow_schema)
 
-    return spark.range(0, api.lanes, 1, api.lanes).mapInArrow(walk_lanes, schema)
+def walk_lane(
+    api: TripApi, window: TripWindow, load_id: int, pages: range, lane: int
+) -> Iterator[pa.RecordBatch]:
+    """The log of one lane, which takes every `lanes`-th page up to a short or a missing one.
+
+    A missing page is no failure yet, since another lane may find that the load ends before it.
+    """
+    with suppress(MissingPageError):
+        for fetch in walk_pages(api, window, load_id, pages[lane :: api.lanes]):
+            yield pa.RecordBatch.from_pylist([fetch], DOWNLOAD_SCHEMA)
 
 
 def walk_pages(api: TripApi, window: TripWindow, load_id: int, pages: range) -> Iterator[dict]:
@@ -129,7 +147,7 @@ def walk_pages(api: TripApi, window: TripWindow, load_id: int, pages: range) ->
         offset = page * api.page_size
         for attempt, (answer, page_rows) in enumerate(_attempts(api, window, offset)):
             yield {
-                "fetch_id": (load_id << _REQUEST_BITS) + page * api.attempts + attempt,
+                "fetch_id": page * api.attempts + attempt,
                 "load_id": load_id,
                 "page_offset": offset,
                 "page_limit": api.page_size,
@@ -138,7 +156,7 @@ def walk_pages(api: TripApi, window: TripWindow, load_id: int, pages: range) ->
                 "body": answer.body,
                 "page_rows": page_rows,
             }
-        if page_rows > api.page_size:
+        if api.cautious and page_rows > api.page_size:
             raise ExtractionError(f"{api.feed.name} feed: the endpoint ignores the page size")
         if page_rows < api.page_size:
             return
@@ -161,10 +179,10 @@ def _attempts(api: TripApi, window: TripWindow, offset: int) -> Iterator[tuple[A
         if token and answer.body:
             answer = answer._replace(body=answer.body.replace(token, "<token>"))
         yield answer, None
-        if attempt == api.attempts or _is_refusal(answer):
+        if attempt == api.attempts or (api.cautious and _is_refusal(answer)):
             break
         time.sleep(max(answer.retry_after_seconds, api.backoff_seconds * 2 ** (attempt - 1)))
-    raise ExtractionError(
+    raise MissingPageError(
         f"{api.feed.name} feed: no page at offset {offset} after {attempt} attempts; "
         f"the last status was {answer.status}"
     )
@@ -179,8 +197,9 @@ def _count_records(answer: Answer) -> int | None:
     if answer.status != 200 or answer.body is None:
         return None
     try:
-        records = json.loads(answer.body)
-    except ValueError:
+        # NaN and Infinity are no JSON, and `int` refuses them.
+        records = json.loads(answer.body, parse_constant=int)
+    except (ValueError, RecursionError):
         return None
     usable = isinstance(records, list) and all(isinstance(record, dict) for record in records)
     return len(records) if usable else None

@@ -35,11 +35,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
-    """Dataset folders by name: two sample sizes, one full of odd rows and one without trips."""
+    """Dataset folders by name: two sample sizes, a sample with holes, odd rows, and no trips."""
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(samples / "sf0.001"),
         "sample": str(samples / "sf0.01"),
+        "holes": str(samples / "odd"),
         "odd": OddDataset(tmp_path_factory.mktemp("odd"), size=600).write(),
         "empty": OddDataset(tmp_path_factory.mktemp("empty"), size=0).write(),
     }
@@ -47,6 +48,8 @@ def datasets(tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request, datasets) -> str:
+    if request.param == "holes" and not Path(datasets["holes"]).exists():
+        pytest.skip("the samples include no odd folder")
     return datasets[request.param]
 
 

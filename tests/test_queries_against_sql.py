@@ -16,6 +16,7 @@ SORTED = {
 }
 
 
+@pytest.mark.parametrize("data_dir", ["sample", "holes", "odd", "empty"], indirect=True)
 @pytest.mark.parametrize("name", names_with_plain_sql())
 def test_query_agrees_with_its_sql(spark, data_dir, name):
     expected = run_duckdb(plain_sql(name), data_dir)

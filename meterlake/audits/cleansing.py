@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.errors import ReconciliationError
-from meterlake.feeds import DROPOFF, FEEDS, PICKUP, YELLOW
+from meterlake.feeds import DROPOFF, PICKUP, YELLOW
 from meterlake.functions.clock import date_of, month_label, month_start
 from meterlake.functions.structs import named_struct
 from meterlake.functions.trips import (
@@ -18,9 +18,17 @@ from meterlake.functions.trips import (
     whole_passengers,
 )
 from meterlake.operators.cleansing import rejects
-from meterlake.operators.conform import aggregate_each_source, tag_source, unite_feeds
+from meterlake.operators.conform import aggregate_each_source, tag_source
+from meterlake.operators.joins import join_null_safe
+from meterlake.plans.changes import current_core
 from meterlake.sources.lake import Lake, Table
-from meterlake.tables import AUDIT_FIELDS, GOLD_VENDOR_DAILY, REASONS, core_table, silver_table
+from meterlake.tables import (
+    AUDIT_FIELDS,
+    GOLD_VENDOR_DAILY,
+    GOLD_VENDOR_MONTHLY,
+    REASONS,
+    silver_table,
+)
 
 REJECTED_TRIPS = Table(
     "quarantine",
@@ -90,8 +98,7 @@ def reconcile_layers(lake: Lake) -> DataFrame:
     A date that only silver or gold has is reported too, as unbalanced.
     """
     day = ("source", date_of(PICKUP).alias("trip_date"))
-    core = unite_feeds({feed: lake.read(core_table(feed)) for feed in FEEDS})
-    in_core = core.groupBy(*day).agg(
+    in_core = current_core(lake).groupBy(*day).agg(
         F.count("*").alias("core_rows"), F.count_if(is_rejected()).alias("dropped_rows")
     )
     in_silver = lake.read(silver_table(lake)).groupBy(*day).agg(F.count("*").alias("silver_rows"))
@@ -109,3 +116,20 @@ def reconcile_layers(lake: Lake) -> DataFrame:
         .withColumn("gold_trips", F.when(F.col("source") == YELLOW.name, F.col("gold_trips")))
         .withColumn("is_balanced", silver_is_whole & gold_is_whole)
     )
+
+
+def vendor_days_by_layer(lake: Lake) -> DataFrame:
+    """Per source, vendor and pickup date, what each stored layer holds, side by side."""
+    key = ("source", "vendor_id", "trip_date")
+    day = (*key[:2], date_of(PICKUP).alias("trip_date"))
+    in_core = current_core(lake).groupBy(*day).agg(F.count("*").alias("core_rows"))
+    in_silver = lake.read(silver_table(lake)).groupBy(*day)
+    in_silver = in_silver.agg(F.count("*").alias("silver_rows"), F.sum("total_amount").alias("revenue"))
+    daily = tag_source(lake.read(GOLD_VENDOR_DAILY), YELLOW)
+    monthly = lake.read(GOLD_VENDOR_MONTHLY).select(
+        "vendor_id", "trip_month", F.col("total_trips").alias("month_trips")
+    )
+    daily = daily.withColumn("trip_month", month_label("trip_date"))
+    in_gold = join_null_safe(daily, monthly, ["vendor_id", "trip_month"], "left").drop("trip_month")
+    refined = join_null_safe(in_core, in_silver, key, "left").fillna(0, ["silver_rows", "revenue"])
+    return join_null_safe(refined, in_gold, key, "left")

@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.errors import MeterlakeError
-from meterlake.feeds import FEEDS, REPORTING_WINDOW, TripWindow
+from meterlake.feeds import FEEDS, REPORTING_WINDOW, Feed, TripWindow
 from meterlake.inventory import CORE_TABLES, attach_stored_tables
 from meterlake.plans import incremental, layers
 from meterlake.plans.backfill import replace_days
 from meterlake.plans.compaction import TARGET_FILE_BYTES, compact
 from meterlake.plans.extract import extract_feed
-from meterlake.plans.merge import merge_delivery
+from meterlake.plans.fill import fill_core
+from meterlake.plans.merge import add_delivery
 from meterlake.plans.paged_core import PagedCore, load_resumably
 from meterlake.plans.publish import publish_months
 from meterlake.plans.sql_layer import declare_business_view, run_sql
@@ -32,6 +33,7 @@ from meterlake.sources.pages import FETCH_SCHEMA
 from meterlake.streaming import trips as live_trips
 from meterlake.streaming.pages import ingest_pages
 from meterlake.streaming.runner import Streams, read_landing
+from meterlake.streaming.spells import vendor_activity
 from meterlake.tables import core_table, silver_table
 
 Arguments = argparse.Namespace
@@ -43,7 +45,7 @@ _TRIP_STREAMS = {
     "hourly-passengers": live_trips.hourly_passengers,
     "monthly-revenue": live_trips.monthly_revenue,
     "feed-health": live_trips.feed_health,
-    "vendor-activity": live_trips.vendor_activity,
+    "vendor-activity": vendor_activity,
 }
 
 
@@ -62,20 +64,34 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _api(feed: Feed, url: str, args: Arguments) -> TripApi:
+    return TripApi(feed, url, args.page_size, args.lanes, args.pause)
+
+
 def extract(spark: SparkSession, args: Arguments) -> None:
     """Download a feed from its API into core. The token is read from METERLAKE_API_TOKEN."""
-    api = TripApi(_FEEDS[args.feed], args.url, args.page_size, args.lanes, args.pause)
-    options = {"strict": args.strict, "replace": args.replace}
+    api = _api(_FEEDS[args.feed], args.url, args)
+    options = {"strict": args.strict, "accept_missing": args.accept_missing, "replace": args.replace}
     print(extract_feed(_lake(spark, args), api, args.load_id, _window(args), **options))
 
 
+def build_live(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild core, silver and gold from both APIs. Repeat the load id to resume."""
+    apis = [_api(feed, getattr(args, f"{feed.name}_url"), args) for feed in FEEDS]
+    options = {"strict": args.strict, "accept_missing": args.accept_missing}
+    layers.build_from_apis(_lake(spark, args), apis, args.load_id, _window(args), **options)
+
+
 def refine(spark: SparkSession, args: Arguments) -> None:
     """Rebuild silver and all gold tables from the stored core tables."""
     lake = _lake(spark, args)
-    silver = layers.build_silver(lake, core_of=partial(CORE_TABLES[args.core], lake))
-    layers.build_gold(lake)
-    layers.build_monthly_gold(lake, silver)
-    layers.build_revenue_rollup(lake, silver)
+    layers.refine(lake, partial(CORE_TABLES[args.core], lake))
+
+
+def fill(spark: SparkSession, args: Arguments) -> None:
+    """Add to core the trips of a dataset's exports that the API's pages lacked."""
+    exports = Dataset(spark, args.data).all_exports()
+    print(fill_core(_lake(spark, args), exports, _window(args)), "trips added")
 
 
 def build(spark: SparkSession, args: Arguments) -> None:
@@ -100,15 +116,13 @@ def load_windows(spark: SparkSession, args: Arguments) -> None:
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
-    """Replace the days of silver that a dataset has reloads for, and rebuild daily gold."""
-    lake = _lake(spark, args)
-    replace_days(lake, Dataset(spark, args.data).reloads())
-    layers.build_gold(lake)
+    """Replace the days that a dataset has reloads for, in core, silver and gold."""
+    replace_days(_lake(spark, args), Dataset(spark, args.data).reloads())
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
-    """Count a dataset's arrivals into daily gold, once per delivery id."""
-    merge_delivery(_lake(spark, args), Dataset(spark, args.data).arrivals(), args.delivery_id)
+    """Add a dataset's arrivals to core, silver and gold, once per delivery id."""
+    add_delivery(_lake(spark, args), Dataset(spark, args.data).arrivals(), args.delivery_id)
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
@@ -185,6 +199,13 @@ def _parser() -> argparse.ArgumentParser:
         interval={"help": "keep running, e.g. every '5 minutes'; else stop when caught up"},
         batch_bytes={"help": "most input per batch, such as 50g"},
     )
+    download = _options(
+        load_id={"required": True, "type": int, "help": "a new number for each load"},
+        page_size={"type": int, "default": TripApi.page_size},
+        lanes={"type": int, "default": TripApi.lanes, "help": "requests at once"},
+        pause={"type": float, "default": TripApi.pause_seconds, "help": "in seconds"},
+        accept_missing={"action": "store_true", "help": "end a load at a page that does not come"},
+    )
     data = _options(data={"required": True, "help": "folder of landed tables"})
     feed = _options(feed={"required": True, "choices": list(_FEEDS)})
     strict = _options(strict={"action": "store_true", "help": "fail on missing or malformed input"})
@@ -199,13 +220,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    options = command(extract, lake, feed, window, strict)
+    options = command(extract, lake, feed, window, strict, download)
     options.add_argument("--url", required=True, help="the feed's endpoint")
-    options.add_argument("--load-id", required=True, type=int, help="a new number for each load")
-    options.add_argument("--page-size", type=int, default=TripApi.page_size)
-    options.add_argument("--lanes", type=int, default=TripApi.lanes, help="requests at once")
-    options.add_argument("--pause", type=float, default=TripApi.pause_seconds, help="in seconds")
     options.add_argument("--replace", action="store_true", help="replace core instead of appending")
+    options = command(build_live, lake, window, strict, download)
+    for name in _FEEDS:
+        options.add_argument(f"--{name}-url", required=True, help="the feed's endpoint")
+    command(fill, lake, data, window)
     options = command(refine, lake)
     options.add_argument("--core", choices=list(CORE_TABLES), default="plain", help="what to read")
     options = command(build, lake, data, window, strict)

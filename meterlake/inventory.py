@@ -6,9 +6,10 @@ from meterlake import tables
 from meterlake.audits import cleansing, exports, pages, profile
 from meterlake.feeds import FEEDS, Feed
 from meterlake.models import fares
-from meterlake.plans import core, extract, incremental, merge, publish
+from meterlake.plans import core, extract, fill, incremental, publish
 from meterlake.plans.paged_core import PagedCore
 from meterlake.sources.lake import Lake, Table
+from meterlake.streaming import spells
 from meterlake.streaming import trips as live
 from meterlake.streaming.pages import live_core, unusable_fetches_table
 
@@ -20,7 +21,7 @@ CORE_TABLES: dict[str, Callable[[Lake, Feed], Table]] = {
     "live": lambda lake, feed: live_core(lake, feed).trips,
 }
 
-_DECLARING = (tables, cleansing, exports, pages, profile, fares, merge, publish, live)
+_DECLARING = (tables, cleansing, exports, pages, profile, fares, fill, publish, live, spells)
 
 
 def all_tables(lake: Lake) -> set[Table]:

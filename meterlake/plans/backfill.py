@@ -1,69 +1,97 @@
 """Applying re-extractions of whole pickup days."""
 
+from collections.abc import Iterable
+from datetime import date
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.feeds import PICKUP, TRIP_COLUMNS
-from meterlake.functions.clock import calendar_date, date_of
+from meterlake.functions.clock import calendar_date
 from meterlake.operators.aggregates import compare_copies, picked_up_between
 from meterlake.operators.cleansing import cleanse
+from meterlake.operators.conform import union_all
+from meterlake.plans.changes import (
+    DAY,
+    by_day,
+    commit_change,
+    finish_changes,
+    reloaded_days,
+    reloads_of,
+)
+from meterlake.plans.staging import stage_partitions, staged
 from meterlake.session import materialize
 from meterlake.sources.lake import Lake, with_layout
-from meterlake.tables import silver_table
+from meterlake.tables import ARRIVED_TRIPS, RELOADED_TRIPS, silver_table
 
-_DAY = ["source", "day"]
-_MONTH = "pickup_month"
-# Up to this many reloaded dates are also handed to the scan, so that it skips other days' files.
-_MAX_PUSHED_DAYS = 64
-
-
-def _by_day(trips: DataFrame) -> DataFrame:
-    return trips.withColumnRenamed("feed", "source").withColumn("day", date_of(PICKUP))
-
-
-def _latest_reloads(reloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The reloaded days of each source, and the rows of each day's latest reload."""
-    rows = _by_day(reloads.where(F.col(PICKUP).isNotNull()))
-    days = materialize(rows.groupBy(*_DAY).agg(F.max("reloaded_at").alias("reloaded_at")))
-    return days.select(*_DAY), rows.join(days, [*_DAY, "reloaded_at"], "semi")
+# A scan's filter names this many ranges of dates at most. The shortest gaps are bridged first.
+_PUSHED_RANGES = 64
 
 
 def replace_days(lake: Lake, reloads: DataFrame) -> DataFrame:
-    """Replace each reloaded day of silver with its latest reload, cleansed, and return silver.
+    """Let each day's latest reload supersede its extracted trips in all layers, and return silver.
 
-    Only the partitions that hold a reloaded day are rewritten. In a lake with `daily_silver` these
-    are the days themselves; otherwise the rest of their months is carried over. A day whose reload
-    has no clean trip ends up empty, and a repeat changes nothing.
+    Trips that were delivered on top stay, and a reload no newer than the stored one changes nothing.
+    Only the partitions of silver that hold a reloaded day are rewritten. In a lake with
+    `daily_silver` these are the days themselves; otherwise the rest of their months is carried over.
     """
-    table = silver_table(lake)
-    partition = list(table.partition_by)
-    days, latest = _latest_reloads(reloads)
-    touched = with_layout(table, days.withColumnRenamed("day", PICKUP)).select(*partition)
+    change_id = f"backfill {len(finish_changes(lake))}"
+    silver, days = silver_table(lake), reloaded_days(reloads)
+    if lake.is_stored(RELOADED_TRIPS):
+        stored = reloaded_days(lake.read(RELOADED_TRIPS)).withColumnRenamed("reloaded_at", "known")
+        days = days.join(stored, DAY, "left").where("known IS NULL OR known < reloaded_at")
+        days = materialize(days.drop("known"))
+    if not (ranges := _date_ranges(days)):
+        return lake.read(silver)
 
-    rows = cleanse(latest).select(*table.columns)
-    if not lake.daily_silver:
-        months = [calendar_date(row[0]) for row in touched.select(_MONTH).distinct().collect()]
-        stored = lake.spark.table(lake.declare(table)).where(F.col(_MONTH).isin(months))
-        kept = _by_day(stored.join(touched, partition, "semi")).join(days, _DAY, "anti")
-        # Staged first, because the rows carried over come from the partitions being overwritten.
-        rows = materialize(rows.unionByName(kept.select(*table.columns)))
-    lake.replace_partitions(table, rows)
+    lake.replace(staged(RELOADED_TRIPS), reloads_of(reloads, days).select(*RELOADED_TRIPS.columns))
+    audit = [lake.read(staged(RELOADED_TRIPS))]
+    if lake.is_stored(ARRIVED_TRIPS):
+        audit.append(_on_days(lake.read(ARRIVED_TRIPS), days, ranges))
+    added = union_all(cleanse(part).select(*silver.columns) for part in audit)
 
-    # An overwrite leaves alone any partition for which it has no rows.
-    written = with_layout(table, rows).select(*partition).distinct()
-    for emptied in touched.subtract(written).collect():
-        lake.replace_partition(table, rows.drop("source").limit(0), **emptied.asDict())
-    return lake.read(table)
+    touched = with_layout(silver, days.withColumnRenamed("day", PICKUP))
+    in_months = _any(
+        F.col("pickup_month").between(calendar_date(first.replace(day=1)), calendar_date(last))
+        for first, last in ranges
+    )
+    months = lake.spark.table(lake.declare(silver)).where(in_months)
+    rows = added
+    if not lake.daily_silver:
+        kept = by_day(months.join(touched, list(silver.partition_by), "semi")).join(days, DAY, "anti")
+        rows = added.unionByName(kept.select(*silver.columns))
+    stage_partitions(lake, silver, rows, touched)
+    commit_change(lake, change_id, RELOADED_TRIPS, added, removed=_on_days(months, days, ranges))
+    return lake.read(silver)
 
 
 def reload_changes(audit: DataFrame, reloads: DataFrame) -> DataFrame:
     """The distinct trips of reloaded days whose number of copies the latest reload changed."""
-    days, latest = _latest_reloads(reloads)
-    dates = [row.day for row in days.select("day").distinct().take(_MAX_PUSHED_DAYS + 1)]
-    if len(dates) <= _MAX_PUSHED_DAYS:
-        audit = audit.where(reduce(or_, (picked_up_between(d, d) for d in dates), F.lit(False)))
-    sides = {"copies_before": _by_day(audit).join(days, _DAY, "semi"), "copies_after": latest}
+    days = reloaded_days(reloads)
+    sides = {
+        "copies_before": _on_days(audit, days, _date_ranges(days)),
+        "copies_after": reloads_of(reloads, days),
+    }
     return compare_copies(sides, ["source", *TRIP_COLUMNS]).where("copies_before != copies_after")
+
+
+def _date_ranges(days: DataFrame) -> list[tuple[date, date]]:
+    """A few inclusive ranges that hold all the dates of `days`, and as few others as can be."""
+    dates = sorted(row.day for row in days.select("day").distinct().collect())
+    gaps = [(dates[at] - dates[at - 1], at) for at in range(1, len(dates))]
+    cuts = sorted(at for gap, at in nlargest(_PUSHED_RANGES - 1, gaps) if gap.days > 1)
+    return [(dates[a], dates[b - 1]) for a, b in pairwise([0, *cuts, len(dates)]) if a < b]
+
+
+def _on_days(trips: DataFrame, days: DataFrame, ranges: list[tuple[date, date]]) -> DataFrame:
+    """The trips of `days`. The `ranges` reach the scan, which skips the files of other dates."""
+    nearby = trips.where(_any(picked_up_between(*dates) for dates in ranges))
+    return by_day(nearby).join(days, DAY, "semi")
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))

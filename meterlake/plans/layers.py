@@ -9,12 +9,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.feeds import FEEDS, PICKUP, REPORTING_WINDOW, YELLOW, Feed, TripWindow
-from meterlake.functions.clock import month_label, month_start
-from meterlake.operators.aggregates import count_by_vendor_date, flag_above_average
+from meterlake.feeds import FEEDS, REPORTING_WINDOW, Feed, TripWindow
 from meterlake.operators.cleansing import cleanse
-from meterlake.operators.conform import of_feed, union_all, unite_feeds
+from meterlake.operators.conform import union_all
+from meterlake.plans.changes import current_core, finish_changes
 from meterlake.plans.core import load_core
+from meterlake.plans.extract import Endpoint, extract_feed
+from meterlake.plans.gold import daily_counts, flag_daily_counts, flag_monthly_counts
 from meterlake.plans.journal import Journal
 from meterlake.reports.revenue import rollup
 from meterlake.sources.lake import Lake, Table
@@ -30,41 +31,28 @@ from meterlake.tables import (
 log = logging.getLogger(__name__)
 
 
-def flag_daily_counts(counts: DataFrame) -> DataFrame:
-    """Turn trips per vendor and date into the rows of daily gold."""
-    flagged = flag_above_average(counts, "total_trips")
-    return flagged.withColumn("total_trips", F.col("total_trips").cast("int"))
-
-
 def build_silver(
     lake: Lake, feeds: Iterable[Feed] = FEEDS, core_of: Callable[[Feed], Table] = core_table
 ) -> DataFrame:
-    """Replace silver with the clean trips of each feed's stored core table, and return it.
+    """Replace silver with the clean trips of core, reloads and arrivals included, and return it.
 
-    `core_of` picks the core table, for lakes that load it window by window or page by page.
+    `core_of` picks the extracted table, for lakes that load it window by window or page by page.
     """
+    finish_changes(lake)
     silver = silver_table(lake)
-    audit = unite_feeds({feed: lake.read(core_of(feed)) for feed in feeds})
-    lake.replace(silver, cleanse(audit).select(*silver.columns))
+    lake.replace(silver, cleanse(current_core(lake, feeds, core_of)).select(*silver.columns))
     return lake.read(silver)
 
 
 def build_gold(lake: Lake) -> DataFrame:
     """Replace daily gold with the counts of stored silver's yellow trips, and return it."""
-    trips = of_feed(lake.read(silver_table(lake)), YELLOW)
-    lake.replace(GOLD_VENDOR_DAILY, flag_daily_counts(count_by_vendor_date(trips)))
+    lake.replace(GOLD_VENDOR_DAILY, flag_daily_counts(daily_counts(lake.read(silver_table(lake)))))
     return lake.read(GOLD_VENDOR_DAILY)
 
 
 def build_monthly_gold(lake: Lake, clean_trips: DataFrame) -> DataFrame:
     """Replace monthly gold with the counts of the yellow `clean_trips`, and return it."""
-    counts = (
-        of_feed(clean_trips, YELLOW)
-        .groupBy("vendor_id", month_start(PICKUP).alias("trip_month"))
-        .agg(F.count("*").alias("total_trips"))
-    )
-    flagged = flag_above_average(counts, "total_trips")
-    lake.replace(GOLD_VENDOR_MONTHLY, flagged.withColumn("trip_month", month_label("trip_month")))
+    lake.replace(GOLD_VENDOR_MONTHLY, flag_monthly_counts(daily_counts(clean_trips)))
     return lake.read(GOLD_VENDOR_MONTHLY)
 
 
@@ -74,6 +62,13 @@ def build_revenue_rollup(lake: Lake, clean_trips: DataFrame) -> DataFrame:
     return lake.read(GOLD_REVENUE_ROLLUP)
 
 
+def refine(lake: Lake, core_of: Callable[[Feed], Table] = core_table) -> None:
+    """Rebuild silver and every gold table from stored core."""
+    silver = build_silver(lake, core_of=core_of)
+    lake.replace(GOLD_VENDOR_MONTHLY, flag_monthly_counts(build_gold(lake)))
+    build_revenue_rollup(lake, silver)
+
+
 def build_layers(
     lake: Lake,
     fetches: Mapping[Feed, DataFrame],
@@ -88,14 +83,47 @@ def build_layers(
     later task starts. Finished tasks are recorded, and another run under the same `build_id` does
     only the rest. Without an id, every run is a new build.
     """
-    tasks: dict[str, Callable[[], object]] = {
-        f"core_{feed.name}": partial(load_core, lake, feed, df, window, strict=strict, replace=True)
+    loads = {
+        feed: partial(load_core, lake, feed, df, window, strict=strict, replace=True)
         for feed, df in fetches.items()
     }
+    return _build(lake, loads, build_id or uuid.uuid4().hex)
+
+
+def build_from_apis(
+    lake: Lake,
+    endpoints: Iterable[Endpoint],
+    load_id: int,
+    window: TripWindow = REPORTING_WINDOW,
+    **extraction: object,
+) -> DataFrame:
+    """Like `build_layers`, but core is extracted from each feed's API in turn, as load `load_id`.
+
+    `extraction` holds options of `extract_feed`. The build's id is "load <load_id>", so running
+    the same load again goes on where it stopped.
+    """
+    loads = {
+        api.feed: partial(extract_feed, lake, api, load_id, window, replace=True, **extraction)
+        for api in endpoints
+    }
+    return _build(lake, loads, f"load {load_id}")
+
+
+def _refresh_gold(lake: Lake) -> None:
+    """Rebuild daily gold, and those of the other gold tables that the lake has."""
+    daily = build_gold(lake)
+    if lake.is_stored(GOLD_VENDOR_MONTHLY):
+        lake.replace(GOLD_VENDOR_MONTHLY, flag_monthly_counts(daily))
+    if lake.is_stored(GOLD_REVENUE_ROLLUP):
+        build_revenue_rollup(lake, lake.read(silver_table(lake)))
+
+
+def _build(lake: Lake, loads: Mapping[Feed, Callable[[], object]], build_id: str) -> DataFrame:
+    tasks = {f"core_{feed.name}": load for feed, load in loads.items()}
     tasks["silver"] = partial(build_silver, lake)
-    tasks["gold"] = partial(build_gold, lake)
+    tasks["gold"] = partial(_refresh_gold, lake)
 
-    journal = _build_journal(lake, build_id or uuid.uuid4().hex)
+    journal = _build_journal(lake, build_id)
     finished = journal.steps()
     run_no = next(number for number in count(1) if f"start of run {number}" not in finished)
     journal.record(f"start of run {run_no}")
@@ -103,7 +131,11 @@ def build_layers(
         if name in finished:
             log.info("task %s was finished by run %s", name, finished[name])
             continue
-        task()
+        try:
+            task()
+        except Exception as error:
+            journal.record(f"failure of {name} in run {run_no}", type(error).__name__)
+            raise
         journal.record(name, run_no)
         log.info("task %s finished", name)
     return lake.read(GOLD_VENDOR_DAILY)

@@ -1,82 +1,38 @@
-"""Adding a delivery of trips to daily gold without reading silver again.
-
-Adding to a count is not safe to repeat, so a merge takes two recorded steps. It first stores what
-gold is to become, and then copies that into gold. Either step may be cut short and run again.
-"""
+"""Adding a delivery of trips to all layers, without reading silver again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.feeds import YELLOW
-from meterlake.operators.aggregates import count_by_vendor_date
+from meterlake.feeds import TRIP_COLUMNS
 from meterlake.operators.cleansing import cleanse
-from meterlake.operators.conform import of_feed
-from meterlake.plans.journal import Journal
-from meterlake.plans.layers import flag_daily_counts
-from meterlake.sources.lake import Field, Lake, Table
-from meterlake.tables import GOLD_VENDOR_DAILY
-
-GOLD_HISTORY = Table(
-    "gold",
-    "vendor_daily_history",
-    "Daily gold as each merged delivery left it, with what the delivery changed.",
-    (
-        *GOLD_VENDOR_DAILY.fields,
-        Field("change", "STRING", "One of inserted, recounted, reflagged and unchanged."),
-        Field("delivery_id", "STRING", "Delivery that was merged."),
-    ),
-    partition_by=("delivery_id",),
-)
+from meterlake.operators.joins import join_null_safe
+from meterlake.plans.changes import commit_change, finish_changes
+from meterlake.plans.staging import staged
+from meterlake.sources.lake import Lake
+from meterlake.tables import ARRIVED_TRIPS, GOLD_CHANGES, GOLD_VENDOR_DAILY
 
-_PREPARED, _APPLIED = "prepared ", "applied "
+_GOLD_KEY = ("vendor_id", "trip_date")
 
 
-def merge_counts(gold: DataFrame, new_counts: DataFrame) -> DataFrame:
-    """Gold with `new_counts` added and every flag refreshed, and the `change` to each row."""
-    stored = gold.withColumnRenamed("is_above_average", "old_flag")
-    summed = (
-        stored.withColumn("old_trips", F.col("total_trips"))
-        .unionByName(new_counts, allowMissingColumns=True)
-        .groupBy("vendor_id", "trip_date")
-        .agg(
-            F.sum("total_trips").alias("total_trips"),
-            F.max("old_trips").alias("old_trips"),
-            F.max("old_flag").alias("old_flag"),
-        )
-    )
-    change = (
-        F.when(F.col("old_trips").isNull(), "inserted")
-        .when(F.col("old_trips") != F.col("total_trips"), "recounted")
-        .when(F.col("old_flag") != F.col("is_above_average"), "reflagged")
-        .otherwise("unchanged")
-    )
-    return flag_daily_counts(summed).select(*GOLD_VENDOR_DAILY.columns, change.alias("change"))
+def add_delivery(lake: Lake, arrivals: DataFrame, delivery_id: str) -> None:
+    """Add `arrivals` to core, and the clean ones to silver and gold, once per `delivery_id`."""
+    if _change_id(delivery_id) in finish_changes(lake):
+        return
+    tag = F.lit(delivery_id).alias("delivery_id")
+    rows = arrivals.select(F.col("feed").alias("source"), *TRIP_COLUMNS, tag)
+    lake.replace(staged(ARRIVED_TRIPS), rows)
+    added = cleanse(lake.read(staged(ARRIVED_TRIPS)))
+    commit_change(lake, _change_id(delivery_id), ARRIVED_TRIPS, added, removed=added.limit(0))
 
 
 def merge_delivery(lake: Lake, arrivals: DataFrame, delivery_id: str) -> DataFrame:
-    """Count the clean yellow `arrivals` into gold, unless `delivery_id` is already in it.
-
-    Returns gold as this delivery left it, with the `change` to each row.
-    """
-    journal = Journal(lake, "merge gold")
-    steps = journal.steps()
-
-    def after(delivery: str) -> DataFrame:
-        return lake.read(GOLD_HISTORY).where(F.col("delivery_id") == delivery).drop("delivery_id")
-
-    def apply(delivery: str) -> None:
-        lake.replace(GOLD_VENDOR_DAILY, after(delivery).drop("change"))
-        journal.record(_APPLIED + delivery)
+    """Add a delivery, and return stored daily gold with the `change` that it made to each row."""
+    add_delivery(lake, arrivals, delivery_id)
+    changes = lake.read(GOLD_CHANGES).where(F.col("change_id") == _change_id(delivery_id))
+    gold = lake.read(GOLD_VENDOR_DAILY)
+    marked = join_null_safe(gold, changes.select(*_GOLD_KEY, "change"), _GOLD_KEY, "left")
+    return marked.fillna({"change": "unchanged"})
 
-    for step in steps:
-        delivery = step.removeprefix(_PREPARED)
-        if step.startswith(_PREPARED) and _APPLIED + delivery not in steps:
-            apply(delivery)
 
-    if _PREPARED + delivery_id not in steps:
-        trips = cleanse(of_feed(arrivals.withColumnRenamed("feed", "source"), YELLOW))
-        merged = merge_counts(lake.read(GOLD_VENDOR_DAILY), count_by_vendor_date(trips))
-        lake.replace_partition(GOLD_HISTORY, merged, delivery_id=delivery_id)
-        journal.record(_PREPARED + delivery_id)
-        apply(delivery_id)
-    return after(delivery_id)
+def _change_id(delivery_id: str) -> str:
+    return f"delivery {delivery_id}"

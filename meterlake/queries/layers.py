@@ -2,19 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.audits.cleansing import vendor_days_by_layer
 from meterlake.feeds import FEEDS, GREEN, REPORTING_WINDOW, YELLOW, Feed
-from meterlake.operators.aggregates import count_by_vendor_date
-from meterlake.plans import backfill, incremental, layers
+from meterlake.plans import backfill, fill, incremental, layers
 from meterlake.plans import sql_layer as business
+from meterlake.plans.changes import current_core
 from meterlake.plans.core import load_core
 from meterlake.plans.dictionary import data_dictionary
+from meterlake.plans.extract import extract_feed
 from meterlake.plans.merge import merge_delivery
 from meterlake.plans.publish import publish_months
 from meterlake.queries._lakes import lake_with_silver
 from meterlake.reports.demand import MAY
 from meterlake.sources.dataset import Dataset
 from meterlake.sources.lake import Lake
-from meterlake.tables import GOLD_VENDOR_DAILY, core_table, layer_tables, silver_table
+from meterlake.sources.recorded import RecordedApi
+from meterlake.streaming import trips as live
+from meterlake.streaming.runner import replay
+from meterlake.tables import core_table, layer_tables, silver_table
+
+# A recording costs nothing to ask again, so its batches can be far longer than a live API's.
+_REPLAY = {"accept_missing": True, "batch_pages": 1_000_000}
+
+
+def _recorded_apis(spark: SparkSession, data_dir: str) -> list[RecordedApi]:
+    return [RecordedApi(feed, Dataset(spark, data_dir).fetches(feed)) for feed in FEEDS]
 
 
 def _loaded_core(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -61,6 +73,41 @@ def build_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.build_layers(Lake.scratch(spark), fetches, REPORTING_WINDOW)
 
 
+def live_feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both core tables after an extraction in which the recorded answers stand in for the APIs."""
+    lake = Lake.scratch(spark)
+    for api in _recorded_apis(spark, data_dir):
+        extract_feed(lake, api, 1, REPORTING_WINDOW, **_REPLAY)
+    return current_core(lake)
+
+
+def live_build_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after one run from both APIs, as recorded, through core and silver."""
+    apis = _recorded_apis(spark, data_dir)
+    return layers.build_from_apis(Lake.scratch(spark), apis, 1, REPORTING_WINDOW, **_REPLAY)
+
+
+def fill_core_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both core tables after the trips that paging lost were added from the exports."""
+    lake, data = Lake.scratch(spark), Dataset(spark, data_dir)
+    for feed in FEEDS:
+        load_core(lake, feed, data.fetches(feed), REPORTING_WINDOW)
+    fill.fill_core(lake, data.all_exports(), REPORTING_WINDOW)
+    return fill.core_with_origins(lake)
+
+
+def maintain_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each layer holds per vendor and day, after trips streamed in and days were reloaded."""
+    lake, data = Lake.scratch(spark), Dataset(spark, data_dir)
+    for feed in FEEDS:
+        lake.replace(core_table(feed), data.core(feed))
+    layers.refine(lake)
+    business.declare_business_view(lake, YELLOW)
+    replay(lake, live.silver_trips, data.arrivals(), order="arrived_at")
+    backfill.replace_days(lake, data.reloads())
+    return vendor_days_by_layer(lake)
+
+
 def incremental_window_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each scheduled window covered and added, as the yellow trips were loaded once each."""
     lake, data = Lake.scratch(spark), Dataset(spark, data_dir)
@@ -70,16 +117,15 @@ def incremental_window_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_reloaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after each re-extracted day has been replaced by its latest reload."""
-    lake = lake_with_silver(spark, data_dir, daily_silver=True)
+    lake = lake_with_silver(spark, data_dir)
     return backfill.replace_days(lake, Dataset(spark, data_dir).reloads())
 
 
 def upsert_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the newly arrived trips have been merged in, with the change to each row."""
-    lake, data = Lake.scratch(spark), Dataset(spark, data_dir)
-    counts = count_by_vendor_date(data.clean_trips(YELLOW))
-    lake.replace(GOLD_VENDOR_DAILY, layers.flag_daily_counts(counts))
-    return merge_delivery(lake, data.arrivals(), delivery_id="trip_arrivals")
+    lake = lake_with_silver(spark, data_dir, (YELLOW,))
+    layers.build_gold(lake)
+    return merge_delivery(lake, Dataset(spark, data_dir).arrivals(), delivery_id="trip_arrivals")
 
 
 def silver_monthly_folders(spark: SparkSession, data_dir: str) -> DataFrame:

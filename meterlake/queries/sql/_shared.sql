@@ -113,6 +113,13 @@ api_core AS (
     WHERE pickup_datetime >= (SELECT since FROM period)
       AND dropoff_datetime <= (SELECT until FROM period)
 ),
+followed AS (
+    SELECT source, load_id, page_offset, row_number() OVER in_order AS page_number
+    FROM api_pages
+    WINDOW in_order AS (PARTITION BY source, load_id ORDER BY page_offset
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) FILTER (page_rows >= page_limit) OVER in_order = page_offset // page_limit
+),
 api_silver AS (
     FROM api_core
     WHERE total_amount >= 0 AND passenger_count IS NOT NULL AND pickup_datetime < dropoff_datetime

@@ -1,11 +1,4 @@
-WITH followed AS (
-    SELECT load_id, page_offset, row_number() OVER in_order AS page_number
-    FROM api_pages WHERE source = 'yellow'
-    WINDOW in_order AS (PARTITION BY load_id ORDER BY page_offset
-                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-    QUALIFY count(*) FILTER (page_rows >= page_limit) OVER in_order = page_offset // page_limit
-)
 SELECT load_id, page_number, record_no, vendor_id AS vendorid,
        pickup_datetime AS tpep_pickup_datetime, total_amount
-FROM api_core JOIN followed USING (load_id, page_offset)
+FROM api_core JOIN followed USING (source, load_id, page_offset)
 WHERE source = 'yellow'

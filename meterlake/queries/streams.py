@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.feeds import YELLOW
 from meterlake.sources.dataset import Dataset
 from meterlake.sources.lake import Lake, Table
-from meterlake.streaming import pages, trips
+from meterlake.streaming import pages, spells, trips
 from meterlake.streaming.runner import StreamJob, replay
-from meterlake.tables import core_table
+from meterlake.tables import core_table, silver_table
 
 
 def _after_arrivals(spark: SparkSession, data_dir: str, job: StreamJob, table: Table) -> DataFrame:
@@ -25,7 +25,9 @@ def stream_core_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, kept current from the live feed while rejects go to a quarantine."""
-    return _after_arrivals(spark, data_dir, trips.silver_trips, trips.LIVE_SILVER)
+    lake = Lake.scratch(spark)
+    replay(lake, trips.silver_trips, Dataset(spark, data_dir).arrivals(), order="arrived_at")
+    return lake.read(silver_table(lake))
 
 
 def stream_gold_vendor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +52,4 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vendor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's unbroken spells of reporting, joined where late trips fill a pause."""
-    return _after_arrivals(spark, data_dir, trips.vendor_activity, trips.VENDOR_SPELLS)
+    return _after_arrivals(spark, data_dir, spells.vendor_activity, spells.VENDOR_SPELLS)

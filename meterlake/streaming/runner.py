@@ -1,20 +1,25 @@
 """Starting, draining and replaying the streams of a lake."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterlake.operators.slicing import ordered_slices
-from meterlake.session import cached, scratch_folder, session_settings
+from meterlake.session import BULKY_ROWS, cached, scratch_folder, session_settings
 from meterlake.sources.lake import Lake, Table
+from meterlake.tables import BODY
 
 _MAX_STATE_PARTITIONS = 200
 # Small row groups let several tasks share one landed file.
 _ROW_GROUP_BYTES = 4 << 20
 
 
+def _settings_for(rows: DataFrame) -> dict[str, str]:
+    return BULKY_ROWS if BODY.name in rows.columns else {}
+
+
 def read_landing(
     spark: SparkSession, folder: str, schema: str, max_bytes_per_batch: str | None = None
 ) -> DataFrame:
@@ -44,14 +49,16 @@ class Streams:
     def append_to(self, table: Table, rows: DataFrame) -> StreamingQuery:
         """Append each row exactly once, through Spark's file sink, as the table's only writer."""
         writer = self._writer(table, rows.select(*table.columns))
-        return writer.format(self.lake.file_format).toTable(self.lake.declare(table))
+        name = self.lake.declare(table)
+        # A query keeps the settings with which it starts, so it waits out those of other threads.
+        with session_settings(self.lake.spark, table.settings):
+            return writer.format(self.lake.file_format).toTable(name)
 
     def keep_current(
         self,
         table: Table,
         totals: DataFrame,
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """After each batch, set `table` to `finish` of the running aggregation `totals`.
 
@@ -69,8 +76,7 @@ class Streams:
         writer = self._writer(table, totals).outputMode("complete").foreachBatch(publish)
         cores = self.lake.spark.sparkContext.defaultParallelism
         count = self.state_partitions or min(max(cores // 2, 1), _MAX_STATE_PARTITIONS)
-        partitions = {"spark.sql.shuffle.partitions": str(count)}
-        with session_settings(self.lake.spark, {**partitions, **(settings or {})}):
+        with session_settings(self.lake.spark, {"spark.sql.shuffle.partitions": str(count)}):
             return writer.start()
 
     def for_each_batch(
@@ -78,7 +84,8 @@ class Streams:
     ) -> StreamingQuery:
         """Pass each batch and its number to `store`, which must be safe to repeat."""
         self.lake.declare(table)
-        return self._writer(table, rows).foreachBatch(store).start()
+        with session_settings(self.lake.spark, _settings_for(rows)):
+            return self._writer(table, rows).foreachBatch(store).start()
 
     def drain(self, queries: Sequence[StreamingQuery]) -> None:
         """Wait until `queries` end. If one fails, stop the others and raise its error."""
@@ -113,5 +120,6 @@ def replay(
     streams, landing = Streams(lake), scratch_folder(lake.spark, "landing")
     stream = read_landing(lake.spark, landing, history.schema.toDDL())
     for delivery in ordered_slices(history, order, deliveries):
-        delivery.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing, "append")
+        writer = delivery.write.options(**_settings_for(history))
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing, "append")
         streams.drain(job(streams, stream))

@@ -15,17 +15,11 @@ from meterlake.functions.clock import hour_start, month_label, month_start, seco
 from meterlake.functions.trips import is_clean, is_rejected
 from meterlake.operators.aggregates import count_by_vendor_date
 from meterlake.operators.cleansing import cleanse, rejects
-from meterlake.plans.layers import flag_daily_counts
+from meterlake.plans.gold import flag_daily_counts
+from meterlake.plans.merge import add_delivery
 from meterlake.sources.lake import Field, Table
 from meterlake.streaming.runner import Streams
-from meterlake.tables import (
-    GOLD_VENDOR_DAILY,
-    REASONS,
-    SILVER_FIELDS,
-    SOURCE,
-    TRIP_FIELDS,
-    VENDOR,
-)
+from meterlake.tables import GOLD_VENDOR_DAILY, REASONS, SOURCE, TRIP_FIELDS, silver_table
 
 _FEED = replace(SOURCE, name="feed")
 _TRIPS = Field("trips", "BIGINT", "Number of trips.")
@@ -35,13 +29,6 @@ _ARRIVAL_FIELDS = (
     *TRIP_FIELDS,
 )
 
-LIVE_SILVER = Table(
-    "silver",
-    "live_trips",
-    "Clean trips of the live feed, appended as they arrive.",
-    SILVER_FIELDS,
-)
-
 LIVE_REJECTS = Table(
     "quarantine",
     "live_rejected_trips",
@@ -49,7 +36,11 @@ LIVE_REJECTS = Table(
     (*_ARRIVAL_FIELDS, REASONS),
 )
 
-LIVE_GOLD = replace(GOLD_VENDOR_DAILY, name="live_vendor_daily")
+LIVE_GOLD = replace(
+    GOLD_VENDOR_DAILY,
+    name="live_vendor_daily",
+    comment="Clean yellow trips of the live feed alone per vendor and date, busy days flagged.",
+)
 
 HOURLY_PASSENGERS = Table(
     "gold",
@@ -99,25 +90,18 @@ FEED_HEALTH = Table(
     ),
 )
 
-VENDOR_SPELLS = Table(
-    "monitoring",
-    "vendor_spells",
-    "Stretches in which a vendor reported pickups without a long pause.",
-    (
-        _FEED,
-        VENDOR,
-        Field("first_pickup", "TIMESTAMP_NTZ", "Pickup that opens the spell."),
-        Field("last_pickup", "TIMESTAMP_NTZ", "Latest pickup of the spell."),
-        _TRIPS,
-    ),
-)
-
 
 def silver_trips(streams: Streams, arrivals: DataFrame) -> list[StreamingQuery]:
-    """Send every arriving trip either to silver or, with its reasons, to the quarantine."""
-    clean = cleanse(arrivals).withColumnRenamed("feed", "source").drop("arrived_at")
+    """Send every arriving trip either to silver or, with its reasons, to the quarantine.
+
+    Each batch is a delivery, so it also reaches core, the gold tables and the business views.
+    """
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        add_delivery(streams.lake, batch, f"live batch {batch_no}")
+
     return [
-        streams.append_to(LIVE_SILVER, clean),
+        streams.for_each_batch(silver_table(streams.lake), arrivals, store),
         streams.append_to(LIVE_REJECTS, rejects(arrivals)),
     ]
 
@@ -185,23 +169,3 @@ def feed_health(
         )
     )
     return [streams.keep_current(FEED_HEALTH, hours)]
-
-
-def vendor_activity(
-    streams: Streams, arrivals: DataFrame, max_pause: str = "30 minutes"
-) -> list[StreamingQuery]:
-    """Track each vendor's spells of reporting. A late trip that bridges two spells joins them."""
-    spells = (
-        arrivals.where(F.col(PICKUP).isNotNull())
-        .groupBy("feed", "vendor_id", F.session_window(PICKUP, max_pause))
-        .agg(
-            F.min(PICKUP).alias("first_pickup"),
-            F.max(PICKUP).alias("last_pickup"),
-            F.count("*").alias("trips"),
-        )
-        .select(*VENDOR_SPELLS.columns)
-    )
-    # Each scan task joins its own pickups into spells first, so a large vendor's trips are not
-    # all shuffled to the one task that holds its state.
-    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return [streams.keep_current(VENDOR_SPELLS, spells, settings=merge_early)]

@@ -2,21 +2,26 @@
 
 import io
 import json
+import logging
+from dataclasses import replace
 from email.message import Message
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from meterlake.errors import ExtractionError, ReconciliationError
+from meterlake.errors import DataQualityError, ExtractionError, MissingPageError
 from meterlake.feeds import GREEN, REPORTING_WINDOW, YELLOW
+from meterlake.plans.core import LoadReport, missing_pages_table
 from meterlake.plans.extract import extract_feed, fetch_log_table
+from meterlake.plans.layers import build_from_apis, build_status
 from meterlake.sources import api
 from meterlake.sources.api import TOKEN_VARIABLE, Answer, TripApi, http_get, walk_pages
+from meterlake.sources.recorded import RecordedApi
 from meterlake.tables import core_table
 from tests.compare import bag
 from tests.faults import crash_after_writes
-from tests.made_up import core_frame, record, trip
+from tests.made_up import core_frame, fetch_log, record, trip
 
 URL = "https://trips.invalid/feed.json"
 # Made up for the test; it opens nothing.
@@ -24,11 +29,11 @@ TOKEN = "not-a-real-token"
 FULL, SHORT = Answer(200, "[{}, {}]"), Answer(200, "[{}]")
 
 
-def serving(records: list[dict]):
+def serving(records: list[dict], instead: dict[int, Answer] | None = None):
     def transport(url, headers, timeout):
         request = parse_qs(urlsplit(url).query)
         offset, limit = int(request["$offset"][0]), int(request["$limit"][0])
-        return Answer(200, json.dumps(records[offset : offset + limit]))
+        return (instead or {}).get(offset, Answer(200, json.dumps(records[offset : offset + limit])))
 
     return transport
 
@@ -140,7 +145,8 @@ def test_extraction_loads_every_trip_once_and_reapplies_the_window(spark, lake,
 def test_a_failed_extraction_loads_nothing_and_can_be_repeated(lake):
     with pytest.raises(Exception, match="no page at offset"):
         extract_feed(lake, quick_api(lambda *_: Answer(503, "")), load_id=1)
-    assert lake.read(core_table(YELLOW)).isEmpty() and lake.read(fetch_log_table(YELLOW)).isEmpty()
+    assert lake.read(core_table(YELLOW)).isEmpty()
+    assert set(bag(lake.read(fetch_log_table(YELLOW)).select("http_status"))) == {(503,)}
     extract_feed(lake, quick_api(serving([record(trip())])), load_id=1)
     assert lake.read(core_table(YELLOW)).count() == 1
 
@@ -152,14 +158,54 @@ def test_a_finished_load_is_neither_downloaded_nor_appended_again(reopen):
     assert lake.read(core_table(YELLOW)).count() == 1
 
 
-def test_an_append_that_may_have_landed_is_not_repeated(lake):
-    endpoint = quick_api(serving([record(trip())]))
-    with crash_after_writes(5):
-        extract_feed(lake, endpoint, load_id=1)
-    with pytest.raises(ReconciliationError):
-        extract_feed(lake, endpoint, load_id=1)
-    assert extract_feed(lake, endpoint, load_id=1, replace=True).rows_loaded == 1
-    assert lake.read(core_table(YELLOW)).count() == 1
+@pytest.mark.parametrize("writes", [3, 4, 6])
+def test_a_load_cut_short_around_its_append_lands_once_beside_earlier_ones(reopen, writes):
+    first, second = (quick_api(serving([record(trip(vendor=name))])) for name in "ab")
+    extract_feed(reopen(), first, load_id=1)
+    with crash_after_writes(writes):
+        extract_feed(reopen(), second, load_id=2**40)
+    assert extract_feed(reopen(), second, load_id=2**40).rows_loaded == 1
+    assert bag(reopen().read(core_table(YELLOW)).select("vendor_id")) == {("a",): 1, ("b",): 1}
+
+
+@pytest.mark.parametrize("lanes", [1, 2, 4])
+def test_a_short_page_midway_ends_the_load_in_every_lane(spark, lake, lanes):
+    trips = [trip(amount=n) for n in range(48)]
+    records = list(map(record, trips))
+    faults = {4: Answer(200, json.dumps(records[4:7])), 24: Answer(503, "")}
+    endpoint = quick_api(serving(records, faults), lanes=lanes)
+    if lanes > 1:
+        with pytest.raises(DataQualityError, match="follow a short page"):
+            extract_feed(lake, endpoint, load_id=1, strict=True)
+    report = extract_feed(lake, endpoint, load_id=1)
+    assert report == LoadReport(7, 2, 0, records_beyond_end={1: 0, 2: 8, 4: 24}[lanes])
+    assert bag(lake.read(core_table(YELLOW))) == bag(core_frame(spark, trips[:7]))
+
+
+def test_recorded_answers_are_retried_and_a_missing_page_can_end_a_load(spark, lake):
+    full = [record(trip())] * 4
+    answers = [(0, "", 403), (0, "[NaN]"), (0, full), (0, []), (4, full), (8, "", 500), (12, full)]
+    recorded = RecordedApi(YELLOW, fetch_log(spark, answers))
+    with pytest.raises(MissingPageError, match="offset 8"):
+        extract_feed(lake, recorded, load_id=1, accept_missing=True, strict=True)
+    report = extract_feed(lake, recorded, load_id=1, accept_missing=True, batch_pages=2)
+    assert (report.rows_loaded, report.pages, report.missing_pages) == (8, 2, 1)
+    assert lake.read(missing_pages_table(YELLOW)).collect() == [(1, 8)]
+
+
+def test_a_failing_feed_stops_a_live_build_which_then_resumes(reopen, caplog):
+    yellow, refusing = quick_api(serving([record(trip())] * 9)), lambda *_: Answer(403, "")
+    green = replace(yellow, feed=GREEN, transport=serving([record(trip(), GREEN)]))
+
+    def status() -> list[tuple]:
+        return [row[1:] for row in build_status(reopen(), "load 1").collect()]
+
+    with caplog.at_level(logging.INFO, "meterlake"), pytest.raises(MissingPageError, match="green"):
+        build_from_apis(reopen(), [yellow, replace(green, transport=refusing)], 1, batch_pages=2)
+    assert "2 pages with 8 records" in caplog.text and "3 pages with 9 records" in caplog.text
+    assert status() == [(1, 9), (None, 0), (None, 0), (None, 0)]
+    gold = build_from_apis(reopen(), [replace(yellow, transport=refusing), green], 1)
+    assert gold.first().total_trips == 9 and status() == [(1, 9), (2, 1), (2, 10), (2, 1)]
 
 
 def test_a_restart_asks_only_for_the_batches_that_are_not_stored(lake):

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import pytest
 
-from meterlake.cli import main
+from meterlake.cli import _api, main
 from meterlake.feeds import YELLOW
 from meterlake.inventory import all_tables
 from meterlake.plans.extract import extract_feed
@@ -52,6 +52,19 @@ def test_a_feed_is_extracted_within_the_given_window(run, select, monkeypatch):
     assert select("SELECT * FROM {}core.yellow_trips").collect() == [trip("2024-02-02")]
 
 
+def test_one_command_runs_from_both_apis_to_gold(run, select, monkeypatch, capsys):
+    def transport(url, headers, timeout):
+        return Answer(403, "") if "closed" in url else Answer(200, body)
+
+    body = json.dumps([record(trip())])
+    monkeypatch.setattr("meterlake.cli._api", lambda *given: replace(_api(*given), transport=transport))
+    build = ("build-live", "--load-id", "1", "--lanes", "1", "--yellow-url", "https://a.invalid")
+    assert run(*build, "--green-url", "https://closed.invalid") == 1
+    assert "the last status was 403" in capsys.readouterr().err
+    assert run(*build, "--green-url", "https://b.invalid") == 0
+    assert select("SELECT total_trips FROM {}gold.vendor_daily").collect() == [(1,)]
+
+
 def test_a_lake_is_built_maintained_and_queried(run, select, datasets, capsys):
     data = ("--data", datasets["small"])
     assert run("build", *data) == 0
@@ -62,6 +75,8 @@ def test_a_lake_is_built_maintained_and_queried(run, select, datasets, capsys):
     one_vendor = "SELECT DISTINCT vendorid FROM {}business.yellow_trips WHERE vendorid = :v"
     assert select(one_vendor, "--param", "v", "2").collect() == [("2",)]
 
+    assert run("fill", *data) == 0
+    assert run("refine") == 0
     assert run("backfill", *data) == 0
     assert run("merge", *data, "--delivery-id", "june") == 0
     assert run("publish") == 0

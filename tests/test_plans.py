@@ -1,14 +1,23 @@
 """The shape of the physical plans, on which running at scale depends."""
 
 import re
+from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterlake.feeds import YELLOW
 from meterlake.plans import sql_layer
+from meterlake.plans.backfill import reload_changes
 from meterlake.queries import all_queries, audits, feeds, reports, steps
-from meterlake.sources.dataset import Dataset
-from meterlake.tables import silver_table
+from meterlake.session import literal_rows, session_settings
+from meterlake.sources.dataset import RELOAD_SCHEMA, Dataset
+from meterlake.sources.lake import Table
+from meterlake.sources.pages import pages, record_count
+from meterlake.tables import BODY, silver_table
+from tests.made_up import at, trip
 
 
 def plan_of(df: DataFrame) -> str:
@@ -53,11 +62,46 @@ def test_counts_that_are_used_twice_are_computed_once(spark, small, query):
 
 
 def test_bodies_are_decoded_once_and_repeated_fetches_dropped_before_the_shuffle(spark, small):
-    plan = plan_of(steps.cast_wire_values(spark, small))
+    plan = plan_of(pages(Dataset(spark, small).fetches(YELLOW), page_rows=record_count()))
     assert plan.count("from_json") == plan.count("Exchange") == 1
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial.*from_json", plan, re.DOTALL)
 
 
+def test_only_contested_pages_are_shuffled_with_their_records(spark, small):
+    sole, _, contested = plan_of(steps.cast_wire_values(spark, small)).partition("Window [")
+    assert sole.count("from_json") == contested.count("from_json") == 1
+    assert "LeftAnti" in sole and "hashpartitioning" not in sole
+    assert re.search(r"hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi", contested, re.DOTALL)
+
+
+def test_pages_are_read_and_written_a_few_at_a_time_and_trips_are_not(spark, lake, small):
+    def rows_at_a_time(df: DataFrame) -> str:
+        scan = df._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        assert df.sparkSession is spark
+        return scan.relation().sparkSession().conf().get("spark.sql.parquet.columnarReaderBatchSize")
+
+    data, table = Dataset(spark, small), Table("landing", "bodies", "Large pages.", (BODY,))
+    bodies = F.repeat(F.col("id").cast("string"), 2_000_000).alias("body")
+    lake.append(table, spark.range(0, 6, 1, 1).select(bodies))
+    scans = (data.fetches(YELLOW), lake.read(table), data.core(YELLOW))
+    assert list(map(rows_at_a_time, scans)) == ["4", "4", "4096"]
+    with session_settings(spark, {"parquet.block.size": "100000"}):
+        lake.replace(table, spark.range(0, 6, 1, 1).select(bodies))
+    (file,) = lake.read(table).inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file://")).num_row_groups > 1
+
+
+def test_a_hundred_reloaded_days_still_narrow_the_scan(spark, small, capsys):
+    days = [str(date(2023, 1, 1) + timedelta(3 * n)) for n in range(100)]
+    rows = [(at("2024-01-01"), "yellow", *trip(day)) for day in days]
+    audit = Dataset(spark, small).audit_trips(YELLOW)
+    changes = reload_changes(audit, literal_rows(spark, rows, RELOAD_SCHEMA))
+    pushed = "".join(re.findall("PushedFilters: .*", details_of(changes, capsys)))
+    assert f"GreaterThanOrEqual(tpep_pickup_datetime,{days[-1]}" in pushed
+    withdrawn = changes.agg(F.sum("copies_before")).first()[0]
+    assert withdrawn == audit.where(F.expr("string(date(pickup_datetime))").isin(days)).count()
+
+
 def test_a_filter_on_landed_fields_does_not_split_lines_again(spark, small):
     landed = feeds.read_csv(spark, small)
     filtered = landed.where("length(vendorid) + length(total_amount) > 3")

@@ -12,7 +12,6 @@ from meterlake.plans import incremental
 from meterlake.plans.backfill import replace_days
 from meterlake.plans.journal import Journal
 from meterlake.plans.layers import build_layers, build_status, flag_daily_counts
-from meterlake.plans.merge import merge_delivery
 from meterlake.queries import plain_sql
 from meterlake.sources.dataset import Dataset
 from meterlake.tables import GOLD_VENDOR_DAILY, layer_tables, silver_table
@@ -113,22 +112,3 @@ def test_a_backfill_is_repeatable_and_spares_other_files(spark, reopen, datasets
         assert_same(result.where("year(pickup_datetime) != 2015"), expected)
         assert untouched and set(untouched) < set(result.inputFiles())
     assert lake.describe(silver).first().comment == silver.comment
-
-
-@pytest.mark.parametrize("writes", [1, 2, 3, 4])
-def test_each_delivery_is_merged_once_whatever_stops_it(spark, reopen, writes):
-    def gold_of(trips):
-        return flag_daily_counts(count_by_vendor_date(cleanse(audit_frame(spark, trips))))
-
-    def merge(trips, delivery_id):
-        arrivals = audit_frame(spark, trips).withColumnRenamed("source", "feed")
-        return merge_delivery(reopen(), arrivals, delivery_id)
-
-    first, second = [trip("2023-02-02")] * 6, [trip("2023-04-04")]
-    reopen().replace(GOLD_VENDOR_DAILY, gold_of(TRIPS))
-    with crash_after_writes(writes):
-        merge(first, "monday")
-    merge(second, "tuesday")
-    changes = merge(first, "monday")
-    assert bag(reopen().read(GOLD_VENDOR_DAILY)) == bag(gold_of(TRIPS + first + second))
-    assert {row.change for row in changes.collect()} == {"recounted", "reflagged", "unchanged"}

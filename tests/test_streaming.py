@@ -9,19 +9,20 @@ from meterlake.feeds import YELLOW
 from meterlake.queries import plain_sql
 from meterlake.session import literal_rows
 from meterlake.sources.dataset import ARRIVAL_SCHEMA, Dataset
-from meterlake.streaming import pages, trips
+from meterlake.streaming import pages, spells, trips
 from meterlake.streaming.runner import Streams, read_landing, replay
+from meterlake.tables import silver_table
 from tests.compare import assert_same, run_duckdb
 from tests.faults import crash_after_writes
 from tests.made_up import at, fetch_log, record, trip
 
 JOBS = {
-    "stream_silver_trips": (trips.silver_trips, trips.LIVE_SILVER),
+    "stream_silver_trips": (trips.silver_trips, None),
     "stream_gold_vendor_daily": (trips.gold_vendor_daily, trips.LIVE_GOLD),
     "stream_hourly_passengers": (trips.hourly_passengers, trips.HOURLY_PASSENGERS),
     "stream_monthly_revenue": (trips.monthly_revenue, trips.MONTHLY_REVENUE),
     "stream_feed_health": (trips.feed_health, trips.FEED_HEALTH),
-    "stream_vendor_activity": (trips.vendor_activity, trips.VENDOR_SPELLS),
+    "stream_vendor_activity": (spells.vendor_activity, spells.VENDOR_SPELLS),
 }
 
 
@@ -46,7 +47,8 @@ def arrivals(spark, arrived_at: str, *rows: tuple):
 def test_one_batch_gives_what_several_give(spark, lake, datasets, name):
     job, table = JOBS[name]
     replay(lake, job, Dataset(spark, datasets["odd"]).arrivals(), "arrived_at", deliveries=1)
-    assert_same(lake.read(table), run_duckdb(plain_sql(name), datasets["odd"]))
+    stored = lake.read(table or silver_table(lake))
+    assert_same(stored, run_duckdb(plain_sql(name), datasets["odd"]))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -59,7 +61,8 @@ def test_a_batch_written_but_not_committed_is_not_counted_twice(spark, deliver,
         commit.unlink()
     deliver(job, history.where("arrived_at >= '2023-05-01 13:00'"))
     lake = deliver(job, history.limit(0))
-    assert_same(lake.read(table), run_duckdb(plain_sql(name), datasets["odd"]))
+    stored = lake.read(table or silver_table(lake))
+    assert_same(stored, run_duckdb(plain_sql(name), datasets["odd"]))
 
 
 def test_every_arrival_is_in_silver_or_in_the_quarantine(spark, lake, datasets):
@@ -81,14 +84,31 @@ def test_lateness_depends_on_a_trips_own_arrival_only(spark, deliver):
 
 def test_a_late_trip_joins_two_spells(spark, deliver):
     apart = [trip("2023-03-12 01:45"), trip("2023-03-12 02:45")]
-    lake = deliver(trips.vendor_activity, arrivals(spark, "2023-03-12 04:00", *apart))
-    assert lake.read(trips.VENDOR_SPELLS).count() == 2
-    lake = deliver(trips.vendor_activity, arrivals(spark, "2023-06-01", trip("2023-03-12 02:15")))
-    assert lake.read(trips.VENDOR_SPELLS).collect() == [
+    lake = deliver(spells.vendor_activity, arrivals(spark, "2023-03-12 04:00", *apart))
+    assert lake.read(spells.VENDOR_SPELLS).count() == 2
+    lake = deliver(spells.vendor_activity, arrivals(spark, "2023-06-01", trip("2023-03-12 02:15")))
+    assert lake.read(spells.VENDOR_SPELLS).collect() == [
         ("yellow", "1", at("2023-03-12 01:45"), at("2023-03-12 02:45"), 3)
     ]
 
 
+@pytest.mark.parametrize("writes", [1, 3, 4])
+def test_a_batch_rewrites_only_the_days_of_its_spells_despite_a_crash(spark, deliver, writes):
+    days = ("2023-03-01 12:00", "2023-03-02 23:50", "2023-03-09 12:00")
+    lake = deliver(spells.vendor_activity, arrivals(spark, "2023-03-10", *map(trip, days)))
+    before = set(lake.read(spells.VENDOR_SPELLS).inputFiles())
+    late = arrivals(spark, "2023-03-11", trip("2023-03-03 00:20"))
+    with crash_after_writes(writes, StreamingQueryException):
+        deliver(spells.vendor_activity, late)
+    stored = deliver(spells.vendor_activity, late.limit(0)).read(spells.VENDOR_SPELLS)
+    assert before & set(stored.inputFiles()) == {file for file in before if "03-02" not in file}
+    assert [row[2:] for row in stored.orderBy("first_pickup").collect()] == [
+        (at(days[0]), at(days[0]), 1),
+        (at(days[1]), at("2023-03-03 00:20"), 2),
+        (at(days[2]), at(days[2]), 1),
+    ]
+
+
 @pytest.mark.parametrize("writes", [1, 2, 3])
 def test_a_page_is_ingested_once_despite_crashes_and_later_fetches(spark, deliver, writes):
     first, second, changed = ([record(trip(vendor=v))] for v in ("first", "second", "changed"))

@@ -124,7 +124,8 @@ def vendor_days_by_layer(lake: Lake) -> DataFrame:
     day = (*key[:2], date_of(PICKUP).alias("trip_date"))
     in_core = current_core(lake).groupBy(*day).agg(F.count("*").alias("core_rows"))
     in_silver = lake.read(silver_table(lake)).groupBy(*day)
-    in_silver = in_silver.agg(F.count("*").alias("silver_rows"), F.sum("total_amount").alias("revenue"))
+    revenue = F.sum("total_amount").alias("revenue")
+    in_silver = in_silver.agg(F.count("*").alias("silver_rows"), revenue)
     daily = tag_source(lake.read(GOLD_VENDOR_DAILY), YELLOW)
     monthly = lake.read(GOLD_VENDOR_MONTHLY).select(
         "vendor_id", "trip_month", F.col("total_trips").alias("month_trips")

@@ -71,7 +71,7 @@ def _api(feed: Feed, url: str, args: Arguments) -> TripApi:
 def extract(spark: SparkSession, args: Arguments) -> None:
     """Download a feed from its API into core. The token is read from METERLAKE_API_TOKEN."""
     api = _api(_FEEDS[args.feed], args.url, args)
-    options = {"strict": args.strict, "accept_missing": args.accept_missing, "replace": args.replace}
+    options = {name: getattr(args, name) for name in ("strict", "accept_missing", "replace")}
     print(extract_feed(_lake(spark, args), api, args.load_id, _window(args), **options))
 
 

@@ -34,7 +34,8 @@ def anomaly_scores(clean_trips: DataFrame) -> DataFrame:
 
     points = {feature: F.col(f"{feature}_points") for feature in _GIVEN}
     oddest = F.greatest(*(named_struct({"points": points[f], "feature": f}) for f in points))
-    verdict = {"anomaly_score": F.round(sum(points.values()), 6), "oddest_feature": oddest["feature"]}
+    score = F.round(sum(points.values()), 6)
+    verdict = {"anomaly_score": score, "oddest_feature": oddest["feature"]}
     scored = materialize(scored.withColumns(verdict).select(*cell, "count", *verdict))
     ranked = scored.join(_ranks(scored), "anomaly_score")
     verdicts = materialize(ranked.select(*cell, "anomaly_score", "anomaly_rank", "oddest_feature"))

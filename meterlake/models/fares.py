@@ -66,7 +66,7 @@ def train(lake: Lake, clean_trips: DataFrame) -> None:
         for term in levels:
             effects = _median_steps(cells, term).collect()
             explained = _look_up(effects, term, "steps", default=0)
-            # Where most trips are free the factor is 0, which leaves later terms nothing to explain.
+            # Where most trips are free the factor is 0, and later terms have nothing to explain.
             cells = cells.where(explained > _FREE).withColumn("steps", F.col("steps") - explained)
             fitted += effects
         vendors = _median_steps(cells, "vendor_id")
@@ -122,7 +122,7 @@ def _steps(factor: Column) -> Column:
 
 
 def _levels() -> dict[str, Column]:
-    """The terms whose levels are numbers from 0 to a few hundred. Only the vendors are unbounded."""
+    """The terms whose levels are small numbers from 0. Only the vendors are unbounded."""
     duration = F.floor(F.log1p(trip_minutes() * 60) * _DURATION_LEVELS_PER_LOG_UNIT)
     return {"rate": F.lit(0), "duration": duration.cast("int"), "hour": F.hour(PICKUP)}
 

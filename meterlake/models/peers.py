@@ -78,7 +78,8 @@ def _seeds(profiles: DataFrame, clusters: int, seed: int, starts: int) -> np.nda
     """
     centres = np.empty((starts, 0, len(_HOURS)))
     for number in range(clusters):
-        rows = _assign(profiles, dict(enumerate(centres))) if number else _unassigned(profiles, starts)
+        so_far = dict(enumerate(centres))
+        rows = _assign(profiles, so_far) if number else _unassigned(profiles, starts)
         draw = F.xxhash64("vendor_id", "start", F.lit(number), F.lit(seed))
         delay = -F.ln((F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52)
         speed = F.col("square") / F.when(F.col("start") > 0, delay).otherwise(1.0)

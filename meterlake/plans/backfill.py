@@ -35,9 +35,9 @@ _PUSHED_RANGES = 64
 def replace_days(lake: Lake, reloads: DataFrame) -> DataFrame:
     """Let each day's latest reload supersede its extracted trips in all layers, and return silver.
 
-    Trips that were delivered on top stay, and a reload no newer than the stored one changes nothing.
+    Trips that were delivered on top stay. A reload no newer than the stored one changes nothing.
     Only the partitions of silver that hold a reloaded day are rewritten. In a lake with
-    `daily_silver` these are the days themselves; otherwise the rest of their months is carried over.
+    `daily_silver` these are the days themselves; otherwise their months' other days are kept.
     """
     change_id = f"backfill {len(finish_changes(lake))}"
     silver, days = silver_table(lake), reloaded_days(reloads)
@@ -62,7 +62,8 @@ def replace_days(lake: Lake, reloads: DataFrame) -> DataFrame:
     months = lake.spark.table(lake.declare(silver)).where(in_months)
     rows = added
     if not lake.daily_silver:
-        kept = by_day(months.join(touched, list(silver.partition_by), "semi")).join(days, DAY, "anti")
+        neighbours = months.join(touched, list(silver.partition_by), "semi")
+        kept = by_day(neighbours).join(days, DAY, "anti")
         rows = added.unionByName(kept.select(*silver.columns))
     stage_partitions(lake, silver, rows, touched)
     commit_change(lake, change_id, RELOADED_TRIPS, added, removed=_on_days(months, days, ranges))

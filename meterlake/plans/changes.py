@@ -57,7 +57,7 @@ def reloads_of(reloads: DataFrame, days: DataFrame) -> DataFrame:
 def current_core(
     lake: Lake, feeds: Iterable[Feed] = FEEDS, core_of: Callable[[Feed], Table] = core_table
 ) -> DataFrame:
-    """The audit rows that count: those extracted or, on reloaded days, reloaded; and all arrivals."""
+    """The audit rows that count: each day's latest reload or else extract, and all arrivals."""
     extracted = {feed: lake.read(core_of(feed)) for feed in feeds}
     of_feeds = F.col("source").isin([feed.name for feed in extracted])
     parts = [unite_feeds(extracted)]

@@ -47,7 +47,8 @@ def fill_core(
             feed: normalize(export, feed, amount_type="float", whole_counts=False)
             for feed, export in exports.items()
         }
-        exported = unite_feeds(typed).withColumn("passenger_count", F.expr("float(passenger_count)"))
+        count = F.col("passenger_count").cast("float")
+        exported = unite_feeds(typed).withColumn("passenger_count", count)
         core = unite_feeds({feed: lake.read(core_table(feed)) for feed in exports})
         lacking = missing_trips(core.where(window.holds()), exported.where(window.holds()))
         lake.replace_partition(FILLED_TRIPS, lacking, fill_no=fill_no)
@@ -84,12 +85,13 @@ def missing_trips(core: DataFrame, exported: DataFrame) -> DataFrame:
     still_lacking = F.sum(surplus).over(whole) - F.sum(unpaired).over(so_far) + unpaired
     # Copies are spelled out in two steps, so that no array grows with their number.
     batches = F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE))
+    copies = F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_AT_ONCE)))
     return (
         compare_copies(sides, _AUDIT)
         .withColumn("copies", F.least(unpaired, still_lacking))
         .where("copies > 0")
         .withColumn("left", F.explode(batches))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_AT_ONCE)))))
+        .withColumn("copy", F.explode(copies))
         .select(*_AUDIT)
     )
 

@@ -27,7 +27,8 @@ def flag_daily_counts(counts: DataFrame) -> DataFrame:
 def flag_monthly_counts(counts: DataFrame) -> DataFrame:
     """Turn trips per vendor and date into the rows of monthly gold."""
     months = counts.groupBy("vendor_id", month_start("trip_date").alias("trip_month"))
-    flagged = flag_above_average(months.agg(F.sum("total_trips").alias("total_trips")), "total_trips")
+    totals = months.agg(F.sum("total_trips").alias("total_trips"))
+    flagged = flag_above_average(totals, "total_trips")
     return flagged.withColumn("trip_month", month_label("trip_month"))
 
 

@@ -42,7 +42,8 @@ def stage_partitions(lake: Lake, table: Table, rows: DataFrame, partitions: Data
     """Store the `rows` that some `partitions` of `table` are to hold. They may come from there."""
     lake.replace(staged(table), rows)
     filled = with_layout(table, lake.read(staged(table))).select(*table.partition_by)
-    lake.replace(_emptied(table), partitions.select(*table.partition_by).subtract(filled.distinct()))
+    unfilled = partitions.select(*table.partition_by).subtract(filled.distinct())
+    lake.replace(_emptied(table), unfilled)
 
 
 def apply_partitions(lake: Lake, table: Table) -> None:

@@ -1,6 +1,7 @@
 WITH sides AS (
-    SELECT source, vendor_id, pickup_datetime, dropoff_datetime, total_amount::FLOAT AS total_amount,
-           passenger_count::FLOAT AS passenger_count, 'api' AS origin
+    SELECT source, vendor_id, pickup_datetime, dropoff_datetime,
+           total_amount::FLOAT AS total_amount, passenger_count::FLOAT AS passenger_count,
+           'api' AS origin
     FROM api_core
     UNION ALL
     SELECT source, vendor_id, pickup_datetime, dropoff_datetime, total_amount::FLOAT,

@@ -82,13 +82,14 @@ def read_mixed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     headers = materialize(
         lines.mapInArrow(_opening_lines, lines.schema)
         .groupBy("file_name")
-        .agg(first["line_id"].alias("header_id"), _field_positions(first["line"]).alias("positions"))
+        .agg(first["line_id"], _field_positions(first["line"]))
+        .toDF("file_name", "header_id", "positions")
     )
     return _land(lines.join(headers, "file_name").where("line_id != header_id"), ["file_name"])
 
 
 def _opening_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first line of each split in each batch. A split that fills its task is read no further."""
+    """Each split's first line in each batch. A split that fills its task is read no further."""
     for batch in batches:
         splits = pa.table(batch).group_by(["file_name", "split_start"], use_threads=False)
         firsts = splits.aggregate([("line_id", "min")])["line_id_min"]

@@ -270,7 +270,7 @@ class Lake:
             self.spark.catalog.recoverPartitions(self.name(table))
 
     def _attach_managed(self, table: Table, statement: str, folder: str) -> None:
-        """Spark creates a managed table only in an empty folder, so it is pointed home afterwards."""
+        """Spark creates a managed table only in an empty folder, so it is pointed home later."""
         relocate = f"ALTER SCHEMA {self.namespace(table.layer)} SET LOCATION"
         layer = f"{self.root}/{table.layer}"
         self.spark.sql(f"{relocate} {sql_string(f'{layer}/_empty')}")

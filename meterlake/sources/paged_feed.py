@@ -48,7 +48,7 @@ def load_ends(counted_pages: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def follow_loads(fetches: DataFrame, counted_pages: DataFrame) -> DataFrame:
-    """Per load, the `pages_reached` from offset 0, and whether a short page says it `is_finished`."""
+    """Per load, the `pages_reached` from offset 0, and whether it `is_finished` by a short one."""
     ends = load_ends(counted_pages, ["load_id"])
     reached = F.coalesce(F.least("first_absent", F.col("first_short") + 1), F.lit(0))
     finished = is_true(F.col("first_short") < F.col("first_absent"))

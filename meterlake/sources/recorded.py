@@ -53,7 +53,8 @@ class RecordedApi:
                 yield from walk_lane(own, window, load, pages, lane)
 
         every_lane = F.explode(F.sequence(F.lit(0), F.lit(client.lanes - 1)))
-        lanes = self.fetches.select("load_id", "page_limit").distinct().withColumn("lane", every_lane)
+        loads = self.fetches.select("load_id", "page_limit").distinct()
+        lanes = loads.withColumn("lane", every_lane)
         return (
             fetches.withColumn("lane", (page_index() - pages.start) % client.lanes)
             .drop("fetched_at")

@@ -76,7 +76,7 @@ def _stage_batch(lake: Lake, pickups: DataFrame, pause: int) -> None:
 
 
 def _join_up(parts: DataFrame, pause: int) -> DataFrame:
-    """Merge stored spells, which have a `last_date`, and new ones wherever no long pause parts them."""
+    """Merge stored spells, which have a `last_date`, and new ones where no pause parts them."""
     in_order = Window.partitionBy(*_VENDOR).orderBy("first_pickup", "last_date")
     latest = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -33,7 +33,8 @@ def serving(records: list[dict], instead: dict[int, Answer] | None = None):
     def transport(url, headers, timeout):
         request = parse_qs(urlsplit(url).query)
         offset, limit = int(request["$offset"][0]), int(request["$limit"][0])
-        return (instead or {}).get(offset, Answer(200, json.dumps(records[offset : offset + limit])))
+        usual = Answer(200, json.dumps(records[offset : offset + limit]))
+        return (instead or {}).get(offset, usual)
 
     return transport
 

@@ -53,7 +53,8 @@ def test_peak_concurrent_trips(spark):
     relay = [trip("2023-05-01 10:00", 30), trip("2023-05-01 10:30", 30)]
     long = trip("2023-05-01 10:45", 2 * 24 * 60 + 13 * 60 + 15)
     rows = [*relay, long, *[trip("2023-05-03 08:00")] * 2, *[trip("2023-05-03 09:00")] * 2]
-    assert sorted(row[1:] for row in concurrency.daily_peaks(cleanse(audit_frame(spark, rows))).collect()) == [
+    found = concurrency.daily_peaks(cleanse(audit_frame(spark, rows)))
+    assert sorted(row[1:] for row in found.collect()) == [
         (date(2023, 5, 1), 2, at("2023-05-01 10:45")),
         (date(2023, 5, 2), 1, at("2023-05-02 00:00")),
         (date(2023, 5, 3), 3, at("2023-05-03 08:00")),

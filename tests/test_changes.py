@@ -69,7 +69,11 @@ def assert_layers_hold(lake, trips):
 
 @pytest.mark.parametrize(
     "jobs",
-    [(deliver, backfill, deliver, backfill), (backfill, deliver, refine), (deliver, refine, backfill)],
+    [
+        (deliver, backfill, deliver, backfill),
+        (backfill, deliver, refine),
+        (deliver, refine, backfill),
+    ],
 )
 def test_jobs_in_any_order_equal_a_rebuild(built, jobs):
     for job in jobs:

@@ -57,7 +57,9 @@ def test_one_command_runs_from_both_apis_to_gold(run, select, monkeypatch, capsy
         return Answer(403, "") if "closed" in url else Answer(200, body)
 
     body = json.dumps([record(trip())])
-    monkeypatch.setattr("meterlake.cli._api", lambda *given: replace(_api(*given), transport=transport))
+    monkeypatch.setattr(
+        "meterlake.cli._api", lambda *given: replace(_api(*given), transport=transport)
+    )
     build = ("build-live", "--load-id", "1", "--lanes", "1", "--yellow-url", "https://a.invalid")
     assert run(*build, "--green-url", "https://closed.invalid") == 1
     assert "the last status was 403" in capsys.readouterr().err

@@ -78,7 +78,8 @@ def test_pages_are_read_and_written_a_few_at_a_time_and_trips_are_not(spark, lak
     def rows_at_a_time(df: DataFrame) -> str:
         scan = df._jdf.queryExecution().sparkPlan().collectLeaves().head()
         assert df.sparkSession is spark
-        return scan.relation().sparkSession().conf().get("spark.sql.parquet.columnarReaderBatchSize")
+        settings = scan.relation().sparkSession().conf()
+        return settings.get("spark.sql.parquet.columnarReaderBatchSize")
 
     data, table = Dataset(spark, small), Table("landing", "bodies", "Large pages.", (BODY,))
     bodies = F.repeat(F.col("id").cast("string"), 2_000_000).alias("body")

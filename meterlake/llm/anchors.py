@@ -61,12 +61,14 @@ class Segmenter:
         # Periodic text would give a segment per period. Its first stands for all the others.
         contents = (prefixes[ends] - prefixes[starts]) * self._inverses[starts]
         alike = arrays.run_bounds(contents + arrays.mix(texts * len(self._powers) + ends - starts))
-        wanted, is_echo, places = np.ones(len(starts), bool), np.zeros(len(starts), bool), chosen[starts]
+        wanted, is_echo = np.ones(len(starts), bool), np.zeros(len(starts), bool)
+        places = chosen[starts]
         for run in np.flatnonzero(np.diff(alike) > 1):
             first, last = alike[run], alike[run + 1] - 1
             stretch, period = block[starts[first] : ends[last]], starts[first + 1] - starts[first]
-            same_shape = texts[first] == texts[last] and len(stretch) >= 2 * period + self.window - 1
-            if same_shape and np.array_equal(stretch[period:], stretch[:-period]):
+            windows = len(stretch) - self.window + 1
+            all_paired = texts[first] == texts[last] and windows >= 2 * period
+            if all_paired and np.array_equal(stretch[period:], stretch[:-period]):
                 wanted[first + 1 : last], is_echo[last], starts[last] = False, True, starts[first]
         columns = (
             texts,

@@ -51,7 +51,8 @@ class Fingerprinter:
 
         def add_differing(count: Column, difference: Column) -> Column:
             shifted = (F.shiftrightunsigned(difference, place) for place in range(self.bits))
-            return count + F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(mask))
+            differs = reduce(lambda a, b: a.bitwiseOR(b), shifted)
+            return count + F.bit_count(differs.bitwiseAND(mask))
 
         differences = F.zip_with(one, other, lambda a, b: a.bitwiseXOR(b))
         agreement = 1 - F.aggregate(differences, F.lit(0), add_differing) / self.bins

@@ -86,16 +86,17 @@ class Search:
         return lead if lead < -30 else math.log(-math.expm1(-math.exp(min(lead, 30))))
 
     def _expand(self) -> None:
-        """Split the best region by its next edge. One part inherits its value; others fall below."""
+        """Split the best region by its next edge. One part inherits its value."""
         value, region = self._pop()
-        lattice, parts = self._lattice, []
-        for edge in range(lattice.first_edge.item(region.node), lattice.last_edge.item(region.node) + 1):
-            node, log_prob = lattice.target.item(edge), region.log_prob + lattice.log_prob.item(edge)
+        lattice, path, depth, parts = self._lattice, region.path, region.depth, []
+        for edge in range(lattice.first_edge[region.node], lattice.last_edge[region.node] + 1):
+            log_prob = region.log_prob + lattice.log_prob.item(edge)
+            node = lattice.target.item(edge)
             place = self._enter(region.unit + 1) if node == UNIT_END else (region.unit, node)
-            if edge == region.path.item(region.depth):
-                parts.append(_Region(region.path, region.depth + 1, (), log_prob, *place, region.tails))
+            if edge == path.item(depth):
+                parts.append(_Region(path, depth + 1, (), log_prob, *place, region.tails))
             else:
-                parts.append(_Region(region.path, region.depth, (edge,), log_prob, *place, None))
+                parts.append(_Region(path, depth, (edge,), log_prob, *place, None))
         heir = max(parts, key=lambda part: self._gumbel(_log_mass(part)))
         self._push(value, heir)
         for part in parts:

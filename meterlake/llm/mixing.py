@@ -166,7 +166,9 @@ def words_taken(plan: MixPlan) -> DataFrame:
 
 def _content_key() -> Column:
     """A key that only rows equal in every column share."""
-    return F.unhex(F.substring(F.sha2(F.to_json(F.struct("*")), 256), 1, 32)).alias("row_key")
+    exact = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    digest = F.sha2(F.to_json(F.struct("*"), exact), 256)
+    return F.unhex(F.substring(digest, 1, 32)).alias("row_key")
 
 
 def _targets(sized: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
@@ -176,6 +178,7 @@ def _targets(sized: DataFrame, weight: Column, settings: MixSettings) -> DataFra
     share what is left at one level per weight; the true level is the highest of these.
     """
     ceiling = F.when(F.col("weight") > 0, F.col("source_size") * float(settings.max_epochs))
+    by_name = Window.orderBy(F.asc_nulls_last("source"))
     filling = Window.orderBy(F.try_divide(ceiling, "weight"), "source_no")
     earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
     everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -188,7 +191,7 @@ def _targets(sized: DataFrame, weight: Column, settings: MixSettings) -> DataFra
     return (
         sized.groupBy("source")
         .agg(F.sum("words").alias("source_size"), F.count("*").alias("rows"))
-        .withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+        .withColumn("source_no", F.row_number().over(by_name) - 1)
         .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
         .withColumn("level", F.try_divide(words_left, weight_left))
         .withColumn("level", F.coalesce(F.max("level").over(everyone), F.lit(0.0)))
@@ -216,11 +219,11 @@ def _line_up(sized: DataFrame, sources: DataFrame, most_rows: int, seed: int) ->
 
 def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """Divide each source's `quota` of slots: (shard, source_no, first, blocks) for every share."""
-    whole = {"source_no": F.col("source_no"), "first": F.lit(0).cast("long"), "blocks": F.col("quota")}
+    whole = F.struct("source_no", F.expr("0L AS first"), F.col("quota").alias("blocks"))
     nodes = sources.where("quota > 0").agg(
         F.lit(0).alias("shard"),
         F.lit(shards).alias("width"),
-        F.sort_array(F.collect_list(named_struct(whole))).alias("shares"),
+        F.sort_array(F.collect_list(whole)).alias("shares"),
     )
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = nodes.select(F.inline(_children(seed)))
@@ -254,7 +257,9 @@ def _children(seed: int) -> Column:
     return let(multivariate_hypergeometric(counts, total, div(total * half, width), salt), halves)
 
 
-def multivariate_hypergeometric(counts: Column, total: Column, draws: Column, salt: Column) -> Column:
+def multivariate_hypergeometric(
+    counts: Column, total: Column, draws: Column, salt: Column
+) -> Column:
     """How many of each kind are among `draws` items taken without replacement from `total`."""
 
     def draw_kind(urn: Column, count: Column) -> Column:

@@ -36,7 +36,7 @@ class Lattice(NamedTuple):
     upto: np.ndarray
 
     def descend(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From each node, the path to its unit's end that its key draws: edges, and their bounds."""
+        """From each node, the path that its key draws to the unit's end: edges and their bounds."""
         walkers, lengths, steps = np.arange(len(nodes)), np.zeros(len(nodes), np.int64), []
         while len(walkers):
             keys = arrays.mix(keys)

@@ -32,7 +32,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 class MinMaxHash:
     """Signatures that keep the least and the greatest value under each permutation (Ji, 2013).
 
-    Either extreme of two sets agrees with a probability of their Jaccard similarity, so bands * rows
+    Either extreme of two sets agrees as often as their Jaccard similarity says, so bands * rows
     values take only half as many permutations. The two never share a band, which keeps a band's
     values independent. By default, sets of similarity 0.8 share no band once in eight million.
     """
@@ -51,7 +51,8 @@ class MinMaxHash:
         factors, shifts = self._factors, self._shifts
         least, greatest = np.full_like(shifts, np.iinfo(np.uint32).max), np.zeros_like(shifts)
         for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            values = factors[:, None] * shingles[start : start + _SHINGLES_AT_ONCE].astype(np.uint32)
+            narrowed = shingles[start : start + _SHINGLES_AT_ONCE].astype(np.uint32)
+            values = factors[:, None] * narrowed
             values += shifts[:, None]
             np.minimum(least, values.min(axis=1), out=least)
             np.maximum(greatest, values.max(axis=1), out=greatest)

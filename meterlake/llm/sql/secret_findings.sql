@@ -3,7 +3,8 @@ WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 SELECT doc_id,
        len([value FOR value IN regexp_extract_all(
                 regexp_replace(text, '[^\x00-\x7F]', '?', 'g'),
-                '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2)
+                '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)',
+                2)
             IF length(value) >= 6]) AS n_assign,
        len([run FOR run IN regexp_extract_all(text, 'AKIA[A-Z0-9]+') IF length(run) >= 20])
            AS n_access,

@@ -35,7 +35,9 @@ def prefix_hashes(data: np.ndarray, powers: np.ndarray) -> np.ndarray:
 class _Suffixes:
     """The strings data[start : start + length], which are named by their numbers."""
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, base: int) -> None:
+    def __init__(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, base: int
+    ) -> None:
         self._data, self._starts, self._lengths = np.append(data, np.uint8(0)), starts, lengths
         powers = powers_of(base, len(data) + 1)
         self._prefixes, self._scales = prefix_hashes(data, powers), powers[starts]

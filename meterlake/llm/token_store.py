@@ -137,7 +137,7 @@ def write_tokens(
     if not 0 <= end_id <= np.iinfo(id_type).max:
         raise ValueError(f"end_id {end_id} does not fit this vocabulary's ids")
     folder = new_folder(spark, folder)
-    rows = docs.select(named(key).alias("key"), F.make_valid_utf8(text_or_empty(text)).alias("text"))
+    rows = docs.select(named(key), F.make_valid_utf8(text_or_empty(text))).toDF("key", "text")
     order = (F.asc_nulls_last("key"), "text_hash")
     encoder = PerWorker(spark, WordEncoder, definition)
     written = materialize(
@@ -254,7 +254,8 @@ def _write_index(part: pa.Table, members: pa.Table, folder: str) -> pa.Table:
         if keys:
             hashes = _hash_pairs(members["hashes"])
             pilots = perfect_hash.find_pilots(hashes)
-            places = perfect_hash.slots_of(hashes, pilots[perfect_hash.buckets_of(hashes, keys)], keys)
+            own_pilots = pilots[perfect_hash.buckets_of(hashes, keys)]
+            places = perfect_hash.slots_of(hashes, own_pilots, keys)
             slots = np.zeros(keys, _SLOT)
             slots["fingerprint"][places] = hashes[:, 1]
             for name in _PLACE:
@@ -278,5 +279,6 @@ def _look_up(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.Reco
             own_pilots = pilots[perfect_hash.buckets_of(hashes, keys)]
             entries = slots[perfect_hash.slots_of(hashes, own_pilots, keys)]
             places = [entries[name].astype(np.int64) for name in _PLACE]
-            found = pa.record_batch([*batch[rows].columns[:2], *places], ["key", "occurrence", *_PLACE])
+            names = ["key", "occurrence", *_PLACE]
+            found = pa.record_batch([*batch[rows].columns[:2], *places], names)
             yield found.filter(entries["fingerprint"] == hashes[:, 1])

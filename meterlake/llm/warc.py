@@ -109,7 +109,8 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
     files = files.load(folder).select("path", "length").where("length > 0")
     per_file = F.ceil(F.col("length") / split_bytes)
     splits, longest_chain = (n or 0 for n in files.agg(F.sum(per_file), F.max(per_file)).first())
-    tasks = max(splits // _SPLITS_PER_TASK, min(splits, 2 * spark.sparkContext.defaultParallelism), 1)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(splits // _SPLITS_PER_TASK, min(splits, 2 * cores), 1)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     links = materialize(
         files.withColumn("start", F.explode(starts))

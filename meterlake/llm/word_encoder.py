@@ -29,7 +29,8 @@ def _sure_splits() -> tuple[np.ndarray, np.ndarray]:
     visible = alphanumeric | among(string.punctuation)
     # No white space is encoded with a first byte in this range.
     opens_visible = visible | ((np.arange(256) >= 0xC3) & (np.arange(256) <= 0xE0))
-    between = np.outer(alphanumeric, among(string.punctuation)) | np.outer(visible, among(" \t\r\n"))
+    between = np.outer(alphanumeric, among(string.punctuation))
+    between |= np.outer(visible, among(" \t\r\n"))
     return between.ravel(), np.outer(among(" "), opens_visible).ravel()
 
 
@@ -110,7 +111,7 @@ class WordEncoder:
         return np.array(ids, self.id_type).tobytes()
 
     def _ask_words(self, words: list[str]) -> list[bytes]:
-        """One call for many words. A token has a character per byte, which shows where each ends."""
+        """One call for many words. A token has a character per byte, which locates their ends."""
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, self.id_type)
         word_bounds = arrays.bounds_of([len(word.encode()) for word in words])

@@ -71,6 +71,7 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark):
     fingerprinted = add_fingerprints(docs.repartition(3))
     found = by_id(fingerprinted)
     assert not runs_python(fingerprinted)
-    assert all(len(r["fingerprint"]) == 16 and untouched(r, ["fingerprint"]) for r in found.values())
+    assert {len(row["fingerprint"]) for row in found.values()} == {16}
+    assert all(untouched(row, but=["fingerprint"]) for row in found.values())
     assert found[0]["fingerprint"] == found[1]["fingerprint"] != found[2]["fingerprint"]
     assert add_fingerprints(docs.limit(0)).count() == 0

@@ -45,7 +45,7 @@ def edited(text: str, seed: int, edits: int) -> str:
 def test_both_extremes_estimate_similarity_without_bias():
     chance, hashing = np.random.default_rng(0), MinMaxHash()
     pools = chance.integers(2**64, size=(400, 100), dtype=np.uint64)
-    agree = np.array([hashing.signature(pool[:80]) == hashing.signature(pool[20:]) for pool in pools])
+    agree = np.array([hashing.signature(p[:80]) == hashing.signature(p[20:]) for p in pools])
     minima, maxima = np.split(agree, 2, axis=1)
     assert (minima.mean(), maxima.mean()) == pytest.approx((0.6, 0.6), abs=0.01)
     assert agree.mean(axis=1).var() < 0.65 * minima.mean(axis=1).var()
@@ -54,7 +54,8 @@ def test_both_extremes_estimate_similarity_without_bias():
 def test_components_of_a_long_shuffled_path(spark):
     nodes = random.Random(0).sample(range(10, 110), 100)
     edges = frame(spark, [*zip(nodes, nodes[1:]), (1, 2), (2, 1), (5, 5)], "a LONG, b LONG")
-    assert dict(connected_components(edges).collect()) == {2: 1, **dict.fromkeys(range(11, 110), 10)}
+    roots = dict(connected_components(edges).collect())
+    assert roots == {2: 1, **dict.fromkeys(range(11, 110), 10)}
 
 
 def test_borderline_families_and_a_common_passage_lose_no_link(spark):

@@ -11,7 +11,16 @@ from hypothesis import strategies as st
 from meterlake.llm import queries, repeats
 from meterlake.llm.repeats import remove_repeats
 from meterlake.llm.suffix_sort import hash_bases, sort_suffixes
-from tests.llm.corpus import ODD_TEXTS, by_id, dicts, frame, numbered, prose, untouched, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    dicts,
+    frame,
+    numbered,
+    prose,
+    untouched,
+    with_clashes,
+)
 
 
 def spans_by_counting(texts: list[str | None], window: int) -> list[list[tuple[int, int]]]:
@@ -52,7 +61,8 @@ def assert_exact(spark, texts, window, **options):
 def test_suffixes_are_sorted_even_after_collisions(data, weak_first):
     starts, groups = np.arange(len(data)), np.array([0, len(data) // 2, len(data)])
     bases = [1, next(hash_bases())] if weak_first else None
-    order, shared = sort_suffixes(np.frombuffer(data, np.uint8), starts, len(data) - starts, groups, bases)
+    text = np.frombuffer(data, np.uint8)
+    order, shared = sort_suffixes(text, starts, len(data) - starts, groups, bases)
     for first, stop in zip(groups, groups[1:]):
         assert list(order[first:stop]) == sorted(range(first, stop), key=lambda at: data[at:])
         assert shared[stop - 1] == -1
@@ -67,10 +77,13 @@ def test_a_collision_is_noticed():
         sort_suffixes(data, starts, np.array([4, 4]), np.array([0, 2]), bases=[1])
 
 
-@pytest.mark.parametrize("window, alphabet", [(2, "abcdefghijklmnopqrstuvwxyzé"), (17, "ab"), (24, "aé")])
+@pytest.mark.parametrize(
+    "window, alphabet", [(2, "abcdefghijklmnopqrstuvwxyzé"), (17, "ab"), (24, "aé")]
+)
 def test_random_texts_over_few_letters(spark, window, alphabet):
     chance = random.Random(window)
-    texts = ["".join(chance.choices(alphabet, k=chance.randint(0, 10 * window))) for _ in range(150)]
+    lengths = [chance.randint(0, 10 * window) for _ in range(150)]
+    texts = ["".join(chance.choices(alphabet, k=length)) for length in lengths]
     assert_exact(spark, texts, window, max_group=128)
 
 
@@ -83,9 +96,11 @@ def test_the_least_length_and_the_ends_of_texts(spark):
 
 def test_very_long_and_periodic_texts(spark):
     long = prose("long", 60_000)
-    periodic = ["z" * 300_000, "y" * 400, "x" * 401, "one " * 100 + "two " * 30_000, "ab" * 200 + "a"]
+    periodic = ["z" * 300_000, "y" * 400, "x" * 401, "ab" * 200 + "a"]
+    periodic.append("one " * 100 + "two " * 30_000)
     cycles = [prose(n, 20) + prose("cycle", n) * 40 + prose(-n, 20) for n in (3, 10, 40, 90)]
-    assert_exact(spark, [long + long[65_000:67_000], long[130_000:140_000], *periodic, *cycles], 400)
+    quoting = [long + long[65_000:67_000], long[130_000:140_000]]
+    assert_exact(spark, [*quoting, *periodic, *cycles], 400)
 
 
 def test_a_passage_in_most_texts_is_sorted_in_small_groups(spark, monkeypatch):
@@ -97,7 +112,9 @@ def test_a_passage_in_most_texts_is_sorted_in_small_groups(spark, monkeypatch):
         return groups
 
     monkeypatch.setattr(repeats, "_split_crowds", watched)
-    texts = [f"{prose(n % 900, 12)} {passage[: 60 + n % 3 * 80]} {prose(-n, 9)}" for n in range(1200)]
+    texts = [
+        f"{prose(n % 900, 12)} {passage[: 60 + n % 3 * 80]} {prose(-n, 9)}" for n in range(1200)
+    ]
     assert_exact(spark, [*texts, *[passage] * 700], 100, max_group=128)
     assert largest[0] < 200
 

@@ -18,7 +18,16 @@ from meterlake.llm.secret_scan import (
     redact,
     secret_spans,
 )
-from tests.llm.corpus import ODD_TEXTS, by_id, dicts, frame, numbered, prose, untouched, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    dicts,
+    frame,
+    numbered,
+    prose,
+    untouched,
+    with_clashes,
+)
 
 RANDOM_KEY = "q7Zx0LpW3vKb9RfT2mYc8HdN5sJg"
 ACCESS_KEY = "AKIA" + "EXAMPLE0" * 2
@@ -52,7 +61,8 @@ def test_patterns(found_in, text, expected):
 
 
 @pytest.mark.parametrize(
-    "alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits]
+    "alphabet",
+    [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits],
 )
 def test_random_strings_are_exposed(found_in, alphabet):
     chance = random.Random(0)

@@ -15,7 +15,7 @@ from meterlake.llm.piece_lattice import Vocabulary
 from meterlake.llm.segmentation import decode_segmentations, sample_segmentations
 from tests.llm.corpus import ODD_TEXTS, dicts, frame, numbered, prose, with_clashes
 
-PIECES = {"a": -1.0, "b": -1.5, "é": -2.0, " ": -1.0, "ab": -2.2, "ba": -3.0, "aba": -2.9, " é": -2.0}
+PIECES = {"a": -1, "b": -1.5, "é": -2, " ": -1, "ab": -2.2, "ba": -3, "aba": -2.9, " é": -2}
 SPELLINGS = [*PIECES, "?"]
 TOY = Vocabulary([s.encode() for s in SPELLINGS], dict(enumerate(PIECES.values())), [], len(PIECES))
 
@@ -72,7 +72,8 @@ def test_without_byte_pieces_a_strange_character_is_one_unknown_piece():
 
 
 def test_odd_and_very_long_texts_decode_as_the_library_decodes_them(spark):
-    texts = [*ODD_TEXTS, "<s> </s> <0x41>", "x" * 3_000, "   indented    code", prose("long", 200_000)]
+    texts = [*ODD_TEXTS, "<s> </s> <0x41>", "x" * 3_000, "   indented    code"]
+    texts.append(prose("long", 200_000))
     encoded = sample_segmentations(with_clashes(numbered(spark, texts)), samples=3)
     library = SentencePieceProcessor(model_proto=vocabulary_file(None, "piece_bpe_32k.model"))
     rows = dicts(decode_segmentations(encoded))

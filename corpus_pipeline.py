@@ -23,7 +23,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated chunks of lines and recount `n_chars`. A document that loses all words goes."""
+    """Remove repeated chunks of lines and recount `n_chars`. A document left wordless goes."""
     others = F.struct("*").dropFields("text").alias("others")
     cleaned = remove_repeated_chunks(docs.select("doc_id", "text", others))
     changed = F.col("n_removed_lines") > 0

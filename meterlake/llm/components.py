@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame, known: DataFrame | None = None) -> Da
     edges = materialize(edges.where("a != b"))
     roots = known or edges.limit(0).select(F.col("a").alias("node"), F.col("b").alias("root"))
     while not edges.isEmpty():
-        hooks = edges.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")))
+        parent = F.min(F.least("a", "b")).alias("root")
+        hooks = materialize(edges.groupBy(F.greatest("a", "b").alias("node")).agg(parent))
         roots = _flatten(roots.union(hooks))
         moved = with_root(with_root(edges, roots, "a", "root_a"), roots, "b", "root_b")
         edges = materialize(

@@ -20,17 +20,25 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.llm import arrays
 from meterlake.llm.components import connected_components, local_roots, with_root
-from meterlake.llm.rows import named, restore_rows, row_key, whole_row
+from meterlake.llm.rows import (
+    join_findings,
+    join_summary,
+    named,
+    one_per_row_key,
+    row_key,
+    whole_row,
+)
 from meterlake.llm.shingles import MinMaxHash, shingle_sets, similar_sets
 from meterlake.session import materialize
 
 _TILE_ROWS = 256
+_ANY_KIND = -1
 
 
 @dataclass(frozen=True)
@@ -75,15 +83,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each group: that with the least key, or one of those that share it."""
     leaders = _with_leaders(docs, likeness, key, text).where("row_key = leader.row_key")
-    first = F.row_number().over(Window.partitionBy("row_key").orderBy("digest"))
-    kept = (
-        docs.select(whole_row(), row_key(key, text))
-        .withColumn("digest", F.xxhash64(F.to_json(F.col("row").dropFields(f"`{text}`"))))
-        .withColumn("first", first)
-        .where("first = 1")
-        .join(materialize(leaders.select("row_key").distinct()), "row_key", "left_semi")
-    )
-    return restore_rows(kept, docs.columns, {})
+    other_columns = F.xxhash64(F.to_json(F.col("row").dropFields(f"`{text}`")))
+    rows = one_per_row_key(docs.select(whole_row(), row_key(key, text)), other_columns)
+    return join_findings(rows, leaders.select("row_key").distinct(), "row_key").select("row.*")
 
 
 def _with_leaders(docs: DataFrame, likeness: Likeness, key: str, text: str) -> DataFrame:
@@ -103,37 +105,33 @@ def _with_leaders(docs: DataFrame, likeness: Likeness, key: str, text: str) -> D
         .where("copies > 1")
     )
     copies = materialize(
-        worded.join(copied, "set_digest").where("number != node").select("number", "node")
+        join_summary(worded, copied, "set_digest").where("number != node").select("number", "node")
     )
     nodes = worded.join(copies, "number", "left_anti").withColumnRenamed("number", "node")
     roots = _link(nodes, sketches, texts, likeness)
 
-    rows = with_root(sketches.select("key", "row_key", "n_shingles", "number"), copies, "number", "node")
-    rows = materialize(with_root(rows, roots))
+    rows = sketches.select("key", "row_key", "n_shingles", "number")
+    rows = materialize(with_root(with_root(rows, copies, "number", "node"), roots))
     itself = F.struct(F.col("key").isNull().alias("unkeyed"), "key", "row_key")
     groups = rows.groupBy("root").agg(F.min(itself).alias("leader"), F.count("*").alias("members"))
-    return rows.join(groups.where("members > 1"), "root", "left").withColumn(
-        "leader", F.coalesce("leader", itself)
-    )
+    led = join_summary(rows, groups.where("members > 1"), "root", "left")
+    return led.withColumn("leader", F.coalesce("leader", itself))
 
 
 def _link(nodes: DataFrame, sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The roots of the components that the links among `nodes` form."""
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
-    entries = materialize(entries.join(shared, "bucket", "left_semi"))
-    homes = materialize(_into_blocks(entries, likeness))
-    texts = materialize(
-        sketches.select(F.col("number").alias("node"), "row_key")
-        .join(homes, "node", "left_semi")
-        .join(texts, "row_key")
-        .select("node", "text")
-    )
+    entries = materialize(join_summary(entries, shared.drop("count"), "bucket", "left_semi"))
+    homes = materialize(_into_blocks(entries.withColumn("kind", F.lit(_ANY_KIND)), likeness))
+    wanted = sketches.select(F.col("number").alias("node"), "row_key").join(homes, "node", "semi")
+    texts = join_findings(one_per_row_key(texts), wanted, "row_key")
+    texts = materialize(texts.select("node", "text"))
 
     def confirm(visits: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        tiles = visits.join(texts, "node").dropDuplicates(["tile", "node"])
-        in_order = tiles.repartition("tile").sortWithinPartitions("tile")
-        links = in_order.mapInArrow(partial(_compare, likeness=likeness), "a LONG, b LONG")
+        tiles = join_findings(texts, visits, "node")
+        tiles = tiles.repartition("tile").sortWithinPartitions("tile")
+        links = tiles.mapInArrow(partial(_compare, likeness=likeness), "a LONG, b LONG")
         return connected_components(links, known)
 
     visits = homes.select("block", "node").union(homes.select("block", "pivot")).distinct()
@@ -148,33 +146,32 @@ def _link(nodes: DataFrame, sketches: DataFrame, texts: DataFrame, likeness: Lik
 
 
 def _into_blocks(entries: DataFrame, likeness: Likeness) -> DataFrame:
-    """(node, pivot, block): nodes gather at the smallest set they meet, in blocks of bounded size."""
-    pivots = entries.groupBy("bucket").agg(F.min(F.struct("n_shingles", "node")).alias("smallest"))
-    nodes = (
-        entries.join(pivots, "bucket")
-        .groupBy("node", "n_shingles")
-        .agg(F.min("smallest")["node"].alias("pivot"))
-    )
-    fill = F.greatest(F.col("n_shingles") / likeness.block_shingles, F.lit(1 / likeness.block_nodes))
-    families = nodes.groupBy("pivot").agg(F.ceil(F.sum(fill)).alias("blocks"))
-    salt = F.pmod(F.xxhash64("node"), "blocks")
-    return nodes.join(families.where("blocks > 1"), "pivot", "left").select(
-        "node", "pivot", F.xxhash64("pivot", salt).alias("block")
+    """(node, pivot, block): nodes of one `kind` gather in blocks at the smallest set they meet."""
+    pivots = entries.groupBy("bucket").agg(F.min(F.struct("n_shingles", "node")).alias("pivot"))
+    nodes = materialize(
+        join_summary(entries, pivots, "bucket")
+        .groupBy("node", "n_shingles", "kind")
+        .agg(F.min("pivot")["node"].alias("pivot"))
     )
+    by_shingles = F.col("n_shingles") / likeness.block_shingles
+    blocks = F.ceil(F.sum(F.greatest(by_shingles, F.lit(1 / likeness.block_nodes))))
+    large = nodes.groupBy("pivot", "kind").agg(blocks.alias("blocks")).where("blocks > 1")
+    block = F.xxhash64("pivot", "kind", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    return join_summary(nodes, large, ["pivot", "kind"], "left").select("node", "pivot", block)
 
 
 def _unsettled(entries: DataFrame) -> DataFrame:
-    """The entries of buckets with several roots, each with the size of its bucket's `smallest` set."""
+    """The entries of buckets with several roots, with the size of each one's `smallest` set."""
     entries = entries.select("bucket", "node", "n_shingles", "root")
     buckets = entries.groupBy("bucket").agg(
         (F.min("root") < F.max("root")).alias("mixed"), F.min("n_shingles").alias("smallest")
     )
-    return entries.join(buckets.where("mixed").drop("mixed"), "bucket")
+    return join_summary(entries, buckets.where("mixed").drop("mixed"), "bucket")
 
 
 def _within_reach(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The entries whose component shares enough shingles with others for a link in their bucket."""
-    members = entries.select("node", "root").distinct().join(texts, "node").select("root", "text")
+    members = join_findings(texts, entries.select("node", "root").distinct(), "node").drop("node")
     holdings = members.mapInArrow(
         partial(_holdings, likeness=likeness), "root LONG, shingle LONG"
     ).distinct()
@@ -190,21 +187,31 @@ def _within_reach(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> D
         .agg(F.sum("share").alias("shared"))
     )
     shared, size, percent = F.col("shared"), F.col("n_shingles"), likeness.percent
-    return entries.join(components, "root").where(
+    return join_summary(entries, components, "root").where(
         (100 * shared >= percent * size)
         & ((100 + percent) * shared >= percent * (size + F.col("smallest")))
     )
 
 
 def _remaining_visits(entries: DataFrame, likeness: Likeness) -> DataFrame:
-    """(tile, node, root): a tile for each two blocks that bring different roots to some bucket."""
+    """(tile, node, root): a tile for each two blocks that bring different roots to some bucket.
+
+    A large component is a kind of its own, so its blocks never meet each other, only the outsiders.
+    """
+    members = entries.groupBy("root").agg(F.count_distinct("node").alias("members"))
+    large = members.where(F.col("members") >= likeness.block_nodes)
+    entries = join_summary(entries, large.select("root", F.expr("root AS kind")), "root", "left")
+    entries = entries.fillna({"kind": _ANY_KIND})
     entries = materialize(entries.join(_into_blocks(entries, likeness), "node"))
-    present = entries.groupBy("bucket", F.col("block").alias("other")).agg(
+    present = entries.groupBy("bucket", F.expr("kind AS other_kind"), F.expr("block AS other")).agg(
         F.min("root").alias("least_root"), F.max("root").alias("greatest_root")
     )
+    meetings = present.join(entries.select("bucket", "kind").distinct(), "bucket").where(
+        (F.col("kind") != F.col("other_kind")) | (F.col("kind") == _ANY_KIND)
+    )
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
     return (
-        entries.join(present, "bucket")
+        join_summary(entries, meetings, ["bucket", "kind"])
         .where("root != least_root OR root != greatest_root")
         .select(tile, "node", "root")
         .distinct()
@@ -236,7 +243,8 @@ def _holdings(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator
             sets = list(shingle_sets(batch["text"][part], likeness.shingle_words))
             roots = np.repeat(batch["root"][part].to_numpy(), [len(own) for own in sets])
             pairs = pa.table({"root": roots, "shingle": np.concatenate(sets).view(np.int64)})
-            yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+            different = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+            yield from different.to_batches()
 
 
 def _compare(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:

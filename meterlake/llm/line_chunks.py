@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.rows import WORD, let, named, restore_rows, row_key, whole_row
+from meterlake.llm.rows import WORD, join_findings, let, named, restore_rows, row_key, whole_row
 from meterlake.session import materialize
 
 
@@ -94,9 +94,8 @@ def remove_repeated_chunks(
         return F.flatten(F.transform(staying, lambda number: chunks[number]))
 
     lines_left = F.when(removed.isNotNull(), let(chunking.chunks(original), without_removed))
-    judged = rows.join(_later_copies(docs, chunking, key, text), "row_key", "left").withColumn(
-        "lines_left", lines_left
-    )
+    judged = join_findings(rows, _later_copies(docs, chunking, key, text), "row_key", "left")
+    judged = judged.withColumn("lines_left", lines_left)
     lost = F.when(removed.isNotNull(), F.size(F.split(original, "\n")) - F.size("lines_left"))
     added = {
         text: F.coalesce(F.array_join("lines_left", "\n"), original),
@@ -122,10 +121,10 @@ def _later_copies(docs: DataFrame, chunking: Chunking, key: str, text: str) -> D
         .withColumn("hash", _chunk_hash(F.col("bytes")))
     )
     repeated = materialize(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = materialize(chunks.join(repeated, "hash", "left_semi"))
+    suspects = materialize(join_findings(chunks, repeated, "hash", "left_semi"))
     firsts = materialize(suspects.groupBy("hash", "bytes").agg(F.min("place").alias("first")))
     return materialize(
-        suspects.join(firsts, ["hash", "bytes"])
+        suspects.join(firsts.hint("merge"), ["hash", "bytes"])
         .where(F.col("place") != F.col("first"))
         .groupBy("place.row_key")
         .agg(F.sort_array(F.collect_set("place.number")).alias("removed_chunks"))

@@ -1,7 +1,8 @@
 """The lattice of all ways to spell texts in the pieces of a SentencePiece model.
 
 No piece spans two bytes that stand together in no piece. Texts are cut there into *units*, mostly
-words, whose spellings are independent, and a lattice is built once for each different unit.
+words, whose spellings are independent, and a lattice is built once for each different unit. A run
+of thousands of bytes without such a place, like one letter repeated, is cut at regular intervals.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +18,7 @@ UNIT_END = -1
 
 _SPACE_MARK = "▁"
 _ROOT = 1
+_UNIT_BYTES = 2048
 # The length of a UTF-8 character by the upper half of its first byte.
 _CHAR_BYTES = np.repeat([1] * 12 + [2, 2, 3, 4], 16)
 
@@ -101,7 +103,7 @@ class Vocabulary:
         opens = np.ones(len(data) + 1, bool)
         opens[1:-1] = ~self._joined.ravel().take(data[:-1].astype(np.int64) << 8 | data[1:])
         opens[bounds] = True
-        cuts = np.flatnonzero(opens)
+        cuts = _cut_long_runs(data, np.flatnonzero(opens))
         units, codes = arrays.distinct(arrays.cut(data, cuts))
         unit_data, unit_bounds = arrays.flatten(units)
         starts = np.split(unit_bounds[codes], np.searchsorted(cuts, bounds[1:-1]))
@@ -166,6 +168,17 @@ class Vocabulary:
         return Lattice(first_edge, last_edge, piece, target, log_prob, upto)
 
 
+def _cut_long_runs(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Add cuts between characters, since a unit takes one vector step for each of its bytes."""
+    long_runs = np.flatnonzero(np.diff(cuts) > _UNIT_BYTES)
+    if not len(long_runs):
+        return cuts
+    added = np.concatenate([np.arange(*cuts[run : run + 2], _UNIT_BYTES) for run in long_runs])
+    while (within_char := data[added] >> 6 == 0b10).any():
+        added -= within_char
+    return np.union1d(cuts, added)
+
+
 class PieceModel:
     """A SentencePiece model: its normalizer, and its vocabulary with log-probabilities.
 

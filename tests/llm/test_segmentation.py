@@ -72,8 +72,8 @@ def test_without_byte_pieces_a_strange_character_is_one_unknown_piece():
 
 
 def test_odd_and_very_long_texts_decode_as_the_library_decodes_them(spark):
-    texts = [*ODD_TEXTS, "<s> </s> <0x41>", "x" * 3_000, "   indented    code"]
-    texts.append(prose("long", 200_000))
+    texts = [*ODD_TEXTS, "<s> </s> <0x41>", "   indented    code"]
+    texts += ["x" * 1_000_000, "\N{EM DASH}" * 5_000, prose("long", 200_000)]
     encoded = sample_segmentations(with_clashes(numbered(spark, texts)), samples=3)
     library = SentencePieceProcessor(model_proto=vocabulary_file(None, "piece_bpe_32k.model"))
     rows = dicts(decode_segmentations(encoded))

@@ -14,7 +14,7 @@ import hashlib
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -35,7 +35,7 @@ _COUNT, _PILOT = np.dtype("<i8"), np.dtype("<i4")
 _SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<u4"), ("n_tokens", "<u4")])
 _PLACE = ("shard", "offset", "n_tokens")
 _ENCODE_BYTES = 4 << 20
-_STRETCH_IDS = 1 << 16
+_STRETCH_IDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -95,19 +95,19 @@ class TokenStore:
         )
 
     def _fetch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Read the ids of sorted places. Documents that follow one another take one read."""
         shard_starts = arrays.bounds_of(self.shard_ids)
         for batch in batches:
             shards, offsets, counts = (batch[name].to_numpy() for name in _PLACE)
-            portions = arrays.bounds_of(counts)[:-1] // arrays.SLICE_BYTES
-            cuts = np.union1d(arrays.run_bounds(shards), arrays.run_bounds(portions)).tolist()
+            before = arrays.bounds_of(counts)[:-1]
+            alike = (shards, offsets - before, before // arrays.SLICE_BYTES)
+            cuts = reduce(np.union1d, map(arrays.run_bounds, alike)).tolist()
             for rows in map(slice, cuts, cuts[1:]):
-                shard = shards[rows.start]
+                shard, bounds = shards[rows.start], arrays.bounds_of(counts[rows])
                 with open_file(_shard_path(self.folder, shard)) as file:
-                    ids = [
-                        _read_ids(file, self.id_type, *place).astype("<u4").tobytes()
-                        for place in zip(offsets[rows], counts[rows])
-                    ]
-                found = [shard_starts[shard] + offsets[rows], counts[rows], pa.array(ids)]
+                    ids = _read_ids(file, self.id_type, offsets[rows.start], bounds[-1])
+                packed = arrays.cut(ids.astype("<u4"), 4 * bounds).cast(pa.binary())
+                found = [shard_starts[shard] + offsets[rows], counts[rows], packed]
                 yield pa.record_batch(
                     [*batch[rows].columns[:2], *found],
                     ["key", "occurrence", "start", "n_tokens", "ids"],
@@ -180,7 +180,7 @@ def _extended(df: DataFrame, more: str) -> StructType:
 def _number_occurrences(written: DataFrame, first_rows: DataFrame) -> DataFrame:
     """Equal keys are neighbours, so a document's occurrence is its distance from the first."""
     numbered = written.join(first_rows, "shard").withColumn("number", F.expr("first_row + row_no"))
-    shared = (
+    shared = materialize(
         numbered.groupBy(F.col("key").alias("shared_key"))
         .agg(F.min("number").alias("first"), F.count("*").alias("documents"))
         .where("documents > 1")

@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir). All but the last return the columns that
 The operators of `meterlake.llm` say what becomes of nulls, repeated rows and other odd input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from meterlake.llm.quality import drop_low_quality
 from meterlake.llm.queries import SOURCE_WEIGHTS, read_documents
 from meterlake.llm.rows import WORD, restore_rows
 from meterlake.llm.segmentation import sample_segmentations
-from meterlake.session import materialize
+from meterlake.session import materialize, open_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +64,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` in `sf_dir`, storing each one's rows for the next."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(open_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

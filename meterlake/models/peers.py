@@ -1,9 +1,11 @@
 """Peer groups of vendors that work the same hours."""
 
-from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.errors import ConvergenceError
@@ -15,6 +17,7 @@ _HOURS = range(24)
 # A start has slowed down once a pass takes less than this share off its sum of squares.
 _SLOW_GAIN = 0.002
 _MAX_ITERATIONS = 1_000
+_PROFILES_AT_ONCE = 512
 
 _Centres = dict[int, np.ndarray]
 
@@ -64,27 +67,21 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int, starts: int)
     for _ in range(_MAX_ITERATIONS):
         moved, _ = _step(profiles, {0: best}).get(0, (best, 0.0))
         if np.allclose(moved, best, rtol=0, atol=1e-13):
-            assigned = _assign(profiles, {0: best}).withColumn("distance", F.sqrt("square"))
-            return assigned.drop("profile", "start", "square")
+            return _assign(profiles, best).drop("profile")
         best = moved
     raise ConvergenceError(f"vendors still change clusters after {_MAX_ITERATIONS} iterations")
 
 
 def _seeds(profiles: DataFrame, clusters: int, seed: int, starts: int) -> np.ndarray:
-    """Each start's centres by k-means++; fewer than `clusters` if there are no more profiles.
-
-    A profile is drawn in proportion to its squared distance by letting all run an exponential race.
-    Start 0 always takes the farthest one, so a lone, distant vendor is never overlooked.
-    """
+    """Each start's centres by k-means++; fewer than `clusters` if there are no more profiles."""
     centres = np.empty((starts, 0, len(_HOURS)))
     for number in range(clusters):
-        so_far = dict(enumerate(centres))
-        rows = _assign(profiles, so_far) if number else _unassigned(profiles, starts)
-        draw = F.xxhash64("vendor_id", "start", F.lit(number), F.lit(seed))
-        delay = -F.ln((F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52)
-        speed = F.col("square") / F.when(F.col("start") > 0, delay).otherwise(1.0)
-        winner = F.max(F.struct(speed, "profile"))["profile"]
-        drawn = sorted(rows.where("square > 0").groupBy("start").agg(winner).collect())
+        luck = F.xxhash64("vendor_id", F.lit(number), F.lit(seed)).alias("luck")
+        leaders = profiles.select("profile", luck).mapInArrow(
+            partial(_race, centres), "start LONG, speed DOUBLE, profile ARRAY<DOUBLE>"
+        )
+        winner = F.max(F.struct("speed", "profile"))["profile"]
+        drawn = sorted(leaders.where("speed > 0").groupBy("start").agg(winner).collect())
         if not drawn:
             break
         centres = np.concatenate([centres, [[profile] for _, profile in drawn]], axis=1)
@@ -93,45 +90,81 @@ def _seeds(profiles: DataFrame, clusters: int, seed: int, starts: int) -> np.nda
 
 def _step(profiles: DataFrame, centres: _Centres) -> dict[int, tuple[np.ndarray, float]]:
     """For each start, the means of its clusters, and the sum of squares around its old centres."""
-    summary = (
-        F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean"),
-        F.sum("square").alias("scatter"),
+    stacked = np.array(list(centres.values()))
+    sums = profiles.select("profile").mapInArrow(
+        partial(_sum_up, stacked),
+        "centre LONG, vendors LONG, total ARRAY<DOUBLE>, scatter DOUBLE, "
+        "worst DOUBLE, misfit ARRAY<DOUBLE>",
     )
-    assigned = _assign(profiles, centres)
-    clusters = defaultdict(dict)
-    for row in assigned.groupBy("start", "cluster").agg(*summary).collect():
-        clusters[row.start][row.cluster] = row
+    mean = F.expr(f"array({', '.join(f'sum(total[{hour}]) / sum(vendors)' for hour in _HOURS)})")
     # A cluster that lost all its vendors starts again at the one that fits worst.
-    deserted = [start for start, own in clusters.items() if len(own) < len(centres[start])]
-    worst = assigned.where(F.col("start").isin(deserted)).groupBy("start")
-    misfits = dict(worst.agg(F.max_by("profile", "square")).collect()) if deserted else {}
-
-    def outcome(start: int) -> tuple[np.ndarray, float]:
-        own, numbers = clusters[start], range(1, len(centres[start]) + 1)
-        means = [own[number].mean if number in own else misfits[start] for number in numbers]
-        return np.array(means), sum(row.scatter for row in own.values())
-
-    return {start: outcome(start) for start in clusters}
-
-
-def _unassigned(profiles: DataFrame, starts: int) -> DataFrame:
-    start = F.explode(F.sequence(F.lit(0), F.lit(starts - 1)))
-    return profiles.select("*", start.alias("start"), F.lit(1.0).alias("square"))
-
-
-def _assign(profiles: DataFrame, centres: _Centres) -> DataFrame:
-    """A row per profile and `start`, with its nearest centre's number and `square` distance."""
-    listed = [{"start": start, "centres": own.tolist()} for start, own in centres.items()]
-    starts = array_literal(listed, "array<struct<start int, centres array<array<double>>>>")
+    moved = F.when(F.sum("vendors") > 0, mean).otherwise(F.max_by("misfit", "worst"))
+    found = sorted(sums.groupBy("centre").agg(moved, F.sum("scatter")).collect())
+    if not found:
+        return {}
+    means = np.reshape([row[1] for row in found], stacked.shape)
+    scatters = np.reshape([row[2] for row in found], stacked.shape[:2]).sum(axis=1)
+    return dict(zip(centres, zip(means, scatters)))
+
+
+def _distances(
+    centres: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A few rows at a time, with their profiles and squared distances by start and centre."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _PROFILES_AT_ONCE):
+            rows = batch.slice(first, _PROFILES_AT_ONCE)
+            points = rows["profile"].flatten().to_numpy().reshape(-1, len(_HOURS))
+            gaps = points[:, None, None] - centres
+            yield rows, points, np.einsum("...h,...h", gaps, gaps)
+
+
+def _race(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The leaders of an exponential race, which draws a profile by its squared distance.
+
+    Start 0 leaves nothing to luck, so a lone, distant vendor is never overlooked.
+    """
+    starts = np.arange(len(centres))
+    for rows, points, squares in _distances(centres, batches):
+        generators = map(np.random.default_rng, rows["luck"].to_numpy().view(np.uint64))
+        delays = np.array([random.exponential(size=len(starts)) for random in generators])
+        delays[:, 0] = 1.0
+        speeds = (squares.min(axis=2) if squares.size else 1.0) / delays
+        leaders = list(points[speeds.argmax(axis=0)])
+        yield pa.record_batch({"start": starts, "speed": speeds.max(axis=0), "profile": leaders})
+
+
+def _sum_up(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial sums of the profiles that are nearest to each centre of each start."""
+    clusters = centres.shape[1]
+    for _, points, squares in _distances(centres, batches):
+        belongs = squares.argmin(axis=2)[..., None] == np.arange(clusters)
+        belongs = belongs.reshape(len(points), -1)
+        nearest = np.repeat(squares.min(axis=2), clusters, axis=1)
+        yield pa.record_batch(
+            {
+                "centre": np.arange(belongs.shape[1]),
+                "vendors": belongs.sum(axis=0),
+                "total": list(belongs.T @ points),
+                "scatter": (belongs * nearest).sum(axis=0),
+                "worst": nearest.max(axis=0),
+                "misfit": list(points[nearest.argmax(axis=0)]),
+            }
+        )
 
-    def square(centre: int) -> Column:
-        gaps = (f"(profile[{hour}] - centres[{centre}][{hour}])" for hour in _HOURS)
-        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
+def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the number of the nearest centre as `cluster`, and the `distance` to it."""
+    squares = F.transform(
+        array_literal(centres.tolist(), "array<array<double>>"),
+        lambda centre: F.aggregate(
+            F.zip_with("profile", centre, lambda a, b: a - b), F.lit(0.0), lambda s, d: s + d * d
+        ),
+    )
+    nearest = F.array_min("squares")
     return (
-        profiles.select("*", F.inline(starts))
-        .withColumn("squares", F.array(*map(square, range(len(listed[0]["centres"])))))
-        .withColumn("square", F.array_min("squares"))
-        .withColumn("cluster", F.array_position("squares", F.col("square")).cast("int"))
-        .drop("centres", "squares")
+        profiles.withColumn("squares", squares)
+        .withColumn("cluster", F.array_position("squares", nearest).cast("int"))
+        .withColumn("distance", F.sqrt(nearest))
+        .drop("squares")
     )

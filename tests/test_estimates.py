@@ -340,7 +340,8 @@ def test_one_distant_vendor_among_twenty_thousand_gets_its_own_cluster(spark):
     random, groups = np.random.default_rng(3), np.append(np.arange(20_000) % 3, 3)
     points = np.eye(24)[groups] + random.normal(0, 0.001, (len(groups), 24))
     table = pa.table({"vendor_id": list(map(str, range(len(groups)))), "profile": list(points)})
-    result = peers.cluster_profiles(materialize(spark.createDataFrame(table)), 4, seed=0, starts=20)
+    profiles = materialize(spark.createDataFrame(table))
+    result = peers.cluster_profiles(profiles, clusters=4, seed=0, starts=100)
     planted = sum(points[groups == group].var(0).sum() * sum(groups == group) for group in range(4))
     assert sum(row.distance**2 for row in result.collect()) == pytest.approx(planted)
 

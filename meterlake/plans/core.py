@@ -10,7 +10,7 @@ from meterlake.errors import DataQualityError
 from meterlake.feeds import REPORTING_WINDOW, Feed, TripWindow
 from meterlake.functions.structs import array_literal
 from meterlake.plans.staging import append_once
-from meterlake.session import BULKY_ROWS, session_settings
+from meterlake.session import BULKY_READS, session_settings
 from meterlake.sources import pages
 from meterlake.sources.lake import Lake, Table
 from meterlake.tables import LOAD_ID, PAGE_OFFSET, core_table
@@ -75,7 +75,7 @@ def load_core(
             # An earlier try had written them, but the report needs their counts.
             rows.write.format("noop").mode("append").save()
 
-    with session_settings(fetches.sparkSession, BULKY_ROWS):
+    with session_settings(fetches.sparkSession, BULKY_READS):
         if strict:
             _require_faultless(fetches, feed)
         answers, trips = Observation(), Observation()

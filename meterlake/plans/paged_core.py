@@ -14,7 +14,7 @@ from meterlake.feeds import REPORTING_WINDOW, Feed, TripWindow
 from meterlake.operators.joins import join_null_safe
 from meterlake.operators.slicing import finer_scans, ordered_slices
 from meterlake.plans.journal import Journal
-from meterlake.session import BULKY_ROWS, cached, session_settings
+from meterlake.session import BULKY_READS, cached, session_settings
 from meterlake.sources.lake import Lake, Table
 from meterlake.sources.pages import PAGE_KEY, pages, trips_in_window, typed_trips
 from meterlake.tables import BATCH_NO, FETCH_ID, LOAD_ID, PAGE_OFFSET, RECORD_NO, core_fields
@@ -81,7 +81,7 @@ def load_resumably(
     batch_no, stored = len(journal.steps()), 0
     for part in ordered_slices(fetches, "fetch_id", batches):
         new_pages = pages(core.not_stored(part, batch_no), trips=typed_trips(core.feed))
-        with session_settings(spark, BULKY_ROWS | finer_scans(spark, batches)), cached(new_pages):
+        with session_settings(spark, BULKY_READS | finer_scans(spark, batches)), cached(new_pages):
             if count := new_pages.count():
                 core.store(new_pages, window, batch_no)
                 journal.record(f"batch {batch_no}")

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from meterlake.plans.journal import Journal
+from meterlake.sources import storage
 from meterlake.sources.lake import Lake, Table, with_layout
 
 _LAYER = "staging"
@@ -18,14 +19,17 @@ def append_once(lake: Lake, table: Table, rows: DataFrame, name: str) -> bool:
     The files are written aside, recorded, and then moved in. A repeat moves those that are left.
     """
     journal = Journal(lake, f"append {name} to {table.layer}.{table.name}")
-    earlier = journal.steps().get(_WRITTEN)
-    attempt = earlier or uuid.uuid4().hex
-    folder = f"{lake.root}/{_LAYER}/appends/{attempt}"
-    if not earlier:
-        lake.write_aside(table, rows, folder)
-        journal.record(_WRITTEN, attempt)
-    lake.take_in(table, folder)
-    return not earlier
+    aside = f"{lake.root}/{_LAYER}/appends"
+    if earlier := journal.steps().get(_WRITTEN):
+        lake.take_in(table, f"{aside}/{earlier}")
+        return False
+    attempt = uuid.uuid4().hex
+    own_folder = f"{aside}/{attempt}"
+    lake.write_aside(table, rows, own_folder)
+    journal.record(_WRITTEN, attempt)
+    lake.take_in(table, own_folder)
+    storage.remove_spent_folder(lake.spark, own_folder)
+    return True
 
 
 def staged(table: Table) -> Table:

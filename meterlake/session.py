@@ -32,9 +32,11 @@ SQL_DEFAULTS = {
 
 # For rows of many megabytes, such as pages. Spark would read them 4,096 at a time, and Parquet
 # would buffer 100 of them before it first looked at their size.
-BULKY_ROWS = {
+BULKY_READS = {
     "spark.sql.parquet.columnarReaderBatchSize": "4",
     "spark.sql.orc.columnarReaderBatchSize": "4",
+}
+BULKY_WRITES = {
     "spark.sql.orc.columnarWriterBatchSize": "4",
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",

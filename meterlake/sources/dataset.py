@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.feeds import FEEDS, TRIP_COLUMNS, Feed
 from meterlake.operators.cleansing import cleanse
 from meterlake.operators.conform import unite_feeds
-from meterlake.session import BULKY_ROWS, scan_under
+from meterlake.session import BULKY_READS, scan_under
 from meterlake.sources import storage
 from meterlake.sources.exports import fleet_trips, read_export
 from meterlake.sources.pages import FETCH_SCHEMA
@@ -93,4 +93,6 @@ class Dataset:
 
     def _read_bulky(self, table: str, schema: str) -> DataFrame:
         path = self.path(table)
-        return scan_under(self.spark, BULKY_ROWS, lambda own: own.read.schema(schema).parquet(path))
+        return scan_under(
+            self.spark, BULKY_READS, lambda spark: spark.read.schema(schema).parquet(path)
+        )

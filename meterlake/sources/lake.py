@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.errors import ColumnMismatchError, LakeConflictError
-from meterlake.session import BULKY_ROWS, busy_cores, scan_under, scratch_folder, session_settings
+from meterlake.session import (
+    BULKY_READS,
+    BULKY_WRITES,
+    busy_cores,
+    scan_under,
+    scratch_folder,
+    session_settings,
+)
 from meterlake.sources import storage
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -58,7 +65,7 @@ class Table:
     @property
     def settings(self) -> dict[str, str]:
         """The session settings that scans and writes of this table need."""
-        return BULKY_ROWS if any(column.bulky for column in self.fields) else {}
+        return BULKY_READS | BULKY_WRITES if any(column.bulky for column in self.fields) else {}
 
 
 def sql_string(text: object) -> str:

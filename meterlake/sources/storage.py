@@ -74,6 +74,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def remove_spent_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has just made, provided that no data file is left in it."""
+    if not data_files(spark, folder):
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that is removed when the application ends. Fails if it exists."""
     file_system, path = _resolve(spark, folder)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterlake.operators.slicing import ordered_slices
-from meterlake.session import BULKY_ROWS, cached, scratch_folder, session_settings
+from meterlake.session import BULKY_READS, BULKY_WRITES, cached, scratch_folder, session_settings
 from meterlake.sources.lake import Lake, Table
 from meterlake.tables import BODY
 
@@ -16,8 +16,8 @@ _MAX_STATE_PARTITIONS = 200
 _ROW_GROUP_BYTES = 4 << 20
 
 
-def _settings_for(rows: DataFrame) -> dict[str, str]:
-    return BULKY_ROWS if BODY.name in rows.columns else {}
+def _has_pages(rows: DataFrame) -> bool:
+    return BODY.name in rows.columns
 
 
 def read_landing(
@@ -84,7 +84,7 @@ class Streams:
     ) -> StreamingQuery:
         """Pass each batch and its number to `store`, which must be safe to repeat."""
         self.lake.declare(table)
-        with session_settings(self.lake.spark, _settings_for(rows)):
+        with session_settings(self.lake.spark, BULKY_READS if _has_pages(rows) else {}):
             return self._writer(table, rows).foreachBatch(store).start()
 
     def drain(self, queries: Sequence[StreamingQuery]) -> None:
@@ -120,6 +120,6 @@ def replay(
     streams, landing = Streams(lake), scratch_folder(lake.spark, "landing")
     stream = read_landing(lake.spark, landing, history.schema.toDDL())
     for delivery in ordered_slices(history, order, deliveries):
-        writer = delivery.write.options(**_settings_for(history))
+        writer = delivery.write.options(**(BULKY_WRITES if _has_pages(history) else {}))
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(landing, "append")
         streams.drain(job(streams, stream))

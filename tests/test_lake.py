@@ -94,7 +94,7 @@ def test_a_new_application_finds_managed_tables_managed(spark, lake, reopen):
     kinds = data_dictionary(later, layer_tables(later)).select("table_role", "is_external")
     assert all(row.is_external == row.table_role.startswith("core") for row in kinds.collect())
     assert bag(later.read(GOLD_VENDOR_DAILY)) == rows
-    later.replace(GOLD_VENDOR_DAILY, lake.read(GOLD_VENDOR_DAILY).limit(0))
+    later.replace(GOLD_VENDOR_DAILY, materialize(lake.read(GOLD_VENDOR_DAILY).limit(0)))
     assert reopen().read(GOLD_VENDOR_DAILY).isEmpty()
 
 

@@ -69,7 +69,7 @@ def test_every_arrival_is_in_silver_or_in_the_quarantine(spark, lake, datasets):
     history = Dataset(spark, datasets["odd"]).arrivals()
     replay(lake, trips.silver_trips, history, "arrived_at")
     quarantined = lake.read(trips.LIVE_REJECTS).where("reasons != ''")
-    assert lake.read(trips.LIVE_SILVER).count() + quarantined.count() == history.count()
+    assert lake.read(silver_table(lake)).count() + quarantined.count() == history.count()
 
 
 def test_lateness_depends_on_a_trips_own_arrival_only(spark, deliver):

@@ -89,6 +89,10 @@ def with_layout(table: Table, df: DataFrame) -> DataFrame:
     return df.select("*", *derived)
 
 
+def _has_metastore(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 @dataclass
 class Lake:
     """One catalog namespace per layer, named `<prefix><layer>` and stored in `<root>/<layer>`.
@@ -126,7 +130,7 @@ class Lake:
         """An empty lake with namespaces of its own, which lasts until the application ends."""
         root = scratch_folder(spark, "lake")
         lake = cls(spark, root, prefix=f"scratch_{root[-12:]}_", **options)
-        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        if _has_metastore(spark):
             atexit.register(lake._drop_namespaces)
         return lake
 
@@ -265,7 +269,8 @@ class Lake:
         ]
         if table.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(table.partition_by)})")
-        if table.external:
+        # Old metastores cannot move a namespace, so files that one does not know become external.
+        if table.external or (has_files and _has_metastore(self.spark)):
             if not has_files:
                 storage.make_folder(self.spark, folder)
             self.spark.sql(" ".join([*clauses, f"LOCATION {sql_string(folder)}"]))

@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame, known: DataFrame | None = None) -> Da
     `known` is an earlier result to build on; `edges` must then name its roots, not its nodes.
     """
     edges = materialize(edges.where("a != b"))
-    roots = known or edges.limit(0).select(F.col("a").alias("node"), F.col("b").alias("root"))
+    roots = edges.limit(0).toDF("node", "root") if known is None else known
     while not edges.isEmpty():
         parent = F.min(F.least("a", "b")).alias("root")
         hooks = materialize(edges.groupBy(F.greatest("a", "b").alias("node")).agg(parent))

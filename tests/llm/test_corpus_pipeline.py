@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from meterlake.llm.queries import DOCUMENT_SCHEMA
 from meterlake.session import materialize
@@ -45,3 +47,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     frame(spark, [], DOCUMENT_SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_wide_table_can_be_planned_when_only_some_of_its_columns_are_read(spark):
+    extras = {f"extra_{number}": F.create_map(F.lit(number), "lang") for number in range(60)}
+    narrow = frame(spark, [(1, prose("wide", 60), "en", "web", 0)], DOCUMENT_SCHEMA)
+    docs = materialize(narrow.withColumns(extras))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, "unused").drop("extra_0").first().extra_59 == {59: "en"}

@@ -4,8 +4,8 @@ Documents with equal shingle sets form one *node*, so copies cost nothing more.
 a band of their signatures share a *bucket*. Full sets are compared in *tiles* of bounded size, each
 of which reports only a spanning forest of its links, so no step lists the pairs of a group:
 
-1. Every node visits one tile, with the smallest set that shares a bucket with it. That settles
-   nearly all groups of near copies, in linear time.
+1. Every node visits at most two tiles, with nodes that it shares a bucket with. That settles nearly
+   all groups of near copies, in linear time.
 2. In buckets that still hold several components, a node is cleared if its component shares too few
    shingles with the others for any link. That settles buckets which a common passage filled.
 3. The remaining nodes visit a tile for each block of nodes that they still meet in a bucket.
@@ -29,6 +29,7 @@ from meterlake.llm.components import connected_components, local_roots, with_roo
 from meterlake.llm.rows import (
     join_findings,
     join_summary,
+    let,
     named,
     one_per_row_key,
     row_key,
@@ -38,6 +39,7 @@ from meterlake.llm.shingles import MinMaxHash, shingle_sets, similar_sets
 from meterlake.session import materialize
 
 _TILE_ROWS = 256
+_SMALL_BUCKET = 8
 _ANY_KIND = -1
 
 
@@ -83,7 +85,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each group: that with the least key, or one of those that share it."""
     leaders = _with_leaders(docs, likeness, key, text).where("row_key = leader.row_key")
-    other_columns = F.xxhash64(F.to_json(F.col("row").dropFields(f"`{text}`")))
+    other_columns = let(F.col("row"), lambda row: F.to_json(row.dropFields(f"`{text}`")))
     rows = one_per_row_key(docs.select(whole_row(), row_key(key, text)), other_columns)
     return join_findings(rows, leaders.select("row_key").distinct(), "row_key").select("row.*")
 
@@ -123,8 +125,8 @@ def _link(nodes: DataFrame, sketches: DataFrame, texts: DataFrame, likeness: Lik
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
     entries = materialize(join_summary(entries, shared.drop("count"), "bucket", "left_semi"))
-    homes = materialize(_into_blocks(entries.withColumn("kind", F.lit(_ANY_KIND)), likeness))
-    wanted = sketches.select(F.col("number").alias("node"), "row_key").join(homes, "node", "semi")
+    first = materialize(_first_visits(entries, likeness))
+    wanted = sketches.select(F.col("number").alias("node"), "row_key").join(first, "node", "semi")
     texts = join_findings(one_per_row_key(texts), wanted, "row_key")
     texts = materialize(texts.select("node", "text"))
 
@@ -134,8 +136,7 @@ def _link(nodes: DataFrame, sketches: DataFrame, texts: DataFrame, likeness: Lik
         links = tiles.mapInArrow(partial(_compare, likeness=likeness), "a LONG, b LONG")
         return connected_components(links, known)
 
-    visits = homes.select("block", "node").union(homes.select("block", "pivot")).distinct()
-    roots = confirm(visits.toDF("tile", "node").withColumn("root", F.col("node")))
+    roots = confirm(first.withColumn("root", F.col("node")))
     unsettled = materialize(_unsettled(with_root(entries, roots)))
     if unsettled.isEmpty():
         return roots
@@ -145,19 +146,40 @@ def _link(nodes: DataFrame, sketches: DataFrame, texts: DataFrame, likeness: Lik
     return confirm(_remaining_visits(unsettled, likeness), roots)
 
 
-def _into_blocks(entries: DataFrame, likeness: Likeness) -> DataFrame:
-    """(node, pivot, block): nodes of one `kind` gather in blocks at the smallest set they meet."""
-    pivots = entries.groupBy("bucket").agg(F.min(F.struct("n_shingles", "node")).alias("pivot"))
+def _first_visits(entries: DataFrame, likeness: Likeness) -> DataFrame:
+    """(tile, node): nodes join the smallest set that they meet, and those of their fullest bucket.
+
+    The two deals cut a large group in different ways, and so link its blocks with each other.
+    """
+    buckets = entries.groupBy("bucket").agg(
+        F.min(F.struct("n_shingles", "node")).alias("smallest"), F.count("*").alias("size")
+    )
+    fullest = F.max(F.when(F.col("size") > _SMALL_BUCKET, F.struct("size", "bucket")))["bucket"]
     nodes = materialize(
-        join_summary(entries, pivots, "bucket")
-        .groupBy("node", "n_shingles", "kind")
-        .agg(F.min("pivot")["node"].alias("pivot"))
+        join_summary(entries, buckets, "bucket")
+        .groupBy("node", "n_shingles")
+        .agg(F.min("smallest")["node"].alias("pivot"), fullest.alias("fullest"))
     )
+    families = F.explode(F.array_compact(F.array("pivot", "fullest")))
+    dealt = _into_blocks(nodes.withColumn("family", families), likeness)
+    pivots = dealt.where("family = pivot").select("block", "pivot")
+    return dealt.select("block", "node").union(pivots).distinct().toDF("tile", "node")
+
+
+def _into_blocks(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add `block`, by dealing each `family` of nodes into as many as its size takes."""
     by_shingles = F.col("n_shingles") / likeness.block_shingles
     blocks = F.ceil(F.sum(F.greatest(by_shingles, F.lit(1 / likeness.block_nodes))))
-    large = nodes.groupBy("pivot", "kind").agg(blocks.alias("blocks")).where("blocks > 1")
-    block = F.xxhash64("pivot", "kind", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
-    return join_summary(nodes, large, ["pivot", "kind"], "left").select("node", "pivot", block)
+    large = nodes.groupBy("family").agg(blocks.alias("blocks")).where("blocks > 1")
+    block = F.xxhash64("family", F.pmod(F.xxhash64("node", "family"), "blocks"))
+    return join_summary(nodes, large, "family", "left").withColumn("block", block)
+
+
+def _least_nearby(entries: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per node, the least `label` that the `labelled` entries bring to any of its buckets."""
+    least = F.min("label").alias("label")
+    met = join_summary(entries, labelled.groupBy("bucket").agg(least), "bucket")
+    return materialize(met.groupBy("node", "n_shingles", "root").agg(least))
 
 
 def _unsettled(entries: DataFrame) -> DataFrame:
@@ -198,11 +220,14 @@ def _remaining_visits(entries: DataFrame, likeness: Likeness) -> DataFrame:
 
     A large component is a kind of its own, so its blocks never meet each other, only the outsiders.
     """
-    members = entries.groupBy("root").agg(F.count_distinct("node").alias("members"))
-    large = members.where(F.col("members") >= likeness.block_nodes)
-    entries = join_summary(entries, large.select("root", F.expr("root AS kind")), "root", "left")
-    entries = entries.fillna({"kind": _ANY_KIND})
-    entries = materialize(entries.join(_into_blocks(entries, likeness), "node"))
+    # Labels travel two steps, so that the nodes of a neighbourhood fill few blocks.
+    nodes = _least_nearby(entries, entries.withColumn("label", F.col("node")))
+    nodes = _least_nearby(entries, entries.join(nodes.select("node", "label"), "node"))
+    large = nodes.groupBy("root").count().where(F.col("count") >= likeness.block_nodes)
+    nodes = join_summary(nodes, large.select("root", F.expr("root AS kind")), "root", "left")
+    nodes = nodes.fillna({"kind": _ANY_KIND}).withColumn("family", F.xxhash64("label", "kind"))
+    dealt = _into_blocks(nodes, likeness).select("node", "kind", "block")
+    entries = materialize(entries.join(dealt, "node"))
     present = entries.groupBy("bucket", F.expr("kind AS other_kind"), F.expr("block AS other")).agg(
         F.min("root").alias("least_root"), F.max("root").alias("greatest_root")
     )

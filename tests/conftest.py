@@ -12,6 +12,9 @@ from tests.made_up import OddDataset
 LESS_OVERHEAD = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
 }
 
@@ -48,8 +51,6 @@ def datasets(tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request, datasets) -> str:
-    if request.param == "holes" and not Path(datasets["holes"]).exists():
-        pytest.skip("the samples include no odd folder")
     return datasets[request.param]
 
 

@@ -19,23 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.structs import named_struct
-from meterlake.llm.rows import (
-    WORD,
-    div,
-    let,
-    named,
-    one_per_row_key,
-    restore_rows,
-    text_or_empty,
-    whole_row,
-)
+from meterlake.llm.rows import WORD, div, let, one_per_row_key, restore_rows
+from meterlake.operators.joins import join_null_safe
 from meterlake.operators.running import running_sum
 from meterlake.session import materialize
 
 # A prime, so stepping by it visits each of any smaller number of blocks once.
 _BLOCK_STRIDE = 2_654_435_761
 _STRETCH_ROWS = 512
-_MAX_STRETCH_BITS = 20
+_MAX_STRETCHES = 1 << 20
 _LEVELS_PER_TASK = 8
 
 
@@ -107,23 +99,21 @@ def plan_mix(
     size 0 and is never drawn. Repeated rows are separate documents. An empty table gives an empty
     plan. The plan depends on the rows and the seed, not on their order or partitions.
     """
+    row = F.col("row")
+    size = F.regexp_count(F.coalesce(row[text], F.lit("")), F.lit(WORD)).cast("long")
     sized = materialize(
-        docs.select(
-            _content_key(),
-            named(key).alias("key"),
-            named(source).alias("source"),
-            F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long").alias("size"),
-        )
+        _keyed_rows(docs)
+        .select("row_key", row[key].alias("key"), row[source].alias("source"), size.alias("size"))
         .groupBy("row_key", "key", "source", "size")
         .agg(F.count("*").alias("twins"))
         .withColumn("words", F.col("size") * F.col("twins"))
     )
     sources = materialize(_targets(sized, weight, settings))
-    blocks, most_rows = (n or 0 for n in sources.agg(F.sum("quota"), F.max("rows")).first())
+    blocks = sources.agg(F.sum("quota")).first()[0] or 0
     if blocks >= _BLOCK_STRIDE:
         raise ValueError(f"{blocks} blocks are too many; raise block_words")
     shards = max(settings.min_shards, -(-blocks * settings.block_words // settings.shard_words))
-    documents = materialize(_line_up(sized, sources, most_rows, settings.seed))
+    documents = materialize(_line_up(sized, sources, settings.seed))
     dealt = _deal_blocks(split_quotas(sources, shards, settings.seed), sources, settings.seed)
 
     start = F.col("epoch") * F.col("source_size") + F.col("offset")
@@ -146,7 +136,7 @@ def mix_sources(docs: DataFrame, plan: MixPlan) -> DataFrame:
     Adds `shard`, `shard_order` and `epoch`, replacing any columns of these names.
     """
     drawn = (
-        one_per_row_key(docs.select(_content_key(), whole_row()))
+        one_per_row_key(_keyed_rows(docs))
         .join(plan.draws, "row_key")
         .repartitionById(plan.shards, "shard")
         .sortWithinPartitions("shard", "shard_order")
@@ -164,11 +154,19 @@ def words_taken(plan: MixPlan) -> DataFrame:
     )
 
 
-def _content_key() -> Column:
-    """A key that only rows equal in every column share."""
+def _keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each `row`, with a `row_key` that only rows equal in every column share."""
     exact = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    digest = F.sha2(F.to_json(F.struct("*"), exact), 256)
-    return F.unhex(F.substring(digest, 1, 32)).alias("row_key")
+    row_key = F.unhex(F.substring(F.sha2(F.to_json("row", exact), 256), 1, 32))
+    # Behind a generator the struct is opaque. Otherwise the optimizer derives constraints from the
+    # key, and their number doubles with every column.
+    rows = docs.select(F.explode(F.array(F.struct("*"))).alias("row"))
+    return rows.withColumn("row_key", row_key)
+
+
+def _uniform(*values: Column) -> Column:
+    """A number strictly between 0 and 1 that looks random, but depends only on `values`."""
+    return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2.0**52
 
 
 def _targets(sized: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
@@ -201,16 +199,15 @@ def _targets(sized: DataFrame, weight: Column, settings: MixSettings) -> DataFra
     )
 
 
-def _line_up(sized: DataFrame, sources: DataFrame, most_rows: int, seed: int) -> DataFrame:
+def _line_up(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Give each document its `offset` in a random order of its source."""
-    bits = min(max((most_rows // _STRETCH_ROWS).bit_length(), 1), _MAX_STRETCH_BITS)
-    turn = F.struct(F.xxhash64("row_key", F.lit(seed)).alias("hash"), "row_key")
-    stretch = F.shiftright("turn.hash", 64 - bits)
-    summed = running_sum(sized.withColumn("turn", turn), ["source"], "turn", "words", stretch)
-    targets = sources.select(F.col("source").alias("name"), "source_no", "source_size", "target")
+    turn = F.struct(_uniform(F.col("row_key"), F.lit(seed)).alias("place"), "row_key")
+    stretches = F.least(F.ceil(F.col("rows") / _STRETCH_ROWS), F.lit(_MAX_STRETCHES))
+    rows = join_null_safe(sized, sources, ["source"]).withColumn("turn", turn)
+    stretch = F.floor(F.col("turn.place") * stretches)
     offset = F.col("running") - F.col("words") + F.col("twin") * F.col("size")
     return (
-        summed.join(targets, F.col("source").eqNullSafe(F.col("name")))
+        running_sum(rows, ["source_no"], order="turn", value="words", block=stretch)
         .withColumn("twin", F.explode(F.sequence(F.lit(0), F.col("twins") - 1)))
         .withColumn("offset", offset)
         .select("row_key", "twin", "key", "source_no", "size", "offset", "source_size", "target")
@@ -290,8 +287,8 @@ def _hypergeometric(total: Column, marked: Column, draws: Column, salt: Column)
     most = F.least(marked, draws, F.ceil(mean + reach))
 
     def consider(state: Column, hits: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(salt, hits), 12) + 0.5) / 2.0**52
-        entry = named_struct({"score": state["log_odds"] - F.ln(-F.ln(uniform)), "hits": hits})
+        noise = -F.ln(-F.ln(_uniform(salt, hits)))
+        entry = named_struct({"score": state["log_odds"] + noise, "hits": hits})
         ratio = (marked - hits) / (hits + 1) * (draws - hits) / (total - marked - draws + hits + 1)
         return named_struct(
             {"log_odds": state["log_odds"] + F.ln(ratio), "best": F.greatest(state["best"], entry)}

@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import arrays
 from meterlake.llm.anchors import Segmenter
-from meterlake.llm.rows import div, let, restore_rows, row_key, text_or_empty, whole_row
+from meterlake.llm.rows import (
+    div,
+    join_findings,
+    join_summary,
+    let,
+    restore_rows,
+    row_key,
+    text_or_empty,
+    whole_row,
+)
 from meterlake.llm.suffix_sort import repeats_around
 from meterlake.session import materialize
 
@@ -76,7 +85,7 @@ def remove_repeats(
         "kept_bytes": F.when(F.col("spans").isNull(), whole).otherwise(rest),
     }
     rows = docs.select(whole_row(), row_key(key, text))
-    return restore_rows(rows.join(spans, "row_key", "left"), docs.columns, added)
+    return restore_rows(join_findings(rows, spans, "row_key", "left"), docs.columns, added)
 
 
 def _list_segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -98,7 +107,7 @@ def _list_segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[p
 def _in_company(segments: DataFrame) -> DataFrame:
     """The segments that are not alone in their group, with its number of `members`."""
     groups = segments.groupBy("group").agg(F.count("*").alias("members"))
-    return segments.join(groups.where("members > 1"), "group")
+    return join_summary(segments, groups.where("members > 1"), "group")
 
 
 def _fetch_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
@@ -108,7 +117,8 @@ def _fetch_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
         piece = F.substr("bytes", segment["start"] + 1, segment["length"])
         return segment.withField("bytes", piece).dropFields("length")
 
-    return texts.join(segments.groupBy("row_key").agg(wanted), "row_key").select(
+    by_text = materialize(segments.groupBy("row_key").agg(wanted))
+    return join_findings(texts, by_text, "row_key").select(
         "row_key", F.inline(F.transform("wanted", with_bytes))
     )
 
@@ -130,7 +140,8 @@ def _split_crowds(segments: DataFrame, window: int, max_group: int) -> DataFrame
         crowded = crowded.select(*_SEGMENT, F.unhex(F.sha2("bytes", 256)).alias("content"))
         kinds = materialize(
             crowded.groupBy("group", "content", "lead").agg(
-                F.count("*").alias("copies"), F.min(F.struct(place.alias("at"), "bytes")).alias("one")
+                F.count("*").alias("copies"),
+                F.min(F.struct(place.alias("at"), "bytes")).alias("one"),
             )
         )
         copied = kinds.where("copies > 1").drop("one")

@@ -36,8 +36,10 @@ from meterlake.llm.rows import (
     whole_row,
 )
 from meterlake.llm.shingles import MinMaxHash, shingle_sets, similar_sets
-from meterlake.session import materialize
+from meterlake.session import materialize, session_settings
 
+# Texts are worked on in slices, so a larger Arrow batch would only take up memory outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * arrays.SLICE_BYTES)}
 _TILE_ROWS = 256
 _SMALL_BUCKET = 8
 _ANY_KIND = -1
@@ -94,12 +96,12 @@ def _with_leaders(docs: DataFrame, likeness: Likeness, key: str, text: str) -> D
     """Per input row: key, row_key, n_shingles, and the key and row_key of its group's `leader`."""
     texts = docs.select(named(key).alias("key"), row_key(key, text), named(text).alias("text"))
     sketch = StructType.fromDDL("n_shingles LONG, set_digest BINARY, buckets ARRAY<LONG>")
-    # Numbers are stored with their rows, so they stay the same if a task is repeated.
-    sketches = materialize(
-        texts.mapInArrow(
-            partial(_sketch, likeness=likeness), StructType([*texts.schema[:2], *sketch])
-        ).withColumn("number", F.monotonically_increasing_id())
+    sketches = texts.mapInArrow(
+        partial(_sketch, likeness=likeness), StructType([*texts.schema[:2], *sketch])
     )
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        # Numbers are stored with their rows, so they stay the same if a task is repeated.
+        sketches = materialize(sketches.withColumn("number", F.monotonically_increasing_id()))
     worded = sketches.where("n_shingles > 0")
     copied = (
         worded.groupBy("set_digest")
@@ -110,7 +112,8 @@ def _with_leaders(docs: DataFrame, likeness: Likeness, key: str, text: str) -> D
         join_summary(worded, copied, "set_digest").where("number != node").select("number", "node")
     )
     nodes = worded.join(copies, "number", "left_anti").withColumnRenamed("number", "node")
-    roots = _link(nodes, sketches, texts, likeness)
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        roots = _link(nodes, sketches, texts, likeness)
 
     rows = sketches.select("key", "row_key", "n_shingles", "number")
     rows = materialize(with_root(with_root(rows, copies, "number", "node"), roots))

@@ -1,10 +1,12 @@
 """The lattice of all ways to spell texts in the pieces of a SentencePiece model.
 
 No piece spans two bytes that stand together in no piece. Texts are cut there into *units*, mostly
-words, whose spellings are independent, and a lattice is built once for each different unit. A run
-of thousands of bytes without such a place, like one letter repeated, is cut at regular intervals.
+words, whose spellings are independent, and a lattice is built once for each different unit.
 """
 
+import math
+import random
+from bisect import bisect
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -18,7 +20,9 @@ UNIT_END = -1
 
 _SPACE_MARK = "▁"
 _ROOT = 1
-_UNIT_BYTES = 2048
+# Units advance together, one vector step at a time. The few that are longer than this, such as one
+# letter repeated, go on singly, which is then faster.
+_VECTOR_STEPS = 2048
 # The length of a UTF-8 character by the upper half of its first byte.
 _CHAR_BYTES = np.repeat([1] * 12 + [2, 2, 3, 4], 16)
 
@@ -40,7 +44,7 @@ class Lattice(NamedTuple):
     def descend(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From each node, the path that its key draws to the unit's end: edges and their bounds."""
         walkers, lengths, steps = np.arange(len(nodes)), np.zeros(len(nodes), np.int64), []
-        while len(walkers):
+        while len(walkers) and len(steps) < _VECTOR_STEPS:
             keys = arrays.mix(keys)
             chance = (keys >> np.uint64(11)).view(np.int64) * 2.0**-53
             edges = self.first_edge[nodes]
@@ -53,12 +57,24 @@ class Lattice(NamedTuple):
             nodes = self.target[edges]
             going = np.flatnonzero(nodes != UNIT_END)
             walkers, nodes, keys = walkers[going], nodes[going], keys[going]
+        rests = list(map(self._descend_singly, nodes.tolist(), keys.tolist()))
+        lengths[walkers] += np.fromiter(map(len, rests), np.int64)
         bounds = arrays.bounds_of(lengths)
         path = np.empty(bounds[-1], np.int64)
+        for end, rest in zip(bounds[walkers + 1], rests):
+            path[end - len(rest) : end] = rest
         for step, (walkers, edges) in enumerate(steps):
             path[bounds[walkers] + step] = edges
         return path, bounds
 
+    def _descend_singly(self, node: int, key: int) -> np.ndarray:
+        chance, upto, edges = random.Random(key).random, memoryview(self.upto), []
+        while node != UNIT_END:
+            edge = bisect(upto, chance(), self.first_edge.item(node), self.last_edge.item(node))
+            edges.append(edge)
+            node = self.target.item(edge)
+        return np.array(edges, np.int64)
+
 
 class Vocabulary:
     """Pieces by id, with a trie over the half-bytes of those that have a score.
@@ -103,7 +119,7 @@ class Vocabulary:
         opens = np.ones(len(data) + 1, bool)
         opens[1:-1] = ~self._joined.ravel().take(data[:-1].astype(np.int64) << 8 | data[1:])
         opens[bounds] = True
-        cuts = _cut_long_runs(data, np.flatnonzero(opens))
+        cuts = np.flatnonzero(opens)
         units, codes = arrays.distinct(arrays.cut(data, cuts))
         unit_data, unit_bounds = arrays.flatten(units)
         starts = np.split(unit_bounds[codes], np.searchsorted(cuts, bounds[1:-1]))
@@ -151,13 +167,15 @@ class Vocabulary:
             target[edges] = np.where(left[nodes] > lengths, nodes + lengths, UNIT_END)
 
         log_prob, onward = alpha * self.scores.take(piece), np.zeros(len(data) + 1)
-        levels = arrays.run_bounds(left[order]).tolist()
+        near = np.count_nonzero(left <= _VECTOR_STEPS)
+        levels = arrays.run_bounds(left[order[:near]]).tolist()
         for start, stop in zip(levels, levels[1:]):
             nodes, edges = order[start:stop], slice(edge_bounds[start], edge_bounds[stop])
             weights = log_prob[edges] + onward[target[edges]]
-            totals = np.logaddexp.reduceat(weights, edge_bounds[start:stop] - edges.start)
-            onward[nodes] = totals
-            log_prob[edges] = weights - np.repeat(totals, degree[nodes])
+            onward[nodes] = np.logaddexp.reduceat(weights, edge_bounds[start:stop] - edges.start)
+        _sum_singly(*map(memoryview, (order[near:], edge_bounds[near:], log_prob, target, onward)))
+        log_prob += onward[target]
+        log_prob -= np.repeat(onward[order], degree[order])
 
         upto, edges, lasts = np.exp(log_prob), first_edge, last_edge
         while len(edges):
@@ -168,15 +186,14 @@ class Vocabulary:
         return Lattice(first_edge, last_edge, piece, target, log_prob, upto)
 
 
-def _cut_long_runs(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Add cuts between characters, since a unit takes one vector step for each of its bytes."""
-    long_runs = np.flatnonzero(np.diff(cuts) > _UNIT_BYTES)
-    if not len(long_runs):
-        return cuts
-    added = np.concatenate([np.arange(*cuts[run : run + 2], _UNIT_BYTES) for run in long_runs])
-    while (within_char := data[added] >> 6 == 0b10).any():
-        added -= within_char
-    return np.union1d(cuts, added)
+def _sum_singly(
+    nodes: memoryview, bounds: memoryview, score: memoryview, target: memoryview, onward: memoryview
+) -> None:
+    """Fill in `onward` for each of `nodes` in turn, from its edges between `bounds`."""
+    for node, start, stop in zip(nodes, bounds, bounds[1:]):
+        weights = [score[edge] + onward[target[edge]] for edge in range(start, stop)]
+        top = max(weights)
+        onward[node] = top + math.log(sum([math.exp(weight - top) for weight in weights]))
 
 
 class PieceModel:

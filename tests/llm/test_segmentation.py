@@ -3,12 +3,13 @@ from collections import Counter
 from itertools import permutations
 from statistics import fmean
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from meterlake.llm import queries
+from meterlake.llm import piece_lattice, queries
 from meterlake.llm.files import vocabulary_file
 from meterlake.llm.gumbel_search import search_all
 from meterlake.llm.piece_lattice import Vocabulary
@@ -38,7 +39,13 @@ def spelled(sample) -> tuple[str, ...]:
     return tuple(SPELLINGS[piece] for piece in sample.ids)
 
 
-def test_enough_samples_list_every_segmentation_once_with_its_probability():
+@pytest.fixture(params=["together", "singly"])
+def either_pace(request, monkeypatch) -> None:
+    if request.param == "singly":
+        monkeypatch.setattr(piece_lattice, "_VECTOR_STEPS", 1)
+
+
+def test_enough_samples_list_every_segmentation_once_with_its_probability(either_pace):
     expected = all_segmentations("ababa é éab")
     for search in searches("ababa é éab", samples=500, trials=5):
         assert len(search.samples) == len(expected)
@@ -49,7 +56,7 @@ def test_enough_samples_list_every_segmentation_once_with_its_probability():
         assert {search.log_inclusion(sample) for sample in search.samples} == {0.0}
 
 
-def test_pairs_come_as_often_as_drawing_without_replacement_gives_them():
+def test_pairs_come_as_often_as_drawing_without_replacement_gives_them(either_pace):
     chances, trials = all_segmentations("aba é"), 20_000
     seen = Counter(tuple(map(spelled, search.samples)) for search in searches("aba é", 2, trials))
     for first, second in permutations(chances, 2):
@@ -58,6 +65,21 @@ def test_pairs_come_as_often_as_drawing_without_replacement_gives_them():
     assert not seen
 
 
+def test_an_unbroken_run_is_drawn_from_all_its_segmentations():
+    text = "ab" * 5_000
+    log_totals = np.zeros(len(text) + 1)
+    for at in reversed(range(len(text))):
+        fitting = [piece for piece in PIECES if text.startswith(piece, at)]
+        log_totals[at] = np.logaddexp.reduce([PIECES[p] + log_totals[at + len(p)] for p in fitting])
+    samples = [sample for search in searches(text, 2, 30) for sample in search.samples]
+    for sample in samples:
+        score = sum(map(PIECES.get, spelled(sample)))
+        assert "".join(spelled(sample)) == text
+        assert sample.log_prob == pytest.approx(score - log_totals[0], abs=1e-6)
+    ends = (set(np.cumsum([len(piece) for piece in spelled(sample)])) for sample in samples)
+    assert set.intersection(*ends) == {len(text)}
+
+
 def test_inclusion_scores_give_unbiased_estimates():
     truth = sum(len(path) * chance for path, chance in all_segmentations("ababa é").items())
     estimates = [

@@ -14,6 +14,7 @@ the table of sources, one row each, is ever handled by one task. Every draw is a
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from meterlake.operators.running import running_sum
 from meterlake.session import materialize
 
 # A prime, so stepping by it visits each of any smaller number of blocks once.
-_BLOCK_STRIDE = 2_654_435_761
+_BLOCK_STRIDE = 618_033_988_749_894_923
 _STRETCH_ROWS = 512
 _MAX_STRETCHES = 1 << 20
 _LEVELS_PER_TASK = 8
@@ -110,8 +111,6 @@ def plan_mix(
     )
     sources = materialize(_targets(sized, weight, settings))
     blocks = sources.agg(F.sum("quota")).first()[0] or 0
-    if blocks >= _BLOCK_STRIDE:
-        raise ValueError(f"{blocks} blocks are too many; raise block_words")
     shards = max(settings.min_shards, -(-blocks * settings.block_words // settings.shard_words))
     documents = materialize(_line_up(sized, sources, settings.seed))
     dealt = _deal_blocks(split_quotas(sources, shards, settings.seed), sources, settings.seed)
@@ -251,29 +250,34 @@ def _children(seed: int) -> Column:
         both = F.array(node(shard, half, left), node(shard + half, width - half, right))
         return F.filter(both, lambda child: F.size(child["shares"]) > 0)
 
-    return let(multivariate_hypergeometric(counts, total, div(total * half, width), salt), halves)
-
-
-def multivariate_hypergeometric(
-    counts: Column, total: Column, draws: Column, salt: Column
-) -> Column:
-    """How many of each kind are among `draws` items taken without replacement from `total`."""
-
-    def draw_kind(urn: Column, count: Column) -> Column:
-        own_salt = F.xxhash64(salt, F.size(urn["drawn"]))
-        return let(
-            _hypergeometric(urn["total"], count, urn["draws"], own_salt),
-            lambda hits: named_struct(
-                {
-                    "total": urn["total"] - count,
-                    "draws": urn["draws"] - hits,
-                    "drawn": F.concat(urn["drawn"], F.array(hits)),
-                }
-            ),
-        )
+    return let(multivariate_hypergeometric(counts, div(total * half, width), salt), halves)
+
+
+def multivariate_hypergeometric(counts: Column, draws: Column, salt: Column) -> Column:
+    """How many of each kind are among `draws` items taken without replacement from all `counts`.
+
+    Kinds are summed in pairs until one sum is left, and the draws are split back down those levels.
+    That takes about one draw for each kind, and copies no array more than once a level.
+    """
+
+    def pair(level: Column, at: Column) -> tuple[Column, Column]:
+        return tuple(F.coalesce(F.get(level, 2 * at + side), F.lit(0)) for side in (0, 1))
 
-    full = named_struct({"total": total, "draws": draws, "drawn": F.array().cast("array<long>")})
-    return F.aggregate(counts, full, draw_kind, lambda urn: urn["drawn"])
+    def add_level(levels: Column, _: Column) -> Column:
+        pairs = F.sequence(F.lit(0), div(F.size(levels[0]) - 1, 2).cast("int"))
+        return F.concat(F.array(F.transform(pairs, lambda at: add(*pair(levels[0], at)))), levels)
+
+    def split(drawn: Column, level: Column) -> Column:
+        def halves(count: Column, at: Column) -> Column:
+            left, right = pair(level, at)
+            hits = _hypergeometric(left + right, left, count, F.xxhash64(salt, F.size(level), at))
+            return let(hits, lambda of_left: F.array(of_left, count - of_left))
+
+        return F.slice(F.flatten(F.transform(drawn, halves)), 1, F.size(level))
+
+    heights = F.sequence(F.lit(1), F.length(F.bin(F.size(counts))))
+    levels = F.aggregate(heights, F.array(counts.cast("array<long>")), add_level)
+    return F.aggregate(levels, F.array(draws.cast("long")), split)
 
 
 def _hypergeometric(total: Column, marked: Column, draws: Column, salt: Column) -> Column:
@@ -299,11 +303,15 @@ def _hypergeometric(total: Column, marked: Column, draws: Column, salt: Column)
     return F.aggregate(F.sequence(fewest, most), start, consider, lambda end: end["best"]["hits"])
 
 
+def permuted_block(slot: Column, quota: Column, salt: Column) -> Column:
+    """The block that fills a `slot`, by an affine permutation of the numbers below `quota`."""
+    return F.pmod(slot.cast("decimal(19, 0)") * _BLOCK_STRIDE + salt, quota).cast("long")
+
+
 def _deal_blocks(shares: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """(source_no, block, shard): slots map to blocks by an affine permutation of each source."""
+    """(source_no, block, shard): each shard gets the blocks that fill its slots of each source."""
     slots = F.sequence("first", F.col("first") + F.col("blocks") - 1)
-    shift = F.pmod(F.xxhash64("source_no", F.lit(seed)), "quota")
-    block = F.pmod(F.col("slot") * _BLOCK_STRIDE + shift, "quota")
+    block = permuted_block(F.col("slot"), F.col("quota"), F.xxhash64("source_no", F.lit(seed)))
     return (
         shares.join(sources.select("source_no", "quota"), "source_no")
         .withColumn("slot", F.explode(slots))

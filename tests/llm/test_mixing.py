@@ -11,6 +11,7 @@ from meterlake.llm.mixing import (
     mix_sources,
     multivariate_hypergeometric,
     named_weights,
+    permuted_block,
     plan_mix,
     split_quotas,
     words_taken,
@@ -52,9 +53,10 @@ def test_the_sample_corpus_meets_its_targets(spark, corpus_dir, corpus):
     assert all(abs(taken[name] - targets[name]) <= longest[name] / 2 for name in sizes)
 
 
-def test_draws_follow_the_multivariate_hypergeometric_law(spark):
-    counts, trials = [3, 0, 2, 4], 20_000
-    urn = (F.lit(counts).cast("array<long>"), F.lit(9).cast("long"), F.lit(4).cast("long"))
+@pytest.mark.parametrize("counts", [[3, 0, 2, 4], [3, 2, 4], [0, 3, 0, 2, 4]])
+def test_draws_follow_the_multivariate_hypergeometric_law(spark, counts):
+    trials = 20_000
+    urn = (F.lit(counts), F.lit(4))
     drawn = spark.range(trials).select(multivariate_hypergeometric(*urn, F.col("id")))
     seen = Counter(tuple(row[0]) for row in drawn.collect())
     assert len(seen) == 11
@@ -76,6 +78,20 @@ def test_the_tree_deals_every_slot_once_and_evenly(spark, shards):
     assert sorted(loads) == list(range(shards)) and max(loads.values()) - min(loads.values()) <= 1
 
 
+def test_the_tree_deals_the_quotas_of_very_many_sources(spark):
+    sources = spark.range(100_000).selectExpr("int(id) AS source_no", "id % 3 + 1 AS quota")
+    dealt = split_quotas(sources, 4, seed=1).groupBy("source_no").agg(F.sum("blocks"))
+    assert bag(dealt) == bag(sources)
+
+
+def test_blocks_are_permuted_at_any_quota(spark):
+    slots = spark.range(1024).withColumn("quota", F.explode(F.lit([1, 2, 999, 1024, 10**13])))
+    block = permuted_block(F.col("quota") - F.col("id") - 1, F.col("quota"), F.xxhash64("quota"))
+    drawn = slots.where("id < quota").groupBy("quota").agg(F.collect_set(block))
+    for quota, blocks in drawn.collect():
+        assert len(blocks) == min(quota, 1024) and 0 <= min(blocks) <= max(blocks) < quota
+
+
 def test_shards_hold_the_planned_rows_in_any_partitioning(spark):
     docs = frame(spark, [(n, "aab"[n % 3], prose(n, 5 + n % 20)) for n in range(1500)], SCHEMA)
     weights = named_weights({"a": 1, "b": 1})

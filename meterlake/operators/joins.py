@@ -11,14 +11,23 @@ from meterlake.session import materialize
 _MAX_BROADCAST_KEYS = 3_000_000
 
 
-def stored_keys(keys: DataFrame) -> DataFrame:
-    """Store a list of numeric keys, to filter a table whose rows are too large to shuffle lightly.
+class KeyList:
+    """Stored `rows` of numeric keys, to filter a table whose rows are too large to shuffle lightly.
 
     The list is broadcast if its count allows it. A longer one is joined by a shuffle.
     """
-    counted = Observation()
-    stored = materialize(keys.observe(counted, F.count("*").alias("keys")))
-    return F.broadcast(stored) if counted.get["keys"] <= _MAX_BROADCAST_KEYS else stored
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+        counted = Observation()
+        self.rows = materialize(rows.observe(counted, F.count("*").alias("keys")))
+        keys = self.rows.select(*key)
+        self._keys = F.broadcast(keys) if counted.get["keys"] <= _MAX_BROADCAST_KEYS else keys
+
+    def listed(self, df: DataFrame) -> DataFrame:
+        return df.join(self._keys, self._keys.columns, "semi")
+
+    def unlisted(self, df: DataFrame) -> DataFrame:
+        return df.join(self._keys, self._keys.columns, "anti")
 
 
 def join_null_safe(

@@ -3,22 +3,22 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake.errors import DataQualityError
 from meterlake.feeds import REPORTING_WINDOW, Feed, TripWindow
-from meterlake.functions.structs import array_literal
+from meterlake.operators.joins import KeyList
 from meterlake.plans.staging import append_once
-from meterlake.session import BULKY_READS, session_settings
+from meterlake.session import BULKY_READS, literal_rows, session_settings
 from meterlake.sources import pages
 from meterlake.sources.lake import Lake, Table
 from meterlake.tables import LOAD_ID, PAGE_OFFSET, core_table
 
 log = logging.getLogger(__name__)
 
-# Unusable answers are noted by bucket, so that the note stays small however many there are.
-_BUCKETS = 1 << 16
+# A load notes the keys of this many unusable pages as it goes. More take a second pass to find.
+_NOTED_PAGES = 100_000
 
 
 @dataclass(frozen=True)
@@ -78,15 +78,19 @@ def load_core(
     with session_settings(fetches.sparkSession, BULKY_READS):
         if strict:
             _require_faultless(fetches, feed)
-        answers, trips = Observation(), Observation()
-        answered = pages.answered_offsets(fetches, trips=pages.typed_trips(feed)).observe(
+        answers, trips, irregular = Observation(), Observation(), pages.irregular_offsets(fetches)
+        unusable = F.when(~F.col("usable"), F.concat_ws(" ", *pages.PAGE_KEY))
+        noted = F.call_function("approx_top_k", unusable, F.lit(_NOTED_PAGES), F.lit(_NOTED_PAGES))
+        answered = pages.answered_offsets(fetches, irregular, trips=pages.typed_trips(feed))
+        answered = answered.observe(
             answers,
             F.count_if("usable").alias("pages"),
-            F.collect_set(F.when(~F.col("usable"), _bucket())).alias("unusable"),
+            F.count(unusable).alias("unusable"),
+            noted["item"].alias("noted"),
         )
         rows = pages.trips_in_window(answered, feed, window).select(*table.columns)
         write(table, rows.observe(trips, F.count("*").alias("rows")))
-        missing, gaps = _missing_pages(fetches, answers.get["unusable"]), Observation()
+        missing, gaps = _missing_pages(fetches, irregular, answers.get), Observation()
         write(missing_pages_table(feed), missing.observe(gaps, F.count("*").alias("pages")))
     report = LoadReport(trips.get["rows"], answers.get["pages"], gaps.get["pages"])
     level = logging.WARNING if report.missing_pages else logging.INFO
@@ -94,19 +98,16 @@ def load_core(
     return report
 
 
-def _bucket() -> Column:
-    return F.pmod(F.hash(*pages.PAGE_KEY), F.lit(_BUCKETS))
-
-
-def _missing_pages(fetches: DataFrame, doubtful_buckets: list[int]) -> DataFrame:
-    """The requested pages that never came. Only answers in the given buckets are decoded again."""
-    verdicts = fetches.select(*pages.PAGE_KEY, (F.col("http_status") == 200).alias("usable"))
-    if doubtful_buckets:
-        doubtful = F.array_contains(array_literal(doubtful_buckets, "array<int>"), _bucket())
-        body = F.when(doubtful, F.col("body")).otherwise("[]")
-        verdicts = pages.summarize(fetches.withColumn("body", body))
-    came = verdicts.groupBy(*pages.PAGE_KEY).agg(F.count_if("usable").alias("usable"))
-    return came.where("usable = 0").drop("usable")
+def _missing_pages(fetches: DataFrame, irregular: KeyList, seen: dict) -> DataFrame:
+    """All requested pages that got no answer with a status of 200, or only unusable ones."""
+    noted = [tuple(map(int, key.split())) for key in seen["noted"] if key]
+    if len(noted) == seen["unusable"]:
+        schema = "load_id BIGINT, page_offset BIGINT"
+        unusable = literal_rows(fetches.sparkSession, noted, schema).coalesce(1)
+    else:
+        unusable = pages.answered_offsets(fetches, irregular).where("NOT usable")
+    unanswered = irregular.rows.where("answers = 0")
+    return unanswered.select(*pages.PAGE_KEY).union(unusable.select(*pages.PAGE_KEY))
 
 
 def _require_faultless(fetches: DataFrame, feed: Feed) -> None:

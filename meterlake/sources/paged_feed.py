@@ -11,7 +11,7 @@ from meterlake.errors import ColumnMismatchError
 from meterlake.feeds import Feed, TripWindow
 from meterlake.functions.structs import named_struct
 from meterlake.functions.trips import is_true
-from meterlake.operators.joins import stored_keys
+from meterlake.operators.joins import KeyList
 from meterlake.session import materialize
 from meterlake.sources.pages import PAGE_KEY, decode, page_index, pages, record_count, typed_fields
 
@@ -79,10 +79,10 @@ def read_feed(
     loads = follow_loads(fetches, came)
     reached = came.join(loads, "load_id").where(page_index() < F.col("pages_reached"))
     fetch = ["fetch_id", *PAGE_KEY]
-    passed_over = stored_keys(fetches.select(*fetch).join(reached, fetch, "anti"))
+    passed_over = KeyList(fetches.select(*fetch).join(reached, fetch, "anti"), fetch)
     trips = F.posexplode(F.transform("records", needed_fields))
     records = (
-        decode(fetches.join(passed_over, fetch, "anti"))
+        decode(passed_over.unlisted(fetches))
         .select("load_id", (page_index() + 1).alias("page_number"), trips)
         .select("load_id", "page_number", (F.col("pos") + 1).alias("record_no"), "col.*")
         .where(window.holds(feed.pickup, feed.dropoff))

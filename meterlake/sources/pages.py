@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterlake.feeds import DROPOFF, PICKUP, Feed, TripWindow
 from meterlake.functions.parsing import is_malformed, page_number, page_time
 from meterlake.functions.structs import named_struct
-from meterlake.operators.joins import stored_keys
+from meterlake.operators.joins import KeyList
 
 FETCH_SCHEMA = (
     "fetch_id BIGINT, load_id BIGINT, page_offset BIGINT, page_limit INT, "
@@ -74,25 +74,28 @@ def pages(fetches: DataFrame, **summaries: Column) -> DataFrame:
     return best_fetches(summarize(fetches, **summaries)).where("usable").drop("usable")
 
 
-def answered_offsets(fetches: DataFrame, **summaries: Column) -> DataFrame:
+def irregular_offsets(fetches: DataFrame) -> KeyList:
+    """The offsets whose number of `answers` with a status of 200 is not one. No body is read."""
+    answers = F.count_if(F.col("http_status") == 200).alias("answers")
+    return KeyList(fetches.groupBy(*PAGE_KEY).agg(answers).where("answers != 1"), PAGE_KEY)
+
+
+def answered_offsets(fetches: DataFrame, irregular: KeyList, **summaries: Column) -> DataFrame:
     """What `best_fetches` gives for the offsets with a status of 200, for large `summaries`.
 
-    The key columns alone show which offsets were answered twice. Only those are shuffled, and all
-    others go on in the task that scanned them.
+    Only the `irregular` offsets are shuffled. All others go on in the task that scanned them.
     """
     answers = fetches.where(F.col("http_status") == 200)
-    contested = stored_keys(answers.groupBy(*PAGE_KEY).count().where("count > 1").drop("count"))
-    sole, rivals = (
-        summarize(answers.join(contested, list(PAGE_KEY), how), **summaries)
-        for how in ("anti", "semi")
-    )
+    sole = summarize(irregular.unlisted(answers), **summaries)
+    rivals = summarize(irregular.listed(answers), **summaries)
     # Filters stop at a generator. Through a plain projection they would decode the body again.
     return sole.select(F.inline(F.array(F.struct("*")))).unionByName(best_fetches(rivals))
 
 
 def whole_pages(fetches: DataFrame, **summaries: Column) -> DataFrame:
     """One row per page, with `summaries` that are about as large as its `records`."""
-    return answered_offsets(fetches, **summaries).where("usable").drop("usable")
+    answered = answered_offsets(fetches, irregular_offsets(fetches), **summaries)
+    return answered.where("usable").drop("usable")
 
 
 def page_index() -> Column:

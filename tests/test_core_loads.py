@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake.audits.loads import completeness
 from meterlake.audits.pages import UNUSABLE_FETCHES, quarantine_values
@@ -67,6 +68,29 @@ def test_missing_pages_are_reported(spark, lake):
     assert lake.read(missing_pages_table(YELLOW)).collect() == [(1, 4)]
 
 
+@pytest.mark.parametrize("noted_pages", [2, 100])
+def test_all_missing_pages_are_reported_however_many(spark, lake, monkeypatch, noted_pages):
+    monkeypatch.setattr("meterlake.plans.core._NOTED_PAGES", noted_pages)
+    failures = [(4 * n, "{}", 200 if n % 4 else 500) for n in [*range(40), 1, 2, 4]]
+    report = load_core(lake, YELLOW, fetch_log(spark, [*failures, (0, page("a")), (4, page("b"))]))
+    assert report == LoadReport(rows_loaded=2, pages=2, missing_pages=38)
+    missing = lake.read(missing_pages_table(YELLOW)).collect()
+    assert sorted(missing) == [(1, 4 * n) for n in range(2, 40)]
+
+
+def test_an_unusable_body_is_not_read_again_to_report_it(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(body):
+        reads.add(1)
+        return body
+
+    fetches = fetch_log(spark, [(0, page(*"abcd")), (4, "{}")]).withColumn("body", counted("body"))
+    assert load_core(lake, YELLOW, fetches).missing_pages == 1
+    assert reads.value == 2
+
+
 @pytest.mark.parametrize("fault", [(4, "[]", 503), (4, [{"total_amount": "NaN"}])])
 def test_a_strict_load_fails_before_writing(spark, lake, fault):
     load_core(lake, YELLOW, paged(spark, [trip()]))

@@ -1,7 +1,8 @@
 """The trip feeds, and the window in which trips are extracted from them."""
 
+from calendar import monthrange
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import Column
 
@@ -56,6 +57,13 @@ class TripWindow:
         starts_inside = as_column(pickup) >= wall_clock(self.start)
         return starts_inside & (as_column(dropoff) <= wall_clock(self.end))
 
+    def touches_month_of(self, moment: Column | str) -> Column:
+        """Whether the window reaches into a time's month, in a form that reaches the scan."""
+        last_day = self.end.replace(day=monthrange(self.end.year, self.end.month)[1])
+        first = datetime.combine(self.start.replace(day=1), time.min)
+        last = datetime.combine(last_day, time.max)
+        return as_column(moment).between(wall_clock(first), wall_clock(last))
+
 
 # The period that the business reports on, and so the default of every job that takes a window.
 REPORTING_WINDOW = TripWindow(datetime(2023, 1, 1), datetime(2023, 5, 31, 23, 59, 59))

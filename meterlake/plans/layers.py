@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.feeds import FEEDS, REPORTING_WINDOW, Feed, TripWindow
+from meterlake.feeds import FEEDS, PICKUP, REPORTING_WINDOW, Feed, TripWindow
 from meterlake.operators.cleansing import cleanse
 from meterlake.operators.conform import union_all
 from meterlake.plans.changes import current_core, finish_changes
@@ -32,15 +32,25 @@ log = logging.getLogger(__name__)
 
 
 def build_silver(
-    lake: Lake, feeds: Iterable[Feed] = FEEDS, core_of: Callable[[Feed], Table] = core_table
+    lake: Lake,
+    feeds: Iterable[Feed] = FEEDS,
+    core_of: Callable[[Feed], Table] = core_table,
+    busy: TripWindow = REPORTING_WINDOW,
 ) -> DataFrame:
     """Replace silver with the clean trips of core, reloads and arrivals included, and return it.
 
     `core_of` picks the extracted table, for lakes that load it window by window or page by page.
+    `busy` says in which months most trips lie. A monthly layout writes these without a shuffle,
+    where a daily one would get too many files. Silver's rows are the same for any choice.
     """
     finish_changes(lake)
     silver = silver_table(lake)
-    lake.replace(silver, cleanse(current_core(lake, feeds, core_of)).select(*silver.columns))
+    trips = cleanse(current_core(lake, feeds, core_of)).select(*silver.columns)
+    if lake.daily_silver:
+        lake.replace(silver, trips)
+    else:
+        in_busy_month = busy.touches_month_of(PICKUP)
+        lake.replace(silver, trips.where(~in_busy_month), bulk=trips.where(in_busy_month))
     return lake.read(silver)
 
 
@@ -87,7 +97,7 @@ def build_layers(
         feed: partial(load_core, lake, feed, df, window, strict=strict, replace=True)
         for feed, df in fetches.items()
     }
-    return _build(lake, loads, build_id or uuid.uuid4().hex)
+    return _build(lake, loads, window, build_id or uuid.uuid4().hex)
 
 
 def build_from_apis(
@@ -106,7 +116,7 @@ def build_from_apis(
         api.feed: partial(extract_feed, lake, api, load_id, window, replace=True, **extraction)
         for api in endpoints
     }
-    return _build(lake, loads, f"load {load_id}")
+    return _build(lake, loads, window, f"load {load_id}")
 
 
 def _refresh_gold(lake: Lake) -> None:
@@ -118,9 +128,11 @@ def _refresh_gold(lake: Lake) -> None:
         build_revenue_rollup(lake, lake.read(silver_table(lake)))
 
 
-def _build(lake: Lake, loads: Mapping[Feed, Callable[[], object]], build_id: str) -> DataFrame:
+def _build(
+    lake: Lake, loads: Mapping[Feed, Callable[[], object]], window: TripWindow, build_id: str
+) -> DataFrame:
     tasks = {f"core_{feed.name}": load for feed, load in loads.items()}
-    tasks["silver"] = partial(build_silver, lake)
+    tasks["silver"] = partial(build_silver, lake, busy=window)
     tasks["gold"] = partial(_refresh_gold, lake)
 
     journal = _build_journal(lake, build_id)

@@ -26,6 +26,12 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 # Hadoop commits all task output that it finds under this id, which is 0 unless set. With an id of
 # its own, an append cannot pick up what a killed application left behind.
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
+# A task keeps the bulk's few files open instead of sorting its rows. The many small partitions
+# beside it stay spread over tasks, since their time goes into creating files.
+_BESIDE_BULK = {
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 _DESCRIPTION = (
     "type STRING, location STRING, comment STRING, "
     "columns ARRAY<STRUCT<name: STRING, type: STRUCT<name: STRING>, comment: STRING>>"
@@ -200,9 +206,13 @@ class Lake:
         """Add the rows of `df`. Missing or extra columns are refused before anything is written."""
         self._insert(table, df, overwrite=None)
 
-    def replace(self, table: Table, df: DataFrame) -> None:
-        """Replace all rows of `table`."""
-        self._insert(table, df, overwrite="static")
+    def replace(self, table: Table, df: DataFrame, bulk: DataFrame | None = None) -> None:
+        """Replace all rows of `table` with those of `df` and of `bulk`.
+
+        `bulk` is for the few partitions that hold most rows. It is written by the tasks that scan
+        it, while the rows of `df` are first brought together by partition.
+        """
+        self._insert(table, df, overwrite="static", bulk=bulk)
 
     def replace_partitions(self, table: Table, df: DataFrame) -> None:
         """Replace the partitions for which `df` has rows, and keep all others."""
@@ -292,19 +302,26 @@ class Lake:
         finally:
             self.spark.sql(f"{relocate} {sql_string(layer)}")
 
-    def _laid_out(self, table: Table, df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-        """The rows as `table` stores them, and the settings under which to write them."""
+    def _as_stored(self, table: Table, df: DataFrame) -> DataFrame:
         require_columns(df, table.columns, self.name(table), exact=True)
         stored = self.spark.table(self.declare(table))
         require_columns(stored, [c.name for c in table.fields], self.name(table), exact=True)
-        rows = with_layout(table, df).select(*stored.columns)
+        return with_layout(table, df).select(*stored.columns)
+
+    def _laid_out(self, table: Table, df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """The rows as `table` stores them, and the settings under which to write them."""
+        rows = self._as_stored(table, df)
         if not table.partition_by:
             return rows, table.settings
         # Rebalancing gives a small partition one file and splits a large one among many tasks.
         return rows.hint("rebalance", *table.partition_by), table.settings | busy_cores(rows)
 
-    def _insert(self, table: Table, df: DataFrame, overwrite: str | None) -> None:
+    def _insert(
+        self, table: Table, df: DataFrame, overwrite: str | None, bulk: DataFrame | None = None
+    ) -> None:
         rows, settings = self._laid_out(table, df)
+        if bulk is not None:
+            rows, settings = self._as_stored(table, bulk).union(rows), settings | _BESIDE_BULK
         mode = {_OVERWRITE_MODE: overwrite or "static", _ATTEMPT_ID: str(secrets.randbits(31))}
         with session_settings(df.sparkSession, settings | mode):
             rows.write.insertInto(self.name(table), overwrite=bool(overwrite))

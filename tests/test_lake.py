@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.errors import ColumnMismatchError, LakeConflictError, ReconciliationError
-from meterlake.feeds import GREEN, YELLOW
+from meterlake.feeds import GREEN, YELLOW, TripWindow
 from meterlake.functions.clock import wall_clock
 from meterlake.operators.cleansing import cleanse
 from meterlake.plans import compaction
@@ -78,6 +78,19 @@ def test_a_month_that_holds_most_trips_is_written_by_several_tasks(spark, lake):
     assert sum("=2023-05" in file for file in files) > 1
 
 
+def test_busy_months_are_written_where_they_are_scanned_and_stray_ones_gathered(spark, lake):
+    last_moment = "T23:59:59.999999"
+    pickups = [f"2024-01-31{last_moment}", "2024-02-01", f"2024-02-29{last_moment}", "2024-03-01"]
+    trips = [trip(pickup) for pickup in pickups]
+    for _ in range(3):
+        lake.append(CORE, core_frame(spark, trips).coalesce(1))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        silver = build_silver(lake, busy=TripWindow(at("2024-02-10"), at("2024-02-11")))
+    assert bag(silver) == bag(cleanse(audit_frame(spark, trips * 3)).select(*silver.columns))
+    files = silver.inputFiles()
+    assert [sum(f"=2024-0{month}" in file for file in files) for month in (1, 2, 3)] == [1, 3, 1]
+
+
 @pytest.mark.parametrize("daily_silver", [False, True])
 def test_a_new_application_finds_the_tables_and_their_layout_again(spark, reopen, daily_silver):
     first, second = reopen(daily_silver=daily_silver), reopen()

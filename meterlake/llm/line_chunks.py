@@ -2,8 +2,11 @@
 
 A rolling hash runs over the hashes of a text's lines, and the text is cut after each line where
 that hash is a local minimum. Cuts depend only on the lines around them, so a passage is cut alike
-wherever it stands. Chunks are counted by hash, and only those whose hash repeats are compared by
-their bytes. Every count is combined before its shuffle, and Spark splits the joins on hot chunks.
+wherever it stands. In a run of one line the hashes tie and have no minimum, so it is cut at both
+ends and at even steps from its start.
+
+Chunks are counted by hash, and only those whose hash repeats are compared by their bytes. Every
+count is combined before its shuffle, and Spark splits the joins on hot chunks.
 """
 
 from dataclasses import dataclass
@@ -21,7 +24,8 @@ class Chunking:
     """The rolling hash covers `window` lines, and a cut must be the least within `radius` lines.
 
     Chunks then have 2 * radius + 1 lines on average, and more than `radius` unless their text is
-    shorter. Only a chunk in which `min_lines` lines hold a word can be removed.
+    shorter. Only a chunk in which `min_lines` lines hold a word can be removed. A run of one line
+    is cut into the shortest chunks that meet both bounds, and its last takes the lines left over.
     """
 
     window: int = 2
@@ -44,7 +48,8 @@ class Chunking:
 
         def chunked(lines: Column) -> Column:
             rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolling)
-            return let(let(rolling, self._cuts), lambda cuts: between(lines, cuts))
+            cuts = let(self._runs(lines), lambda runs: self._cuts(lines, rolling, runs))
+            return let(cuts, lambda cuts: between(lines, cuts))
 
         return F.when(text.isNotNull(), let(F.split(text, "\n"), chunked))
 
@@ -61,15 +66,50 @@ class Chunking:
 
         return F.transform(hashes, window_hash)
 
-    def _cuts(self, rolling: Column) -> Column:
-        """The lines after which a text is cut."""
+    @property
+    def _run_step(self) -> int:
+        return max(self.min_lines, self.radius + 1)
+
+    def _runs(self, lines: Column) -> Column:
+        """The `first` and `last` line of each run of one line that ties and can fill a chunk."""
+        least = max(self._run_step, self.window + 1)
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+
+        def edges(side: int) -> Column:
+            return F.filter(numbers, lambda at: ~lines[at].eqNullSafe(F.get(lines, at + side)))
+
+        runs = F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))
+        return F.filter(runs, lambda run: run["last"] - run["first"] + 1 >= least)
+
+    def _cuts(self, lines: Column, rolling: Column, runs: Column) -> Column:
+        """The lines after which a text is cut. A run's cuts win over the minima beside it."""
+
+        def steps(run: Column) -> Column:
+            even = F.sequence(run["first"] - 1, run["last"] - self._run_step, F.lit(self._run_step))
+            return F.concat(even, F.array(run["last"]))
+
+        def reach(run: Column) -> Column:
+            return F.sequence(run["first"] - 1 - self.radius, run["last"] + self.radius)
+
+        def spaced(cuts: Column) -> Column:
+            def has_room(at: Column, number: Column) -> Column:
+                before = F.coalesce(F.get(cuts, number - 1), F.lit(-1))
+                return (at - before > self.radius) & (at < F.size(lines) - self.radius - 1)
+
+            return F.filter(cuts, has_room)
+
+        minima = F.array_except(let(rolling, self._minima), F.flatten(F.transform(runs, reach)))
+        return let(F.sort_array(F.array_union(minima, F.flatten(F.transform(runs, steps)))), spaced)
+
+    def _minima(self, rolling: Column) -> Column:
+        """The lines whose hash is below all others within `radius`."""
 
-        def is_cut(at: Column) -> Column:
+        def is_least(at: Column) -> Column:
             steps = (step for step in range(-self.radius, self.radius + 1) if step)
             lowest = (rolling[at] < F.get(rolling, at + step) for step in steps)
-            return reduce(lambda a, b: a & b, lowest, at < F.size(rolling) - self.radius - 1)
+            return reduce(lambda a, b: a & b, lowest)
 
-        return F.filter(F.sequence(F.lit(0), F.size(rolling) - 1), is_cut)
+        return F.filter(F.sequence(F.lit(0), F.size(rolling) - 1), is_least)
 
 
 def remove_repeated_chunks(

@@ -61,6 +61,19 @@ def test_a_passage_goes_wherever_it_is_shifted_to_and_nothing_else_does(spark):
         assert lost <= set(PASSAGE) and len(lost) == found[number]["n_removed_lines"] >= 20
 
 
+@pytest.mark.parametrize(
+    "chunking, step",
+    [(Chunking(), 2), (Chunking(1), 2), (Chunking(3, radius=2), 3), (Chunking(min_lines=4), 4)],
+)
+def test_a_run_of_one_line_shrinks_to_its_first_chunk_and_goes_elsewhere(spark, chunking, step):
+    def around(seed: str, copies: int) -> str:
+        return "\n".join([*lines((seed, 0), len(seed)), *["same"] * copies, *lines((seed, 1), 4)])
+
+    docs = numbered(spark, [around("first", 180), around("second", 48)])
+    found = texts_of(remove_repeated_chunks(docs, chunking))
+    assert found == {0: around("first", step), 1: around("second", 0)}
+
+
 def test_bytes_decide_when_all_hashes_collide(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_chunk_hash", lambda chunk: F.length(chunk) * 0)
     docs = numbered(spark, shifted_copies())

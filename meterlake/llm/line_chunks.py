@@ -5,10 +5,14 @@ that hash is a local minimum. Cuts depend only on the lines around them, so a pa
 wherever it stands. In a run of one line the hashes tie and have no minimum, so it is cut at both
 ends and at even steps from its start.
 
-Chunks are counted by hash, and only those whose hash repeats are compared by their bytes. Every
-count is combined before its shuffle, and Spark splits the joins on hot chunks.
+A short passage may hold no whole chunk, and a long one seldom ends at a cut. So the shortest
+removable passage from each line on is compared too, whatever cuts it crosses.
+
+Both kinds of span are counted by hash, and only those whose hash repeats are compared by their
+bytes. Every count is combined before its shuffle, and Spark splits the joins on hot spans.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,7 +28,7 @@ class Chunking:
     """The rolling hash covers `window` lines, and a cut must be the least within `radius` lines.
 
     Chunks then have 2 * radius + 1 lines on average, and more than `radius` unless their text is
-    shorter. Only a chunk in which `min_lines` lines hold a word can be removed. A run of one line
+    shorter. Only a span in which `min_lines` lines hold a word can be removed. A run of one line
     is cut into the shortest chunks that meet both bounds, and its last takes the lines left over.
     """
 
@@ -53,6 +57,27 @@ class Chunking:
 
         return F.when(text.isNotNull(), let(F.split(text, "\n"), chunked))
 
+    def spans(self, chunks: Column) -> Column:
+        """The spans that can be removed, each once: chunks, and passages of `min_lines` lines.
+
+        Lines without a word do not count, but belong to a passage that they lie within.
+        """
+
+        def whole_chunks(owners: Column) -> Column:
+            def span(ends: Column, chunk: Column) -> Column:
+                worded = F.size(F.filter(chunk, lambda line: line.rlike(WORD)))
+                return F.when(worded >= self.min_lines, _span(ends["first"], ends["last"]))
+
+            return F.zip_with(_equal_runs(owners), chunks, span)
+
+        def passages(worded: Column) -> Column:
+            ahead = self.min_lines - 1
+            return F.transform(worded, lambda first, at: _span(first, F.get(worded, at + ahead)))
+
+        worded = F.transform(F.flatten(chunks), lambda line, at: F.when(line.rlike(WORD), at))
+        both = let(_owners(chunks), whole_chunks), let(F.array_compact(worded), passages)
+        return F.array_compact(F.array_union(*both))
+
     def _rolling(self, hashes: Column) -> Column:
         """The cyclic polynomial hash of the window that ends at each line."""
 
@@ -73,13 +98,7 @@ class Chunking:
     def _runs(self, lines: Column) -> Column:
         """The `first` and `last` line of each run of one line that ties and can fill a chunk."""
         least = max(self._run_step, self.window + 1)
-        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-
-        def edges(side: int) -> Column:
-            return F.filter(numbers, lambda at: ~lines[at].eqNullSafe(F.get(lines, at + side)))
-
-        runs = F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))
-        return F.filter(runs, lambda run: run["last"] - run["first"] + 1 >= least)
+        return F.filter(_equal_runs(lines), lambda run: run["last"] - run["first"] + 1 >= least)
 
     def _cuts(self, lines: Column, rolling: Column, runs: Column) -> Column:
         """The lines after which a text is cut. A run's cuts win over the minima beside it."""
@@ -115,57 +134,111 @@ class Chunking:
 def remove_repeated_chunks(
     docs: DataFrame, chunking: Chunking = Chunking(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Take every chunk out of `text` but its first occurrence, and keep all rows.
+    """Take every chunk and passage out of `text` that has occurred before, and keep all rows.
 
     The first occurrence has the least `key`, with null last, and then the earliest place in its
-    text. Different texts under one key are ordered by a hash. Rows that agree in key and text
-    count as one document, and get the same result.
+    text; a copy that overlaps it is no repeat. Different texts under one key are ordered by a
+    hash. Rows that agree in key and text count as one document, and get the same result.
 
-    Adds `removed_chunks`, the numbers from 0 of the chunks that went, and `n_removed_lines`;
+    Adds `removed_chunks`, the numbers from 0 of the chunks that went whole, and `n_removed_lines`;
     columns of these names are replaced. Null and empty texts stay as they are, a text that loses
     all its chunks becomes empty, and texts of any length are handled whole.
     """
     rows = docs.select(whole_row(), row_key(key, text))
     original = F.col("row")[text]
-    removed = F.col("removed_chunks")
+    removed = F.col("removed_lines")
 
     def without_removed(chunks: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), removed)
-        return F.flatten(F.transform(staying, lambda number: chunks[number]))
+        def staying(per_line: Column) -> Column:
+            return F.transform(F.array_except(_numbers(per_line), removed), lambda at: per_line[at])
+
+        return F.struct(
+            F.array_join(let(F.flatten(chunks), staying), "\n").alias("text"),
+            F.array_except(_numbers(chunks), let(_owners(chunks), staying)).alias("emptied"),
+        )
 
-    lines_left = F.when(removed.isNotNull(), let(chunking.chunks(original), without_removed))
+    cleaned = F.when(removed.isNotNull(), let(chunking.chunks(original), without_removed))
     judged = join_findings(rows, _later_copies(docs, chunking, key, text), "row_key", "left")
-    judged = judged.withColumn("lines_left", lines_left)
-    lost = F.when(removed.isNotNull(), F.size(F.split(original, "\n")) - F.size("lines_left"))
     added = {
-        text: F.coalesce(F.array_join("lines_left", "\n"), original),
-        "removed_chunks": F.coalesce(removed, F.array().cast("array<int>")),
-        "n_removed_lines": lost.otherwise(0).cast("long"),
+        text: F.coalesce("cleaned.text", original),
+        "removed_chunks": F.coalesce("cleaned.emptied", F.array().cast("array<int>")),
+        "n_removed_lines": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
     }
-    return restore_rows(judged, docs.columns, added)
+    return restore_rows(judged.withColumn("cleaned", cleaned), docs.columns, added)
+
+
+def _numbers(items: Column) -> Column:
+    return F.transform(items, lambda _, at: at)
+
+
+def _owners(chunks: Column) -> Column:
+    """The number of each line's chunk."""
+    return F.flatten(F.transform(chunks, lambda chunk, at: F.array_repeat(at, F.size(chunk))))
+
+
+def _equal_runs(items: Column) -> Column:
+    """The `first` and `last` place of each run of equal items."""
+
+    def edges(side: int) -> Column:
+        return F.filter(_numbers(items), lambda at: ~items[at].eqNullSafe(F.get(items, at + side)))
+
+    return F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))
+
+
+def _span(first: Column, last: Column) -> Column:
+    """A start and a distance in one BIGINT, so that sets of spans take linear time.
+
+    Spark hashes a BIGINT by the XOR of its halves, in which two close line numbers would cancel.
+    """
+    return F.shiftleft(first.cast("long"), 32) + (last - first)
+
+
+def _ends(span: Column) -> tuple[Column, Column]:
+    first = F.shiftright(span, 32).cast("int")
+    return first, first + span.bitwiseAND(0xFFFFFFFF).cast("int")
 
 
 def _chunk_hash(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
+def _per_span(spans: Column, value: Callable[[Column], Column]) -> Column:
+    """Each of the `spans` of `text`, with the `value` of its bytes."""
+
+    def described(lines: Column, span: Column) -> Column:
+        own = F.transform(F.sequence(*_ends(span)), lambda at: lines[at])
+        return F.struct(span.alias("span"), value(F.array_join(own, "\n").cast("binary")))
+
+    split = F.split("text", "\n")
+    return F.inline(let(split, lambda lines: F.transform(spans, lambda s: described(lines, s))))
+
+
 def _later_copies(docs: DataFrame, chunking: Chunking, key: str, text: str) -> DataFrame:
-    """The `removed_chunks` of each `row_key` that has any."""
-    place = F.struct(F.col("key").isNull().alias("unkeyed"), "key", "row_key", "number")
-    chunks = (
-        docs.select(named(key).alias("key"), row_key(key, text), named(text).alias("text"))
-        .select("key", "row_key", F.posexplode(chunking.chunks(F.col("text"))))
-        .toDF("key", "row_key", "number", "lines")
-        .where(F.size(F.filter("lines", lambda line: line.rlike(WORD))) >= chunking.min_lines)
-        .select(place.alias("place"), F.array_join("lines", "\n").cast("binary").alias("bytes"))
-        .withColumn("hash", _chunk_hash(F.col("bytes")))
+    """The `removed_lines` of each `row_key` that has any."""
+    texts = docs.select(named(key).alias("key"), row_key(key, text), named(text).alias("text"))
+    spans = let(chunking.chunks(F.col("text")), chunking.spans)
+    hashes = materialize(
+        texts.select("row_key", _per_span(spans, lambda found: _chunk_hash(found).alias("hash")))
+    )
+    repeated = materialize(hashes.groupBy("hash").count().where("count > 1").select("hash"))
+    wanted = materialize(
+        join_findings(hashes, repeated, "hash", "left_semi")
+        .groupBy("row_key")
+        .agg(F.collect_set("span").alias("spans"))
+    )
+    place = F.struct(F.col("key").isNull().alias("unkeyed"), "key", "row_key", "span")
+    suspects = materialize(
+        join_findings(texts, wanted, "row_key")
+        .select("key", "row_key", _per_span(F.col("spans"), lambda found: found.alias("bytes")))
+        .select(place.alias("place"), "bytes", _chunk_hash(F.col("bytes")).alias("hash"))
     )
-    repeated = materialize(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = materialize(join_findings(chunks, repeated, "hash", "left_semi"))
     firsts = materialize(suspects.groupBy("hash", "bytes").agg(F.min("place").alias("first")))
+    start, end = _ends(F.col("place.span"))
+    _, first_end = _ends(F.col("first.span"))
     return materialize(
         suspects.join(firsts.hint("merge"), ["hash", "bytes"])
-        .where(F.col("place") != F.col("first"))
-        .groupBy("place.row_key")
-        .agg(F.sort_array(F.collect_set("place.number")).alias("removed_chunks"))
+        .where((F.col("place.row_key") != F.col("first.row_key")) | (start > first_end))
+        .select("place.row_key", F.explode(F.sequence(start, end)).alias("line"))
+        .groupBy("row_key")
+        .agg(F.collect_set("line").alias("removed_lines"))
     )

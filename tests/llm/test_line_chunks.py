@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,14 +26,19 @@ def chunks_of(docs, chunking=Chunking()) -> dict[int, list[list[str]] | None]:
 
 
 def deduplicated_plainly(docs) -> dict[int, str | None]:
-    seen, texts = set(), {}
+    firsts, texts = {}, {}
     for doc_id, chunks in sorted(chunks_of(docs).items()):
-        kept = []
-        for chunk in map(tuple, chunks or []):
-            if chunk not in seen or sum(bool(words_of(line)) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        texts[doc_id] = chunks and "\n".join(kept)
+        own, spans, gone = [], set(), set()
+        for chunk in chunks or []:
+            if sum(bool(words_of(line)) for line in chunk) >= 2:
+                spans.add((len(own), len(own) + len(chunk) - 1))
+            own += chunk
+        spans.update(pairwise(at for at, line in enumerate(own) if words_of(line)))
+        for start, end in sorted(spans):
+            first_id, first_end = firsts.setdefault(tuple(own[start : end + 1]), (doc_id, end))
+            if first_id != doc_id or start > first_end:
+                gone.update(range(start, end + 1))
+        texts[doc_id] = chunks and "\n".join(line for at, line in enumerate(own) if at not in gone)
     return texts
 
 
@@ -65,13 +72,33 @@ def test_a_passage_goes_wherever_it_is_shifted_to_and_nothing_else_does(spark):
     "chunking, step",
     [(Chunking(), 2), (Chunking(1), 2), (Chunking(3, radius=2), 3), (Chunking(min_lines=4), 4)],
 )
-def test_a_run_of_one_line_shrinks_to_its_first_chunk_and_goes_elsewhere(spark, chunking, step):
+def test_a_run_of_one_line_shrinks_to_its_first_lines_and_goes_elsewhere(spark, chunking, step):
     def around(seed: str, copies: int) -> str:
         return "\n".join([*lines((seed, 0), len(seed)), *["same"] * copies, *lines((seed, 1), 4)])
 
     docs = numbered(spark, [around("first", 180), around("second", 48)])
     found = texts_of(remove_repeated_chunks(docs, chunking))
-    assert found == {0: around("first", step), 1: around("second", 0)}
+    assert found == {0: around("first", chunking.min_lines), 1: around("second", 0)}
+    in_run = [chunk for chunk in chunks_of(docs, chunking)[0] if "same" in chunk]
+    assert in_run == [["same"] * step] * (180 // step)
+
+
+def test_short_passages_go_whole_from_every_later_copy_but_single_lines_stay(spark):
+    passages = [lines(("short", n), n) for n in range(1, 8)] + [["above", "", " ", "below"]]
+    texts, expected = [], []
+    for passage in passages:
+        for copy in range(12):
+            before, after = lines(("a", len(texts)), copy % 4), lines(("b", len(texts)), copy % 3)
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if copy and len(passage) > 1 else texts[-1])
+    assert texts_of(remove_repeated_chunks(numbered(spark, texts))) == dict(enumerate(expected))
+
+
+def test_the_ends_of_a_run_go_and_only_emptied_chunks_are_listed(spark):
+    texts = ["\n".join(["same"] * 7), "\n".join(["head", *["same"] * 7, "foot"])]
+    found = by_id(remove_repeated_chunks(numbered(spark, texts)))
+    assert tuple(found[0].values()) == (0, "same\nsame", [1, 2], 5)
+    assert tuple(found[1].values()) == (1, "head\nfoot", [1], 7)
 
 
 def test_bytes_decide_when_all_hashes_collide(spark, monkeypatch):

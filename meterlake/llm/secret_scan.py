@@ -57,6 +57,7 @@ _LABEL_REACH = 16
 # The words of a name in camel, snake or kebab case, and what makes one pronounceable.
 _NAME_PART = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{3,}(?![a-z])")
 _SYLLABLES = re.compile(r"(?:[^aeiouy]{0,4}[aeiouy])+[^aeiouy]{0,4}", re.IGNORECASE)
+_ONE_CONSONANT = re.compile(r"sch|[cpst]h", re.IGNORECASE)
 _NAME_SHARE = 0.85
 
 
@@ -64,10 +65,11 @@ _NAME_SHARE = 0.85
 class EfficiencyTest:
     """Runs of `min_chars` or more are random if they have under `chars_per_token`.
 
-    With a vocabulary of 50,000, random Base64 has about 1.3 and words have 2.5 or more.
+    With a vocabulary of 50,000, random Base64 has about 1.3 and words have 2.5 or more. In shorter
+    runs, rare words and abbreviations too often have as few as a key.
     """
 
-    min_chars: int = 20
+    min_chars: int = 16
     chars_per_token: float = 1.8
 
 
@@ -167,8 +169,8 @@ def _is_random(run: str, encoding: tiktoken.Encoding, test: EfficiencyTest) -> b
 
 
 def _is_identifier(run: str) -> bool:
-    """Whether `run` is one plain word, or mostly a chain of pronounceable ones."""
+    """Whether `run` is one pronounceable word, or mostly a chain of them."""
     if _NAME_PART.fullmatch(run):
-        return True
+        return bool(_SYLLABLES.fullmatch(_ONE_CONSONANT.sub("c", run)))
     spoken = sum(len(part) for part in _NAME_PART.findall(run) if _SYLLABLES.fullmatch(part))
     return spoken >= _NAME_SHARE * sum(map(str.isalnum, run))

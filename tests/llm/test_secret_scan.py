@@ -70,6 +70,28 @@ def test_random_strings_are_exposed(found_in, alphabet):
     assert sum(found_in(f"use {key} here") == [("random", key)] for key in keys) >= 485
 
 
+@pytest.mark.parametrize(
+    "alphabet, length, least",
+    [
+        (string.ascii_lowercase, 32, 400),
+        (string.ascii_lowercase, 64, 400),
+        (string.ascii_uppercase, 32, 450),
+        (string.ascii_letters + string.digits, 16, 485),
+        (string.ascii_letters + string.digits, 19, 485),
+    ],
+)
+def test_keys_in_one_case_and_short_keys_are_exposed(found_in, alphabet, length, least):
+    chance = random.Random(0)
+    keys = ["".join(chance.choices(alphabet, k=length)) for _ in range(500)]
+    assert sum(found_in(f"use {key} here") == [("random", key)] for key in keys) >= least
+
+
+def test_long_words_are_not_random(found_in):
+    # The last word is made up for the test: it can be spoken, but has few characters per token.
+    words = "internationalization Geschichtsschreibung RECHTSSCHUTZVERSICHERUNG einpfauaueinchpf"
+    assert found_in(words) == []
+
+
 def test_digests_and_identifiers_are_not_random(found_in):
     public = [
         "AbstractSingletonProxyFactoryBean",

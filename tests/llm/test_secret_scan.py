@@ -137,3 +137,19 @@ def test_the_report_leaves_prose_alone(spark, corpus_dir, corpus):
         assert row["n_random"] == 0
         assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
         assert bool(row["spans"]) == ("=" in (texts[row["doc_id"]] or ""))
+
+
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    expected = {
+        '😀é "Api_Key" : "abc.def"': "assign:4:23",
+        "password=short and passwd:longer": "assign:19:32",
+        f"token={ACCESS_KEY}": "assign:0:26,access:6:26",
+        f"{'b' * 23}apikey={'c' * 24}": "hex:0:24,assign:23:54,hex:30:54",
+        None: "",
+    }
+    numbered(spark, expected).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_findings(spark, str(tmp_path)))
+    for number, spans in enumerate(expected.values()):
+        assert found[number]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+        listed = found[number]["spans"].split(",")
+        assert [span for span in listed if not span.startswith("random")] == spans.split(",")

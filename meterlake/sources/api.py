@@ -135,10 +135,12 @@ def walk_lane(
     """The log of one lane, which takes every `lanes`-th page up to a short or a missing one.
 
     A missing page is no failure yet, since another lane may find that the load ends before it.
+    Each page is let go before the next is asked for.
     """
     with suppress(MissingPageError):
         for fetch in walk_pages(api, window, load_id, pages[lane :: api.lanes]):
             yield pa.RecordBatch.from_pylist([fetch], DOWNLOAD_SCHEMA)
+            del fetch
 
 
 def walk_pages(api: TripApi, window: TripWindow, load_id: int, pages: range) -> Iterator[dict]:
@@ -156,6 +158,7 @@ def walk_pages(api: TripApi, window: TripWindow, load_id: int, pages: range) ->
                 "body": answer.body,
                 "page_rows": page_rows,
             }
+            del answer
         if api.cautious and page_rows > api.page_size:
             raise ExtractionError(f"{api.feed.name} feed: the endpoint ignores the page size")
         if page_rows < api.page_size:
@@ -197,9 +200,9 @@ def _count_records(answer: Answer) -> int | None:
     if answer.status != 200 or answer.body is None:
         return None
     try:
-        # NaN and Infinity are no JSON, and `int` refuses them.
-        records = json.loads(answer.body, parse_constant=int)
+        # NaN and Infinity are no JSON, and `int` refuses them. Of an object, only its type is kept.
+        records = json.loads(answer.body, parse_constant=int, object_hook=type)
     except (ValueError, RecursionError):
         return None
-    usable = isinstance(records, list) and all(isinstance(record, dict) for record in records)
+    usable = isinstance(records, list) and all(record is dict for record in records)
     return len(records) if usable else None

@@ -47,7 +47,7 @@ class RecordedApi:
         )
 
         def walk_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in batch.to_pylist())
+            rows = (row for batch in batches for row in _fetches_in(batch))
             for (load, page_size, lane), answers in groupby(rows, itemgetter(*_LANE)):
                 own = replace(client, page_size=page_size, transport=_Playback(answers))
                 yield from walk_lane(own, window, load, pages, lane)
@@ -65,6 +65,12 @@ class RecordedApi:
         )
 
 
+def _fetches_in(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of `batch`. Bodies stay in Arrow, since a string can take four times the space."""
+    heads = batch.select([*_LANE, "page_offset", "http_status"]).to_pylist()
+    return (head | {"body": body} for head, body in zip(heads, batch["body"], strict=True))
+
+
 class _Playback:
     """A transport over one lane's fetches in order. Where none is left, no answer comes."""
 
@@ -76,5 +82,5 @@ class _Playback:
         while self._next and self._next["page_offset"] <= offset:
             fetch, self._next = self._next, next(self._fetches, None)
             if fetch["page_offset"] == offset:
-                return Answer(fetch["http_status"], fetch["body"])
+                return Answer(fetch["http_status"], fetch["body"].as_py())
         return Answer(None, None)

@@ -3,12 +3,15 @@
 import io
 import json
 import logging
+import tracemalloc
 from dataclasses import replace
 from email.message import Message
+from importlib import import_module
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake.errors import DataQualityError, ExtractionError, MissingPageError
 from meterlake.feeds import GREEN, REPORTING_WINDOW, YELLOW
@@ -194,6 +197,40 @@ def test_recorded_answers_are_retried_and_a_missing_page_can_end_a_load(spark, l
     assert lake.read(missing_pages_table(YELLOW)).collect() == [(1, 8)]
 
 
+def test_a_replay_holds_few_pages_in_python_at_once(spark, lake, monkeypatch):
+    # Made up for the test. With one emoji, Python takes four bytes for each character of the page.
+    body = F.concat(F.lit('[{"note": "🚕'), F.repeat(F.lit("x"), 250_000), F.lit('"}]'))
+    pages = 48 * spark.sparkContext.defaultParallelism
+    fetches = fetch_log(spark, [(offset, "") for offset in range(pages)], page_limit=1)
+    peaks, map_in_arrow = spark.sparkContext.accumulator(0), type(fetches).mapInArrow
+
+    def map_traced(df, work, schema):
+        def traced(batches):
+            # Arrow would import it on first use, which takes more memory than the pages.
+            import_module("pandas")
+            tracemalloc.start()
+            yield from work(batches)
+            peaks.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+        return map_in_arrow(df, traced, schema)
+
+    monkeypatch.setattr(type(fetches), "mapInArrow", map_traced)
+    recorded = RecordedApi(YELLOW, fetches.repartition(2).withColumn("body", body))
+    assert extract_feed(lake, recorded, 1, accept_missing=True, batch_pages=10**6).pages == pages
+    assert 0 < peaks.value < pages * 250_000
+
+
+def test_records_are_counted_without_being_kept():
+    answer = Answer(200, json.dumps([record(trip())] * 20_000))
+    endpoint = quick_api(lambda *_: answer, page_size=50_000)
+    tracemalloc.start()
+    (fetch,) = walk_pages(endpoint, REPORTING_WINDOW, load_id=1, pages=range(2))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert fetch["page_rows"] == 20_000 and peak < len(answer.body) / 4
+
+
 def test_a_failing_feed_stops_a_live_build_which_then_resumes(reopen, caplog):
     yellow, refusing = quick_api(serving([record(trip())] * 9)), lambda *_: Answer(403, "")
     green = replace(yellow, feed=GREEN, transport=serving([record(trip(), GREEN)]))

replace_reloaded_days: write a reloaded month's other days only once

Symptom: A backfill of a few days copied the other days of their months twice, scanned that copy once more to find empty partitions, and shuffled all of it.
Evidence: At 10 times sf0.1, 3.90 million staged rows were read twice and shuffled (99 MB), though only 0.24 million of them were reloaded trips.
Fix: The other days go from their scan straight into files laid out like silver, which are moved in after the overwrite. Only the reloaded days pass through the overwrite, and a journal step keeps a restart from erasing moved files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 583 -> 461 s, shuffle 1.04 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.18 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 137 MB; at 6 GB of input CPU 1842 -> 1289 s, shuffle 5.11 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 25.93 -> 18.46 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 772 -> 140 MB; with hot keys, at 1 GB of input CPU 527 -> 435 s, shuffle 1.04 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 137 MB.

@@ -23,7 +23,7 @@ from meterlake.plans.changes import (
     reloaded_days,
     reloads_of,
 )
-from meterlake.plans.staging import stage_partitions, staged
+from meterlake.plans.staging import stage_kept_rows, stage_partitions, staged
 from meterlake.session import materialize
 from meterlake.sources.lake import Lake, with_layout
 from meterlake.tables import ARRIVED_TRIPS, RELOADED_TRIPS, silver_table
@@ -60,12 +60,11 @@ def replace_days(lake: Lake, reloads: DataFrame) -> DataFrame:
         for first, last in ranges
     )
     months = lake.spark.table(lake.declare(silver)).where(in_months)
-    rows = added
+    stage_partitions(lake, silver, added, touched)
     if not lake.daily_silver:
         neighbours = months.join(touched, list(silver.partition_by), "semi")
         kept = by_day(neighbours).join(days, DAY, "anti")
-        rows = added.unionByName(kept.select(*silver.columns))
-    stage_partitions(lake, silver, rows, touched)
+        stage_kept_rows(lake, silver, kept.select(*silver.columns))
     commit_change(lake, change_id, RELOADED_TRIPS, added, removed=_on_days(months, days, ranges))
     return lake.read(silver)
 

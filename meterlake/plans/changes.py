@@ -17,7 +17,7 @@ from meterlake.operators.cleansing import cleanse
 from meterlake.operators.conform import union_all, unite_feeds
 from meterlake.plans import gold
 from meterlake.plans.journal import Journal
-from meterlake.plans.staging import append_once, apply_partitions, staged
+from meterlake.plans.staging import append_once, apply_partitions, apply_with_kept_rows, staged
 from meterlake.reports.revenue import rollup
 from meterlake.session import materialize
 from meterlake.sources.lake import Lake, Table
@@ -109,8 +109,10 @@ def _apply(lake: Lake, change_id: str, is_delivery: bool) -> None:
     append_once(lake, core, trips, change_id)
     if is_delivery:
         append_once(lake, silver, cleanse(trips).select(*silver.columns), change_id)
-    else:
+    elif lake.daily_silver:
         apply_partitions(lake, silver)
+    else:
+        apply_with_kept_rows(lake, silver, change_id)
     daily = lake.read(staged(GOLD_CHANGES))
     lake.replace(GOLD_VENDOR_DAILY, daily.select(*GOLD_VENDOR_DAILY.columns))
     lake.replace(GOLD_VENDOR_MONTHLY, gold.flag_monthly_counts(daily))

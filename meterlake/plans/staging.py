@@ -10,7 +10,7 @@ from meterlake.sources import storage
 from meterlake.sources.lake import Lake, Table, with_layout
 
 _LAYER = "staging"
-_WRITTEN = "written"
+_WRITTEN, _OVERWRITTEN = "written", "overwritten"
 
 
 def append_once(lake: Lake, table: Table, rows: DataFrame, name: str) -> bool:
@@ -59,10 +59,40 @@ def apply_partitions(lake: Lake, table: Table) -> None:
         lake.replace_partition(table, rows.drop(*table.partition_by).limit(0), **partition.asDict())
 
 
+def stage_kept_rows(lake: Lake, table: Table, rows: DataFrame) -> None:
+    """Store `rows` from `table` that are to outlast the overwrite of their partitions.
+
+    They are scanned partition by partition, so they become their final files without a shuffle.
+    """
+    lake.replace(_kept(table), rows.limit(0), bulk=rows)
+
+
+def apply_with_kept_rows(lake: Lake, table: Table, name: str) -> None:
+    """Overwrite the staged partitions once under `name`, then move the kept rows' files in.
+
+    A repeat only moves the files that are left, since an overwrite would erase the others.
+    """
+    journal = Journal(lake, f"apply {name} to {table.layer}.{table.name}")
+    if _OVERWRITTEN not in journal.steps():
+        apply_partitions(lake, table)
+        journal.record(_OVERWRITTEN)
+    lake.take_in(table, lake.location(_kept(table)))
+
+
+def _kept(table: Table) -> Table:
+    return Table(
+        _LAYER,
+        f"{table.layer}_{table.name}_kept",
+        f"Rows of {table.layer}.{table.name} that wait while their partitions are overwritten.",
+        table.fields,
+        table.partition_by,
+    )
+
+
 def _emptied(table: Table) -> Table:
     return Table(
         _LAYER,
         f"{table.layer}_{table.name}_emptied",
-        f"Partitions of {table.layer}.{table.name} that its latest change left without rows.",
+        f"Partitions of {table.layer}.{table.name} for which its latest change staged no rows.",
         tuple(replace(c, derived_from=None) for c in table.fields if c.name in table.partition_by),
     )

@@ -129,6 +129,52 @@ def test_a_backfill_that_dies_with_a_month_erased_loses_no_day(built, reopen, mo
     assert_layers_hold(later, LASTING + RELOADED)
 
 
+def test_a_backfill_sends_only_reloaded_trips_through_the_overwrite(built, monkeypatch):
+    overwritten, overwrite = [], built.replace_partitions
+
+    def counted(table, rows):
+        overwritten.append(rows.count())
+        overwrite(table, rows)
+
+    monkeypatch.setattr(built, "replace_partitions", counted)
+    backfill(built)
+    assert overwritten == [2]
+    assert_layers_hold(built, LASTING + RELOADED)
+
+
+def test_a_month_keeps_its_other_days_if_no_reloaded_trip_is_clean(built):
+    neighbours = [trip("2023-05-09", vendor=None)] * 2
+    rejected = [trip(amount=None), trip(minutes=None)]
+    deliver(built, neighbours)
+    backfill(built, [])
+    backfill(built, [*rejected, trip(None)])
+    assert_layers_hold(built, LASTING + SUPERSEDED[3:] + neighbours + rejected)
+
+
+def test_a_backfill_that_dies_between_two_kept_files_loses_no_day(built, reopen, monkeypatch):
+    move, reloaded = storage.move_file, [*RELOADED, trip("2023-02-03")]
+
+    def move_one_into_silver(spark, source, target):
+        move(spark, source, target)
+        if "/silver/" in target:
+            raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(storage, "move_file", move_one_into_silver)
+        backfill(built, reloaded)
+    later = reopen()
+    backfill(later, reloaded)
+    assert_layers_hold(later, LASTING + reloaded)
+
+
+def test_the_kept_days_of_an_abandoned_backfill_are_not_doubled(built, reopen):
+    with crash_after_writes(4):
+        backfill(built)
+    later, other = reopen(), [trip("2023-09-09")]
+    backfill(later, other)
+    assert_layers_hold(later, SUPERSEDED + LASTING + other)
+
+
 def test_live_trips_reach_gold_and_the_business_view(spark, built):
     view = declare_business_view(built)
     assert spark.table(view).count() == 7

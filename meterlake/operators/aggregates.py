replace_reloaded_days: adjust all gold tables from one tally of the trips

Symptom: A backfill scanned silver four times for gold: daily gold and the revenue rollup each read it for their starting rows, and again for the trips that go.
Evidence: At 10 times sf0.1, those two writes read 15.2 million of the query's 33.1 million rows.
Fix: Trips are summed once per source, vendor, pickup date and dropoff month, and both tables are adjusted from that tally. Where gold has yet to be built, the same pass gives its starting rows. Added trips come from staging and are not cleansed again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 583 -> 461 s, shuffle 1.04 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.18 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 137 MB; at 6 GB of input CPU 1842 -> 1289 s, shuffle 5.11 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 25.93 -> 18.46 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 772 -> 140 MB; with hot keys, at 1 GB of input CPU 527 -> 435 s, shuffle 1.04 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 137 MB.

@@ -6,11 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.feeds import PICKUP
-from meterlake.functions.clock import calendar_date, date_of
+from meterlake.feeds import DROPOFF, PICKUP
+from meterlake.functions.clock import calendar_date, date_of, month_start
 from meterlake.functions.trips import is_true
 from meterlake.operators.conform import union_all
 
+_TALLIED = "tallied_trips"
+_TALLY_SUMS = ("passenger_count", "total_amount")
+
 
 def picked_up_between(first: date, last: date) -> Column:
     """Whether the pickup date is in an inclusive range, in a form that reaches the scan."""
@@ -19,10 +22,31 @@ def picked_up_between(first: date, last: date) -> Column:
     return (F.col(PICKUP) >= begin) & (F.col(PICKUP) < end)
 
 
+def tally(clean_trips: DataFrame) -> DataFrame:
+    """Trips counted and summed per source, vendor, pickup date and dropoff month.
+
+    The columns keep their names, so these few rows stand in for the trips in every gold table.
+    """
+    times = (date_of(PICKUP).alias(PICKUP), month_start(DROPOFF).alias(DROPOFF))
+    sums = (F.sum(name).alias(name) for name in _TALLY_SUMS)
+    groups = clean_trips.groupBy("source", "vendor_id", *times)
+    return groups.agg(F.count("*").alias(_TALLIED), *sums)
+
+
+def negate_tally(tallied: DataFrame) -> DataFrame:
+    """A `tally` whose trips count against any to which it is added."""
+    return tallied.withColumns({name: -F.col(name) for name in (_TALLIED, *_TALLY_SUMS)})
+
+
+def trip_count(trips: DataFrame) -> Column:
+    """Aggregate: the number of `trips`, whether they come one per row or as a `tally`."""
+    return F.sum(_TALLIED) if _TALLIED in trips.columns else F.count("*")
+
+
 def count_by_vendor_date(trips: DataFrame) -> DataFrame:
     """`total_trips` per vendor and pickup date. Null is one vendor; idle days have no row."""
     days = trips.groupBy("vendor_id", date_of(PICKUP).alias("trip_date"))
-    return days.agg(F.count("*").alias("total_trips"))
+    return days.agg(trip_count(trips).alias("total_trips"))
 
 
 def daily_series(trips: DataFrame, first: date, last: date) -> DataFrame:

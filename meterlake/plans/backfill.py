@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.feeds import PICKUP, TRIP_COLUMNS
 from meterlake.functions.clock import calendar_date
-from meterlake.operators.aggregates import compare_copies, picked_up_between
+from meterlake.operators.aggregates import compare_copies, negate_tally, picked_up_between, tally
 from meterlake.operators.cleansing import cleanse
 from meterlake.operators.conform import union_all
 from meterlake.plans.changes import (
@@ -20,6 +20,7 @@ from meterlake.plans.changes import (
     by_day,
     commit_change,
     finish_changes,
+    has_gold,
     reloaded_days,
     reloads_of,
 )
@@ -65,7 +66,16 @@ def replace_days(lake: Lake, reloads: DataFrame) -> DataFrame:
         neighbours = months.join(touched, list(silver.partition_by), "semi")
         kept = by_day(neighbours).join(days, DAY, "anti")
         stage_kept_rows(lake, silver, kept.select(*silver.columns))
-    commit_change(lake, change_id, RELOADED_TRIPS, added, removed=_on_days(months, days, ranges))
+
+    before = lake.read(silver)
+    if has_gold(lake):
+        lost = tally(_on_days(months, days, ranges))
+    else:
+        # Building gold takes a pass over all of silver, which also tells what the days lose.
+        before = materialize(tally(before))
+        lost = _on_days(before, days, ranges).drop("day")
+    difference = materialize(tally(lake.read(staged(silver))).unionByName(negate_tally(lost)))
+    commit_change(lake, change_id, RELOADED_TRIPS, difference, before)
     return lake.read(silver)
 
 

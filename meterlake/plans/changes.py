@@ -82,22 +82,27 @@ def finish_changes(lake: Lake) -> set[str]:
     return change_ids
 
 
+def has_gold(lake: Lake) -> bool:
+    """Whether the gold tables that a change adjusts have all been built."""
+    return lake.is_stored(GOLD_VENDOR_DAILY) and lake.is_stored(GOLD_REVENUE_ROLLUP)
+
+
 def commit_change(
-    lake: Lake, change_id: str, core: Table, added: DataFrame, removed: DataFrame
+    lake: Lake, change_id: str, core: Table, difference: DataFrame, silver: DataFrame
 ) -> None:
-    """Finish a change whose rows for `core` are staged, given the clean trips that come and go.
+    """Finish a change whose rows for `core` are staged, given the `difference` it makes to silver.
 
-    Gold is adjusted by those trips alone. Silver is read only for a gold table never built before.
+    That is the clean trips that come, or a tally in which those that go are negated. Gold is
+    adjusted by it alone. `silver`, or its tally, is read only for a gold table never built before.
     """
-    silver = lake.read(silver_table(lake))
 
     def before(table: Table, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return lake.read(table) if lake.is_stored(table) else build(silver)
 
     daily = before(GOLD_VENDOR_DAILY, lambda rows: gold.flag_daily_counts(gold.daily_counts(rows)))
-    daily = gold.adjust_daily(daily, added, removed).withColumn("change_id", F.lit(change_id))
+    daily = gold.adjust_daily(daily, difference).withColumn("change_id", F.lit(change_id))
     lake.replace(staged(GOLD_CHANGES), daily)
-    subtotals = gold.adjust_rollup(before(GOLD_REVENUE_ROLLUP, rollup), added, removed)
+    subtotals = gold.adjust_rollup(before(GOLD_REVENUE_ROLLUP, rollup), difference)
     lake.replace(staged(GOLD_REVENUE_ROLLUP), subtotals)
     Journal(lake, _JOB).record(_PREPARED + change_id, core.name)
     finish_changes(lake)

@@ -32,13 +32,12 @@ def flag_monthly_counts(counts: DataFrame) -> DataFrame:
     return flagged.withColumn("trip_month", month_label("trip_month"))
 
 
-def adjust_daily(gold: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """Daily gold after clean trips came and went, with fresh flags and the `change` to each row."""
+def adjust_daily(gold: DataFrame, difference: DataFrame) -> DataFrame:
+    """Daily gold plus a `difference` in trips, with fresh flags and the `change` to each row."""
     stored = gold.withColumnRenamed("is_above_average", "old_flag")
-    losses = daily_counts(removed).withColumn("total_trips", -F.col("total_trips"))
     summed = (
         stored.withColumn("old_trips", F.col("total_trips"))
-        .unionByName(daily_counts(added).unionByName(losses), allowMissingColumns=True)
+        .unionByName(daily_counts(difference), allowMissingColumns=True)
         .groupBy("vendor_id", "trip_date")
         .agg(
             F.sum("total_trips").alias("total_trips"),
@@ -56,12 +55,10 @@ def adjust_daily(gold: DataFrame, added: DataFrame, removed: DataFrame) -> DataF
     return flag_daily_counts(summed).select(*GOLD_VENDOR_DAILY.columns, change.alias("change"))
 
 
-def adjust_rollup(subtotals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """The revenue rollup after clean trips came and went."""
-    losses = rollup(removed).withColumns({name: -F.col(name) for name in _ROLLUP_SUMS})
+def adjust_rollup(subtotals: DataFrame, difference: DataFrame) -> DataFrame:
+    """The revenue rollup plus a `difference` in trips."""
     return (
-        subtotals.unionByName(rollup(added))
-        .unionByName(losses)
+        subtotals.unionByName(rollup(difference))
         .groupBy(*(name for name in subtotals.columns if name not in _ROLLUP_SUMS))
         .agg(*(F.sum(name).alias(name) for name in _ROLLUP_SUMS))
         .where("trips > 0")

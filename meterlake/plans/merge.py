@@ -9,7 +9,7 @@ from meterlake.operators.joins import join_null_safe
 from meterlake.plans.changes import commit_change, finish_changes
 from meterlake.plans.staging import staged
 from meterlake.sources.lake import Lake
-from meterlake.tables import ARRIVED_TRIPS, GOLD_CHANGES, GOLD_VENDOR_DAILY
+from meterlake.tables import ARRIVED_TRIPS, GOLD_CHANGES, GOLD_VENDOR_DAILY, silver_table
 
 _GOLD_KEY = ("vendor_id", "trip_date")
 
@@ -21,8 +21,8 @@ def add_delivery(lake: Lake, arrivals: DataFrame, delivery_id: str) -> None:
     tag = F.lit(delivery_id).alias("delivery_id")
     rows = arrivals.select(F.col("feed").alias("source"), *TRIP_COLUMNS, tag)
     lake.replace(staged(ARRIVED_TRIPS), rows)
-    added = cleanse(lake.read(staged(ARRIVED_TRIPS)))
-    commit_change(lake, _change_id(delivery_id), ARRIVED_TRIPS, added, removed=added.limit(0))
+    added, silver = cleanse(lake.read(staged(ARRIVED_TRIPS))), lake.read(silver_table(lake))
+    commit_change(lake, _change_id(delivery_id), ARRIVED_TRIPS, added, silver)
 
 
 def merge_delivery(lake: Lake, arrivals: DataFrame, delivery_id: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.feeds import DROPOFF
 from meterlake.functions.clock import month_label, month_start
-from meterlake.operators.aggregates import summary_stats
+from meterlake.operators.aggregates import summary_stats, trip_count
 
 # Amount types for typing an export. Sums of decimals do not depend on the order of the rows.
 EXACT_AMOUNT = "decimal(22,12)"
@@ -61,7 +61,7 @@ def rollup(clean_trips: DataFrame) -> DataFrame:
     measures = ("trips", "passengers", "revenue")
     # The subtotals are taken from the finest groups, so that no trip is counted four times over.
     finest = clean_trips.groupBy("source", month_start(DROPOFF).alias("month"), "vendor_id").agg(
-        F.count("*").alias("trips"),
+        trip_count(clean_trips).alias("trips"),
         F.sum("passenger_count").alias("passengers"),
         F.sum("total_amount").alias("revenue"),
     )

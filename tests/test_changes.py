@@ -1,6 +1,8 @@
 """Deliveries, backfills and repairs leave the layers as a rebuild from core would."""
 
+import re
 from collections import Counter
+from contextlib import contextmanager
 
 import pytest
 
@@ -9,7 +11,7 @@ from meterlake.feeds import YELLOW
 from meterlake.operators.cleansing import cleanse
 from meterlake.plans import fill, gold
 from meterlake.plans.backfill import replace_days
-from meterlake.plans.layers import refine
+from meterlake.plans.layers import build_gold, build_silver, refine
 from meterlake.plans.merge import merge_delivery
 from meterlake.plans.sql_layer import declare_business_view
 from meterlake.reports.revenue import rollup
@@ -19,6 +21,8 @@ from meterlake.sources.dataset import ARRIVAL_SCHEMA, RELOAD_SCHEMA
 from meterlake.streaming import trips as live
 from meterlake.streaming.runner import replay
 from meterlake.tables import (
+    ARRIVED_TRIPS,
+    GOLD_CHANGES,
     GOLD_REVENUE_ROLLUP,
     GOLD_VENDOR_DAILY,
     GOLD_VENDOR_MONTHLY,
@@ -33,6 +37,12 @@ SUPERSEDED = [trip(), trip(), trip(vendor="withdrawn"), trip("2023-03-03")]
 LASTING = [trip("2023-05-20"), trip("2023-05-20"), trip("2023-02-02"), trip(None)]
 ARRIVED = [*[trip("2023-02-02")] * 6, trip(vendor=None), trip(amount=-1)]
 RELOADED = [trip(amount=25), trip("2023-03-03", passengers=None), trip("2023-07-07")]
+# One day with repeats, null and empty vendors, and dropoffs in two months.
+ODD = [
+    *[trip("2023-04-30 23:55", vendor=None, passengers=2.9)] * 2,
+    trip("2023-04-30", vendor=None),
+    trip("2023-04-30", vendor="", amount=0),
+]
 
 
 def deliver(lake, trips=ARRIVED, delivery_id="monday"):
@@ -52,6 +62,22 @@ def built(spark, lake):
     return lake
 
 
+@contextmanager
+def counted_scans(lake):
+    """Counts, by the name of each table, the writes in the block that scan it."""
+    scans, frame = Counter(), type(lake.spark.range(0))
+    writer_of = frame.write.fget
+
+    def counted(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        scans.update(set(re.findall(r"Relation spark_catalog\.([\w.]+)", plan)))
+        return writer_of(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(counted))
+        yield scans
+
+
 def assert_layers_hold(lake, trips):
     silver = silver_table(lake)
     clean = cleanse(audit_frame(lake.spark, trips))
@@ -175,6 +201,33 @@ def test_the_kept_days_of_an_abandoned_backfill_are_not_doubled(built, reopen):
     assert_layers_hold(later, SUPERSEDED + LASTING + other)
 
 
+def test_a_backfill_reads_silver_once_for_kept_days_and_once_for_gold(built):
+    deliver(built)
+    with counted_scans(built) as scans:
+        backfill(built)
+    assert [scans[built.name(table)] for table in (silver_table(built), ARRIVED_TRIPS)] == [2, 1]
+    assert_layers_hold(built, LASTING + ARRIVED + RELOADED)
+
+
+@pytest.mark.parametrize("has_daily_gold", [False, True])
+def test_a_backfill_builds_missing_gold_in_the_same_pass(spark, lake, has_daily_gold):
+    lake.replace(core_table(YELLOW), core_frame(spark, SUPERSEDED + LASTING + ODD).coalesce(1))
+    build_silver(lake)
+    if has_daily_gold:
+        build_gold(lake)
+    overnight = [trip("2023-04-30 23:59", vendor=None)]
+    with counted_scans(lake) as scans:
+        backfill(lake, RELOADED + overnight)
+    assert scans[lake.name(silver_table(lake))] == 2
+    assert_layers_hold(lake, LASTING + RELOADED + overnight)
+    changes = lake.read(GOLD_CHANGES).selectExpr("vendor_id", "string(trip_date)", "change")
+    assert set(bag(changes)) == {
+        (None, "2023-04-30", "recounted"),
+        ("1", "2023-05-01", "recounted"),
+        ("1", "2023-07-07", "inserted"),
+    }
+
+
 def test_live_trips_reach_gold_and_the_business_view(spark, built):
     view = declare_business_view(built)
     assert spark.table(view).count() == 7

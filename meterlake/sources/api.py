live_build_layers: cut the download client's fixed cost per request

Symptom: Python took over half of the CPU of a live build, nearly all of it while pages were downloaded.
Evidence: At 10 times sf0.1, Python took 991 of 1,874 CPU seconds a GB (JVM 818, GC 36). Each request encoded the same query again and became an Arrow batch of one row.
Fix: A lane encodes its query once, skips pauses of zero, and hands small answers on together, up to 128 of them or 128K characters. A large page is still let go at once. Requests and logged rows are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 720 -> 548 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 202 -> 169 MB; at 6 GB of input CPU 2462 -> 1531 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 6.81 GB, longest task 127 -> 51 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 662 -> 534 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 169 -> 202 MB.

@@ -44,6 +44,8 @@ DOWNLOAD_SCHEMA = pa.schema(
 _TOKEN_HEADER = "X-App-Token"
 # Client errors that are worth another try: request timeout, and too many requests.
 _TRANSIENT_CLIENT_ERRORS = (408, 429)
+# An Arrow batch costs more than a small answer does, so answers share one up to either size.
+_BATCH_FETCHES, _BATCH_CHARS = 128, 1 << 17
 
 
 class Answer(NamedTuple):
@@ -98,8 +100,11 @@ class TripApi:
         if min(self.page_size, self.lanes, self.attempts) < 1:
             raise ValueError("page_size, lanes and attempts must be positive")
 
-    def page_url(self, window: TripWindow, offset: int) -> str:
-        """The request for one page. With every column in the order, only identical trips tie."""
+    def page_url(self, window: TripWindow, offset: int | str = "") -> str:
+        """The request for one page. With every column in the order, only identical trips tie.
+
+        The offset comes last, so a lane can leave it out and append that of each page.
+        """
         feed = self.feed
         tiebreakers = [name for name in feed.required_fields if name != feed.pickup]
         parameters = {
@@ -135,19 +140,27 @@ def walk_lane(
     """The log of one lane, which takes every `lanes`-th page up to a short or a missing one.
 
     A missing page is no failure yet, since another lane may find that the load ends before it.
-    Each page is let go before the next is asked for.
+    Small pages are handed on together. A large one is let go before the next is asked for.
     """
+    fetches, chars = [], 0
     with suppress(MissingPageError):
         for fetch in walk_pages(api, window, load_id, pages[lane :: api.lanes]):
-            yield pa.RecordBatch.from_pylist([fetch], DOWNLOAD_SCHEMA)
+            fetches.append(fetch)
+            chars += len(fetch["body"] or "")
             del fetch
+            if len(fetches) == _BATCH_FETCHES or chars >= _BATCH_CHARS:
+                yield pa.RecordBatch.from_pylist(fetches, DOWNLOAD_SCHEMA)
+                fetches, chars = [], 0
+    if fetches:
+        yield pa.RecordBatch.from_pylist(fetches, DOWNLOAD_SCHEMA)
 
 
 def walk_pages(api: TripApi, window: TripWindow, load_id: int, pages: range) -> Iterator[dict]:
     """Ask for `pages` one by one until one is short, and yield a log row for each request."""
+    url = api.page_url(window)
     for page in pages:
         offset = page * api.page_size
-        for attempt, (answer, page_rows) in enumerate(_attempts(api, window, offset)):
+        for attempt, (answer, page_rows) in enumerate(_attempts(api, url, offset)):
             yield {
                 "fetch_id": page * api.attempts + attempt,
                 "load_id": load_id,
@@ -163,10 +176,11 @@ def walk_pages(api: TripApi, window: TripWindow, load_id: int, pages: range) ->
             raise ExtractionError(f"{api.feed.name} feed: the endpoint ignores the page size")
         if page_rows < api.page_size:
             return
-        time.sleep(api.pause_seconds)
+        if api.pause_seconds:
+            time.sleep(api.pause_seconds)
 
 
-def _attempts(api: TripApi, window: TripWindow, offset: int) -> Iterator[tuple[Answer, int | None]]:
+def _attempts(api: TripApi, url: str, offset: int) -> Iterator[tuple[Answer, int | None]]:
     """Each answer to the request for a page, with its number of records, up to a usable one."""
     headers = {"Accept": "application/json"}
     if token := os.environ.get(api.token_variable, "").strip():
@@ -175,7 +189,7 @@ def _attempts(api: TripApi, window: TripWindow, offset: int) -> Iterator[tuple[A
             raise ExtractionError(f"{api.token_variable} cannot be sent in a header")
         headers[_TOKEN_HEADER] = token
     for attempt in range(1, api.attempts + 1):
-        answer = api.transport(api.page_url(window, offset), headers, api.timeout_seconds)
+        answer = api.transport(f"{url}{offset}", headers, api.timeout_seconds)
         if (page_rows := _count_records(answer)) is not None:
             yield answer, page_rows
             return

@@ -7,6 +7,7 @@ import tracemalloc
 from dataclasses import replace
 from email.message import Message
 from importlib import import_module
+from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
@@ -19,7 +20,7 @@ from meterlake.plans.core import LoadReport, missing_pages_table
 from meterlake.plans.extract import extract_feed, fetch_log_table
 from meterlake.plans.layers import build_from_apis, build_status
 from meterlake.sources import api
-from meterlake.sources.api import TOKEN_VARIABLE, Answer, TripApi, http_get, walk_pages
+from meterlake.sources.api import TOKEN_VARIABLE, Answer, TripApi, http_get, walk_lane, walk_pages
 from meterlake.sources.recorded import RecordedApi
 from meterlake.tables import core_table
 from tests.compare import bag
@@ -82,6 +83,33 @@ def test_a_lane_pauses_between_its_pages_and_stops_at_a_short_one(waits):
     assert waits == [5.0, 5.0]
 
 
+def test_a_lane_encodes_its_query_once(waits, monkeypatch):
+    endpoint, requests, encode = TripApi(YELLOW, URL, page_size=2), [], Mock(wraps=api.urlencode)
+    expected = [endpoint.page_url(REPORTING_WINDOW, offset) for offset in (2, 10, 10, 18)]
+    monkeypatch.setattr(api, "urlencode", encode)
+    walk([FULL, Answer(503, ""), FULL, SHORT], requests)
+    assert [url for url, _, _ in requests] == expected
+    assert encode.call_count == 1
+
+
+@pytest.mark.parametrize(
+    ("answers", "batch_rows"),
+    [
+        ([FULL] * 129 + [Answer(200, "[]")], [128, 2]),
+        # Made up for the test: a page that never comes whole, and pages padded to be large.
+        ([FULL, FULL, Answer(None, None), Answer(200, None), Answer(200, '[{"cut')], [5]),
+        ([Answer(200, answer.body + " " * 200_000) for answer in (FULL, FULL, SHORT)], [1, 1, 1]),
+    ],
+)
+def test_small_answers_share_a_batch_and_none_is_lost(answers, batch_rows):
+    left = iter(answers)
+    endpoint = quick_api(lambda *_: next(left), page_size=2, attempts=3)
+    batches = list(walk_lane(endpoint, REPORTING_WINDOW, load_id=1, pages=range(999), lane=0))
+    logged = [row for batch in batches for row in batch.to_pylist()]
+    assert [Answer(row["http_status"], row["body"]) for row in logged] == answers
+    assert [batch.num_rows for batch in batches] == batch_rows
+
+
 def test_failures_are_logged_and_retried_with_growing_waits(waits):
     failures = [Answer(None, None), Answer(200, '[{"cut'), Answer(429, "", 60), Answer(503, "")]
     fetches = walk([*failures, SHORT])

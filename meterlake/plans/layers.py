@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.feeds import FEEDS, PICKUP, REPORTING_WINDOW, Feed, TripWindow
+from meterlake.operators.aggregates import tally
 from meterlake.operators.cleansing import cleanse
 from meterlake.operators.conform import union_all
 from meterlake.plans.changes import current_core, finish_changes
@@ -18,6 +19,7 @@ from meterlake.plans.extract import Endpoint, extract_feed
 from meterlake.plans.gold import daily_counts, flag_daily_counts, flag_monthly_counts
 from meterlake.plans.journal import Journal
 from meterlake.reports.revenue import rollup
+from meterlake.session import materialize
 from meterlake.sources.lake import Lake, Table
 from meterlake.tables import (
     GOLD_REVENUE_ROLLUP,
@@ -54,9 +56,13 @@ def build_silver(
     return lake.read(silver)
 
 
-def build_gold(lake: Lake) -> DataFrame:
-    """Replace daily gold with the counts of stored silver's yellow trips, and return it."""
-    lake.replace(GOLD_VENDOR_DAILY, flag_daily_counts(daily_counts(lake.read(silver_table(lake)))))
+def build_gold(lake: Lake, tallied: DataFrame | None = None) -> DataFrame:
+    """Replace daily gold with the counts of stored silver's yellow trips, and return it.
+
+    A caller that has already `tallied` silver saves the scan.
+    """
+    silver = lake.read(silver_table(lake)) if tallied is None else tallied
+    lake.replace(GOLD_VENDOR_DAILY, flag_daily_counts(daily_counts(silver)))
     return lake.read(GOLD_VENDOR_DAILY)
 
 
@@ -73,10 +79,10 @@ def build_revenue_rollup(lake: Lake, clean_trips: DataFrame) -> DataFrame:
 
 
 def refine(lake: Lake, core_of: Callable[[Feed], Table] = core_table) -> None:
-    """Rebuild silver and every gold table from stored core."""
-    silver = build_silver(lake, core_of=core_of)
-    lake.replace(GOLD_VENDOR_MONTHLY, flag_monthly_counts(build_gold(lake)))
-    build_revenue_rollup(lake, silver)
+    """Rebuild silver from stored core, and every gold table from one pass over stored silver."""
+    tallied = materialize(tally(build_silver(lake, core_of=core_of)))
+    lake.replace(GOLD_VENDOR_MONTHLY, flag_monthly_counts(build_gold(lake, tallied)))
+    build_revenue_rollup(lake, tallied)
 
 
 def build_layers(

@@ -228,6 +228,15 @@ def test_a_backfill_builds_missing_gold_in_the_same_pass(spark, lake, has_daily_
     }
 
 
+@pytest.mark.parametrize("trips", [[], LASTING + ARRIVED + ODD])
+def test_a_rebuild_reads_silver_once_for_all_gold_tables(spark, lake, trips):
+    lake.replace(core_table(YELLOW), core_frame(spark, trips).coalesce(1))
+    with counted_scans(lake) as scans:
+        refine(lake)
+    assert scans[lake.name(silver_table(lake))] == 1
+    assert_layers_hold(lake, trips)
+
+
 def test_live_trips_reach_gold_and_the_business_view(spark, built):
     view = declare_business_view(built)
     assert spark.table(view).count() == 7
